@@ -28,3 +28,17 @@ def count_or_zero(name: str) -> Column:
 def labels_that_hold(conditions: Mapping[str, Column] | Mapping[int, Column]) -> Column:
     """The labels whose condition is true in a row, as an array in the given order."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+
+
+def evaluated_once(columns: Mapping[str, Column]) -> Column:
+    """Costly expressions for a select list, which later filters read instead of repeating.
+
+    Spark copies an ordinary expression into every filter on it, but does not look into a generator.
+    """
+    return F.inline(F.array(F.struct(*named(columns))))
+
+
+def total_bytes() -> Column:
+    """An aggregate: about how much room all rows with all their columns take in memory."""
+    row_overhead = 32
+    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")) + row_overhead))

@@ -30,11 +30,16 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
-def fold_case(text: Column | str) -> Column:
+def lower_case(text: Column | str) -> Column:
     """Lower case letter by letter, so that neither length nor position in a word matters.
 
     Plain ``lower`` makes two characters of a dotted capital I and has a special final sigma.
     """
+    return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
+
+
+def fold_case(text: Column | str) -> Column:
+    """Like ``lower_case``, and small letters that share a capital, such as ς and σ, become one."""
     return F.lower(F.translate(text, "İΣ" + _VARIANT_FORMS, "iσ" + _USUAL_FORMS))
 
 
@@ -51,7 +56,7 @@ def match_key(text: Column | str) -> Column:
 
 def letters_and_digits(text: Column | str) -> Column:
     """Lower case with everything but letters and ASCII digits removed. Accents stay."""
-    return F.regexp_replace(fold_case(text), f"[^{LETTER_OR_DIGIT}]+", "")
+    return F.regexp_replace(lower_case(text), f"[^{LETTER_OR_DIGIT}]+", "")
 
 
 def words(text: Column | str, characters: str = LETTER_OR_DIGIT) -> Column:
@@ -59,9 +64,9 @@ def words(text: Column | str, characters: str = LETTER_OR_DIGIT) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0)
 
 
-def substrings(text: Column | str, width: int, character: str = ".") -> Column:
-    """The distinct runs of exactly ``width`` characters that each match ``character``."""
-    overlapping = f"(?s)(?=({character}{{{width}}}))."
+def substrings(text: Column | str, width: int) -> Column:
+    """The distinct runs of exactly ``width`` characters."""
+    overlapping = f"(?s)(?=(.{{{width}}}))."
     return F.array_distinct(F.regexp_extract_all(text, F.lit(overlapping), 1))
 
 
@@ -71,7 +76,6 @@ def trigrams(text: Column | str) -> Column:
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
-    """Elements in both arrays over elements in either; null if there are none at all."""
-    return F.try_divide(
-        F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right))
-    )
+    """Elements in both sets over elements in either; null if there are none at all."""
+    n_shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(n_shared, F.array_size(left) + F.array_size(right) - n_shared)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.jobs.sync import starting_tables
+from ledgersync.jobs.targets import LedgerTarget
 from ledgersync.operators.flat_sync import pending_updates, sync_ledger
 from ledgersync.operators.history import (
     VERSION_ORDER,
@@ -12,11 +14,12 @@ from ledgersync.operators.history import (
     current_accounts,
     merge_snapshot,
 )
-from ledgersync.operators.joins import last_per_key, lookup, update_from
-from ledgersync.operators.links import KEY, parse_notes, with_ref
+from ledgersync.operators.increments import apply_edits
+from ledgersync.operators.joins import last_per_key, stack, update_from
+from ledgersync.operators.links import parse_notes
 from ledgersync.operators.merging import merge_duplicates
-from ledgersync.presets import Ledger
 from ledgersync.session import checkpoint
+from ledgersync.sources.schemas import LONG, TIME
 from ledgersync.sources.store import Store, Version
 from ledgersync.sources.tables import Tables
 
@@ -41,34 +44,37 @@ def run_address_history(source: Tables, store: Store) -> DataFrame:
     return draft["address_history"]
 
 
-def run_incremental_sync(source: Tables, store: Store, ledger: Ledger) -> DataFrame:
+def run_incremental_sync(source: Tables, store: Store, target: LedgerTarget) -> DataFrame:
     """Apply only the updates caused by edits since the last run, and return them.
 
     An empty store first gets a full sync from the snapshot. After that, only numbers that an
     edited account claims or gave up are synced again. Without new edits nothing is written.
     """
-    link, synced_accounts = ledger.link, f"{ledger.table}_accounts"
-    changes = parse_notes(source["crm_account_changes"].drop("received_ts"), link)
+    ledger = target.ledger
+    changes = parse_notes(source["crm_account_changes"], target.link)
+    if target.accounts_table not in store.current():
+        _publish_first_sync(source, store, target)
     with store.publish() as draft:
-        if synced_accounts not in draft:
-            unversioned = {n: F.lit(None).cast(changes.schema[n].dataType) for n in VERSION_ORDER}
-            snapshot = parse_notes(source["crm_accounts"], link).withColumns(unversioned)
-            parties = source[ledger.table]
-            draft.replace(**{synced_accounts: snapshot})
-            draft.replace(**{ledger.table: sync_ledger(draft[synced_accounts], parties, ledger)})
-    with store.publish() as draft:
-        stored, parties = draft[synced_accounts], draft[ledger.table]
+        stored, parties = draft[target.accounts_table], draft[ledger.table]
         edits = checkpoint(_newer_than_stored(changes, stored))
         if edits.isEmpty():
             return pending_updates(edits, parties, ledger)
-        draft.replace(**{synced_accounts: current_accounts(stored, edits)})
-        old_and_new = stored.join(edits, "id", "left_semi").unionByName(edits, True)
-        touched = with_ref(old_and_new, link).select(KEY).distinct()
-        claimants = lookup(with_ref(draft[synced_accounts], link), touched, KEY, "left_semi")
-        draft.replace(last_updates=pending_updates(claimants, parties, ledger))
-        updates = draft["last_updates"]
-        draft.replace(**{ledger.table: update_from(parties, updates.drop("account_id"), "guid")})
-    return updates
+        increment = apply_edits(stored, edits, target.link)
+        touched, others = increment.split_target(parties, target.link)
+        updates = pending_updates(increment.after, touched, ledger)
+        draft.replace(last_updates=updates, **{target.accounts_table: increment.accounts})
+        updated = update_from(touched, draft["last_updates"].drop("account_id", "n_changed"), "guid")
+        draft.replace(**{ledger.table: stack([others, updated])})
+    return draft["last_updates"]
+
+
+def _publish_first_sync(source: Tables, store: Store, target: LedgerTarget) -> None:
+    unversioned = {"ts": F.lit(None).cast(TIME), "seq": F.lit(None).cast(LONG)}
+    snapshot = parse_notes(source["crm_accounts"], target.link).withColumns(unversioned)
+    with store.publish() as draft:
+        before = starting_tables(source, draft, target.tables)
+        draft.replace(**{target.accounts_table: snapshot})
+        draft.replace(**target.sync(draft[target.accounts_table], before, "first"))
 
 
 def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def write_sync(
     """Write a target's reports and its synced tables from one state of the accounts."""
     side_by_side(
         draft.spark,
-        lambda: draft.replace(**target.reports(accounts, before)),
+        lambda: draft.replace(**target.reports(accounts, before[target.numbered_table])),
         lambda: draft.replace(**target.sync(accounts, before, on_duplicate)),
     )
 
@@ -66,22 +66,15 @@ def run_sync(
     return draft
 
 
-def write_changes(before: TableSet, after: TableSet, key: str, sink: Store) -> Version:
-    """Publish what differs in each table as the staging table ``NAME_changes``."""
-    changes = {f"{name}_changes": changed_rows(before[name], after[name], key) for name in after}
-    with sink.publish() as draft:
-        draft.replace(**changes)
-    return draft
-
-
 def run_staging(
     source: Tables, store: Store, target: SyncTarget, on_duplicate: str = "first"
 ) -> Version:
-    """Stage only the rows that a sync changes, for the owning application to apply by key."""
+    """Publish only the rows that a sync changes, as ``TABLE_changes``, to be applied by key."""
     before = {name: source[name] for name in target.tables}
-    after = target.sync(source["crm_accounts"], before, on_duplicate)
-    owned = {name: after[name].select(target.key, *target.tables[name]) for name in after}
-    return write_changes(before, owned, target.key, store)
+    changes = target.changes(source["crm_accounts"], before, on_duplicate)
+    with store.publish() as draft:
+        draft.replace(**{f"{name}_changes": rows for name, rows in changes.items()})
+    return draft
 
 
 def run_scheduled_sync(

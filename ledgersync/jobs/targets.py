@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,17 +11,22 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import ledger_columns
 from ledgersync.operators.audit import audit_report
+from ledgersync.operators.changes import changed_rows
 from ledgersync.operators.contact_sync import ADDRESS_FIELDS, match_contacts, sync_contacts
-from ledgersync.operators.flat_sync import sync_ledger
+from ledgersync.operators.flat_sync import pending_updates, sync_ledger
+from ledgersync.operators.increments import Increment, revise_report
+from ledgersync.operators.joins import stack
 from ledgersync.operators.links import extract_links
 from ledgersync.presets import CONTACT_LINK, CUSTOMERS, VENDORS, Ledger, LinkSpec
 
 TableSet = Mapping[str, DataFrame]
 
+UNMATCHED_LINKS = "unmatched_contact_links"
 
-@dataclass(frozen=True)
-class SyncTarget:
-    """A link, the tables that a sync writes with the columns it owns, and the sync itself.
+
+@dataclass(eq=False)
+class SyncTarget(ABC):
+    """A link, and the tables that a sync writes with the columns that it owns in each.
 
     The first table holds the numbers that links refer to.
     """
@@ -29,50 +35,97 @@ class SyncTarget:
     link: LinkSpec
     key: str
     tables: Mapping[str, Sequence[str]]
-    operator: Callable[..., Sequence[DataFrame]]
 
     @property
     def audit_table(self) -> str:
         """The name under which the link audit is published."""
         return f"{self.name}_link_audit"
 
+    @property
+    def accounts_table(self) -> str:
+        """The name under which a store keeps the accounts that it was last synced from."""
+        return f"{self.name}_accounts"
+
     @property
     def numbered_table(self) -> str:
         """The name of the table that links refer to."""
         return next(iter(self.tables))
 
+    @abstractmethod
     def sync(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
         """The target's tables after a sync."""
-        after = self.operator(accounts, *(before[name] for name in self.tables), on_duplicate)
-        return dict(zip(self.tables, after))
-
-    def reports(self, accounts: DataFrame, before: TableSet) -> TableSet:
-        """The link audit and, for contacts, the links that match no single Debitor."""
-        numbered = before[self.numbered_table]
-        reports = {self.audit_table: audit_report(accounts, numbered, self.link)}
-        if self.link.contact_type:
-            matches = match_contacts(extract_links(accounts, self.link), numbered)
-            reports["unmatched_contact_links"] = matches.where(F.col("status") != "matched")
-        return reports
-
-
-def flat_target(ledger: Ledger) -> SyncTarget:
-    """The target for a flat ledger table."""
-
-    def operator(accounts: DataFrame, parties: DataFrame, on_duplicate: str) -> list[DataFrame]:
-        return [sync_ledger(accounts, parties, ledger, on_duplicate)]
-
-    tables = {ledger.table: ledger_columns(ledger)}
-    return SyncTarget(ledger.link.role, ledger.link, "guid", tables, operator)
-
-
-CUSTOMER_TARGET = flat_target(CUSTOMERS)
-VENDOR_TARGET = flat_target(VENDORS)
-CONTACT_TARGET = SyncTarget(
-    "contact",
-    CONTACT_LINK,
-    "id",
-    {"contacts": ("company", "fk_address", "fk_alternatecontact"), "addresses": ADDRESS_FIELDS},
-    sync_contacts,
-)
+
+    def resync(self, increment: Increment, before: TableSet, on_duplicate: str) -> TableSet:
+        """The same as ``sync``, for tables that were in step before the increment."""
+        return self.sync(increment.accounts, before, on_duplicate)
+
+    def changes(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
+        """Per table the key, ``change_type``, ``n_changed`` and owned columns of changed rows."""
+        after = self.sync(accounts, before, on_duplicate)
+        return {
+            name: changed_rows(before[name], after[name].select(self.key, *owned), self.key)
+            for name, owned in self.tables.items()
+        }
+
+    def reports(self, accounts: DataFrame, numbered: DataFrame) -> TableSet:
+        """What is published along with a sync: the link audit."""
+        return {self.audit_table: audit_report(accounts, numbered, self.link)}
+
+    def revised_reports(self, increment: Increment, stored: TableSet) -> TableSet:
+        """The same as ``reports``, from those that were stored before the increment."""
+        holders, _ = increment.split_target(stored[self.numbered_table], self.link)
+        outdated = self.reports(increment.before, holders)
+        keys = {self.audit_table: ["check_no", "subject"], UNMATCHED_LINKS: ["account_id"]}
+        return {
+            name: revise_report(stored[name], outdated[name], fresh, keys[name])
+            for name, fresh in self.reports(increment.after, holders).items()
+        }
+
+
+class LedgerTarget(SyncTarget):
+    """A flat table of customers or vendors. Each row depends on its own number alone."""
+
+    def __init__(self, ledger: Ledger) -> None:
+        tables = {ledger.table: ledger_columns(ledger)}
+        super().__init__(ledger.link.role, ledger.link, "guid", tables)
+        self.ledger = ledger
+
+    def sync(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
+        name = self.ledger.table
+        return {name: sync_ledger(accounts, before[name], self.ledger, on_duplicate)}
+
+    def resync(self, increment: Increment, before: TableSet, on_duplicate: str) -> TableSet:
+        touched, others = increment.split_target(before[self.ledger.table], self.link)
+        synced = sync_ledger(increment.after, touched, self.ledger, on_duplicate)
+        return {self.ledger.table: stack([others, synced])}
+
+    def changes(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
+        name = self.ledger.table
+        updates = pending_updates(accounts, before[name], self.ledger, on_duplicate)
+        change_type = F.lit("update").alias("change_type")
+        return {name: updates.select(self.key, change_type, "n_changed", *self.tables[name])}
+
+
+class ContactTarget(SyncTarget):
+    """The contact book. Contacts of different numbers may share rows, so it is synced as a whole."""
+
+    def __init__(self) -> None:
+        owned = ("company", "fk_address", "fk_alternatecontact")
+        tables = {"contacts": owned, "addresses": ADDRESS_FIELDS}
+        super().__init__("contact", CONTACT_LINK, "id", tables)
+
+    def sync(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
+        book = sync_contacts(accounts, before["contacts"], before["addresses"], on_duplicate)
+        return book._asdict()
+
+    def reports(self, accounts: DataFrame, numbered: DataFrame) -> TableSet:
+        """The link audit, and the links that match no Debitor or several."""
+        matches = match_contacts(extract_links(accounts, self.link), numbered)
+        unmatched = matches.where(F.col("status") != "matched")
+        return {**super().reports(accounts, numbered), UNMATCHED_LINKS: unmatched}
+
+
+CUSTOMER_TARGET = LedgerTarget(CUSTOMERS)
+VENDOR_TARGET = LedgerTarget(VENDORS)
+CONTACT_TARGET = ContactTarget()
 ALL_TARGETS = (CUSTOMER_TARGET, VENDOR_TARGET, CONTACT_TARGET)

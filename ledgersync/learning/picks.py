@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import article_label
-from ledgersync.functions.terms import as_query
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS
-from ledgersync.operators.invoice_lines import chosen_position, find_matches, list_candidates
+from ledgersync.operators.invoice_lines import (
+    chosen_position,
+    find_matches,
+    number_matches,
+    with_match_count,
+)
 from ledgersync.operators.joins import lookup
 
 # An earlier pick for the very same search weighs as much as this many sales of the article.
@@ -26,23 +30,22 @@ def predict_picks(
 ) -> DataFrame:
     """Preselect a hit for each later ambiguous request: the one most sold and picked before."""
     end = midnight(training_ends)
-    requests = requests.withColumn("query", as_query("term"))
-    hits = find_matches(requests, articles).withColumn("description", article_label())
-    candidates = list_candidates(hits.select("query", "line_no", "description"))
+    matches = find_matches(requests, articles).withColumn("description", article_label())
+    hits = number_matches(matches.select("query", "line_no", "description"))
+    ambiguous = with_match_count(requests, hits).where(F.col("n_matches") > 1)
 
     sales = entries.where(F.col("entry_ts") < end).groupBy("description")
-    picks = requests.where(F.col("ts") < end).groupBy("query", F.col("pick").alias("position"))
-    rated = lookup(candidates, sales.agg(F.count("*").alias("n_sales")), "description")
-    rated = lookup(rated, picks.agg(F.count("*").alias("n_picks")), ["query", "position"])
+    picked = (F.col("offset") + chosen_position()).alias("hit_no")
+    picks = ambiguous.where(F.col("ts") < end).groupBy(picked)
+    rated = lookup(hits, sales.agg(F.count("*").alias("n_sales")), "description")
+    rated = rated.join(picks.agg(F.count("*").alias("n_picks")), "hit_no", "left")
     appeal = F.zeroifnull("n_sales") + _SALES_PER_PICK * F.zeroifnull("n_picks")
     favourites = rated.groupBy("query").agg(
-        F.count("*").alias("n_matches"),
-        F.max_by("position", F.struct(appeal, -F.col("position"))).alias("favourite"),
+        F.max_by("hit_no", F.struct(appeal, -F.col("hit_no"))).alias("favourite")
     )
-    ambiguous = favourites.where(F.col("n_matches") > 1)
-    return lookup(requests.where(F.col("ts") >= end), ambiguous, "query", "inner").select(
+    return lookup(ambiguous.where(F.col("ts") >= end), favourites, "query").select(
         "request_id",
         "n_matches",
         chosen_position().cast("int").alias("label"),
-        F.col("favourite").cast("int").alias("predicted_pick"),
+        (F.col("favourite") - F.col("offset")).cast("int").alias("predicted_pick"),
     )

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.text import fold_case, words
+from ledgersync.functions.text import lower_case, words
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS, is_held_out
 from ledgersync.operators.joins import lookup
@@ -30,7 +30,7 @@ def classify_texts(examples: DataFrame, texts: DataFrame) -> DataFrame:
 
     The model is naive Bayes, which trains in one pass. Without examples both columns are null.
     """
-    tokens = F.array_append(F.array_distinct(words(fold_case("text"), r"\p{L}")), "")
+    tokens = F.array_append(F.array_distinct(words(lower_case("text"), r"\p{L}")), "")
     examples = checkpoint(examples.select("label", tokens.alias("tokens")))
     occurrences = examples.select(F.explode("tokens").alias("word")).where(F.col("word") != "")
     labels, vocabulary = side_by_side(
@@ -45,7 +45,7 @@ def classify_texts(examples: DataFrame, texts: DataFrame) -> DataFrame:
         )
     vectorizer = CountVectorizerModel.from_vocabulary(["", *vocabulary], "tokens", "features")
     indexed = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(indexed))
+    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(indexed.where("label >= 0")))
     prepared = texts.select(F.struct(*texts.columns).alias("row"), tokens.alias("tokens"))
     return model.transform(vectorizer.transform(prepared)).select(
         "row.*",

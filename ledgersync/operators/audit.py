@@ -70,15 +70,15 @@ def audit_duplicate_links(links: DataFrame, spec: LinkSpec) -> DataFrame:
     names = F.array_compact(claimants["account_name"])
     shared = (
         list_in_order(keyed, KEY, ["account_id"])
-        .where((F.size(claimants) > 1) | (F.col("part") > 0))
+        .where(F.col("n_items") > 1)
         .select(
-            F.size(claimants).alias("count"),
+            "n_items",
             F.array_min(claimants["ref"]).alias("ref"),
             F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("names"),
             F.array_join(claimants["account_id"], ", ").alias("ids"),
         )
     )
-    return _findings(shared, spec, DUPLICATE, "ref", "count", "ref", "names", "ids")
+    return _findings(shared, spec, DUPLICATE, "ref", "n_items", "ref", "names", "ids")
 
 
 def audit_unlinked_accounts(accounts: DataFrame, spec: LinkSpec) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import contact_address
@@ -33,9 +33,13 @@ class ContactBook(NamedTuple):
 
 
 def _debitors_by_number(contacts: DataFrame) -> DataFrame:
+    """Per number how many Debitors hold it and, if only one does, that one's keys."""
     numbered = with_number_key(contacts, CONTACT_LINK).where(F.isnotnull(KEY))
+    is_alone = F.count("*") == 1
     return numbered.groupBy(KEY).agg(
-        F.count("*").alias("n_contacts"), F.when(F.count("*") == 1, F.min("id")).alias("contact_id")
+        F.count("*").alias("n_contacts"),
+        F.when(is_alone, F.min("id")).alias("contact_id"),
+        F.when(is_alone, F.min("fk_alternatecontact")).alias("fk_alternatecontact"),
     )
 
 
@@ -67,27 +71,37 @@ def match_contacts(links: DataFrame, contacts: DataFrame, contact_type: str = DE
 def contact_updates(
     accounts: DataFrame, contacts: DataFrame, on_duplicate: str = "first"
 ) -> DataFrame:
-    """``(id, account_id, billing, shipping)`` for each Debitor that an account feeds."""
+    """``(id, fk_alternatecontact, account_id, billing, shipping)`` for each linked Debitor."""
     addresses = {kind: F.struct(*named(contact_address(kind))) for kind in ("billing", "shipping")}
     winners = winning_accounts(accounts, CONTACT_LINK, addresses, on_duplicate)
-    matched = winners.join(_debitors_by_number(contacts).where(F.col("n_contacts") == 1), KEY)
-    return matched.select(F.col("contact_id").alias("id"), "account_id", *addresses)
+    debitors = _debitors_by_number(contacts).withColumnRenamed("contact_id", "id")
+    matched = winners.join(debitors.where(F.isnotnull("id")), KEY)
+    return matched.select("id", "fk_alternatecontact", "account_id", *addresses)
 
 
-def new_shipping_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
-    """``(id, account_id, new_id)`` for contacts that have a shipping address but no place for it."""
-    postal_text = F.concat_ws("", *(F.col("shipping")[field] for field in POSTAL_FIELDS))
-    lacking = contacts.where(F.isnull("fk_alternatecontact"))
-    wanting = updates.where(~is_blank(postal_text)).join(lacking, "id", "left_semi")
-    taken = contacts.select("id", "fk_alternatecontact")
-    return allocate_keys(wanting.select("id", "account_id"), taken, ["id"], "new_id")
+def _lacks_shipping_contact() -> Column:
+    """Whether an update brings a shipping address that has no place yet. A state is no address."""
+    postal_text = F.concat_ws("", *(f"shipping.{field}" for field in POSTAL_FIELDS))
+    return F.isnull("fk_alternatecontact") & ~is_blank(postal_text)
 
 
-def ensure_shipping_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The contacts with an empty shipping contact created and linked wherever one is needed."""
-    created = new_shipping_contacts(contacts, updates)
-    links = created.select("id", F.col("new_id").alias("fk_alternatecontact"))
-    return stack([update_from(contacts, links, "id"), created.select(F.col("new_id").alias("id"))])
+def new_shipping_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that need a new shipping contact, with its key as ``fk_alternatecontact``."""
+    taken = contacts.select("id", "fk_alternatecontact")
+    wanting = updates.where(_lacks_shipping_contact())
+    return allocate_keys(wanting, taken, ["id"], "fk_alternatecontact")
+
+
+def ensure_shipping_contacts(
+    contacts: DataFrame, updates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Create the empty shipping contacts that are needed, and link both tables' rows to them."""
+    linked = new_shipping_contacts(contacts, updates)
+    extended = stack([contacts, linked.select(F.col("fk_alternatecontact").alias("id"))])
+    return (
+        update_from(extended, linked.select("id", "fk_alternatecontact"), "id"),
+        stack([updates.where(~_lacks_shipping_contact()), linked]),
+    )
 
 
 def set_contact_company(contacts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -122,14 +136,14 @@ def sync_contacts(
 ) -> ContactBook:
     """The contact book with every linked Debitor and its shipping contact brought up to date."""
     updates = checkpoint(contact_updates(accounts, contacts, on_duplicate))
-    contacts = ensure_shipping_contacts(contacts, updates)
-    writes = checkpoint(_winning_writes(contacts, updates))
+    contacts, updates = ensure_shipping_contacts(contacts, updates)
+    writes = checkpoint(_winning_writes(updates))
     book = upsert_contact_address(contacts, addresses, writes)
     companies = writes.withColumnRenamed("name", "company")
     return book._replace(contacts=set_contact_company(book.contacts, companies))
 
 
-def _winning_writes(contacts: DataFrame, updates: DataFrame) -> DataFrame:
+def _winning_writes(updates: DataFrame) -> DataFrame:
     """One address per written contact: that of the smallest account id, shipping before billing."""
     writes = [
         F.struct(
@@ -141,8 +155,7 @@ def _winning_writes(contacts: DataFrame, updates: DataFrame) -> DataFrame:
             [("shipping", "fk_alternatecontact"), ("billing", "id")]
         )
     ]
-    routed = updates.join(contacts.select("id", "fk_alternatecontact"), "id")
-    competing = routed.select(F.inline(F.array(*writes))).where(F.isnotnull("id"))
+    competing = updates.select(F.inline(F.array(*writes))).where(F.isnotnull("id"))
     return first_per_key(competing, "id", ["precedence"]).select("id", "precedence", "address.*")
 
 

@@ -25,7 +25,8 @@ def account_clusters(accounts: DataFrame) -> DataFrame:
         F.trim("billing_address_postal_code").alias("area"),
         letters_and_digits("name").alias("name"),
     ).where((F.col("area") != "") & (F.col("name") != ""))
-    names = checkpoint(spellings.groupBy("area", "name").agg(F.min("member").alias("node")))
+    names = spellings.select("area", "name").distinct()
+    names = checkpoint(names.withColumn("node", F.monotonically_increasing_id()))
     members = lookup(spellings, names, ["area", "name"], "inner").select("member", "node")
     clusters = describe_clusters(members, one_edit_ties(names))
     return clusters.where(F.col("cluster_size") > 1).withColumnRenamed("member", "account_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import ledger_columns, ledger_values, letter_lines
-from ledgersync.functions.columns import named
+from ledgersync.functions.columns import how_many, named
 from ledgersync.functions.text import is_blank
 from ledgersync.operators.joins import lookup, update_from
 from ledgersync.operators.links import KEY, winning_accounts, with_number_key
@@ -58,10 +58,13 @@ def with_incoming(
 def pending_updates(
     accounts: DataFrame, parties: DataFrame, ledger: Ledger, on_duplicate: str = "first"
 ) -> DataFrame:
-    """``guid``, ``account_id`` and new address columns of the rows that a sync would change."""
-    rows = with_incoming(accounts, parties, ledger, on_duplicate)
-    differs = F.col("incoming") != F.struct(*ledger_columns(ledger))
-    return rows.where(differs).select("guid", "account_id", "incoming.*")
+    """The rows that a sync would change: ``guid``, ``account_id``, ``n_changed`` and new values."""
+    n_changed = how_many(
+        ~F.equal_null(name, f"incoming.{name}") for name in ledger_columns(ledger)
+    ).alias("n_changed")
+    linked = with_incoming(accounts, parties, ledger, on_duplicate).where(F.isnotnull("account_id"))
+    compared = linked.select("guid", "account_id", n_changed, "incoming.*")
+    return compared.where(F.col("n_changed") > 0)
 
 
 def drift_summary(accounts: DataFrame, parties: DataFrame, ledger: Ledger) -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.operators.joins import broadcast_if_few, lookup, stack
+from ledgersync.functions.columns import total_bytes
+from ledgersync.operators.joins import broadcast_if_small, lookup, stack
 from ledgersync.session import checkpoint
 
+# Each step joins this many times to one shuffle or broadcast, making walks four times as long.
+_JUMPS_PER_STEP = 3
+
 
 def follow_links(nodes: DataFrame) -> DataFrame:
-    """Walk from each row of ``(node, next)`` to the end of its chain, by pointer doubling.
+    """Walk from each row of ``(node, next)`` to the end of its chain, by pointer jumping.
 
     Adds ``status`` (``ends`` at a null link, ``dangling`` at an unknown one, or ``cycle``), the
     ``last`` existing node and the ``hops`` to it. An optional array column ``trail`` is
@@ -24,31 +28,33 @@ def follow_links(nodes: DataFrame) -> DataFrame:
     walks = nodes.withColumns(start)
     unfinished = F.isnull("status")
     finished: list[DataFrame] = []
-    n_before, n_walking = None, walks.where(unfinished).count()
-    # The unfinished walk nearest to an end always arrives, so without arrivals only cycles remain.
-    while n_walking and n_walking != n_before:
-        walking = walks.where(unfinished)
+    n_before, n_bytes = None, 0
+    while True:
+        n_walking, n_new_bytes = walks.agg(F.count_if(unfinished), total_bytes()).first()
+        # The walk nearest to an end always arrives, so without arrivals only cycles remain.
+        if n_walking in (0, n_before):
+            return stack([*finished, walks]).fillna({"status": "cycle"}).drop("next")
+        n_before, n_bytes = n_walking, n_bytes + n_new_bytes
+        known = stack([*finished, walks]).select("node", F.struct("*")).toDF("next", "ahead")
         finished.append(walks.where(~unfinished))
-        walks = checkpoint(_jump(walking, stack([*finished, walking]), n_walking))
-        n_before, n_walking = n_walking, walks.where(unfinished).count()
-    return stack([*finished, walks]).fillna({"status": "cycle"}).drop("next")
+        walks = walks.where(unfinished)
+        for _ in range(_JUMPS_PER_STEP):
+            walks = _jump(walks, broadcast_if_small(known, n_bytes))
+        walks = checkpoint(walks)
 
 
-def _jump(walking: DataFrame, walks: DataFrame, n_walking: int) -> DataFrame:
-    """Extend each unfinished walk by the whole walk of the node that it stands before."""
-    aimed_at = broadcast_if_few(walking.select("next").distinct(), n_walking)
-    targets = walks.select(F.col("node").alias("next"), F.struct(*walks.columns).alias("ahead"))
-    ahead = F.col("ahead")
+def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each walk by the whole known walk of the node that it stands before."""
+    outcome = F.when(F.isnull("ahead"), "dangling").otherwise(F.col("ahead.status"))
     extended = {
-        "next": ahead["next"],
-        "last": F.coalesce(ahead["last"], "last"),
-        "hops": F.col("hops") + F.zeroifnull(ahead["hops"] + 1),
-        "status": F.when(ahead.isNull(), "dangling").otherwise(ahead["status"]),
+        "next": F.col("ahead.next"),
+        "last": F.coalesce("ahead.last", "last"),
+        "hops": F.coalesce(F.col("hops") + F.col("ahead.hops") + 1, "hops"),
+        "status": F.coalesce("status", outcome),
     }
     if "trail" in walks.columns:
-        extended["trail"] = F.coalesce(F.concat("trail", ahead["trail"]), "trail")
-    joined = lookup(walking, targets.join(aimed_at, "next", "left_semi"), "next")
-    return joined.withColumns(extended).drop("ahead")
+        extended["trail"] = F.coalesce(F.concat("trail", "ahead.trail"), "trail")
+    return walks.join(known, "next", "left").withColumns(extended).drop("ahead")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

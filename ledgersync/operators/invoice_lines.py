@@ -9,7 +9,7 @@ from ledgersync.functions.billing import article_label, is_digits
 from ledgersync.functions.columns import count_or_zero
 from ledgersync.functions.terms import as_query, as_typed
 from ledgersync.operators.joins import lookup
-from ledgersync.operators.ordered import as_of_join, position, scan
+from ledgersync.operators.ordered import as_of_join, number_rows
 from ledgersync.operators.search import literal_hits
 from ledgersync.session import checkpoint
 
@@ -46,14 +46,24 @@ def find_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
     return literal_hits(requests.select(as_query("term").alias("query")), articles)
 
 
-def list_candidates(matches: DataFrame) -> DataFrame:
-    """The matches with their ``position``, from 1 in file order, among the hits of the query."""
-    return scan(matches, "query", ["line_no"], position=position())
+def number_matches(matches: DataFrame) -> DataFrame:
+    """The matches with a ``hit_no`` that runs through each query's hits in file order.
+
+    One parallel sort numbers them all, where a window would rank the hits of a blank term, which
+    are the whole catalogue, in a single task.
+    """
+    return number_rows(matches, ["query", "line_no"], "hit_no")
 
 
 def with_match_count(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """The requests with their ``query`` and its ``n_matches``."""
-    counts = matches.groupBy("query").agg(F.count("*").alias("n_matches"))
+    """The requests with their ``query`` and its ``n_matches``.
+
+    Numbered matches also give ``offset``: position 1 is the ``hit_no`` that follows it.
+    """
+    figures = [F.count("*").alias("n_matches")]
+    if "hit_no" in matches.columns:
+        figures.append((F.min("hit_no") - 1).alias("offset"))
+    counts = matches.groupBy("query").agg(*figures)
     counted = lookup(requests.withColumn("query", as_query("term")), counts, "query")
     return counted.withColumn("n_matches", count_or_zero("n_matches"))
 
@@ -72,18 +82,20 @@ def classify_matches(requests: DataFrame, matches: DataFrame) -> DataFrame:
     return counted.select("request_id", "n_matches", status.alias("status"))
 
 
-def waiting_lists(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """The numbered hits of each term, as typed, that has requests waiting for a valid pick."""
-    candidates = list_candidates(matches.select("query", "line_no", "line"))
+def list_candidates(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """The hits, by ``position``, of each term as typed that has requests waiting for a valid pick."""
+    hits = number_matches(matches.select("query", "line_no", "line"))
+    search = F.struct(as_typed("term").alias("term"), "query", "n_matches", "offset")
     waiting = (
-        with_match_count(requests, candidates)
+        with_match_count(requests, hits)
         .where((F.col("n_matches") > 1) & chosen_position().isNull())
-        .groupBy(F.struct(as_typed("term").alias("term"), "query", "n_matches").alias("search"))
+        .groupBy(search.alias("search"))
         .agg(F.count("*").alias("n_waiting"))
         .select("search.*", "n_waiting")
     )
-    lists = lookup(candidates, waiting, "query", "inner")
-    return lists.select("term", "position", "line_no", "line", "n_matches", "n_waiting")
+    position = (F.col("hit_no") - F.col("offset")).alias("position")
+    lists = lookup(hits, waiting, "query", "inner")
+    return lists.select("term", position, "line_no", "line", "n_matches", "n_waiting")
 
 
 def select_articles(requests: DataFrame, matches: DataFrame) -> DataFrame:
@@ -91,16 +103,16 @@ def select_articles(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
     ``status`` is ``selected``, or else ``no_match`` or ``not_selected`` and those three are null.
     """
-    hits = matches.select("query", "line_no", "article_id", "description", "price")
-    candidates = list_candidates(hits)
-    choices = with_match_count(requests, candidates).withColumn("position", chosen_position())
+    hits = number_matches(matches.select("query", "line_no", "article_id", "description", "price"))
+    choice = {"position": chosen_position(), "hit_no": F.col("offset") + chosen_position()}
+    choices = with_match_count(requests, hits).withColumns(choice)
     status = (
         F.when(F.col("n_matches") == 0, "no_match")
         .when(F.isnull("position"), "not_selected")
         .otherwise("selected")
     )
-    selected = lookup(choices, candidates, ["query", "position"])
-    return selected.withColumn("status", status).drop("query")
+    selected = lookup(choices, hits.drop("query"), "hit_no")
+    return selected.withColumn("status", status).drop("query", "offset", "hit_no")
 
 
 def resolve_requests(requests: DataFrame, articles: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are sent to every executor: some tens of megabytes.
-BROADCAST_KEYS = 500_000
+from ledgersync.functions.columns import total_bytes
+from ledgersync.session import checkpoint
+
+# The largest measured table that is sent to every executor.
+BROADCAST_BYTES = 32 * 2**20
 
 
 def as_list(keys: str | Sequence[str]) -> list[str]:
@@ -44,9 +47,28 @@ def with_membership(
     return lookup(rows, marked, on).withColumn(flag, F.isnotnull(flag))
 
 
-def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Mark a counted table of keys for broadcast, or for a shuffle join if it is too long."""
-    return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys.hint("merge")
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table of measured size for broadcast, or for a shuffle join if it is too large.
+
+    This is for tables whose size Spark cannot estimate, because they come out of a join or an
+    explosion. A session that has broadcast joins switched off gets none from here either.
+    """
+    switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    return table.hint("merge" if switched_off or n_bytes > BROADCAST_BYTES else "broadcast")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute and measure a table, so that joins with it shuffle nothing if it is small."""
+    table = checkpoint(table)
+    return broadcast_if_small(table, table.agg(total_bytes()).first()[0])
+
+
+def split_by(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ``keys``, and all others."""
+    matching, others = (lookup(rows, keys, on, how) for how in ("left_semi", "left_anti"))
+    return matching.select(rows.columns), others.select(rows.columns)
 
 
 def update_from(

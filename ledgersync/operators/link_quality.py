@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import count_or_zero, how_many
+from ledgersync.functions.columns import count_or_zero, evaluated_once, how_many
 from ledgersync.functions.markers import all_refs, intended_number
 from ledgersync.functions.text import jaccard, match_key, trigrams, words
 from ledgersync.operators.graphs import describe_clusters
@@ -187,11 +187,11 @@ def dissimilar_links(
     )
     comparable = F.least(F.array_size("ours"), F.array_size("theirs")) > 0
     scores = {
-        "similarity": jaccard("ours", "theirs"),
+        "similarity": F.when(comparable, jaccard("ours", "theirs")),
         "wins": F.col("account_id") == F.col("winner"),
     }
-    scored = pairs.withColumns(scores).where((F.col("similarity") < threshold) & comparable)
-    return scored.drop("ours", "theirs", "winner")
+    scored = pairs.select("*", evaluated_once(scores)).drop("ours", "theirs", "winner")
+    return scored.where(F.col("similarity") < threshold)
 
 
 def dual_role_parties(accounts: DataFrame, ledgers: Ledgers, invoices: DataFrame) -> DataFrame:

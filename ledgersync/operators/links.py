@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named
+from ledgersync.functions.columns import evaluated_once, named
 from ledgersync.functions.markers import first_ref, has_other_type
 from ledgersync.functions.text import match_key
 from ledgersync.operators.joins import lookup, stack
@@ -29,9 +29,8 @@ def parse_notes(accounts: DataFrame, *specs: LinkSpec) -> DataFrame:
     if "description" not in accounts.columns:
         return accounts
     refs = {spec.ref_column: first_ref("description", spec) for spec in specs}
-    parsed = F.struct(F.isnotnull("description").alias("has_notes"), *named(refs))
-    # A generator keeps later filters on the ref from each searching the notes again.
-    return accounts.select("*", F.inline(F.array(parsed))).drop("description")
+    parsed = evaluated_once({"has_notes": F.isnotnull("description"), **refs})
+    return accounts.select("*", parsed).drop("description")
 
 
 def with_ref(accounts: DataFrame, spec: LinkSpec) -> DataFrame:

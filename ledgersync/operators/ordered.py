@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named
-from ledgersync.operators.joins import broadcast_if_few, lookup, stack
+from ledgersync.functions.columns import named, total_bytes
+from ledgersync.operators.joins import broadcast_if_small, split_by, stack
 from ledgersync.session import checkpoint
 
 # Groups up to this size are listed by one task; longer ones are sorted and packed in parallel.
@@ -109,7 +110,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     places = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     blocks = checkpoint(rows.orderBy(*order).withColumns(places))
     one_row_per_block = blocks.groupBy(_BLOCK).agg(F.min(name), F.count("*")).collect()
-    shifts = [0] * (1 + max((block for block, _, _ in one_row_per_block), default=0))
+    shifts = np.zeros(1 + max((row[_BLOCK] for row in one_row_per_block), default=0), np.int64)
     for block, first_place, size in sorted(one_row_per_block):
         shifts[block] = start - first_place
         start += size
@@ -161,7 +162,7 @@ def list_in_order(
     items_per_task: int = ITEMS_PER_TASK,
     items_per_row: int = ITEMS_PER_ROW,
 ) -> DataFrame:
-    """Each group as ``(by, part, items)``: an ordered array of structs of its other columns.
+    """Each group as ``(by, part, items, n_items)``: its other columns as an array of structs.
 
     Groups are counted first, and no task gathers more than ``items_per_task`` loose rows of one.
     ``part`` is 0 unless a list is too long for one row and continues as part 1, 2 and so on.
@@ -170,17 +171,20 @@ def list_in_order(
     items = F.sort_array(F.collect_list(item)).alias("items")
 
     def whole(groups: DataFrame) -> DataFrame:
-        return groups.groupBy(by).agg(F.lit(0).cast("long").alias("part"), items)
+        first_part = F.lit(0).cast("long").alias("part")
+        return groups.groupBy(by).agg(first_part, items, F.count("*").alias("n_items"))
 
-    long_groups = rows.groupBy(by).count().where(F.col("count") > items_per_task).select(by)
-    if long_groups.isEmpty():
+    sizes = rows.groupBy(by).agg(F.count("*").alias("n_items"))
+    long_groups = checkpoint(sizes.where(F.col("n_items") > items_per_task))
+    n_bytes = long_groups.agg(total_bytes()).first()[0]
+    if not n_bytes:
         return whole(rows)
 
-    long_groups = checkpoint(long_groups)
-    long_groups = broadcast_if_few(long_groups, long_groups.count())
+    long_groups = broadcast_if_small(long_groups, n_bytes)
+    in_long_groups, in_short_groups = split_by(rows, long_groups, by)
     place = F.col("_place") - 1
     pieces = (
-        scan(lookup(rows, long_groups, by, "left_semi"), by, order, _place=position())
+        scan(in_long_groups, by, order, _place=position())
         .groupBy(
             by,
             F.floor(place / items_per_row).alias("part"),
@@ -190,4 +194,4 @@ def list_in_order(
     )
     in_order = F.sort_array(F.collect_list(F.struct("piece", "items")))
     joined = pieces.groupBy(by, "part").agg(F.flatten(in_order["items"]).alias("items"))
-    return whole(lookup(rows, long_groups, by, "left_anti")).unionByName(joined)
+    return whole(in_short_groups).unionByName(joined.join(long_groups, by))

@@ -8,90 +8,110 @@ work follows the number of near-hits instead of the product of both sizes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.functions.columns import total_bytes
 from ledgersync.functions.patterns import compiles, respell_pattern
 from ledgersync.functions.terms import as_query, as_typed, contains_in_order
-from ledgersync.functions.text import fold_case, substrings, words
-from ledgersync.operators.joins import BROADCAST_KEYS, broadcast_if_few, lookup, stack
-from ledgersync.session import checkpoint, spread
+from ledgersync.functions.text import fold_case, words
+from ledgersync.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, stack
+from ledgersync.session import checkpoint, side_by_side, spread
 
 # Long grams stay rare however large the catalogue grows; short ones serve short words.
 GRAM_WIDTHS = (0, 1, 2, 4, 6, 8, 12)
 # Words with narrower grams than this are only looked up if a term has nothing better.
 _SELECTIVE_WIDTH = 4
-_WORD_CHARACTERS = "^ ;"
+# A gram travels as a 64-bit hash, with at most a count beside it.
+_GRAM_BYTES = 24
 
 
-def _grams_of_queries(queries: DataFrame) -> DataFrame:
-    """``(query_id, width, gram)``: the widest grams of each word in ``needles``.
+def _words(text: str) -> Column:
+    """The distinct words of a text, and the empty word, through which blank terms hit all."""
+    return F.array_append(F.array_distinct(words(text, "^ ;")), "")
 
-    A query without words has the empty gram, which every line contains.
-    """
 
-    def widest(length: Column) -> Column:
-        return F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= length))
-
-    needles = F.array_append(words("needles", _WORD_CHARACTERS), "")
-    longest = F.array_max(F.transform("words", lambda word: F.length(word)))
-    return (
-        queries.select("query_id", needles.alias("words"))
-        .withColumn("least_width", F.least(widest(longest), F.lit(_SELECTIVE_WIDTH)))
-        .select("query_id", "least_width", F.explode("words").alias("word"))
-        .where(F.length("word") >= F.col("least_width"))
-        .withColumn("width", widest(F.length("word")))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - F.col("width"))))
-        .select(
-            "query_id",
-            "width",
-            F.xxhash64(F.substring("word", F.col("start") + 1, F.col("width"))).alias("gram"),
-        )
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """One row per hashed ``gram`` of a ``word`` that is at least ``width`` long."""
+    start = F.explode(F.sequence(F.lit(1), F.length("word") - F.col("width") + 1))
+    gram = F.xxhash64(F.substring("word", F.col("start"), F.col("width")))
+    return rows.withColumn("start", start).withColumn("gram", gram)
+
+
+def _wanted_grams(queries: DataFrame) -> DataFrame:
+    """``(query_id, width, gram)``: the widest grams of the words in each query's ``needles``."""
+
+    def widest(word: Column) -> Column:
+        return F.greatest(*(F.when(F.length(word) >= width, width) for width in GRAM_WIDTHS))
+
+    sized = F.transform(
+        _words("needles"), lambda word: F.struct(widest(word).alias("width"), word.alias("word"))
+    )
+    least_width = F.least(F.array_max("words.width"), F.lit(_SELECTIVE_WIDTH))
+    telling = (
+        queries.select("query_id", sized.alias("words"))
+        .withColumn("least_width", least_width)
+        .select("query_id", "least_width", F.inline_outer("words"))
+        .where(F.col("width") >= F.col("least_width"))
     )
+    return _with_grams(telling).select("query_id", "width", "gram")
 
 
-def _postings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(gram, line_no)`` for each occurrence of a wanted gram in the catalogue.
+def _postings(texts: DataFrame, wanted: DataFrame, n_wanted: Mapping[int, int]) -> DataFrame:
+    """``(gram, line_no)`` for each wanted gram and line that holds it.
 
-    Lines are only cut into the widths that some query uses. Widths with few wanted grams are
-    filtered where they are produced, so that the bulk of the grams is never shuffled.
+    Lines are only cut into the widths that some query uses. Narrow grams are the bulk, but only
+    few different ones are wanted, so they are filtered where they arise and never shuffled.
     """
-    n_wanted = dict(wanted.groupBy("width").count().collect()) or {0: 0}
-    few = [width for width, n in n_wanted.items() if n <= BROADCAST_KEYS // len(GRAM_WIDTHS)]
-    many = [width for width in n_wanted if width not in few]
+    widths = sorted(n_wanted) or [0]
+    n_bytes = {width: n_wanted.get(width, 0) * _GRAM_BYTES for width in widths}
+    n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(n_bytes.values()))
+    line_words = spread(texts, "line_no").select("line_no", F.explode(_words("text")).alias("word"))
 
     def occurrences(widths: list[int]) -> DataFrame:
-        grams = [
-            substrings("text", width, f"[{_WORD_CHARACTERS}]") if width else F.lit([""])
-            for width in sorted(widths)
-        ]
-        found = texts.select("line_no", F.explode(F.concat(*grams)).alias("gram"))
-        keys = wanted.where(F.col("width").isin(widths)).select("gram").distinct()
-        keys = broadcast_if_few(keys, sum(n_wanted[width] for width in widths))
-        return lookup(found.withColumn("gram", F.xxhash64("gram")), keys, "gram", "left_semi")
+        width, length = F.col("width"), F.length("word")
+        fitting = line_words.withColumn("width", F.explode(F.lit(widths))).where(
+            width.between(F.least(length, F.lit(1)), length)
+        )
+        keys = wanted.where(width.isin(widths)).select("gram").distinct()
+        keys = broadcast_if_small(keys, sum(n_bytes[width] for width in widths))
+        return lookup(_with_grams(fitting).select("gram", "line_no"), keys, "gram", "left_semi")
 
-    return stack(occurrences(widths) for widths in (few, many) if widths)
+    parts = (widths[:n_narrow], widths[n_narrow:])
+    return stack(occurrences(part) for part in parts if part).distinct()
 
 
 def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
     """Pair each query with the articles that hold the rarest gram of its ``needles``.
 
-    The result has the columns of both, and the article's case-folded line as ``text``.
+    The result has the other columns of both, and the article's case-folded line as ``text``.
     """
-    queries = checkpoint(queries.withColumn("query_id", F.monotonically_increasing_id()))
-    texts = spread(articles, "line_no").withColumn("text", fold_case("line"))
-    wanted = _grams_of_queries(queries)
-    # Spark estimates exploded rows at the size of their source, too low to decide on a broadcast.
-    postings = checkpoint(_postings(texts, wanted))
-    frequencies = postings.groupBy("gram").count().hint("merge")
-    rarest = (
-        lookup(wanted, frequencies, "gram")
+    search = F.struct(*queries.drop("needles").columns).alias("search")
+    query_id = F.monotonically_increasing_id().alias("query_id")
+    queries = checkpoint(queries.select(query_id, search, "needles"))
+    searches, wanted = queries.drop("needles"), _wanted_grams(queries)
+    n_wanted, n_search_bytes = side_by_side(
+        queries.sparkSession,
+        lambda: dict(wanted.groupBy("width").count().take(len(GRAM_WIDTHS))),
+        lambda: searches.agg(total_bytes()).first()[0],
+    )
+    texts = articles.withColumn("text", fold_case("line"))
+    postings = checkpoint(_postings(texts, wanted, n_wanted))
+
+    frequencies = postings.groupBy("gram").count()
+    frequencies = broadcast_if_small(frequencies, sum(n_wanted.values()) * _GRAM_BYTES)
+    rarity = F.struct(F.zeroifnull("count").alias("count"), "gram").alias("rarity")
+    anchored = (
+        stack([lookup(wanted, frequencies, "gram").select("query_id", rarity), searches])
         .groupBy("query_id")
-        .agg(F.min(F.struct(F.zeroifnull("count"), "gram"))["gram"].alias("gram"))
+        .agg(F.min("rarity").alias("rarest"), F.max("search").alias("search"))
+        .select("rarest.gram", "search.*")
     )
-    anchored = queries.join(rarest.hint("merge"), "query_id")
-    candidates = anchored.join(postings.hint("merge"), "gram")
-    return candidates.join(articles.withColumn("text", fold_case("line")).hint("merge"), "line_no")
+    candidates = postings.join(broadcast_if_small(anchored, n_search_bytes), "gram")
+    return candidates.join(texts, "line_no")
 
 
 def literal_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.terms import as_query, as_typed
-from ledgersync.functions.text import fold_case, words
+from ledgersync.functions.terms import as_typed, single_spaced
+from ledgersync.functions.text import fold_case, lower_case, words
 from ledgersync.operators.invoice_lines import find_matches, select_articles
 from ledgersync.operators.joins import lookup
 from ledgersync.operators.ordered import following, scan
@@ -19,7 +19,8 @@ from ledgersync.session import checkpoint
 
 def frequent_terms(requests: DataFrame, least_share: float = 0.005) -> DataFrame:
     """The terms behind at least a share of all requests, ignoring case and spacing."""
-    terms = requests.groupBy(as_query("term").alias("term")).agg(F.count("*").alias("n_requests"))
+    term = lower_case(single_spaced("term")).alias("term")
+    terms = requests.groupBy(term).agg(F.count("*").alias("n_requests"))
     total = terms.select(F.sum("n_requests")).scalar()
     return terms.where(F.col("n_requests") / total >= least_share)
 
@@ -50,12 +51,13 @@ def fuzzy_suggestions(
     requests: DataFrame, articles: DataFrame, min_letters: int = 6, max_distance: int = 2
 ) -> DataFrame:
     """For one-word terms without a hit, the articles with a word only a few edits away."""
-    queries = requests.select(as_query("term").alias("query"))
-    one_word = queries.where(F.col("query").rlike(rf"\A\p{{L}}{{{min_letters},}}\z")).distinct()
-    found = literal_hits(one_word, articles).select("query").distinct()
-    failed = checkpoint(one_word.join(found, "query", "left_anti").toDF("term"))
+    terms = requests.select(lower_case(F.trim("term")).alias("term"))
+    one_word = terms.where(F.col("term").rlike(rf"\A\p{{L}}{{{min_letters},}}\z")).distinct()
+    queries = one_word.withColumn("query", fold_case("term"))
+    found = literal_hits(queries, articles).select("query").distinct()
+    failed = checkpoint(queries.join(found, "query", "left_anti").select("term"))
 
-    word = F.explode(F.array_distinct(words(fold_case("description"), r"\p{L}"))).alias("word")
+    word = F.explode(F.array_distinct(words(lower_case("description"), r"\p{L}"))).alias("word")
     occurrences = articles.select("line_no", "article_id", word).where(
         F.length("word") >= min_letters - max_distance
     )

@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.functions.columns import evaluated_once
 from ledgersync.functions.text import jaccard, substrings
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import lookup, measured, stack
 from ledgersync.session import checkpoint, spread
 
 # Buckets with more texts than this are split before any pair is formed.
@@ -33,24 +35,27 @@ def band_shape(n_texts: int, threshold: float, recall: float) -> tuple[int, int]
     return length, math.ceil(math.log(1 - recall) / math.log1p(-(min(threshold, 0.99) ** length)))
 
 
-def _band_keys(gram_hashes: Column, length: int, n_bands: int) -> Column:
-    """One bucket key per band for a non-empty array of hashed trigrams."""
+def _band_keys(text: str, length: int, n_bands: int) -> Column:
+    """One bucket key per band for a text of at least three characters."""
     factors = np.random.default_rng(0).integers(2**63, size=(n_bands, length), dtype=np.uint64)
-    factors = factors * np.uint64(2) + np.uint64(1)
+    factors = factors * 2 + 1
 
     @F.arrow_udf("array<bigint>")
-    def band_keys(sets: pa.Array) -> pa.Array:
-        grams = sets.flatten().to_numpy().view(np.uint64)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((n_bands, len(sets)), dtype=np.uint64)
+    def band_keys(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        ends = np.cumsum([len(text) for text in texts])
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        grams = letters << 42 | np.roll(letters, -1) << 21 | np.roll(letters, -2)
+        grams = pd.util.hash_array(np.delete(grams, np.concatenate([ends - 2, ends - 1])))
+        starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
+        keys = np.zeros((n_bands, len(texts)), dtype=np.uint64)
         for key, band in zip(keys, factors):
             for factor in band:
                 key += np.minimum.reduceat(grams * factor, starts)
-        ends = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
-        return pa.ListArray.from_arrays(ends, keys.T.ravel().view(np.int64))
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
+        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    return band_keys(gram_hashes)
+    return band_keys(text)
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], member: str) -> DataFrame:
@@ -89,11 +94,12 @@ def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """The distinct pairs of text ids ``(a, b)`` that are worth comparing."""
     largest_scope = texts.groupBy("scope").count().agg(F.max("count")).first()[0]
     shape = band_shape(largest_scope or 0, threshold, recall)
-    hashes = F.transform(substrings("text", 3), lambda gram: F.xxhash64("scope", gram))
-    bucket = F.explode(_band_keys(hashes, *shape)).alias("bucket")
-    banded = checkpoint(spread(texts, "text_id").select("text_id", bucket))
+    signatures = checkpoint(texts.select("text_id", "scope", _band_keys("text", *shape).alias("keys")))
+    banded = signatures.withColumn("key", F.explode("keys")).select(
+        "text_id", F.xxhash64("scope", "key").alias("bucket")
+    )
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = checkpoint(lookup(banded, sizes.hint("merge"), "bucket", "inner"))
+    shared = checkpoint(lookup(banded, measured(sizes), "bucket", "inner"))
 
     entries = shared.where(F.col("size") <= CROWDED).withColumns(
         {"gram": F.lit(""), "is_early": F.lit(True)}
@@ -140,18 +146,19 @@ def similar_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> D
     found with probability ``recall``, closer ones more surely, and equal trigrams always.
     """
     rows = rows.where(F.length("text") >= 3)
-    texts = checkpoint(
-        rows.groupBy("scope", "text").agg(F.min("member").alias("text_id"), F.count("*").alias("n"))
-    )
+    distinct = spread(rows.groupBy("scope", "text").count(), "text")
+    texts = checkpoint(distinct.withColumn("text_id", F.monotonically_increasing_id()))
     compared = _candidates(texts, threshold, recall)
     for end in ("a", "b"):
         sides = texts.select("text_id", F.struct("scope", "text")).toDF(end, f"side_{end}")
         compared = lookup(compared, sides, end, "inner")
-    similarity = jaccard(substrings("side_a.text", 3), substrings("side_b.text", 3))
-    near = compared.where(F.col("side_a.scope") == F.col("side_b.scope")).select(
-        "a", "b", similarity.alias("similarity")
+    near = (
+        compared.where(F.col("side_a.scope") == F.col("side_b.scope"))
+        .withColumns({f"grams_{end}": substrings(f"side_{end}.text", 3) for end in ("a", "b")})
+        .withColumn("share", jaccard("grams_a", "grams_b"))
+        .select("a", "b", evaluated_once({"similarity": F.col("share")}))
     )
-    equal = texts.where(F.col("n") > 1).select("text_id", "text_id", F.lit(1.0))
+    equal = texts.where(F.col("count") > 1).select("text_id", "text_id", F.lit(1.0))
     members = lookup(rows, texts, ["scope", "text"], "inner").select(
         F.col("text_id").alias("group"), "member"
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgersync.operators.joins import lookup
 from ledgersync.session import checkpoint, spread
 
-# Words that are close as a whole also have close beginnings, so join keys can be made from this
-# many letters without losing a pair. Distances are always taken between whole words.
-_KEY_LETTERS = 16
+# Up to this length a term is found through its deletions. Longer ones have too many of those,
+# but their pieces are long enough to be rare.
+_SHORT_TERM = 16
 
 
 def _split_at(text: str, kept: Column, dropped: Column | int) -> tuple[Column, Column]:
@@ -18,27 +18,48 @@ def _split_at(text: str, kept: Column, dropped: Column | int) -> tuple[Column, C
     return F.left(text, kept), F.substr(text, kept + dropped + 1)
 
 
-def _with_deletions(rows: DataFrame, column: str, n_deletions: int) -> DataFrame:
-    """One row per ``variant`` of a word with up to ``n_deletions`` letters left out."""
-    variants = spread(rows, column).select(
-        column, F.left(column, F.lit(_KEY_LETTERS)).alias("variant"), F.lit(0).alias("place")
-    )
+def _deletion_keys(words: DataFrame, n_deletions: int) -> DataFrame:
+    """``(word, key)`` for each way of leaving out up to ``n_deletions`` letters."""
+    variants = words.withColumns({"variant": F.col("word"), "place": F.lit(0)})
     for _ in range(n_deletions):
         # Deleting from left to right gives each choice once; the last place deletes nothing.
         places = F.explode(F.sequence("place", F.length("variant")))
         shortened = F.concat(*_split_at("variant", F.col("place"), 1))
         variants = variants.withColumn("place", places).withColumn("variant", shortened)
-    return variants.select(column, F.xxhash64("variant").alias("variant"))
+    return variants.select("word", F.xxhash64("variant").alias("key"))
+
+
+def _piece_keys(words: DataFrame, n_pieces: int, leeway: int) -> DataFrame:
+    """``(word, key)`` for each of a word's equal pieces, were it up to ``leeway`` letters off."""
+    offsets = F.explode(F.sequence(F.lit(-leeway), F.lit(leeway)))
+    start, end = (
+        F.floor(F.col("length") * (F.col("piece") + side) / n_pieces).cast("int") for side in (0, 1)
+    )
+    text = F.substr("word", start + F.col("shift") + 1, end - start)
+    return (
+        words.withColumn("surplus", offsets)
+        .withColumn("length", F.length("word") - F.col("surplus"))
+        .withColumn("shift", offsets)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))))
+        .select("word", F.xxhash64("length", "piece", text).alias("key"))
+    )
 
 
 def close_words(terms: DataFrame, vocabulary: DataFrame, max_distance: int) -> DataFrame:
     """``(term, word, distance)`` for all pairs at most ``max_distance`` edits apart.
 
-    Two such words become equal when that many letters or fewer are deleted from each.
+    Two such words become equal when that many letters or fewer are deleted from each. They also
+    share a piece, if one is cut into more pieces than there are edits. Either gives a join key.
     """
-    term_variants = _with_deletions(terms, "term", max_distance)
-    word_variants = _with_deletions(vocabulary, "word", max_distance)
-    candidates = term_variants.join(word_variants.hint("merge"), "variant")
+
+    def keys(words: DataFrame, leeway: int) -> DataFrame:
+        words, length = spread(words.toDF("word"), "word"), F.length("word")
+        short = _deletion_keys(words.where(length <= _SHORT_TERM + leeway), max_distance)
+        long = _piece_keys(words.where(length > _SHORT_TERM - leeway), max_distance + 1, leeway)
+        return short.union(long)
+
+    term_keys = keys(terms, 0).withColumnRenamed("word", "term")
+    candidates = term_keys.join(keys(vocabulary, max_distance).hint("merge"), "key")
     distance = F.levenshtein("term", "word", max_distance).alias("distance")
     return candidates.select("term", "word", distance).where(F.col("distance") >= 0).distinct()
 

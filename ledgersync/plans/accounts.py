@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.addresses import address_parts
 from ledgersync.functions.columns import named
 from ledgersync.jobs import accounts as jobs
+from ledgersync.jobs.targets import CUSTOMER_TARGET
 from ledgersync.operators import duplicates, history
 from ledgersync.operators.audit import findings_delta
 from ledgersync.operators.links import parse_notes, resolve_links
@@ -28,7 +29,8 @@ def account_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_customer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer updates that the edits since the last full sync cause."""
     store = Store.scratch(spark, "incremental-sync")
-    return jobs.run_incremental_sync(Tables(spark, data_dir), store, CUSTOMERS)
+    updates = jobs.run_incremental_sync(Tables(spark, data_dir), store, CUSTOMER_TARGET)
+    return updates.drop("n_changed")
 
 
 def account_address_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def classify_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lists to choose from, for searches that still wait for a valid pick."""
-    return invoice_lines.waiting_lists(*_requests_and_matches(Tables(spark, data_dir)))
+    return invoice_lines.list_candidates(*_requests_and_matches(Tables(spark, data_dir)))
 
 
 def select_articles(spark: SparkSession, data_dir: str) -> DataFrame:

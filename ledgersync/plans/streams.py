@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersync.functions.addresses import ledger_columns
 from ledgersync.functions.billing import POSTING_FIELDS
 from ledgersync.functions.text import is_blank
-from ledgersync.jobs.targets import CONTACT_TARGET, SyncTarget, flat_target
+from ledgersync.jobs.targets import CONTACT_TARGET, CUSTOMER_TARGET, VENDOR_TARGET, SyncTarget
 from ledgersync.operators.articles import parse_articles
 from ledgersync.operators.contact_sync import (
     POSTAL_FIELDS,
@@ -18,7 +17,6 @@ from ledgersync.operators.contact_sync import (
 )
 from ledgersync.operators.links import resolve_links
 from ledgersync.operators.postings import invoice_billed_state
-from ledgersync.presets import CUSTOMERS, VENDORS, Ledger
 from ledgersync.sources.feeds import replay_feed
 from ledgersync.sources.store import Store, Version
 from ledgersync.sources.tables import Tables
@@ -28,19 +26,19 @@ from ledgersync.streaming.refresh import refresh_on_change, watch_links
 
 def customer_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked customers after all CRM edits were streamed onto them."""
-    return _refreshed_ledger(Tables(spark, data_dir), CUSTOMERS)
+    return _refreshed_ledger(Tables(spark, data_dir), CUSTOMER_TARGET)
 
 
 def vendor_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked vendors after all CRM edits were streamed onto them."""
-    return _refreshed_ledger(Tables(spark, data_dir), VENDORS)
+    return _refreshed_ledger(Tables(spark, data_dir), VENDOR_TARGET)
 
 
 def contact_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked Debitors and their addresses after all CRM edits were streamed onto them."""
     stored = _refreshed(Tables(spark, data_dir), CONTACT_TARGET)
     book = ContactBook(stored["contacts"], stored["addresses"])
-    linked = contact_updates(stored["contact_accounts"], book.contacts)
+    linked = contact_updates(stored[CONTACT_TARGET.accounts_table], book.contacts)
     shipping = [f"ship_{field}" for field in POSTAL_FIELDS]
     filled_in = [F.when(~is_blank(name), F.col(name)).alias(name) for name in shipping]
     cards = contact_cards(book).join(linked, "id")
@@ -111,8 +109,7 @@ def _refreshed(tables: Tables, target: SyncTarget) -> Version:
     return store.current()
 
 
-def _refreshed_ledger(tables: Tables, ledger: Ledger) -> DataFrame:
-    target = flat_target(ledger)
-    stored = _refreshed(tables, target)
-    linked = resolve_links(stored[f"{target.name}_accounts"], stored[ledger.table], ledger.link)
-    return linked.select("guid", "account_id", *ledger_columns(ledger))
+def _refreshed_ledger(tables: Tables, target: SyncTarget) -> DataFrame:
+    stored, name = _refreshed(tables, target), target.numbered_table
+    linked = resolve_links(stored[target.accounts_table], stored[name], target.link)
+    return linked.select("guid", "account_id", *target.tables[name])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -21,7 +21,7 @@ from ledgersync.session import side_by_side, work_folder
 from ledgersync.sources.files import Storage
 
 
-class Version:
+class Version(Mapping[str, DataFrame]):
     """One consistent state of a store: its tables, and the notes that jobs keep with them."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict, notes: dict) -> None:
@@ -30,19 +30,21 @@ class Version:
         self.tables = tables
         self.notes = notes
 
-    def __contains__(self, name: str) -> bool:
+    def __contains__(self, name: object) -> bool:
         return name in self.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*self.folders(name))
 
-    def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
-        """A table, or ``default`` if it has not been written yet."""
-        return self[name] if name in self else default
-
     def folders(self, name: str) -> list[str]:
         """The plain Parquet folders that make up a table, for readers outside this library."""
         return [f"{self.root}/tables/{folder}" for folder in self.tables[name]["folders"]]
@@ -102,13 +104,13 @@ class Store:
     def compact(self) -> None:
         """Rewrite each table that has grown by appends into a single folder."""
         with self.publish() as draft:
-            scattered = [name for name in draft.tables if len(draft.folders(name)) > 1]
+            scattered = [name for name in draft if len(draft.folders(name)) > 1]
             draft.replace(**{name: draft[name] for name in scattered})
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for housekeeping while no job runs."""
         version, parent = self.current(), f"{self.root}/tables"
-        used = {folder for name in version.tables for folder in version.folders(name)}
+        used = {folder for name in version for folder in version.folders(name)}
         names = self._storage.names_in(parent) if self._storage.exists(parent) else []
         return [folder for name in names if (folder := f"{parent}/{name}") not in used]
 

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.sources.store import Draft, Store
 
+# Every batch adds a folder to the tables that it appends to; readers should not list too many.
+_BATCHES_PER_COMPACTION = 500
+
 
 def publish_batches(
     stream: DataFrame,
@@ -36,6 +39,8 @@ def publish_batches(
             else:
                 # Stateful operators only save their state once their output has been read.
                 batch.write.format("noop").mode("append").save()
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            store.compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,7 +106,7 @@ def alert_on_late_requests(
 
     Either side may arrive any time later, so both are kept in tables instead of in the state of
     a stream-stream join, which would never expire. A pair is reported by the batch that brings
-    the second of its halves.
+    the second of its halves, which only reads the stretch of time that it can pair with.
     """
     numbers = invoices.select(F.col("guid").alias("invoice_guid"), *INVOICE_NUMBER)
     request_columns = ["request_id", "ts", "invoice_guid"]
@@ -127,9 +127,19 @@ def alert_on_late_requests(
         )
         pairings = [(new_requests, new_billings)]
         if "alerts" in draft:
-            all_billings = draft["billings"].unionByName(new_billings)
-            pairings = [(new_requests, all_billings), (draft["requests"], new_billings)]
+            in_reach = _near_in_time(batch, within)
+            pairings = [
+                (new_requests, stack([draft["billings"].where(in_reach), new_billings])),
+                (draft["requests"].where(in_reach), new_billings),
+            ]
         alerts = stack(requests_soon_after(*pairing, within) for pairing in pairings)
         draft.append(alerts=alerts, requests=new_requests, billings=new_billings)
 
     return publish_batches(stack([real_requests, billings]), store, "alerts", apply, every)
+
+
+def _near_in_time(batch: DataFrame, margin: timedelta) -> Column:
+    """A condition on ``ts`` that the Parquet reader can use to skip the rest of the history."""
+    span = batch.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+    earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in span)
+    return F.col("ts").between(earliest - margin, latest + margin)

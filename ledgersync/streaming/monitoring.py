@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersync.functions.times import seconds_between
 from ledgersync.operators.changes import unseen_rows
 from ledgersync.operators.history import merge_bursts, single_bursts
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import split_by, stack
 from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.store import Draft, Store
 from ledgersync.streaming.batches import publish_batches
@@ -75,9 +75,8 @@ def track_edit_bursts(
         fresh = checkpoint(unseen_rows(batch, "seq", draft.get("burst_changes")))
         arrived = single_bursts(fresh)
         if "edit_bursts" in draft:
-            stored, edited = draft["edit_bursts"], arrived.select("account_id").distinct()
-            touched = lookup(stored, edited, "account_id", "left_semi")
-            untouched = lookup(stored, edited, "account_id", "left_anti")
+            edited = arrived.select("account_id").distinct()
+            touched, untouched = split_by(draft["edit_bursts"], edited, "account_id")
             bursts = stack([untouched, merge_bursts(stack([touched, arrived]), gap)])
         else:
             bursts = merge_bursts(arrived, gap)

@@ -14,11 +14,16 @@ from ledgersync.jobs.sync import starting_tables, write_sync
 from ledgersync.jobs.targets import SyncTarget
 from ledgersync.operators.audit import account_findings
 from ledgersync.operators.history import VERSION_ORDER, current_accounts
+from ledgersync.operators.increments import apply_edits
 from ledgersync.operators.links import parse_notes
+from ledgersync.session import side_by_side
 from ledgersync.sources.store import Draft, Store
 from ledgersync.sources.tables import Tables
 from ledgersync.streaming.batches import publish_batches
 
+# Beyond this many edits per account, singling out what they touch costs more than it saves.
+SMALL_BATCH_SHARE = 0.05
+
 
 def refresh_on_change(
     changes: DataFrame,
@@ -28,19 +33,38 @@ def refresh_on_change(
     on_duplicate: str = "first",
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch of changes, publish a target's tables, its audit and ``NAME_accounts``."""
+    """After each batch of changes, publish a target's tables, its audit and its accounts.
+
+    A batch that is small beside the accounts only redoes the numbers that it touches. The first
+    batch, and any large one, syncs and audits everything. Both ways give the same tables.
+    """
     snapshot, *_ = source.read("crm_accounts", *target.tables)
-    accounts = f"{target.name}_accounts"
+    accounts = target.accounts_table
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        stored = draft.get(accounts, parse_notes(snapshot, target.link))
-        draft.replace(**{accounts: current_accounts(stored, parse_notes(batch, target.link))})
+        edits = parse_notes(batch, target.link)
         before = starting_tables(source, draft, target.tables)
-        write_sync(draft, target, draft[accounts], before, on_duplicate)
+        is_in_step = accounts in draft and target.audit_table in draft
+        stored = draft.get(accounts, parse_notes(snapshot, target.link))
+        if is_in_step and _is_small_beside(batch, stored):
+            increment = apply_edits(stored, edits, target.link)
+            draft.replace(
+                **{accounts: increment.accounts},
+                **target.revised_reports(increment, draft),
+                **target.resync(increment, before, on_duplicate),
+            )
+        else:
+            draft.replace(**{accounts: current_accounts(stored, edits)})
+            write_sync(draft, target, draft[accounts], before, on_duplicate)
 
     return publish_batches(changes, store, f"{target.name}_refresh", apply, every)
 
 
+def _is_small_beside(batch: DataFrame, accounts: DataFrame) -> bool:
+    n_edits, n_accounts = side_by_side(accounts.sparkSession, batch.count, accounts.count)
+    return n_edits <= n_accounts * SMALL_BATCH_SHARE
+
+
 def watch_links(
     changes: DataFrame, source: Tables, store: Store, every: str | None = None
 ) -> StreamingQuery:
