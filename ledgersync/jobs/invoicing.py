@@ -18,15 +18,14 @@ from ledgersync.operators.keys import allocate_keys
 from ledgersync.operators.ordered import number_rows
 from ledgersync.operators.postings import post_invoices, stray_postings
 from ledgersync.session import checkpoint
-from ledgersync.sources.catalog import read_article_catalog
 from ledgersync.sources.schemas import SCHEMAS
 from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.sources.tables import Tables
 
 
-def run_catalog_load(path: str, store: Store, sep: str = ";") -> DataFrame:
-    """Publish a catalogue file as the table ``articles``, numbered in file order, and return it."""
-    articles = number_rows(read_article_catalog(store.spark, path, sep), ["line_no"], "position")
+def run_catalog_load(catalog: DataFrame, store: Store) -> DataFrame:
+    """Publish a catalogue as the table ``articles``, numbered in file order, and return it."""
+    articles = number_rows(catalog, ["line_no"], "position")
     with store.publish() as draft:
         draft.replace(articles=articles.select("position", *ARTICLE_FIELDS, "line"))
     return draft["articles"]
@@ -64,14 +63,13 @@ def write_filled_lines(
 
 
 def run_line_fill(
-    catalog: str,
+    articles: DataFrame,
     requests: DataFrame,
     store: Store,
     action: str = DEFAULT_ACTION,
     income_account: str = DEFAULT_INCOME_ACCOUNT,
 ) -> Version:
-    """Resolve requests against a catalogue file. A request is decided once, over all runs."""
-    articles = read_article_catalog(store.spark, catalog)
+    """Resolve requests against a catalogue. A request is decided once, over all runs."""
     with store.publish() as draft:
         write_filled_lines(draft, requests, articles, action, income_account)
     return draft
@@ -88,7 +86,13 @@ def fill_outcomes(version: Version) -> DataFrame:
     return stack(outcomes).select("request_id", "status", *line)
 
 
-def run_entry_append(source: Tables, articles: DataFrame, store: Store) -> Version:
+def run_entry_append(
+    articles: DataFrame,
+    source: Tables,
+    store: Store,
+    action: str = DEFAULT_ACTION,
+    income_account: str = DEFAULT_INCOME_ACCOUNT,
+) -> Version:
     """Append the filled lines to the store's copy of ``invoice_entries``, each request once.
 
     Lines for unknown or posted invoices go to ``refused_lines``. ``appended_lines`` records which
@@ -98,7 +102,8 @@ def run_entry_append(source: Tables, articles: DataFrame, store: Store) -> Versi
     with store.publish() as draft:
         decided = [draft.get(name) for name in ("appended_lines", "refused_lines")]
         fresh = unseen_rows(requests, "request_id", *decided)
-        filled = invoice_lines.build_invoice_lines(invoice_lines.resolve_requests(fresh, articles))
+        resolved = invoice_lines.resolve_requests(fresh, articles)
+        filled = invoice_lines.build_invoice_lines(resolved, action, income_account)
         outcome = F.when(billed_state() == "open", "appended").otherwise("posted")
         outcomes = invoices.select("guid", outcome).toDF("invoice_guid", "outcome")
         lines = checkpoint(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,12 @@ class SyncTarget(ABC):
         """The name of the table that links refer to."""
         return next(iter(self.tables))
 
+    def linked_by(self, link: LinkSpec) -> Self:
+        """The same target for a CRM whose notes use another marker or longer numbers."""
+        target = copy.copy(self)
+        target.link = link
+        return target
+
     @abstractmethod
     def sync(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
         """The target's tables after a sync."""

@@ -3,3 +3,24 @@
 A query that runs a job or a stream gives it a new target below the session's shared folder.
 The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgersync.plans import accounts, catalog, invoices, links, streams, suggestions, sync
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by its name."""
+    return {
+        name: query
+        for module in (sync, links, accounts, catalog, invoices, streams, suggestions)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }

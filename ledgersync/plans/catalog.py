@@ -15,21 +15,21 @@ from ledgersync.operators.articles import (
 from ledgersync.operators.duplicates import similar_articles
 from ledgersync.operators.joins import stack
 from ledgersync.session import work_folder
-from ledgersync.sources.catalog import write_catalog_text
+from ledgersync.sources.catalog import read_article_catalog, write_catalog_text
 from ledgersync.sources.store import Store
 from ledgersync.sources.tables import Tables
 
 
 def catalog_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, read from text into a table that keeps each raw line and the file order."""
-    catalog = _catalog_as_text(Tables(spark, data_dir))
+    catalog = _articles_from_text(Tables(spark, data_dir))
     return jobs.run_catalog_load(catalog, Store.scratch(spark, "articles"))
 
 
 def invoice_line_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's invoice line, or the reason why there is none."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "lines")
-    written = jobs.run_line_fill(_catalog_as_text(tables), tables["line_requests"], store)
+    written = jobs.run_line_fill(_articles_from_text(tables), tables["line_requests"], store)
     return jobs.fill_outcomes(written)
 
 
@@ -89,7 +89,7 @@ def preview_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_invoice_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filled line with the entry it became, or why its invoice refused it."""
     tables = Tables(spark, data_dir)
-    written = jobs.run_entry_append(tables, _articles(tables), Store.scratch(spark, "entries"))
+    written = jobs.run_entry_append(_articles(tables), tables, Store.scratch(spark, "entries"))
     return stack([written["appended_lines"], written["refused_lines"]]).select(
         "request_id", "invoice_guid", "outcome", "entry_id", "description", "quantity", "price"
     )
@@ -146,7 +146,7 @@ def _requests_and_matches(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return _requests(tables), invoice_lines.find_matches(tables["line_requests"], _articles(tables))
 
 
-def _catalog_as_text(tables: Tables) -> str:
+def _articles_from_text(tables: Tables) -> DataFrame:
     folder = work_folder(tables.spark, "catalog")
     write_catalog_text(tables["article_lines"], folder)
-    return folder
+    return read_article_catalog(tables.spark, folder)

@@ -39,14 +39,18 @@ def refresh_on_change(
     batch, and any large one, syncs and audits everything. Both ways give the same tables.
     """
     snapshot, *_ = source.read("crm_accounts", *target.tables)
-    accounts = target.accounts_table
+    name, accounts = f"{target.name}_refresh", target.accounts_table
+
+    def footing(draft: Draft) -> list:
+        """What a result rests on. If another job or other settings changed it, nothing is reused."""
+        tables = (accounts, target.audit_table, *target.tables)
+        return [repr(target.link), on_duplicate, *(draft.folders(t) for t in tables if t in draft)]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         edits = parse_notes(batch, target.link)
         before = starting_tables(source, draft, target.tables)
-        is_in_step = accounts in draft and target.audit_table in draft
         stored = draft.get(accounts, parse_notes(snapshot, target.link))
-        if is_in_step and _is_small_beside(batch, stored):
+        if draft.notes.get(name) == footing(draft) and _is_small_beside(batch, stored):
             increment = apply_edits(stored, edits, target.link)
             draft.replace(
                 **{accounts: increment.accounts},
@@ -56,8 +60,9 @@ def refresh_on_change(
         else:
             draft.replace(**{accounts: current_accounts(stored, edits)})
             write_sync(draft, target, draft[accounts], before, on_duplicate)
+        draft.notes[name] = footing(draft)
 
-    return publish_batches(changes, store, f"{target.name}_refresh", apply, every)
+    return publish_batches(changes, store, name, apply, every)
 
 
 def _is_small_beside(batch: DataFrame, accounts: DataFrame) -> bool:
