@@ -301,7 +301,9 @@ def queries(_: Call) -> None:
 @command("name", "--source", "--target")
 def query(call: Call) -> None:
     """Run a ready-made query and publish its result under its name."""
-    run = all_queries().get(call.name) or sys.exit(f"ledgersync: there is no query {call.name}")
+    run = all_queries().get(call.name)
+    if not run:
+        raise LookupError(f"There is no query {call.name}")
     with call.store.publish() as draft:
         draft.replace(**{call.name: run(call.spark, call.source)})
 
@@ -345,7 +347,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if stream := call.run(call):
             stream.awaitTermination()
-    except (SchemaError, OSError, PySparkException) as error:
+    except (SchemaError, LookupError, OSError, PySparkException) as error:
         print(f"ledgersync: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,17 +1,21 @@
 """Building small tables and reading results back."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from ledgersync.operators.articles import parse_articles
 from ledgersync.sources.schemas import SCHEMAS
+from ledgersync.sources.store import Draft
 from ledgersync.sources.tables import Tables
 
 
@@ -68,6 +72,21 @@ def write_tables(folder, **tables):
     return Tables(SparkSession.active(), str(folder))
 
 
+@contextmanager
+def stopped_at(name):
+    """Expect the enclosed job or stream to be cut off just after it has written a table."""
+    write = Draft._write
+
+    def write_and_stop(draft, written, *details):
+        write(draft, written, *details)
+        if written == name:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Draft, "_write", write_and_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def plain(value):
     """A value from Spark or DuckDB in a form that can be hashed and compared."""
     if isinstance(value, dict):
