@@ -11,42 +11,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import address_parts
-from ledgersync.functions.text import jaccard, match_key, substrings, words
+from ledgersync.functions.columns import evaluated_once
+from ledgersync.functions.text import LETTER_OR_DIGIT, match_key
 from ledgersync.learning.splits import is_held_out
 from ledgersync.operators.joins import last_per_key, lookup
 from ledgersync.operators.links import KEY, with_number_key, with_ref
 from ledgersync.presets import CUSTOMER_LINK
 from ledgersync.session import checkpoint, side_by_side, spread
 
-# Spellings that are mixed freely in German names and streets, and the one they are reduced to.
-_RESPELLINGS = {"ß": "ss", "(?<=[aou])e": "", r"str(asse)?\b": "str"}
-_AGREEMENT_LEVELS = 4
+# Spellings that are mixed freely in German names and streets: ß or ss, ü or ue, Straße or Str.
+_SHARP_S = ("ß", "ss")
+_OPTIONAL_LETTERS = r"e(?<=[aou]e)|asse(?<=strasse)\b"
+
+# What is compared: a firm's first word, its whole name, its street, and postal code with city.
+_FIELDS = ("brand", "name", "street", "place")
+_AGREEMENT_LEVELS = 5
+# Texts that are more edits apart than this do not agree at all.
+_MOST_EDITS = 40
 # Until a pattern has been seen this often, plain similarity counts for more than its record.
 _PRIOR_WEIGHT = 2
 
 
-def _plain_words(text: Column) -> Column:
-    plain = match_key(F.coalesce(text, F.lit("")))
-    for spelling, usual in _RESPELLINGS.items():
-        plain = F.regexp_replace(plain, spelling, usual)
-    return words(plain)
+def suggest_links(accounts: DataFrame, customers: DataFrame, least_score: float = 0.1) -> DataFrame:
+    """For every account its linked customer as ``label``, a ``suggested_guid`` and a ``score``.
 
+    The score estimates the chance that the suggestion is right. Labels of ``held_out`` accounts
+    are not learned from, so that they can measure the suggestions.
+    """
+    street, postal_code, city, _, _ = address_parts("billing").values()
+    in_crm = accounts.select("id", "name", street, F.concat_ws(" ", postal_code, city))
+    either_name = F.explode(F.array_distinct(F.array("name", "addr_name")))
+    in_ledger = customers.select("guid", either_name, "addr_addr1", "addr_addr2")
+    labels, ours, theirs = side_by_side(
+        accounts.sparkSession,
+        lambda: checkpoint(_labels(accounts, customers)),
+        lambda: checkpoint(_profiles(in_crm, "account_id")),
+        lambda: checkpoint(_profiles(in_ledger, "guid")),
+    )
+    candidates = checkpoint(_candidates(ours, theirs))
 
-def _profiles(rows: DataFrame, key: str, name: Column, street: Column, place: Column) -> DataFrame:
-    """``(key, profile)``: a firm's name, its first word, street and place, in plain spelling."""
-    fields = {"name": name, "street": street, "place": place}
-    raw = spread(rows.select(key, *(text.alias(n) for n, text in fields.items())), key)
-    split = raw.withColumns({field: _plain_words(F.col(field)) for field in fields})
-    profile = F.struct(
-        F.coalesce(F.get("name", 0), F.lit("")).alias("brand"),
-        *(F.array_join(field, "").alias(field) for field in fields),
+    training = labels.where(F.isnotnull("label") & ~F.col("held_out"))
+    records = (
+        candidates.join(training, "account_id")
+        .groupBy("pattern")
+        .agg(F.count("*").alias("seen"), F.count_if(F.col("guid") == F.col("label")).alias("right"))
     )
-    return checkpoint(split.select(key, profile.alias("profile")).distinct())
+    expected = F.zeroifnull("right") + _PRIOR_WEIGHT * F.col("similarity")
+    score = expected / (F.zeroifnull("seen") + _PRIOR_WEIGHT)
+    # Four fields with five levels each give at most 625 patterns.
+    scored = candidates.join(F.broadcast(records), "pattern", "left").select(
+        "account_id", F.col("guid").alias("suggested_guid"), score.alias("score")
+    )
+    plausible = scored.where(F.col("score") >= least_score)
+    best = last_per_key(plausible, "account_id", ["score", "suggested_guid"])
+    return labels.join(best, "account_id", "left")
 
 
-def _clues() -> Column:
-    """A row per combination of profile parts that may identify a firm despite a typo elsewhere."""
-    brand, name, street, place = (F.col("profile")[f] for f in ("brand", "name", "street", "place"))
+def _labels(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    holders = with_number_key(customers, CUSTOMER_LINK).groupBy(KEY)
+    sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("guid")).alias("label"))
+    labelled = lookup(with_ref(accounts, CUSTOMER_LINK), sole_holders, KEY)
+    return labelled.select("id", "label", is_held_out("id")).toDF("account_id", "label", "held_out")
+
+
+def _profiles(firms: DataFrame, key: str) -> DataFrame:
+    """Rows of key, name, street and place as ``(key, profile)``, in one plain spelling."""
+    texts = _FIELDS[1:]
+    folded = {text: F.replace(match_key(text), *map(F.lit, _SHARP_S)) for text in texts}
+    noise = f"[^{LETTER_OR_DIGIT}]+|{_OPTIONAL_LETTERS}"
+    profile = F.struct(*(F.regexp_replace(field, noise, "").alias(field) for field in _FIELDS))
+    return (
+        spread(firms.toDF(key, *texts).fillna(""), key)
+        .withColumns(folded)
+        .withColumn("brand", F.regexp_extract("name", f"[{LETTER_OR_DIGIT}]+", 0))
+        .select(key, profile.alias("profile"))
+    )
+
+
+def _clues(profiles: DataFrame, key: str) -> DataFrame:
+    """``(key, clue)`` per combination of parts that may identify a firm despite a typo elsewhere."""
+    brand, name, street, place = (F.col(f"profile.{field}") for field in _FIELDS)
     brand_ends = [F.left(brand, F.lit(3)), F.right(brand, F.lit(3))]
     combinations = [
         [name, street, place],
@@ -61,68 +105,39 @@ def _clues() -> Column:
         F.when(F.array_min(F.array(*parts)) != "", F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(combinations)
     ]
-    return F.explode(F.array_compact(F.array(*clues))).alias("clue")
+    return profiles.select(key, F.explode(F.array(*clues)).alias("clue")).where(F.isnotnull("clue"))
 
 
 def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """``(account_id, guid, pattern, similarity)`` for each customer that a clue points to."""
-    firms = theirs.groupBy("profile").agg(F.min("guid").alias("guid"))
+    """``(account_id, guid, pattern, similarity)`` for each customer that a clue points to.
+
+    An account that a customer equals in every field needs no further clues.
+    """
+    firms = checkpoint(spread(theirs.groupBy("profile").agg(F.min("guid").alias("guid")), "guid"))
+    is_complete = F.least(*(f"profile.{field}" for field in _FIELDS)) != ""
+    matched = checkpoint(lookup(ours, firms.where(is_complete), "profile"))
     telling = (
-        spread(firms, "guid")
-        .select("guid", _clues())
+        _clues(firms, "guid")
         .groupBy("clue")
         .agg(F.min("guid").alias("guid"), F.max("guid").alias("other"))
         .where(F.col("guid") == F.col("other"))
     )
-    pointed = lookup(ours.select("account_id", _clues()), telling.hint("merge"), "clue", "inner")
-    pairs = lookup(pointed.select("account_id", "guid").distinct(), theirs, "guid", "inner")
-    pairs = spread(pairs.withColumnRenamed("profile", "other"), "account_id").join(ours, "account_id")
-    agreements = [
-        F.zeroifnull(jaccard(substrings(f"profile.{field}", 2), substrings(f"other.{field}", 2)))
-        for field in ours.schema["profile"].dataType.names
-    ]
-    return pairs.withColumn("agreements", F.array(*agreements)).select(
+    unmatched = matched.where(F.isnull("guid")).drop("guid")
+    pointed = lookup(_clues(unmatched, "account_id"), telling.hint("merge"), "clue", "inner")
+    pairs = pointed.select("account_id", "guid").distinct().join(unmatched, "account_id")
+    pairs = lookup(pairs.unionByName(matched), theirs.toDF("guid", "other"), "guid", "inner")
+
+    agreements = {field: _agreement(f"profile.{field}", f"other.{field}") for field in _FIELDS}
+    shares = [F.col(field) for field in _FIELDS]
+    return pairs.select("account_id", "guid", evaluated_once(agreements)).select(
         "account_id",
         "guid",
-        F.transform("agreements", lambda share: F.floor(share * _AGREEMENT_LEVELS)).alias("pattern"),
-        (F.aggregate("agreements", F.lit(0.0), lambda a, b: a + b) / len(agreements)).alias("similarity"),
+        F.array(*(F.floor(share * (_AGREEMENT_LEVELS - 1)) for share in shares)).alias("pattern"),
+        (sum(shares) / len(shares)).alias("similarity"),
     )
 
 
-def suggest_links(accounts: DataFrame, customers: DataFrame, least_score: float = 0.1) -> DataFrame:
-    """For every account its linked customer as ``label``, a ``suggested_guid`` and a ``score``.
-
-    The score estimates the chance that the suggestion is right. Labels of ``held_out`` accounts
-    are not learned from, so that they can measure the suggestions.
-    """
-    holders = with_number_key(customers, CUSTOMER_LINK).groupBy(KEY)
-    sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("guid")).alias("label"))
-    accounts = accounts.withColumn("account_id", F.col("id"))
-    labelled = lookup(with_ref(accounts, CUSTOMER_LINK), sole_holders, KEY)
-
-    street, postal_code, city, _, _ = address_parts("billing").values()
-    place = F.concat_ws(" ", postal_code, city)
-    either_name = F.explode(F.array("name", "addr_name"))
-    labels, ours, theirs = side_by_side(
-        accounts.sparkSession,
-        lambda: checkpoint(labelled.select("account_id", "label", is_held_out("id").alias("held_out"))),
-        lambda: _profiles(accounts, "account_id", F.col("name"), street, place),
-        lambda: _profiles(customers, "guid", either_name, F.col("addr_addr1"), F.col("addr_addr2")),
-    )
-    candidates = checkpoint(_candidates(ours, theirs))
-
-    training = labels.where(F.isnotnull("label") & ~F.col("held_out"))
-    records = (
-        candidates.join(training, "account_id")
-        .groupBy("pattern")
-        .agg(F.count("*").alias("seen"), F.count_if(F.col("guid") == F.col("label")).alias("right"))
-    )
-    expected = F.zeroifnull("right") + _PRIOR_WEIGHT * F.col("similarity")
-    score = expected / (F.zeroifnull("seen") + _PRIOR_WEIGHT)
-    # Four fields with five levels each give at most 625 patterns.
-    scored = candidates.join(F.broadcast(records), "pattern", "left").select(
-        "account_id", F.col("guid").alias("suggested_guid"), score.alias("score")
-    )
-    plausible = scored.where(F.col("score") >= least_score)
-    best = last_per_key(plausible, "account_id", ["score", "suggested_guid"])
-    return labels.join(best, "account_id", "left")
+def _agreement(left: str, right: str) -> Column:
+    """From 0 to 1: the share of the longer text that needs no edit. Empty texts do not agree."""
+    edits = F.nullif(F.levenshtein(left, right, _MOST_EDITS), F.lit(-1))
+    return F.zeroifnull(1 - F.try_divide(edits, F.greatest(F.length(left), F.length(right))))

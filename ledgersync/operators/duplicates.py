@@ -20,14 +20,12 @@ def account_clusters(accounts: DataFrame) -> DataFrame:
     Two accounts are doubles if they share a billing postal code and the letters and digits of
     their names are at most one edit apart. A cluster holds all that are connected by doubles.
     """
-    spellings = accounts.select(
-        F.col("id").alias("member"),
-        F.trim("billing_address_postal_code").alias("area"),
-        letters_and_digits("name").alias("name"),
-    ).where((F.col("area") != "") & (F.col("name") != ""))
+    area, name = F.trim("billing_address_postal_code"), letters_and_digits("name")
+    spellings = checkpoint(accounts.select("id", area, name).toDF("member", "area", "name"))
+    spellings = spellings.where((F.col("area") != "") & (F.col("name") != ""))
     names = spellings.select("area", "name").distinct()
     names = checkpoint(names.withColumn("node", F.monotonically_increasing_id()))
-    members = lookup(spellings, names, ["area", "name"], "inner").select("member", "node")
+    members = lookup(spellings, names, ["name", "area"], "inner").select("member", "node")
     clusters = describe_clusters(members, one_edit_ties(names))
     return clusters.where(F.col("cluster_size") > 1).withColumnRenamed("member", "account_id")
 
@@ -48,14 +46,10 @@ def similar_articles(articles: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     Lines that merely repeat a listing are no pair, so they are set aside before pairing.
     """
-    listing = ["article_id", "scope", "text"]
-    lines = articles.select(
-        "article_id", "price", letters_and_digits("description"), "line_no"
-    ).toDF(*listing, "member")
-    listings = checkpoint(lines.groupBy(listing).agg(F.min("member").alias("group")))
-    pairs = similar_pairs(listings.withColumnRenamed("group", "member"), threshold)
-    for end in ("a", "b"):
-        pairs = lookup(pairs, listings.select("group", "article_id").toDF(end, f"id_{end}"), end)
-    relisted = pairs.where(F.col("id_a") != F.col("id_b")).select("a", "b", "similarity")
-    members = checkpoint(lookup(lines, listings, listing, "inner").select("group", "member"))
-    return pairs_of_members(relisted, members).toDF("line_no_a", "line_no_b", "similarity")
+    text = letters_and_digits("description").alias("text")
+    listing = F.struct("article_id", F.col("price").alias("scope"), text)
+    lines = checkpoint(articles.select(listing.alias("group"), F.col("line_no").alias("member")))
+    listings = lines.select(F.col("group").alias("member"), "group.scope", "group.text").distinct()
+    pairs = similar_pairs(listings, threshold)
+    relisted = pairs.where(F.col("a.article_id") != F.col("b.article_id"))
+    return pairs_of_members(relisted, lines).toDF("line_no_a", "line_no_b", "similarity")

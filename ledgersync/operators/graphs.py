@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import total_bytes
@@ -58,7 +58,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected ``(a, b)`` edges: ``(node, component)``.
+    """Label the BIGINT nodes of undirected ``(a, b)`` edges: ``(node, component)``.
 
     The label is one of the component's nodes; nodes tied only to themselves are left out. Each
     step renames every node to the neighbour that is first in a pseudo-random order and drops the
@@ -84,12 +84,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(str(seed)), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    def rank(node: str) -> Column:
+        """Hashing a single BIGINT permutes them, so no two nodes share a rank."""
+        return F.xxhash64(F.lit(str(seed)), node)
+
+    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("first")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
+    return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

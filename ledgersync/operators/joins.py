@@ -35,7 +35,7 @@ def lookup(
     hot key would stay in one task. Restating its key as an expression gives it that shuffle.
     """
     keys = as_list(on)
-    restated = {key: F.when(F.isnotnull(key), F.col(key)) for key in keys}
+    restated = {key: F.least(key, key) for key in keys}
     return rows.join(table.withColumns(restated), keys, how)
 
 

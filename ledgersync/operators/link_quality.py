@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import count_or_zero, evaluated_once, how_many
 from ledgersync.functions.markers import all_refs, intended_number
 from ledgersync.functions.text import jaccard, match_key, trigrams, words
-from ledgersync.operators.graphs import describe_clusters
 from ledgersync.operators.joins import lookup, stack, with_membership
 from ledgersync.operators.links import (
     KEY,
@@ -21,7 +20,7 @@ from ledgersync.operators.links import (
     with_number_key,
     with_ref,
 )
-from ledgersync.presets import CONTACT_LINK, CUSTOMERS, VENDORS, Ledger, LinkSpec
+from ledgersync.presets import CUSTOMERS, VENDORS, Ledger, LinkSpec
 from ledgersync.session import checkpoint
 
 Ledgers = Mapping[Ledger, DataFrame]
@@ -213,43 +212,3 @@ def dual_role_parties(accounts: DataFrame, ledgers: Ledgers, invoices: DataFrame
         "n_sales",
         "n_bills",
     )
-
-
-def record_clusters(accounts: DataFrame, ledgers: Ledgers, contacts: DataFrame) -> DataFrame:
-    """Group the accounts, ledger rows and contacts that links tie together, through any steps.
-
-    The claimants and holders of a number are each tied to the smallest of them, not to one
-    another, so the ties grow with the records even where thousands share a number.
-    """
-
-    def record(kind, identifier):
-        return F.concat(kind, F.lit(":"), F.col(identifier).cast("string")).alias("record")
-
-    contact_record = record(F.lit("contact"), "id")
-    mentions = checkpoint(
-        stack(
-            [
-                _links(accounts, ledgers).select(
-                    record(F.lit("account"), "account_id"), *ROLE_KEY, F.lit(True).alias("claims")
-                ),
-                parties_by_role(ledgers).select(record(F.col("role"), "guid"), *ROLE_KEY),
-                with_number_key(contacts, CONTACT_LINK).select(
-                    contact_record, F.lit(CONTACT_LINK.role).alias("role"), KEY
-                ),
-            ]
-        )
-    )
-    hubs = (
-        mentions.groupBy(*ROLE_KEY)
-        .agg(F.min("record").alias("hub"), F.count("claims").alias("n"), F.count("*").alias("all"))
-        .where((F.col("n") > 0) & (F.col("n") < F.col("all")))
-    )
-    known = contacts.select(F.col("id").alias("fk_alternatecontact"))
-    shipping = lookup(contacts, known, "fk_alternatecontact", "left_semi")
-    ties = [
-        lookup(mentions, hubs, ROLE_KEY, "inner").select("record", "hub"),
-        shipping.select(contact_record, record(F.lit("contact"), "fk_alternatecontact")),
-    ]
-    members = mentions.select("record").distinct().select("record", "record").toDF("member", "node")
-    clusters = describe_clusters(members, stack(tie.toDF("a", "b") for tie in ties))
-    return clusters.withColumnRenamed("member", "record")

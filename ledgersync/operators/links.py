@@ -15,7 +15,8 @@ from ledgersync.presets import Ledger, LinkSpec
 
 # The column on which refs and ledger numbers are joined.
 KEY = "number_key"
-ROLE_KEY = ("role", KEY)
+# The number goes first: sorts are quick when the first few bytes already differ.
+ROLE_KEY = (KEY, "role")
 
 # Who feeds a target row that several accounts claim: the smallest id, the greatest, or nobody.
 POLICIES = ("first", "last", "skip")

@@ -1,166 +1,136 @@
 """Pairs of texts with nearly the same trigrams, without comparing all pairs.
 
-Equal texts are compared once. Candidates come from MinHash bands (Broder 1997; Indyk and Motwani
-1998), and every reported similarity is exact. A crowded band bucket is never cut short: it is
-split on rare trigrams, which loses no qualifying pair (prefix filtering, Xiao et al. 2008).
+Equal texts are compared once. Texts meet in the buckets of their MinHash bands, where a bitmap
+rules out nearly all strangers, and the few that remain get their exact similarity. A crowded
+bucket is never cut short: it is split on rare trigrams, which loses no qualifying pair.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import evaluated_once
+from ledgersync.functions.columns import evaluated_once, total_bytes
+from ledgersync.functions.sketches import band_shape, may_reach, trigram_sketch
 from ledgersync.functions.text import jaccard, substrings
-from ledgersync.operators.joins import lookup, measured, stack
+from ledgersync.operators.joins import broadcast_if_small, lookup, split_by, stack
 from ledgersync.session import checkpoint, spread
 
-# Buckets with more texts than this are split before any pair is formed.
-CROWDED = 32
+# Buckets with more than about this many texts are split before any pair is formed.
+CROWDED = 128
+# This share of the texts tells which buckets those are. It steers the work, never the result.
+_PROBED_SHARE = 1 / 16
 # How many partners of one row a single task produces when a group is paired off.
 TILE = 256
 
+# All that a text brings into a bucket.
+_OUTLINE = ("group", "size", "low", "high")
 
-def band_shape(n_texts: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hashes per band and number of bands that find a pair at the threshold with ``recall``.
-
-    Bands lengthen with the logarithm of the input, which keeps chance collisions about linear.
-    """
-    length = max(3, math.ceil(math.log(max(n_texts, 1), 10)))
-    return length, math.ceil(math.log(1 - recall) / math.log1p(-(min(threshold, 0.99) ** length)))
 
+def similar_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
+    """``(a, b, similarity)`` with ``a < b`` for ``(member, scope, text)`` rows of the same scope.
 
-def _band_keys(text: str, length: int, n_bands: int) -> Column:
-    """One bucket key per band for a text of at least three characters."""
-    factors = np.random.default_rng(0).integers(2**63, size=(n_bands, length), dtype=np.uint64)
-    factors = factors * 2 + 1
+    Similarity is the Jaccard index of the texts' trigrams. A pair exactly at the threshold is
+    found with probability ``recall``, closer ones more surely, and equal trigrams always.
+    """
+    rows = checkpoint(rows.select("member", "scope", "text")).where(F.length("text") >= 3)
+    distinct = spread(rows.groupBy("scope", "text").count(), "text")
+    texts = checkpoint(distinct.withColumn("group", F.monotonically_increasing_id()))
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(batch: pa.Array) -> pa.Array:
-        texts = batch.to_pylist()
-        ends = np.cumsum([len(text) for text in texts])
-        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        grams = letters << 42 | np.roll(letters, -1) << 21 | np.roll(letters, -2)
-        grams = pd.util.hash_array(np.delete(grams, np.concatenate([ends - 2, ends - 1])))
-        starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
-        keys = np.zeros((n_bands, len(texts)), dtype=np.uint64)
-        for key, band in zip(keys, factors):
-            for factor in band:
-                key += np.minimum.reduceat(grams * factor, starts)
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+    compared = _candidates(texts, threshold, recall)
+    for end in ("a", "b"):
+        sides = texts.select("group", F.struct("scope", "text")).toDF(end, f"side_{end}")
+        compared = lookup(compared, sides, end, "inner")
+    near = (
+        compared.where(F.col("side_a.scope") == F.col("side_b.scope"))
+        .withColumns({f"grams_{end}": substrings(f"side_{end}.text", 3) for end in ("a", "b")})
+        .select("a", "b", evaluated_once({"similarity": jaccard("grams_a", "grams_b")}))
+    )
+    equal = texts.where(F.col("count") > 1).select("group", "group", F.lit(1.0))
+    pairs = checkpoint(near.where(F.col("similarity") >= threshold).union(equal))
 
-    return band_keys(text)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    members = lookup(rows, texts.join(paired, "group"), ["text", "scope"], "inner")
+    return pairs_of_members(pairs, checkpoint(members.select("group", "member")))
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], member: str) -> DataFrame:
-    """A many-to-many join whose large groups are shared out over tasks.
+def pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn ``(a, b, similarity)`` between groups into the same between ``(group, member)`` rows.
 
-    Both sides have ``size``, the most rows that ``right`` holds for the key.
+    A group paired with itself yields each pair of its members once.
     """
-    n_tiles = F.ceil(F.col("size") / TILE)
-    keys = [*on, "tile"]
-    every_tile = left.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    one_tile = right.withColumn("tile", F.pmod(F.xxhash64(member), n_tiles))
-    return spread(every_tile, *keys).join(one_tile.hint("merge"), keys).drop("size", "tile")
+    firsts, seconds = members.toDF("a", "first"), members.toDF("b", "second")
+    expanded = _tiled_join(lookup(firsts, pairs, "a", "inner"), seconds, "b", "second")
+    once = expanded.where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second")))
+    return once.select(*_in_order("first", "second"), "similarity")
+
 
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
-def _rare_grams(texts: DataFrame, threshold: float) -> DataFrame:
-    """``(text_id, gram, is_early)``: the rarest trigrams of each text.
 
-    Two qualifying texts always share one of these that is early in the shorter text.
+def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The distinct pairs of groups ``(a, b)`` that are worth comparing."""
+    largest_scope = texts.groupBy("scope").count().agg(F.max("count")).first()[0]
+    sketch = trigram_sketch("text", band_shape(largest_scope or 0, threshold, recall))
+    size = (F.length("text") - 2).alias("size")
+    sketches = texts.withColumn("sketch", sketch).select("group", "scope", size, "sketch.*")
+    sketches = checkpoint(sketches)
+
+    def by_bucket(sketched: DataFrame) -> DataFrame:
+        banded = sketched.withColumn("band", F.explode("bands"))
+        return banded.select(F.xxhash64("scope", "band").alias("bucket"), *_OUTLINE)
+
+    probed = by_bucket(sketches.sample(_PROBED_SHARE, seed=0)).groupBy("bucket").count()
+    crowds = checkpoint(probed.where(F.col("count") > CROWDED * _PROBED_SHARE))
+    n_bytes = crowds.agg(total_bytes()).first()[0]
+    crowded, roomy = split_by(by_bucket(sketches), broadcast_if_small(crowds, n_bytes), "bucket")
+
+    in_same_bucket = roomy.alias("x").join(roomy.alias("y").hint("merge"), "bucket")
+    meetings = [in_same_bucket.where("x.group < y.group")]
+    if n_bytes:
+        meetings.append(_meetings_in_crowds(crowded, texts, threshold))
+    return stack(
+        met.where(may_reach("x", "y", threshold)).select(*_in_order("x.group", "y.group"))
+        for met in meetings
+    ).distinct()
+
+
+def _meetings_in_crowds(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Join the texts of a crowded bucket, as ``x`` and ``y``, where they share a rare trigram."""
+    crowded = checkpoint(crowded).hint("merge")
+    rare = _rare_trigrams(texts.join(crowded, "group", "left_semi"), threshold)
+    narrower = F.xxhash64("bucket", "gram").alias("bucket")
+    entries = checkpoint(crowded.join(rare, "group").select(narrower, *_OUTLINE, "is_early"))
+    met = _tiled_join(entries.where("is_early").alias("x"), entries.alias("y"), "bucket", "group")
+    return met.where("x.group != y.group")
+
+
+def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
+    """``(group, gram, is_early)``: the rarest trigrams of each text.
+
+    Two qualifying texts always share one that is early in the shorter text (Xiao et al. 2008).
     """
-    grams = texts.select("text_id", F.explode(substrings("text", 3)).alias("gram"))
+    grams = spread(texts, "group").select("group", F.explode(substrings("text", 3)).alias("gram"))
     ranked = (
-        lookup(grams, grams.groupBy("gram").count().hint("merge"), "gram")
-        .groupBy("text_id")
+        lookup(grams, grams.groupBy("gram").count(), "gram")
+        .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
-        .select("text_id", F.size("grams").alias("n"), F.posexplode("grams").alias("rank", "gram"))
+        .select("group", F.size("grams").alias("n"), F.posexplode("grams").alias("rank", "gram"))
     )
 
     def leaves_room_for(share: float) -> Column:
         return F.col("n") - F.col("rank") >= F.col("n") * share - 1e-9
 
     is_early = leaves_room_for(2 * threshold / (1 + threshold)).alias("is_early")
-    return ranked.where(leaves_room_for(threshold)).select("text_id", "gram", is_early)
+    return ranked.where(leaves_room_for(threshold)).select("group", "gram", is_early)
 
 
-def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The distinct pairs of text ids ``(a, b)`` that are worth comparing."""
-    largest_scope = texts.groupBy("scope").count().agg(F.max("count")).first()[0]
-    shape = band_shape(largest_scope or 0, threshold, recall)
-    signatures = checkpoint(texts.select("text_id", "scope", _band_keys("text", *shape).alias("keys")))
-    banded = signatures.withColumn("key", F.explode("keys")).select(
-        "text_id", F.xxhash64("scope", "key").alias("bucket")
-    )
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = checkpoint(lookup(banded, measured(sizes), "bucket", "inner"))
-
-    entries = shared.where(F.col("size") <= CROWDED).withColumns(
-        {"gram": F.lit(""), "is_early": F.lit(True)}
-    )
-    crowded = shared.where(F.col("size") > CROWDED)
-    if not crowded.isEmpty():
-        rare = _rare_grams(texts.join(crowded.hint("merge"), "text_id", "left_semi"), threshold)
-        entries = stack([entries, crowded.join(checkpoint(rare).hint("merge"), "text_id")])
-    pairs = _tiled_join(
-        entries.where("is_early").withColumnRenamed("text_id", "a"),
-        entries.withColumnRenamed("text_id", "b"),
-        ["bucket", "gram"],
-        "b",
-    )
-    return _ordered(pairs.where(F.col("a") != F.col("b"))).select("a", "b").distinct()
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-
-
-def pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn ``(a, b, similarity)`` between groups into the same between ``(group, member)`` rows.
-
-    A group paired with itself yields each pair of its members once.
-    """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).toDF("b", "size")
-    firsts = members.select(F.col("group").alias("a"), F.col("member").alias("first"))
-    seconds = members.select(F.col("group").alias("b"), F.col("member").alias("second"))
-    expanded = _tiled_join(
-        lookup(firsts, lookup(pairs, sizes, "b", "inner"), "a", "inner"),
-        lookup(seconds, sizes, "b", "inner"),
-        ["b"],
-        "second",
-    )
-    once = expanded.where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second")))
-    return _ordered(once.select("first", "second", "similarity").toDF("a", "b", "similarity"))
-
-
-def similar_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
-    """``(a, b, similarity)`` with ``a < b`` for ``(member, scope, text)`` rows of the same scope.
-
-    Similarity is the Jaccard index of the texts' trigrams. A pair exactly at the threshold is
-    found with probability ``recall``, closer ones more surely, and equal trigrams always.
-    """
-    rows = rows.where(F.length("text") >= 3)
-    distinct = spread(rows.groupBy("scope", "text").count(), "text")
-    texts = checkpoint(distinct.withColumn("text_id", F.monotonically_increasing_id()))
-    compared = _candidates(texts, threshold, recall)
-    for end in ("a", "b"):
-        sides = texts.select("text_id", F.struct("scope", "text")).toDF(end, f"side_{end}")
-        compared = lookup(compared, sides, end, "inner")
-    near = (
-        compared.where(F.col("side_a.scope") == F.col("side_b.scope"))
-        .withColumns({f"grams_{end}": substrings(f"side_{end}.text", 3) for end in ("a", "b")})
-        .withColumn("share", jaccard("grams_a", "grams_b"))
-        .select("a", "b", evaluated_once({"similarity": F.col("share")}))
-    )
-    equal = texts.where(F.col("count") > 1).select("text_id", "text_id", F.lit(1.0))
-    members = lookup(rows, texts, ["scope", "text"], "inner").select(
-        F.col("text_id").alias("group"), "member"
-    )
-    qualifying = near.where(F.col("similarity") >= threshold).union(equal)
-    return pairs_of_members(qualifying, checkpoint(members))
+def _tiled_join(left: DataFrame, right: DataFrame, on: str, member: str) -> DataFrame:
+    """A many-to-many join whose large groups are shared out over tasks by the right's ``member``."""
+    tiles = right.groupBy(on).agg(F.ceil(F.count("*") / TILE).alias("n_tiles"))
+    large, n_tiles = tiles.where(F.col("n_tiles") > 1), F.coalesce("n_tiles", F.lit(1))
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.xxhash64(member)
+    left = lookup(left, large, on).withColumn("tile", every_tile)
+    right = lookup(right, large, on).withColumn("tile", F.pmod(own_tile, n_tiles))
+    return spread(left, on, "tile").join(right.hint("merge"), [on, "tile"]).drop("n_tiles", "tile")

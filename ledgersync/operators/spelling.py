@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.functions.columns import named
 from ledgersync.operators.joins import lookup
 from ledgersync.session import checkpoint, spread
 
@@ -72,12 +73,14 @@ def one_edit_ties(names: DataFrame) -> DataFrame:
     """
     suspects = spread(_sharing_a_half(names), "area", "name")
     head, tail = _split_at("name", F.col("place"), F.col("replaced"))
+    # Two hashes, because one alone would join strangers among billions of patterns.
+    fingerprint = {"one": F.xxhash64("area", head, tail), "two": F.xxhash64(tail, head, "area")}
     patterns = checkpoint(
         suspects.withColumn("replaced", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name") - F.col("replaced"))))
-        .select("area", "node", F.xxhash64(head).alias("head"), F.xxhash64(tail).alias("tail"))
+        .select("node", *named(fingerprint))
     )
-    pattern = ["area", "head", "tail"]
+    pattern = list(fingerprint)
     shared = patterns.groupBy(pattern).agg(F.min("node").alias("b"), F.count("*").alias("n"))
     tied = lookup(patterns, shared.where(F.col("n") > 1).hint("merge"), pattern, "inner")
     return tied.select(F.col("node").alias("a"), "b")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgersync.jobs.sync import run_audit
 from ledgersync.jobs.targets import ALL_TARGETS, CONTACT_TARGET, CUSTOMER_TARGET, VENDOR_TARGET
 from ledgersync.operators import contact_quality, link_quality
+from ledgersync.operators.cross_reference import record_clusters
 from ledgersync.operators.links import compare_policies, links_by_role
 from ledgersync.presets import CUSTOMER_LINK, VENDOR_LINK
 from ledgersync.sources.store import Store
@@ -103,7 +104,7 @@ def linked_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts, customers, vendors and contacts that links tie together."""
     tables = Tables(spark, data_dir)
     accounts, contacts = tables.read("crm_accounts", "contacts")
-    return link_quality.record_clusters(accounts, tables.ledgers(), contacts)
+    return record_clusters(accounts, tables.ledgers(), contacts)
 
 
 def ledger_contact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
