@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.jobs import accounts, invoicing, sync
-from ledgersync.jobs.database_sync import Books, run_database_sync
+from ledgersync.jobs.database_sync import Books, run_database_posting, run_database_sync
 from ledgersync.jobs.targets import ALL_TARGETS, SyncTarget
-from ledgersync.operators.invoice_lines import DEFAULT_ACTION, DEFAULT_INCOME_ACCOUNT
 from ledgersync.operators.links import POLICIES
 from ledgersync.plans import all_queries
+from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import build_session
 from ledgersync.sources.catalog import read_article_catalog
 from ledgersync.sources.database import Database
@@ -68,8 +68,10 @@ OPTIONS = {
     "--separator": {"default": ";", "help": "what separates the fields of the catalogue"},
     "--crlf": {"action": "store_true", "help": "the catalogue has Windows line breaks"},
     "--requests": {"required": True, "help": "Parquet path of the line requests, or table:NAME"},
-    "--action": {"default": DEFAULT_ACTION, "help": "the action of new invoice lines"},
-    "--income-account": {"default": DEFAULT_INCOME_ACCOUNT, "help": "the account of new lines"},
+    "--action": {"default": USUAL_LINES.action, "help": "the action of new invoice lines"},
+    "--income-account": {"default": USUAL_LINES.income_account, "help": "the account of new lines"},
+    "--regex": {"action": "store_true", "help": "read search terms as basic regular expressions"},
+    "--postings": {"required": True, "help": "Parquet path of the posting orders, or table:NAME"},
     "--feed": {"required": True, "help": "folder into which Parquet files keep arriving"},
     "--posting-feed": {"required": True, "help": "the same for posting orders"},
     "--files-per-batch": {"type": int, "help": "read at most this many files at a time"},
@@ -84,9 +86,9 @@ OPTIONS = {
 _PLACES = ("--source", "--table", "--target")
 _LINK = ("--marker", "--ref-width")
 _CATALOG = ("--catalog", "--separator", "--crlf")
-_BOOKING = ("--action", "--income-account")
+_LINE_RULES = ("--action", "--income-account", "--regex")
 _FEED = ("--feed", "--files-per-batch", "--every")
-_DATABASE = ("--url", "--properties", "--crm-schema", "--ledger-schema", "--connections")
+_DATABASE = ("--url", "--properties", "--connections", "--ledger-schema", "--table")
 
 
 class Call(argparse.Namespace):
@@ -109,6 +111,16 @@ class Call(argparse.Namespace):
         line_break = "\r\n" if self.crlf else "\n"
         return read_article_catalog(self.spark, self.catalog, self.separator, line_break)
 
+    @cached_property
+    def line_rules(self) -> LineRules:
+        return LineRules(self.action, self.income_account, self.regex)
+
+    @cached_property
+    def database(self) -> Database:
+        lines = self.properties.read_text().splitlines() if self.properties else []
+        settings = (line for line in lines if "=" in line and not line.startswith("#"))
+        return Database(self.spark, self.url, dict(map(_assignment, settings)), self.connections)
+
     def sync_target(self, name: str) -> SyncTarget:
         link = TARGETS[name].link
         marker, width = self.marker or link.marker, self.ref_width or link.width
@@ -162,13 +174,10 @@ def sync_edits(call: Call) -> None:
     print(f"{updates.count()} rows updated")
 
 
-@command("book", *_DATABASE, "--table", "--target", *_LINK, "--on-duplicate")
+@command("book", *_DATABASE, "--crm-schema", "--target", *_LINK, "--on-duplicate")
 def sync_database(call: Call) -> None:
     """Sync inside a SQL database, in one transaction; the audit goes to the target."""
-    lines = call.properties.read_text().splitlines() if call.properties else []
-    properties = dict(_assignment(line) for line in lines if line.strip())
-    database = Database(call.spark, call.url, properties, call.connections)
-    books = Books(database, call.crm_schema, call.ledger_schema, dict(call.table))
+    books = Books(call.database, call.crm_schema, call.ledger_schema, dict(call.table))
     n_rows = run_database_sync(books, call.sync_target(call.book), call.on_duplicate, call.store)
     print(f"{n_rows} rows written")
 
@@ -203,19 +212,17 @@ def load_catalog(call: Call) -> None:
     invoicing.run_catalog_load(call.articles, call.store)
 
 
-@command(*_CATALOG, "--requests", "--target", *_BOOKING)
+@command(*_CATALOG, "--requests", "--target", *_LINE_RULES)
 def fill_lines(call: Call) -> None:
     """Turn article searches into invoice lines."""
     requests = read_table(call.spark, call.requests, SCHEMAS["line_requests"])
-    booking = call.action, call.income_account
-    invoicing.run_line_fill(call.articles, requests, call.store, *booking)
+    invoicing.run_line_fill(call.articles, requests, call.store, call.line_rules)
 
 
-@command(*_CATALOG, *_PLACES, *_BOOKING)
+@command(*_CATALOG, *_PLACES, *_LINE_RULES)
 def append_entries(call: Call) -> None:
     """Fill in invoice lines and add them to the entries of invoices that are still open."""
-    booking = call.action, call.income_account
-    invoicing.run_entry_append(call.articles, call.tables, call.store, *booking)
+    invoicing.run_entry_append(call.articles, call.tables, call.store, call.line_rules)
 
 
 @command(*_PLACES, "--reload")
@@ -224,6 +231,15 @@ def post_invoices(call: Call) -> None:
     invoicing.run_posting(call.tables, call.store, call.reload)
 
 
+@command(*_DATABASE, "--postings")
+def post_in_database(call: Call) -> None:
+    """Set the posting fields of invoices inside a SQL database, in one transaction."""
+    postings = read_table(call.spark, call.postings, SCHEMAS["invoice_postings"])
+    table = dict(call.table).get("invoices", "invoices")
+    n_rows = run_database_posting(call.database, call.ledger_schema, postings, table)
+    print(f"{n_rows} rows written")
+
+
 @command(*_PLACES)
 def export_letters(call: Call) -> None:
     """Write the address block, lines and total of each sales invoice."""
@@ -260,12 +276,12 @@ def stream_bursts(call: Call) -> StreamingQuery:
     return monitoring.track_edit_bursts(changes, call.store, every=call.every)
 
 
-@command(*_FEED, *_CATALOG, "--target", *_BOOKING)
+@command(*_FEED, *_CATALOG, "--target", *_LINE_RULES)
 def stream_lines(call: Call) -> StreamingQuery:
     """Fill in invoice lines from a feed of requests."""
-    requests, booking = call.stream("line_requests"), (call.action, call.income_account)
+    requests = call.stream("line_requests")
     return invoice_streams.fill_lines_continuously(
-        requests, call.articles, call.store, *booking, call.every
+        requests, call.articles, call.store, call.line_rules, call.every
     )
 
 

@@ -18,9 +18,9 @@ def single_spaced(term: Column | str) -> Column:
     return F.trim(F.regexp_replace(as_typed(term), " {2,}", " "))
 
 
-def as_query(term: Column | str) -> Column:
-    """The form shared by all terms that differ only in case or spacing, and so hit the same."""
-    return fold_case(single_spaced(term))
+def as_query(term: Column | str, regex: bool = False) -> Column:
+    """What is sought for a term. Terms that differ only in spacing or, if plain, case share it."""
+    return F.regexp_replace(as_typed(term), " +", ".*") if regex else fold_case(single_spaced(term))
 
 
 def contains_in_order(text: Column, query: Column) -> Column:

@@ -63,7 +63,8 @@ def run_incremental_sync(source: Tables, store: Store, target: LedgerTarget) ->
         touched, others = increment.split_target(parties, target.link)
         updates = pending_updates(increment.after, touched, ledger)
         draft.replace(last_updates=updates, **{target.accounts_table: increment.accounts})
-        updated = update_from(touched, draft["last_updates"].drop("account_id", "n_changed"), "guid")
+        new_values = draft["last_updates"].drop("account_id", "n_changed")
+        updated = update_from(touched, new_values, "guid")
         draft.replace(**{ledger.table: stack([others, updated])})
     return draft["last_updates"]
 

@@ -12,11 +12,11 @@ from ledgersync.operators.articles import ARTICLE_FIELDS
 from ledgersync.operators.billing import invoice_letters
 from ledgersync.operators.changes import unseen_rows
 from ledgersync.operators.flat_sync import sync_customers
-from ledgersync.operators.invoice_lines import DEFAULT_ACTION, DEFAULT_INCOME_ACCOUNT
 from ledgersync.operators.joins import lookup, stack
 from ledgersync.operators.keys import allocate_keys
 from ledgersync.operators.ordered import number_rows
 from ledgersync.operators.postings import post_invoices, stray_postings
+from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint
 from ledgersync.sources.schemas import SCHEMAS
 from ledgersync.sources.store import Draft, Store, Version
@@ -43,35 +43,27 @@ def run_request_validation(requests: DataFrame, store: Store) -> Version:
 
 
 def write_filled_lines(
-    draft: Draft,
-    requests: DataFrame,
-    articles: DataFrame,
-    action: str = DEFAULT_ACTION,
-    income_account: str = DEFAULT_INCOME_ACCOUNT,
+    draft: Draft, requests: DataFrame, articles: DataFrame, rules: LineRules
 ) -> None:
-    """Add each request not seen before to ``invoice_lines``, ``previews`` or ``rejected_requests``."""
+    """Add each new request to ``invoice_lines``, ``previews`` or ``rejected_requests``."""
     decided = [draft.get(name) for name in ("invoice_lines", "previews", "rejected_requests")]
     fresh = checkpoint(unseen_rows(requests, "request_id", *decided))
     if "invoice_lines" in draft and fresh.isEmpty():
         return
-    resolved = checkpoint(invoice_lines.resolve_requests(fresh, articles))
+    resolved = checkpoint(invoice_lines.resolve_requests(fresh, articles, rules.regex))
     draft.append(
-        invoice_lines=invoice_lines.build_invoice_lines(resolved, action, income_account),
+        invoice_lines=invoice_lines.build_invoice_lines(resolved, rules),
         previews=invoice_lines.preview_invoice_lines(resolved),
         rejected_requests=invoice_lines.rejected_requests(resolved),
     )
 
 
 def run_line_fill(
-    articles: DataFrame,
-    requests: DataFrame,
-    store: Store,
-    action: str = DEFAULT_ACTION,
-    income_account: str = DEFAULT_INCOME_ACCOUNT,
+    articles: DataFrame, requests: DataFrame, store: Store, rules: LineRules = USUAL_LINES
 ) -> Version:
     """Resolve requests against a catalogue. A request is decided once, over all runs."""
     with store.publish() as draft:
-        write_filled_lines(draft, requests, articles, action, income_account)
+        write_filled_lines(draft, requests, articles, rules)
     return draft
 
 
@@ -87,11 +79,7 @@ def fill_outcomes(version: Version) -> DataFrame:
 
 
 def run_entry_append(
-    articles: DataFrame,
-    source: Tables,
-    store: Store,
-    action: str = DEFAULT_ACTION,
-    income_account: str = DEFAULT_INCOME_ACCOUNT,
+    articles: DataFrame, source: Tables, store: Store, rules: LineRules = USUAL_LINES
 ) -> Version:
     """Append the filled lines to the store's copy of ``invoice_entries``, each request once.
 
@@ -102,8 +90,8 @@ def run_entry_append(
     with store.publish() as draft:
         decided = [draft.get(name) for name in ("appended_lines", "refused_lines")]
         fresh = unseen_rows(requests, "request_id", *decided)
-        resolved = invoice_lines.resolve_requests(fresh, articles)
-        filled = invoice_lines.build_invoice_lines(resolved, action, income_account)
+        resolved = invoice_lines.resolve_requests(fresh, articles, rules.regex)
+        filled = invoice_lines.build_invoice_lines(resolved, rules)
         outcome = F.when(billed_state() == "open", "appended").otherwise("posted")
         outcomes = invoices.select("guid", outcome).toDF("invoice_guid", "outcome")
         lines = checkpoint(

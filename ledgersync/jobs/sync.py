@@ -8,7 +8,6 @@ from a fresh export of the ledger.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +86,14 @@ def run_scheduled_sync(
     """Sync several targets from one state of the CRM, and return the row counts per table.
 
     The accounts are stored first and each target is published as it is done. A call that finds
-    an unfinished run completes it from the stored accounts instead of starting a new one.
+    an unfinished run completes it from the stored accounts instead of starting a new one. The
+    counts of all runs stay in the table ``sync_runs``.
     """
     with store.publish() as draft:
         is_new_run = not draft.notes.get("open_targets")
         if is_new_run:
             draft.notes.update(open_targets=[target.name for target in targets], reload=reload)
+            draft.notes["run_no"] = draft.notes.get("run_no", 0) + 1
         pending = [target for target in targets if target.name in draft.notes["open_targets"]]
         names = [name for target in pending for name in target.tables]
         before = starting_tables(source, draft, names, draft.notes["reload"])
@@ -102,30 +103,24 @@ def run_scheduled_sync(
     for target in pending:
         with store.publish() as draft:
             write_sync(draft, target, draft["run_accounts"], before, on_duplicate)
-            tallies = [partial(_tally, before[n], draft[n], target.key) for n in target.tables]
-            counts = zip(target.tables, side_by_side(store.spark, *tallies))
-            draft.notes.setdefault("counts", {}).update(counts)
+            counts = stack(_tally(n, before[n], draft[n], target.key) for n in target.tables)
+            draft.append(sync_runs=counts.withColumn("run_no", F.lit(draft.notes["run_no"])))
             draft.notes["open_targets"].remove(target.name)
-    return _counts_table(draft, [name for target in targets for name in target.tables])
+    return draft["sync_runs"].where(F.col("run_no") == draft.notes["run_no"]).drop("run_no")
 
 
-def _tally(before: DataFrame, after: DataFrame, key: str) -> dict[str, int]:
+def _tally(name: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that tells how many rows of a table there were, changed, came and are."""
     rows = [
         before.select(F.lit("before").alias("kind")),
         changed_rows(before, after, key).select(F.col("change_type").alias("kind")),
         after.select(F.lit("after").alias("kind")),
     ]
-    kinds = {"n_before": "before", "n_updated": "update", "n_inserted": "insert", "n_after": "after"}
-    counts = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()]
-    return stack(rows).agg(*counts).first().asDict()
-
-
-def _counts_table(version: Version, names: Sequence[str]) -> DataFrame:
-    rows = [
-        F.struct(
-            F.lit(name).alias("target"),
-            *(F.lit(n).cast("long").alias(what) for what, n in version.notes["counts"][name].items()),
-        )
-        for name in names
-    ]
-    return version.spark.tvf.inline(F.array(*rows))
+    kind = F.col("kind")
+    return stack(rows).agg(
+        F.lit(name).alias("target"),
+        F.count_if(kind == "before").alias("n_before"),
+        F.count_if(kind == "update").alias("n_updated"),
+        F.count_if(kind == "insert").alias("n_inserted"),
+        F.count_if(kind == "after").alias("n_after"),
+    )

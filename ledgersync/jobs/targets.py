@@ -115,7 +115,7 @@ class LedgerTarget(SyncTarget):
 
 
 class ContactTarget(SyncTarget):
-    """The contact book. Contacts of different numbers may share rows, so it is synced as a whole."""
+    """The contact book. Different numbers may share rows there, so it is synced as a whole."""
 
     def __init__(self) -> None:
         owned = ("company", "fk_address", "fk_alternatecontact")

@@ -89,7 +89,7 @@ def _profiles(firms: DataFrame, key: str) -> DataFrame:
 
 
 def _clues(profiles: DataFrame, key: str) -> DataFrame:
-    """``(key, clue)`` per combination of parts that may identify a firm despite a typo elsewhere."""
+    """``(key, clue)`` for each mix of parts that may identify a firm despite a typo elsewhere."""
     brand, name, street, place = (F.col(f"profile.{field}") for field in _FIELDS)
     brand_ends = [F.left(brand, F.lit(3)), F.right(brand, F.lit(3))]
     combinations = [

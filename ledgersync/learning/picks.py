@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from ledgersync.functions.billing import article_label
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS
-from ledgersync.operators.invoice_lines import (
-    chosen_position,
-    find_matches,
-    number_matches,
-    with_match_count,
-)
+from ledgersync.operators.invoice_lines import chosen_position, number_matches, with_match_count
 from ledgersync.operators.joins import lookup
+from ledgersync.operators.search import find_matches
 
 # An earlier pick for the very same search weighs as much as this many sales of the article.
 _SALES_PER_PICK = 2

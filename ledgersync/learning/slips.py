@@ -61,9 +61,9 @@ def score_lines(entries: DataFrame, invoices: DataFrame, suspect_from: float = 0
     }
     scores = {field: F.greatest(score, F.lit(0.0)) for field, score in scores.items()}
     named_scores = {f"{field}_score": score for field, score in scores.items()}
-    suspects = labels_that_hold({field: F.col(f"{field}_score") >= suspect_from for field in scores})
+    suspects = labels_that_hold({name: F.col(f"{name}_score") >= suspect_from for name in scores})
 
-    unbilled = invoices.where(billed_state() != "billed").select(F.col("guid").alias("invoice_guid"))
+    unbilled = invoices.where(billed_state() != "billed").select("guid").toDF("invoice_guid")
     correctable = lookup(lines, unbilled, "invoice_guid", "left_semi")
     return (
         lookup(correctable, _habits(lines), "description")

@@ -83,7 +83,8 @@ def predict_income_accounts(entries: DataFrame, training_ends: date = TRAINING_E
         {"text": F.coalesce("description", F.lit("")), "label": F.col("income_account")}
     )
     bookings = rows.where(is_earlier & F.isnotnull("label")).groupBy("text", "label").count()
-    usual = checkpoint(bookings.groupBy("text").agg(F.max(F.struct("count", "label")).alias("usual")))
+    commonest = F.max(F.struct("count", "label")).alias("usual")
+    usual = checkpoint(bookings.groupBy("text").agg(commonest))
     later = rows.where(~is_earlier)
     suggested = classify_texts(usual.select("text", "usual.label"), later.select("text").distinct())
     is_settled = F.col("usual.count") >= _LEAST_PRECEDENTS

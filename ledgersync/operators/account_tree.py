@@ -11,7 +11,7 @@ from ledgersync.operators.graphs import follow_links
 
 
 def account_paths(ledger_accounts: DataFrame) -> DataFrame:
-    """Each account's ``status`` (``ok``, ``orphan`` or ``cycle``) and, if ok, its place in the tree.
+    """Each account's ``status`` (ok, orphan or cycle) and, if it is ok, its place in the tree.
 
     That is its colon-separated ``path``, ``depth``, ``top_guid`` and ``lineage``, the guids from
     itself up to the top.

@@ -160,7 +160,7 @@ def _winning_writes(updates: DataFrame) -> DataFrame:
 
 
 def contact_cards(book: ContactBook) -> DataFrame:
-    """Each contact with its address and, as ``ship_*``, its shipping contact's company and address."""
+    """Each contact with its address, and as ``ship_*`` the company and address that it ships to."""
     addresses = book.addresses.select(F.col("id").alias("fk_address"), *ADDRESS_FIELDS)
     contact_columns = ["id", "company", "fk_address", "fk_alternatecontact"]
     cards = lookup(book.contacts.select(contact_columns), addresses, "fk_address")
@@ -192,7 +192,10 @@ def anchor_address_changes(address_changes: DataFrame, contact_changes: DataFram
     }
     return stack(
         rows.select(
-            F.lit(kind).alias("change_type"), F.col(anchor).alias("anchor_id"), "id", *ADDRESS_FIELDS
+            F.lit(kind).alias("change_type"),
+            F.col(anchor).alias("anchor_id"),
+            "id",
+            *ADDRESS_FIELDS,
         )
         for kind, (rows, anchor) in anchored.items()
     )

@@ -39,12 +39,13 @@ def record_clusters(
         .withColumn("node", F.coalesce("hub", "own_node"))
         .drop("number", "hub")
     )
-    receivers = placed.select(F.col("contact_id").alias("ships_to"), F.col("node").alias("receiver"))
+    receivers = placed.select("contact_id", "node").toDF("ships_to", "receiver")
     edges = [
         placed.where("is_bridge").select("node", "own_node"),
         lookup(placed, receivers, "ships_to", "inner").select("node", "receiver"),
     ]
-    members = placed.where(F.zeroifnull("place") == 0).select("record", "node").toDF("member", "node")
+    first_mentions = placed.where(F.zeroifnull("place") == 0)
+    members = first_mentions.select(F.col("record").alias("member"), "node")
     clusters = describe_clusters(members, stack(edge.toDF("a", "b") for edge in edges))
     return clusters.withColumnRenamed("member", "record")
 

@@ -10,12 +10,11 @@ from ledgersync.functions.columns import count_or_zero
 from ledgersync.functions.terms import as_query, as_typed
 from ledgersync.operators.joins import lookup
 from ledgersync.operators.ordered import as_of_join, number_rows
-from ledgersync.operators.search import literal_hits
+from ledgersync.operators.search import find_matches
+from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint
 
-# What a new line is booked as unless the caller says otherwise, and how a dry run reads.
-DEFAULT_ACTION = "Auftrag"
-DEFAULT_INCOME_ACCOUNT = "01. Betriebliche Erträge:a) Umsatzerlöse:Umsatzerlöse 19% USt"
+# How a dry run reads.
 PREVIEW = "would fill in: %s, %s, %s, %s"
 
 REJECTED = ("bad_quantity", "no_match", "not_selected")
@@ -38,14 +37,6 @@ def validate_line_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"typed": F.col("quantity"), "quantity": number, "error": error})
 
 
-def find_matches(requests: DataFrame, articles: DataFrame) -> DataFrame:
-    """The articles that the requests' terms hit, once per distinct ``query``.
-
-    Hits are never multiplied by requests: a million blank searches share one list.
-    """
-    return literal_hits(requests.select(as_query("term").alias("query")), articles)
-
-
 def number_matches(matches: DataFrame) -> DataFrame:
     """The matches with a ``hit_no`` that runs through each query's hits in file order.
 
@@ -55,7 +46,7 @@ def number_matches(matches: DataFrame) -> DataFrame:
     return number_rows(matches, ["query", "line_no"], "hit_no")
 
 
-def with_match_count(requests: DataFrame, matches: DataFrame) -> DataFrame:
+def with_match_count(requests: DataFrame, matches: DataFrame, regex: bool = False) -> DataFrame:
     """The requests with their ``query`` and its ``n_matches``.
 
     Numbered matches also give ``offset``: position 1 is the ``hit_no`` that follows it.
@@ -64,7 +55,7 @@ def with_match_count(requests: DataFrame, matches: DataFrame) -> DataFrame:
     if "hit_no" in matches.columns:
         figures.append((F.min("hit_no") - 1).alias("offset"))
     counts = matches.groupBy("query").agg(*figures)
-    counted = lookup(requests.withColumn("query", as_query("term")), counts, "query")
+    counted = lookup(requests.withColumn("query", as_query("term", regex)), counts, "query")
     return counted.withColumn("n_matches", count_or_zero("n_matches"))
 
 
@@ -75,7 +66,7 @@ def chosen_position() -> Column:
 
 
 def classify_matches(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """``(request_id, n_matches, status)``, where status is ``none``, ``unique`` or ``ambiguous``."""
+    """Each ``request_id`` with ``n_matches`` and a ``status``: none, unique or ambiguous."""
     n_matches = F.col("n_matches")
     status = F.when(n_matches == 0, "none").when(n_matches == 1, "unique").otherwise("ambiguous")
     counted = with_match_count(requests, matches)
@@ -83,7 +74,7 @@ def classify_matches(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def list_candidates(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """The hits, by ``position``, of each term as typed that has requests waiting for a valid pick."""
+    """The hits, by ``position``, of each term as typed whose requests wait for a valid pick."""
     hits = number_matches(matches.select("query", "line_no", "line"))
     search = F.struct(as_typed("term").alias("term"), "query", "n_matches", "offset")
     waiting = (
@@ -98,14 +89,14 @@ def list_candidates(requests: DataFrame, matches: DataFrame) -> DataFrame:
     return lists.select("term", position, "line_no", "line", "n_matches", "n_waiting")
 
 
-def select_articles(requests: DataFrame, matches: DataFrame) -> DataFrame:
+def select_articles(requests: DataFrame, matches: DataFrame, regex: bool = False) -> DataFrame:
     """The requests with ``article_id``, ``description`` and ``price`` of their chosen hit.
 
     ``status`` is ``selected``, or else ``no_match`` or ``not_selected`` and those three are null.
     """
     hits = number_matches(matches.select("query", "line_no", "article_id", "description", "price"))
     choice = {"position": chosen_position(), "hit_no": F.col("offset") + chosen_position()}
-    choices = with_match_count(requests, hits).withColumns(choice)
+    choices = with_match_count(requests, hits, regex).withColumns(choice)
     status = (
         F.when(F.col("n_matches") == 0, "no_match")
         .when(F.isnull("position"), "not_selected")
@@ -115,13 +106,14 @@ def select_articles(requests: DataFrame, matches: DataFrame) -> DataFrame:
     return selected.withColumn("status", status).drop("query", "offset", "hit_no")
 
 
-def resolve_requests(requests: DataFrame, articles: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
     """Validate, search and select in one go.
 
     ``status`` is the first of ``bad_quantity``, ``no_match``, ``not_selected``, ``dry_run`` and
     ``filled`` that applies. No request fails the batch.
     """
-    selected = select_articles(validate_line_requests(requests), find_matches(requests, articles))
+    matches = find_matches(requests, articles, regex)
+    selected = select_articles(validate_line_requests(requests), matches, regex)
     status = (
         F.when(F.isnotnull("error"), "bad_quantity")
         .when(F.col("status") != "selected", F.col("status"))
@@ -131,9 +123,7 @@ def resolve_requests(requests: DataFrame, articles: DataFrame) -> DataFrame:
     return selected.withColumn("status", status)
 
 
-def build_invoice_lines(
-    resolved: DataFrame, action: str = DEFAULT_ACTION, income_account: str = DEFAULT_INCOME_ACCOUNT
-) -> DataFrame:
+def build_invoice_lines(resolved: DataFrame, rules: LineRules = USUAL_LINES) -> DataFrame:
     """A line for each filled request. With ``autocomplete``, action, account and price are null."""
     typed_in = ~F.col("autocomplete").eqNullSafe(True)
     return resolved.where(F.col("status") == "filled").select(
@@ -142,8 +132,8 @@ def build_invoice_lines(
         "invoice_guid",
         article_label().alias("description"),
         "quantity",
-        F.when(typed_in, action).alias("action"),
-        F.when(typed_in, income_account).alias("income_account"),
+        F.when(typed_in, rules.action).alias("action"),
+        F.when(typed_in, rules.income_account).alias("income_account"),
         F.when(typed_in, F.col("price")).alias("price"),
     )
 

@@ -21,7 +21,7 @@ from ledgersync.session import checkpoint
 def merge_duplicates(
     accounts: DataFrame, ledgers: Mapping[Ledger, DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """All accounts after the merge, and ``(account_id, survivor_id)`` for those in a group.
+    """All accounts after the merge, and the merged ones with their old refs and ``survivor_id``.
 
     ``accounts`` are current, parsed accounts. A group lives on under its smallest id, which is the
     one a sync already prefers. It takes the latest name and type that are filled in, and of each
@@ -52,7 +52,9 @@ def merge_duplicates(
         .withColumnRenamed("survivor_id", "id")
     )
     singles = accounts.join(groups, "id", "left_anti").drop(*VERSION_ORDER)
-    return stack([singles, survivors]), redirects
+    own_refs = [ledger.link.ref_column for ledger in ledgers]
+    history = members.select(F.col("id").alias("account_id"), "survivor_id", "name", *own_refs)
+    return stack([singles, survivors]), history
 
 
 def _surviving_refs(

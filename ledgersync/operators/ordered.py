@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import named, total_bytes
-from ledgersync.operators.joins import broadcast_if_small, split_by, stack
+from ledgersync.operators.joins import broadcast_if_small, lookup, split_by, stack
 from ledgersync.session import checkpoint
 
 # Groups up to this size are listed by one task; longer ones are sorted and packed in parallel.
@@ -105,12 +105,13 @@ def scan(rows: DataFrame, by: str | None, order: Sequence[str], **measures: Meas
     return joined.select(*rows.columns, *named(results))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number a whole table consecutively in ``order``, with one sort and no single-task window."""
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number a whole table from 1 in ``order``, with one sort and no single-task window."""
     places = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     blocks = checkpoint(rows.orderBy(*order).withColumns(places))
     one_row_per_block = blocks.groupBy(_BLOCK).agg(F.min(name), F.count("*")).collect()
     shifts = np.zeros(1 + max((row[_BLOCK] for row in one_row_per_block), default=0), np.int64)
+    start = 1
     for block, first_place, size in sorted(one_row_per_block):
         shifts[block] = start - first_place
         start += size
@@ -180,18 +181,16 @@ def list_in_order(
     if not n_bytes:
         return whole(rows)
 
-    long_groups = broadcast_if_small(long_groups, n_bytes)
-    in_long_groups, in_short_groups = split_by(rows, long_groups, by)
-    place = F.col("_place") - 1
+    in_long_groups, in_short_groups = split_by(rows, broadcast_if_small(long_groups, n_bytes), by)
+    numbered = number_rows(in_long_groups, [by, *order], "_number")
+    extents = numbered.groupBy(by).agg(F.min("_number"), F.count("*")).toDF(by, "_first", "n_items")
+    place = F.col("_number") - F.col("_first")
+    cuts = {"part": F.floor(place / items_per_row), "piece": F.floor(place / items_per_task)}
     pieces = (
-        scan(in_long_groups, by, order, _place=position())
-        .groupBy(
-            by,
-            F.floor(place / items_per_row).alias("part"),
-            F.floor(place / items_per_task).alias("piece"),
-        )
+        lookup(numbered, broadcast_if_small(extents, n_bytes), by)
+        .groupBy(by, "n_items", *named(cuts))
         .agg(items)
     )
     in_order = F.sort_array(F.collect_list(F.struct("piece", "items")))
-    joined = pieces.groupBy(by, "part").agg(F.flatten(in_order["items"]).alias("items"))
-    return whole(in_short_groups).unionByName(joined.join(long_groups, by))
+    joined = pieces.groupBy(by, "n_items", "part").agg(F.flatten(in_order["items"]).alias("items"))
+    return whole(in_short_groups).unionByName(joined)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import POSTING_FIELDS, billed_state
-from ledgersync.functions.columns import count_or_zero, how_many, labels_that_hold
+from ledgersync.functions.columns import count_or_zero, how_many
 from ledgersync.functions.times import seconds_between, time_slot
-from ledgersync.operators.joins import last_per_key, lookup, update_from, with_membership
+from ledgersync.operators.joins import last_per_key, lookup, stack, update_from, with_membership
 from ledgersync.operators.links import parties_by_role
 from ledgersync.presets import CUSTOMERS, Ledger
 
@@ -66,7 +66,8 @@ def invoice_posting_report(
     report = lookup(headers, owners, "owner_guid")
     for field, name in short_names.items():
         report = lookup(report, ledger_accounts.select("guid", "name").toDF(field, name), field)
-    return report.select(F.col("guid").alias("invoice_guid"), "name", *copied, *short_names.values())
+    invoice_guid = F.col("guid").alias("invoice_guid")
+    return report.select(invoice_guid, "name", *copied, *short_names.values())
 
 
 def _count_unknown_accounts(rows: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
@@ -111,34 +112,36 @@ def invoice_issues(
     ledger_accounts: DataFrame,
     entries: DataFrame,
 ) -> DataFrame:
-    """Invoices with broken owners, payers, accounts or numbers, one row per issue."""
+    """Invoices with broken owners, payers, accounts or numbers, one row per issue.
+
+    Each check joins on a key of its own, so each takes only the rows and columns that it needs.
+    """
+
+    def missing_from(table: DataFrame, key: str, rows: DataFrame, reference: str) -> DataFrame:
+        return lookup(rows, table.select(key).distinct().toDF(reference), reference, "left_anti")
+
     parties = parties_by_role(ledgers)
-    owners = parties.groupBy(F.col("guid").alias("owner_guid")).agg(
-        F.array(F.min("owner_type"), F.max("owner_type")).alias("types")
-    )
-    payers = parties.select(F.col("guid").alias("billto_guid"))
-    repeated = invoices.groupBy(*INVOICE_NUMBER).count().where(F.col("count") > 1)
-    with_lines = entries.select(F.col("invoice_guid").alias("guid"))
-
-    checked = lookup(_count_unknown_accounts(invoices, ledger_accounts), owners, "owner_guid")
-    checked = with_membership(checked, payers, "billto_guid", "payer_known")
-    checked = with_membership(checked, repeated, INVOICE_NUMBER, "is_repeated")
-    checked = with_membership(checked, with_lines, "guid", "has_lines")
+    roles = [F.bool_or(F.col("owner_type") == ledger.owner_type) for ledger in ledgers]
+    types = F.array(*(F.when(held, ledger.owner_type) for held, ledger in zip(roles, ledgers)))
+    owners = parties.groupBy("guid").agg(types).toDF("owner_guid", "types")
     type_fits = F.array_contains("types", F.col("owner_type")).eqNullSafe(True)
-    is_billed_sale = (F.col("owner_type") == CUSTOMERS.owner_type) & (billed_state() == "billed")
-    issues = {
-        "unknown_owner": F.isnull("types"),
-        "wrong_owner_type": F.isnotnull("types") & ~type_fits,
-        "unknown_billto": F.isnotnull("billto_guid") & ~F.col("payer_known"),
-        "unknown_account": F.col("n_unknown_accounts") > 0,
-        "repeated_number": F.col("is_repeated"),
-        "billed_without_lines": is_billed_sale & ~F.col("has_lines"),
-    }
-    return checked.select(
-        F.col("guid").alias("invoice_guid"),
-        F.explode(labels_that_hold(issues)).alias("issue"),
-        F.col("id").alias("invoice_id"),
-        "owner_type",
+    misowned = lookup(invoices, owners, "owner_guid").where(~type_fits)
+
+    with_payer = invoices.where(F.isnotnull("billto_guid"))
+    misposted = _count_unknown_accounts(invoices, ledger_accounts).where("n_unknown_accounts > 0")
+    reused = invoices.groupBy(*INVOICE_NUMBER).count().where("count > 1")
+    is_sale = F.col("owner_type") == CUSTOMERS.owner_type
+    billed_sales = invoices.where(is_sale & (billed_state() == "billed"))
+    issues = [
+        (F.when(F.isnull("types"), "unknown_owner").otherwise("wrong_owner_type"), misowned),
+        ("unknown_billto", missing_from(parties, "guid", with_payer, "billto_guid")),
+        ("unknown_account", misposted),
+        ("repeated_number", lookup(invoices, reused, INVOICE_NUMBER, "left_semi")),
+        ("billed_without_lines", missing_from(entries, "invoice_guid", billed_sales, "guid")),
+    ]
+    columns = ("invoice_guid", "issue", "invoice_id", "owner_type")
+    return stack(
+        rows.select("guid", F.lit(issue), *INVOICE_NUMBER).toDF(*columns) for issue, rows in issues
     )
 
 
@@ -155,5 +158,8 @@ def requests_soon_after(requests: DataFrame, postings: DataFrame, within: timede
     )
     delay = seconds_between(F.col("posted"), F.col("ts"))
     return pairs.where((delay > 0) & (F.col("ts") <= F.col("posted") + within)).select(
-        "request_id", "posting_id", "invoice_guid", F.floor(delay).cast("long").alias("seconds_after")
+        "request_id",
+        "posting_id",
+        "invoice_guid",
+        F.floor(delay).cast("long").alias("seconds_after"),
     )

@@ -47,7 +47,7 @@ def buyers_by_article(entries: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def price_quantiles(entries: DataFrame) -> DataFrame:
-    """Per description, the 10th, 50th and 90th percentile of its prices, from mergeable sketches."""
+    """Per description, the 10th, 50th and 90th percentile of its prices, from merged sketches."""
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     prices = entries.select("description", parse_price("price").alias("price")).dropna()
     sketch = F.percentile_approx("price", list(levels.values()), int(1 / _RANK_ERROR))

@@ -29,6 +29,26 @@ _SELECTIVE_WIDTH = 4
 _GRAM_BYTES = 24
 
 
+def find_matches(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
+    """Each distinct ``query`` of the requests' terms with every article that it hits.
+
+    A term's words must occur in the raw line in order, in any case; a blank term hits everything.
+    They are plain text, or with ``regex`` parts of a POSIX basic regular expression, of which a
+    malformed one hits nothing. A million requests for the same thing share one list of hits.
+    """
+    queries = requests.select(as_query("term", regex).alias("query")).distinct()
+    hits = _pattern_hits(queries, articles) if regex else _literal_hits(queries, articles)
+    return hits.select("query", *articles.columns)
+
+
+def search_articles(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
+    """Like ``find_matches``, but once for each distinct ``term`` as it was typed."""
+    terms = requests.select(as_typed("term").alias("term")).distinct()
+    spellings = terms.withColumn("query", as_query("term", regex))
+    hits = find_matches(requests, articles, regex).join(spellings, "query")
+    return hits.select("term", *articles.columns)
+
+
 def _words(text: str) -> Column:
     """The distinct words of a text, and the empty word, through which blank terms hit all."""
     return F.array_append(F.array_distinct(words(text, "^ ;")), "")
@@ -114,32 +134,16 @@ def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
     return candidates.join(texts, "line_no")
 
 
-def literal_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each distinct ``query`` (see ``as_query``) with the columns of every article that it hits."""
-    distinct = queries.select("query").distinct().withColumn("needles", F.col("query"))
-    hits = _near_hits(distinct, articles).where(contains_in_order(F.col("text"), F.col("query")))
-    return hits.select("query", *articles.columns)
+def _literal_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
+    near_hits = _near_hits(queries.withColumn("needles", F.col("query")), articles)
+    return near_hits.where(contains_in_order(F.col("text"), F.col("query")))
 
 
-def pattern_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
-    """Like ``literal_hits`` for POSIX basic regular expressions. A malformed one hits nothing."""
-    respelt = queries.select("query").distinct().withColumn("java", respell_pattern(F.col("query")))
-    patterns = respelt.select(
+def _pattern_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
+    patterns = queries.withColumn("java", respell_pattern(F.col("query"))).select(
         "query",
         F.when(compiles(F.col("java.regex")), F.col("java.regex")).alias("regex"),
         fold_case("java.needles").alias("needles"),
     )
     near_hits = _near_hits(patterns.where(F.isnotnull("regex")), articles)
-    return near_hits.where(F.regexp_like("line", "regex")).select("query", *articles.columns)
-
-
-def search_articles(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
-    """One row per distinct ``term`` of the requests and article that it hits, ignoring case.
-
-    A term's words must occur in the raw line in order; a blank term hits everything. They are
-    plain text, or with ``regex`` parts of a basic regular expression.
-    """
-    query = F.regexp_replace("term", " +", ".*") if regex else as_query("term")
-    terms = requests.select(as_typed("term").alias("term")).distinct().withColumn("query", query)
-    hits = pattern_hits(terms, articles) if regex else literal_hits(terms, articles)
-    return hits.join(terms, "query").select("term", *articles.columns)
+    return near_hits.where(F.regexp_like("line", "regex"))

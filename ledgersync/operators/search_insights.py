@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.terms import as_typed, single_spaced
-from ledgersync.functions.text import fold_case, lower_case, words
-from ledgersync.operators.invoice_lines import find_matches, select_articles
+from ledgersync.functions.terms import as_query, as_typed, single_spaced
+from ledgersync.functions.text import lower_case, words
+from ledgersync.operators.invoice_lines import select_articles
 from ledgersync.operators.joins import lookup
 from ledgersync.operators.ordered import following, scan
-from ledgersync.operators.search import literal_hits
+from ledgersync.operators.search import find_matches
 from ledgersync.operators.spelling import close_words
 from ledgersync.session import checkpoint
 
@@ -53,8 +53,8 @@ def fuzzy_suggestions(
     """For one-word terms without a hit, the articles with a word only a few edits away."""
     terms = requests.select(lower_case(F.trim("term")).alias("term"))
     one_word = terms.where(F.col("term").rlike(rf"\A\p{{L}}{{{min_letters},}}\z")).distinct()
-    queries = one_word.withColumn("query", fold_case("term"))
-    found = literal_hits(queries, articles).select("query").distinct()
+    queries = one_word.withColumn("query", as_query("term"))
+    found = find_matches(one_word, articles).select("query").distinct()
     failed = checkpoint(queries.join(found, "query", "left_anti").select("term"))
 
     word = F.explode(F.array_distinct(words(lower_case("description"), r"\p{L}"))).alias("word")

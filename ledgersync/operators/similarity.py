@@ -127,7 +127,7 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, on: str, member: str) -> DataFrame:
-    """A many-to-many join whose large groups are shared out over tasks by the right's ``member``."""
+    """A many-to-many join that shares large groups out over tasks by the right's ``member``."""
     tiles = right.groupBy(on).agg(F.ceil(F.count("*") / TILE).alias("n_tiles"))
     large, n_tiles = tiles.where(F.col("n_tiles") > 1), F.coalesce("n_tiles", F.lit(1))
     every_tile, own_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.xxhash64(member)

@@ -94,7 +94,8 @@ ties(a, b) AS (
     FROM members x JOIN members y USING (area)
     WHERE length(x.text) - length(y.text) IN (0, 1)
       AND list_bool_or([
-            starts_with(y.text, substr(x.text, 1, i - 1)) AND ends_with(y.text, substr(x.text, i + 1))
+            starts_with(y.text, substr(x.text, 1, i - 1))
+                AND ends_with(y.text, substr(x.text, i + 1))
             FOR i IN range(1, length(x.text) + 1)])),
 {CLUSTERS}
 SELECT member AS account_id, cluster_id, cluster_size FROM clusters WHERE cluster_size > 1"""

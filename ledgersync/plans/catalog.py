@@ -143,7 +143,7 @@ def _requests(tables: Tables) -> DataFrame:
 
 
 def _requests_and_matches(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return _requests(tables), invoice_lines.find_matches(tables["line_requests"], _articles(tables))
+    return _requests(tables), search.find_matches(tables["line_requests"], _articles(tables))
 
 
 def _articles_from_text(tables: Tables) -> DataFrame:

@@ -117,7 +117,8 @@ checked AS (
                if({blank('description')}, 'missing_description', NULL),
                if({price('price')} IS NULL, 'bad_price', NULL),
                if(line_no > min(line_no) OVER (PARTITION BY line), 'repeated_line', NULL),
-               if(NOT {blank('article_id')} AND count(DISTINCT line) OVER (PARTITION BY article_id) > 1,
+               if(NOT {blank('article_id')}
+                      AND count(DISTINCT line) OVER (PARTITION BY article_id) > 1,
                   'conflicting_id', NULL)] AS issues
     FROM articles)
 SELECT * FROM (SELECT line_no, unnest(issues) AS issue, article_id, line FROM checked)
@@ -131,7 +132,8 @@ WHERE x.article_id <> y.article_id"""
 
 ARTICLE_USAGE = f"""WITH {ARTICLES}
 SELECT description,
-       CASE WHEN e.n IS NULL THEN 'unsold' WHEN a.n IS NULL THEN 'unlisted' ELSE 'sold' END AS status,
+       CASE WHEN e.n IS NULL THEN 'unsold' WHEN a.n IS NULL THEN 'unlisted'
+            ELSE 'sold' END AS status,
        coalesce(a.n, 0) AS n_articles, coalesce(e.n, 0) AS n_entries, last_entry_ts
 FROM (SELECT label AS description, count(*) AS n FROM articles GROUP BY 1) a
 FULL JOIN (SELECT description, count(*) AS n, max(entry_ts) AS last_entry_ts

@@ -61,7 +61,8 @@ current_accounts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, seq DESC) = 1)"""
 
 ROLES = """roles(role, marker, expected_type) AS (
-    VALUES ('customer', 'Kundennummer:', 'customer'), ('vendor', 'Lieferantennummer:', 'partner'))"""
+    VALUES ('customer', 'Kundennummer:', 'customer'),
+           ('vendor', 'Lieferantennummer:', 'partner'))"""
 
 PARTIES = f"""parties AS (
     SELECT 'customer' AS role, 2 AS owner_type, guid, id, name, {key('id')} AS k
@@ -164,7 +165,8 @@ writes AS (
     JOIN extended c ON c.id = w.contact_id),
 new_addresses AS (
     SELECT contact_id,
-           coalesce(greatest((SELECT max(id) FROM addresses), (SELECT max(fk_address) FROM contacts)), 0)
+           coalesce(greatest((SELECT max(id) FROM addresses),
+                             (SELECT max(fk_address) FROM contacts)), 0)
                + row_number() OVER (ORDER BY contact_id) AS new_address_id
     FROM (SELECT DISTINCT contact_id FROM writes WHERE fk_address IS NULL)),
 contacts_after AS (
@@ -206,7 +208,8 @@ HITS = f"""{ARTICLES},
 requests AS (SELECT DISTINCT * REPLACE (coalesce(term, '') AS term) FROM line_requests),
 terms AS MATERIALIZED (
     SELECT term, split_part(trim(lower(term), ' '), ' ', 1) AS first_token,
-           '%' || replace(regexp_replace(lower(term), '[!%_]', '!\\0', 'g'), ' ', '%') || '%' AS mask
+           '%' || replace(regexp_replace(lower(term), '[!%_]', '!\\0', 'g'), ' ', '%') || '%'
+               AS mask
     FROM (SELECT DISTINCT term FROM requests)),
 hits AS (
     SELECT term, a.*, row_number() OVER (PARTITION BY term ORDER BY line_no) AS position,
@@ -240,7 +243,7 @@ POSTED = """posted AS (
 
 
 def similar_pairs(texts: str) -> str:
-    """Pairs ``(a, b, similarity)`` of ``(member, scope, text)`` rows at 0.7 or more, as a subquery."""
+    """Pairs ``(a, b, similarity)`` of ``(member, scope, text)`` rows from 0.7 up, as a subquery."""
     return f"""(
     WITH grams AS (
         SELECT member, scope, len(grams) AS n, unnest(grams) AS gram

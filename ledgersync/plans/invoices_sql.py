@@ -45,7 +45,8 @@ POSTING_OUTCOMES = f"""WITH addressed AS (
 SELECT posting_id,
        CASE WHEN id IS NULL OR owner_type IS NULL THEN 'no_key'
             WHEN n IS NULL THEN 'unknown_invoice'
-            WHEN row_number() OVER (PARTITION BY id, owner_type ORDER BY ts DESC, posting_id DESC) > 1
+            WHEN row_number() OVER (PARTITION BY id, owner_type
+                                    ORDER BY ts DESC, posting_id DESC) > 1
             THEN 'superseded' ELSE 'effective' END AS outcome,
        coalesce(n, 0) AS n_invoices, coalesce(billed, 0) AS n_billed,
        {_N_UNKNOWN_ACCOUNTS} AS n_unknown_accounts
@@ -55,7 +56,8 @@ INVOICE_ISSUES = f"""WITH {PARTIES},
 checked AS (
     SELECT guid, id, owner_type, [
         CASE WHEN NOT EXISTS (FROM parties p WHERE p.guid = owner_guid) THEN 'unknown_owner'
-             WHEN NOT EXISTS (FROM parties p WHERE p.guid = owner_guid AND p.owner_type = i.owner_type)
+             WHEN NOT EXISTS (FROM parties p
+                              WHERE p.guid = owner_guid AND p.owner_type = i.owner_type)
              THEN 'wrong_owner_type' END,
         if(billto_guid IS NOT NULL AND billto_guid NOT IN (SELECT guid FROM parties),
            'unknown_billto', NULL),
@@ -79,7 +81,8 @@ SELECT i.guid AS invoice_guid, i.id AS invoice_id, c.id AS customer_id,
        coalesce(array_to_string(
            [x FOR x IN [addr_name, addr_addr1, addr_addr2, addr_addr3, addr_addr4]
             IF NOT {blank('x')}], chr(10)), '') AS address_block,
-       coalesce(lines, []) AS lines, coalesce(n_unpriced, 0) AS n_unpriced, {money('total')} AS total
+       coalesce(lines, []) AS lines, coalesce(n_unpriced, 0) AS n_unpriced,
+       {money('total')} AS total
 FROM invoices i
 JOIN {synced('customer')} c ON c.guid = owner_guid
 LEFT JOIN contents ON contents.invoice_guid = i.guid
@@ -135,7 +138,8 @@ TOP_ARTICLES = f"""WITH sold AS (
       AND description IS NOT NULL AND {AMOUNT} IS NOT NULL
     GROUP BY 1, 2)
 SELECT month,
-       CAST(row_number() OVER (PARTITION BY month ORDER BY amount DESC, description) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY amount DESC, description) AS INTEGER)
+           AS place,
        description, quantity, amount
 FROM sold QUALIFY place <= 10"""
 

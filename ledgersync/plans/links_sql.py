@@ -42,7 +42,8 @@ QUALIFY CASE policy WHEN 'first' THEN wins WHEN 'skip' THEN n_claimants = 1
 LINK_HEALTH = f"""WITH {LINKS}
 SELECT role,
        CASE WHEN description IS NULL THEN 'no_description' WHEN ref IS NULL THEN 'unlinked'
-            WHEN known IS NULL THEN 'dangling' WHEN wins THEN 'linked' ELSE 'shadowed' END AS status,
+            WHEN known IS NULL THEN 'dangling' WHEN wins THEN 'linked'
+            ELSE 'shadowed' END AS status,
        count(*) AS n_accounts, count(*) FILTER (other_type) AS n_other_type,
        count(*) / (SELECT count(*) FROM crm_accounts) AS share
 FROM links LEFT JOIN (SELECT DISTINCT role, k, true AS known FROM parties) USING (role, k)
@@ -59,7 +60,8 @@ held AS (
     SELECT 'ledger_' || role || 's' AS source, role, k, id AS number FROM parties
     UNION ALL
     SELECT 'contacts', 'customer', k, customernumber FROM debitors)
-SELECT source, min(number) AS number, count(*) AS n_rows, coalesce(min(n_claimants), 0) AS n_accounts
+SELECT source, min(number) AS number, count(*) AS n_rows,
+       coalesce(min(n_claimants), 0) AS n_accounts
 FROM held LEFT JOIN (FROM links WHERE wins) USING (role, k)
 WHERE k IS NOT NULL GROUP BY source, k HAVING count(*) > 1"""
 
@@ -69,7 +71,8 @@ numbered AS (SELECT *, unnest(range(1, len(pieces))) AS n FROM split),
 marked AS (
     SELECT role, id AS account_id, CAST(n AS INTEGER) AS occurrence,
            trim(substr(description,
-                       length(array_to_string(pieces[1:n], '')) + n * length(marker) + 1, 7), ' ') AS ref
+                       length(array_to_string(pieces[1:n], '')) + n * length(marker) + 1, 7), ' ')
+               AS ref
     FROM numbered)
 SELECT *, EXISTS (FROM parties p WHERE p.role = m.role AND p.k = {key('m.ref')}) AS known
 FROM marked m

@@ -33,7 +33,8 @@ SELECT c.id, l.id AS account_id, company, street, zip, city, countrycode, {_FILL
 FROM cards c JOIN linked l ON l.contact_id = c.id"""
 
 CURRENT_FINDINGS = f"""WITH {CURRENT_LINKS}
-SELECT role, check_no, account_id, ['warning', 'error', 'info', 'error'][check_no] AS message_type, ref
+SELECT role, check_no, account_id,
+       ['warning', 'error', 'info', 'error'][check_no] AS message_type, ref
 FROM {findings('links')}"""
 
 FILLED_LINES = f"WITH {HITS} SELECT * EXCLUDE (ts, autocomplete) FROM filled"

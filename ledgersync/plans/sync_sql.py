@@ -94,7 +94,8 @@ SELECT '{role}' AS role, column_name,
             WHEN o.value = n.value OR ({blank('o.value')} AND {blank('n.value')}) THEN 'same'
             WHEN {blank('o.value')} THEN 'filled'
             WHEN {blank('n.value')} THEN 'erased' ELSE 'replaced' END AS effect
-FROM (FROM ledger_{role}s {cells}) o JOIN (FROM {synced(role)} {cells}) n USING (guid, column_name)"""
+FROM (FROM ledger_{role}s {cells}) o
+JOIN (FROM {synced(role)} {cells}) n USING (guid, column_name)"""
 
 
 SYNC_DRIFT = f"""WITH {LINKS}

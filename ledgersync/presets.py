@@ -46,3 +46,15 @@ CONTACT_LINK = replace(
 CUSTOMERS = Ledger("ledger_customers", CUSTOMER_LINK, 2, ("billing", "shipping"))
 VENDORS = Ledger("ledger_vendors", VENDOR_LINK, 4, ("billing",))
 LEDGERS = (CUSTOMERS, VENDORS)
+
+
+@dataclass(frozen=True)
+class LineRules:
+    """What a new invoice line is booked as, and whether search terms are regular expressions."""
+
+    action: str = "Auftrag"
+    income_account: str = "01. Betriebliche Erträge:a) Umsatzerlöse:Umsatzerlöse 19% USt"
+    regex: bool = False
+
+
+USUAL_LINES = LineRules()

@@ -57,16 +57,18 @@ class Database:
         return cls(spark, "jdbc:derby:memory:ledgersync;create=true")
 
     def read(self, schema: str, table: str, key: str, required: StructType) -> DataFrame:
-        """Read a table in equal ranges of its unique ``key``, after checking its columns."""
+        """Read a table in equal ranges of its unique ``key``, after checking its columns.
+
+        Column names come back in lower case, however the database spells them.
+        """
         name = self._name(schema, table)
-        options = {"fetchsize": "10000", **self._properties}
-        check_columns(self.spark.read.jdbc(self.url, name, properties=options), required, name)
-        ranges = self._key_ranges(name, self._name(key))
-        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
+        spelling = self._spelling(name)
+        check_columns(self._scan(name).toDF(*spelling), required, name)
+        return self._scan(name, self._key_ranges(name, spelling[key])).toDF(*spelling)
 
     @contextmanager
     def own_schema(self, label: str) -> Iterator[str]:
-        """A schema under a new name, dropped afterwards with the tables made by ``create_table``."""
+        """A schema under a new name, dropped afterwards with what ``create_table`` made in it."""
         schema = f"{label}_{uuid.uuid4().hex[:16]}"
         self.execute(f"CREATE SCHEMA {self._name(schema)}")
         try:
@@ -125,20 +127,32 @@ class Database:
         self.execute(f"DROP TABLE {self._name(schema, table)}")
 
     def _copy_statements(self, changes: ChangeSet, staging: str) -> list[str]:
-        table, key = self._name(changes.schema, changes.table), self._name(changes.key)
-        columns = [self._name(name) for name in changes.rows.columns if name != "change_type"]
-        listed = ", ".join(columns)
+        """An UPDATE and an INSERT in SQL that databases with and without MERGE understand."""
+        table = self._name(changes.schema, changes.table)
+        spelling = self._spelling(table)
+        staged = {spelling[n]: self._name(n) for n in changes.rows.drop("change_type").columns}
+        key = spelling[changes.key]
         assignments = ", ".join(
-            f"{column} = (SELECT s.{column} FROM {staging} s WHERE s.{key} = {table}.{key})"
-            for column in columns
+            f"{column} = (SELECT s.{value} FROM {staging} s WHERE s.{staged[key]} = {table}.{key})"
+            for column, value in staged.items()
             if column != key
         )
         of_type = f"FROM {staging} WHERE {self._name('change_type')} LIKE"
+        updated = f"SELECT {staged[key]} {of_type} 'update'"
+        inserted = f"SELECT {', '.join(staged.values())} {of_type} 'insert'"
         return [
-            f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT {key} {of_type} 'update')",
-            f"INSERT INTO {table} ({listed}) SELECT {listed} {of_type} 'insert'",
+            f"UPDATE {table} SET {assignments} WHERE {key} IN ({updated})",
+            f"INSERT INTO {table} ({', '.join(staged)}) {inserted}",
         ]
 
+    def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", **self._properties}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def _spelling(self, table: str) -> dict[str, str]:
+        """A table's quoted column names, by their lower-case form."""
+        return {column.lower(): self._name(column) for column in self._scan(table).columns}
+
     def _key_ranges(self, table: str, key: str) -> list[str]:
         """Conditions that split a table evenly. The database picks the cuts, in its own order."""
         step = math.ceil(self._value(f"SELECT COUNT(*) FROM {table}") / self.connections)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersync.presets import LEDGERS, Ledger
+from ledgersync.session import side_by_side
 from ledgersync.sources.schemas import SCHEMAS
 
 NAMED = "table:"
@@ -59,11 +62,11 @@ class Tables:
 
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
-        return [self[name] for name in names]
+        return side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def ledgers(self) -> dict[Ledger, DataFrame]:
         """The customer and the vendor table."""
-        return {ledger: self[ledger.table] for ledger in LEDGERS}
+        return dict(zip(LEDGERS, self.read(*(ledger.table for ledger in LEDGERS))))
 
     def _source_of(self, name: str) -> str:
         if name in self._elsewhere:

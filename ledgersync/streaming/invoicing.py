@@ -11,11 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersync.functions.billing import billed_state
 from ledgersync.jobs.invoicing import write_filled_lines
 from ledgersync.operators.changes import unseen_rows
-from ledgersync.operators.invoice_lines import (
-    COMPLETED_FIELDS,
-    DEFAULT_ACTION,
-    DEFAULT_INCOME_ACCOUNT,
-)
+from ledgersync.operators.invoice_lines import COMPLETED_FIELDS
 from ledgersync.operators.joins import last_per_key, lookup, stack, update_from
 from ledgersync.operators.postings import (
     INVOICE_NUMBER,
@@ -23,6 +19,7 @@ from ledgersync.operators.postings import (
     stray_postings,
     winning_postings,
 )
+from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.streaming.batches import publish_batches
@@ -34,14 +31,13 @@ def fill_lines_continuously(
     requests: DataFrame,
     articles: DataFrame,
     store: Store,
-    action: str = DEFAULT_ACTION,
-    income_account: str = DEFAULT_INCOME_ACCOUNT,
+    rules: LineRules = USUAL_LINES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Decide each arriving request once, into the same tables as the batch job."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        write_filled_lines(draft, batch, articles, action, income_account)
+        write_filled_lines(draft, batch, articles, rules)
 
     return publish_batches(requests, store, "invoice_lines", apply, every)
 

@@ -42,7 +42,7 @@ def refresh_on_change(
     name, accounts = f"{target.name}_refresh", target.accounts_table
 
     def footing(draft: Draft) -> list:
-        """What a result rests on. If another job or other settings changed it, nothing is reused."""
+        """What a result rests on. If other jobs or settings changed that, nothing is reused."""
         tables = (accounts, target.audit_table, *target.tables)
         return [repr(target.link), on_duplicate, *(draft.folders(t) for t in tables if t in draft)]
 

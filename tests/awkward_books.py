@@ -14,10 +14,10 @@ from tests.support import at, posted_to
 
 FIRST_ID = 5_000_000_000
 NUMBERS = [f"AE{n:04d}" for n in range(60)]
-NAMES = [None, "", " ", "AB", "Müller GmbH", "Mueller GmbH", "MÜLLER-GMBH", "Müler GmbH", "İnci 😀 AG"]
+NAMES = [None, "", " ", "AB", "Müller KG", "Mueller KG", "MÜLLER-KG", "Müler KG", "İnci 😀 AG"]
 TEXTS = [None, "", "  ", "\t", "10115", " 10115", "Hofweg 1", "Hofweg 1 ", "Tor 2\nHofweg 1"]
 PRICES = [None, "", "3,50", " 3.5 ", "-4", "0", "1.234,50", "999999999,99", "7,5\n", "auf Anfrage"]
-QUANTITIES = [None, None, "1", "2", "0", "007", "", "-1", "1.5", "3\n", "٣", "9" * 19, "0" * 30 + "4"]
+QUANTITIES = [None, None, "1", "2", "0", "007", "", "-1", "1.5", "3\n", "٣", "9" * 19, f"{4:031}"]
 ARTICLES = [
     *("Z1;Qwark mild;3,50;Glas;500 g", "Z1;Qwark mild;3,50;Glas;500 g", "Z1;Qwark mild;3,90"),
     *("Z2;QWARK MILDE;3,50", "Z3;Qwärk (1+1) 100%;9,90", "Z4;Qwarkstraße", " Z5 ; ; ", ";;", "Z6"),
@@ -27,7 +27,10 @@ TERMS = [
     *(None, "", "  ", "qwark", " QWARK  mild", "mild qwark", "qwärk", "z1", "z2;qw", "z3 (1+1) %"),
     *("k_😀", "\\d", "qwarkstrasse", "QWARKSTRAẞE", "qwarks", "qwark qwark", ";;", "z", "[z"),
 ]
-DESCRIPTIONS = [None, "", "Z1 - Qwark mild", "Z1 - Qwark mild ", "Z2 - QWARK MILDE", "Z4 - Qwarkstraße"]
+DESCRIPTIONS = [
+    *(None, "", "Z1 - Qwark mild", "Z1 - Qwark mild "),
+    *("Z2 - QWARK MILDE", "Z4 - Qwarkstraße"),
+]
 # Steps that land exactly on, and just beside, the limits that jobs apply to times.
 STEPS = [timedelta(minutes=n) for n in (0, 0, 5, 10, 20, 60, 7 * 24 * 60, 31 * 24 * 60)]
 
@@ -127,7 +130,8 @@ class AwkwardBooks:
         ]
 
     def invoice_number(self):
-        number = self.any("", "x", "9" * 19, *(f"{'0' * (n % 2)}{900_000 + n // 2 * 2}" for n in range(9)))
+        with_gaps = (f"{'0' * (n % 2)}{900_000 + n // 2 * 2}" for n in range(9))
+        number = self.any("", "x", "9" * 19, *with_gaps)
         return {"id": number, "owner_type": self.any(None, 2, 2, 2, 4, 7)}
 
     def invoices(self):
@@ -136,7 +140,7 @@ class AwkwardBooks:
                 "guid": f"bill{n}",
                 "owner_guid": self.key("party", 90),
                 "billto_guid": self.key("party", 120),
-                "date_opened": self.any(None, self.time(), at(days=self.random.randrange(260, 365))),
+                "date_opened": self.any(None, self.time(), at(days=self.random.randint(260, 364))),
                 **self.invoice_number(),
                 **self.posting_fields(),
             }

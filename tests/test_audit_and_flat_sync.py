@@ -63,7 +63,8 @@ def test_a_number_that_thousands_claim_lists_them_all_in_order(as_if_large):
     claimants = table("crm_accounts", *(account(n, "folgt", name=n) for n in reversed(ids)))
     report = audit_duplicate_links(extract_links(claimants, CUSTOMER_LINK), CUSTOMER_LINK)
     listed = ", ".join(ids)
-    message = f"{len(ids)} CRM accounts refer to the same ledger customer folgt: {listed} ({listed})"
+    opening = f"{len(ids)} CRM accounts refer to the same ledger customer folgt"
+    message = f"{opening}: {listed} ({listed})"
     assert_rows(report, "message", [(message,)])
 
 

@@ -43,7 +43,8 @@ def run(tmp_path, store):
     for name, rows in BOOKS.items():
         write_tables(folder / name, **{name: rows})
     (folder / "articles.csv").write_text("Nr;Bezeichnung;Preis\nA1;Tea;3,50\n")
-    return lambda line: main([*(word.format(folder) for word in line.split()), "--target", store.root])
+    target = ["--target", store.root]
+    return lambda line: main([word.format(folder) for word in line.split()] + target)
 
 
 @pytest.mark.parametrize(("line", "table", "n_rows"), RUNS, ids=[run[0].split()[0] for run in RUNS])

@@ -12,7 +12,8 @@ from tests.support import account, assert_rows, by_key, table
 
 def debitor(contact_id, number=None, **fields):
     number = number or str(contact_id)
-    return {"id": contact_id, "dtype": "Debitor", "customernumber": number, "company": "old", **fields}
+    usual = {"dtype": "Debitor", "customernumber": number, "company": "old"}
+    return {"id": contact_id, **usual, **fields}
 
 
 CONTACTS = [
@@ -103,5 +104,6 @@ def test_only_debitors_can_be_matched():
     links = extract_links(table("crm_accounts", *ACCOUNTS[4:7]), CONTACT_LINK)
     contacts = table("contacts", *CONTACTS)
     expected = [("e", "matched", 1, 5), ("f", "missing", 0, None), ("g", "ambiguous", 2, None)]
-    assert_rows(match_contacts(links, contacts), "account_id status n_contacts contact_id", expected)
+    matches = match_contacts(links, contacts)
+    assert_rows(matches, "account_id status n_contacts contact_id", expected)
     assert_rows(match_contacts(links, contacts, "Creditor"), "status", [("unsupported",)] * 3)

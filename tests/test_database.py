@@ -9,6 +9,7 @@ from ledgersync.jobs.targets import CUSTOMER_TARGET
 from ledgersync.sources.database import ChangeSet, Database
 from ledgersync.sources.schemas import SCHEMAS
 from ledgersync.sources.tables import SchemaError
+from tests.small_books import BOOKS
 from tests.support import account, assert_rows, frame, write_tables
 
 CHANGES = "id long, change_type string, amount long"
@@ -47,6 +48,15 @@ def test_values_survive_and_only_changed_rows_are_written(database, tmp_path, st
     assert list(store.current()) == ["customer_link_audit"]
 
 
+def test_invoices_are_posted_in_a_table_with_upper_case_columns(database, schema, tmp_path):
+    invoices = write_tables(tmp_path, **BOOKS)["invoices"].drop("date_opened")
+    database.create_table(invoices.toDF(*map(str.upper, invoices.columns)), schema, "BILLS", "GUID")
+    place = ["--url", database.url, "--ledger-schema", schema, "--table", "invoices=BILLS"]
+    main(["post-in-database", *place, "--postings", f"{tmp_path}/invoice_postings.parquet"])
+    posted = database.read(schema, "BILLS", "guid", invoices.schema)
+    assert_rows(posted, "guid post_lot", [("open", "bank"), ("billed", "bank")])
+
+
 def test_a_missing_column_stops_the_read(database, schema):
     with pytest.raises(SchemaError, match="column street is missing"):
         database.read(schema, "t", "id", SCHEMAS["addresses"])

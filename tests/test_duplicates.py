@@ -45,14 +45,15 @@ def test_similar_pairs_are_exact_and_nearly_all_found(at_any_size, monkeypatch):
         for (a, scope, left), (b, other_scope, right) in combinations(rows, 2)
         if scope == other_scope and (share := trigram_share(left, right)) >= 0.7
     }
-    found = bag(similarity.similar_pairs(frame("member long, scope string, text string", rows), 0.7))
+    members = frame("member long, scope string, text string", rows)
+    found = bag(similarity.similar_pairs(members, 0.7))
     missed = expected - set(found)
     assert set(found) <= expected and set(found.values()) == {1}
     assert len(missed) <= 0.01 * len(expected) and all(share < 1 for _, _, share in missed)
 
 
 def test_a_relisted_article_needs_another_id_and_the_same_price():
-    lines = ["A;Hazel nuts;3", "A;Hazel nuts;3", "B;HAZEL-NUTS;3", "C;Hazel nuts;3,0", "D;;3", "E;;3"]
+    lines = ["A;Hazel nuts;3"] * 2 + ["B;HAZEL-NUTS;3", "C;Hazel nuts;3,0", "D;;3", "E;;3"]
     pairs = similar_articles(catalog(*lines))
     assert_rows(pairs, "line_no_a line_no_b similarity", [(1, 3, 1.0), (2, 3, 1.0)])
 
@@ -96,7 +97,7 @@ def firm_entered_three_times(tmp_path):
     )
 
 
-def test_a_survivor_takes_the_best_of_its_group_and_feeds_the_ledger(firm_entered_three_times, store):
+def test_a_survivor_takes_the_best_of_its_group_into_the_ledger(firm_entered_three_times, store):
     written = run_account_merge(firm_entered_three_times, store)
     assert_rows(written["account_redirects"], "account_id survivor_id", zip("abc", "aaa"))
     expected = [("a", "Mayer KG", "Customer", "1"), ("d", "Schulze", None, "2")]

@@ -69,7 +69,8 @@ def test_keys_ignore_case_accents_and_trailing_spaces_only():
 
 
 def test_case_is_folded_letter_by_letter():
-    assert_maps(fold_case("text"), {"ÖL": "öl", "ẞß": "ßß", "İ": "i", "ΟΔΟΣ": "οδοσ", "οδος": "οδοσ"})
+    expected = {"ÖL": "öl", "ẞß": "ßß", "İ": "i", "ΟΔΟΣ": "οδοσ", "οδος": "οδοσ"}
+    assert_maps(fold_case("text"), expected)
 
 
 def test_only_spaces_are_blank():

@@ -3,10 +3,16 @@
 import pytest
 
 from ledgersync.operators import invoice_lines
+from ledgersync.presets import LineRules
 from ledgersync.session import checkpoint
 from tests.support import assert_rows, at, catalog, frame, table
 
-ARTICLES = ["A1;Hazel nuts;3,50;bag;500 g", "A2;Brazil NUTS;4,20;bag", "A3;Öl (1+1);9,90", "A4;Sample"]
+ARTICLES = [
+    "A1;Hazel nuts;3,50;bag;500 g",
+    "A2;Brazil NUTS;4,20;bag",
+    "A3;Öl (1+1);9,90",
+    "A4;Sample",
+]
 REQUESTS = [
     ({"term": "hazel  nuts", "pick": 9, "quantity": "007"}, "filled", "A1"),
     ({"term": "nuts hazel"}, "no_match", None),
@@ -42,13 +48,22 @@ def test_each_request_selects_an_article_or_says_why_not(resolved):
     assert_rows(resolved, "request_id status article_id", expected)
 
 
+def test_terms_can_select_as_patterns():
+    terms = ["^a[23] bag$", "nuts;[34]", "[nuts"]
+    requests = [{"request_id": n, "term": term, "pick": 1} for n, term in enumerate(terms)]
+    resolved = invoice_lines.resolve_requests(
+        table("line_requests", *requests), catalog(*ARTICLES), regex=True
+    )
+    assert_rows(resolved, "n_matches article_id", [(1, "A2"), (2, "A1"), (0, None)])
+
+
 def test_lines_take_the_given_booking_unless_left_to_autocomplete(resolved):
     expected = [
         ("A1 - Hazel nuts", "Material", "Sales", 7, "3,50"),
         ("A2 - Brazil NUTS", None, None, 1, None),
         ("A4 - Sample", None, None, 1, None),
     ]
-    lines = invoice_lines.build_invoice_lines(resolved, "Material", "Sales")
+    lines = invoice_lines.build_invoice_lines(resolved, LineRules("Material", "Sales"))
     assert_rows(lines, "description action income_account quantity price", expected)
 
 

@@ -25,7 +25,8 @@ def test_the_newest_order_posts_or_reopens_every_invoice_of_its_number():
         {"posting_id": 3, "ts": at(), "id": "2", "owner_type": 2},
         {"posting_id": 4, "ts": at(), "id": "3", **posted_to("keyless")},
     ]
-    posted = postings.post_invoices(table("invoices", *invoices), table("invoice_postings", *orders))
+    feed = table("invoice_postings", *orders)
+    posted = postings.post_invoices(table("invoices", *invoices), feed)
     expected = [("a", "new", "billed"), ("b", "new", "billed"), ("c", "old", "partial")]
     expected += [("d", None, "open"), ("e", "old", "partial")]
     assert_rows(postings.invoice_billed_state(posted), "guid post_acc billed_state", expected)
@@ -62,7 +63,8 @@ def test_gaps_of_any_length_are_one_row_each(at_any_size):
 
 def test_income_climbs_from_the_smallest_guid_of_its_path():
     chart = [("top", "Income", None), ("a", "Food", "top"), ("b", "Food", "top"), ("x", "X", "x")]
-    entries = [("Income:Food", 2, "1,50"), ("Income:Food", 1, "?"), ("Income", -1, "1"), ("X", 1, "1")]
+    entries = [("Income:Food", 2, "1,50"), ("Income:Food", 1, "?")]
+    entries += [("Income", -1, "1"), ("X", 1, "1")]
     rollup = income_rollup(
         frame("income_account string, quantity long, price string", entries),
         frame("guid string, name string, parent_guid string", chart),
@@ -74,7 +76,7 @@ def test_income_climbs_from_the_smallest_guid_of_its_path():
 def test_price_quantiles_are_real_prices_within_a_percent_of_their_rank():
     rng = random.Random(4)
     prices = {
-        f"sold {n} times": sorted(Decimal(rng.randint(-(10**9), 10**11 - 1)) / 100 for _ in range(n))
+        f"sold {n} times": sorted(Decimal(rng.randrange(-(10**9), 10**11)) / 100 for _ in range(n))
         for n in (1, 2, 3, 10, 101, 20_000)
     }
     entries = [(text, str(price)) for text, listed in prices.items() for price in listed]

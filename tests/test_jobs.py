@@ -4,6 +4,7 @@ import pytest
 
 from ledgersync.jobs import accounts, invoicing, sync
 from ledgersync.jobs.targets import CONTACT_TARGET, CUSTOMER_TARGET
+from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.sources.tables import SchemaError, Tables
 from tests.small_books import BOOKS, request
 from tests.support import account, assert_rows, catalog, change, stopped_at, write_tables
@@ -84,8 +85,8 @@ def test_no_request_is_appended_twice(source, source_with, store):
     invoicing.run_entry_append(articles, source, store)
     more = [request(0), request(7, invoice_guid="billed"), request(8, invoice_guid=None)]
     later = source_with(line_requests=BOOKS["line_requests"] + more)
-    written = invoicing.run_entry_append(articles, later, store, income_account="Drinks")
-    expected = [(50, "Food"), (51, invoicing.DEFAULT_INCOME_ACCOUNT), (52, "Drinks")]
+    written = invoicing.run_entry_append(articles, later, store, LineRules(income_account="Drinks"))
+    expected = [(50, "Food"), (51, USUAL_LINES.income_account), (52, "Drinks")]
     assert_rows(written["invoice_entries"], "entry_id income_account", expected)
     refused = [(7, "posted"), (8, "unknown_invoice")]
     assert_rows(written["refused_lines"], "request_id outcome", refused)

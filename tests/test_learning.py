@@ -29,7 +29,8 @@ def test_most_held_out_links_are_recovered(labelled):
 
 def test_account_types_beat_the_commonest_type(labelled):
     held_out = labelled(suggestions.predict_account_type).where("held_out")
-    assert share(held_out, "label != predicted_type") <= 0.4 * share(held_out, "label != 'customer'")
+    baseline_error = share(held_out, "label != 'customer'")
+    assert share(held_out, "label != predicted_type") <= 0.4 * baseline_error
 
 
 def test_income_accounts_beat_the_commonest_account_for_new_descriptions_too(labelled):
@@ -53,7 +54,8 @@ def test_links_are_suggested_from_names_and_addresses_and_never_from_numbers():
         {"guid": "g2", "id": "2", "name": "Schulze AG"},
         {"guid": "g3"},
     ]
-    suggested = suggest_links(table("crm_accounts", *accounts), table("ledger_customers", *customers))
+    ledger = table("ledger_customers", *customers)
+    suggested = suggest_links(table("crm_accounts", *accounts), ledger)
     expected = [("a0", "g2", True, "g1"), ("b5", "g1", False, None)]
     assert_rows(suggested, "account_id label held_out suggested_guid", expected)
 
@@ -67,7 +69,8 @@ def typed_accounts():
 
 def test_held_out_types_are_not_learned():
     predicted = text_labels.predict_account_types(typed_accounts())
-    expected = {"customer": "customer", "partner": "partner", "investor": "partner", None: "customer"}
+    expected = {"customer": "customer", "partner": "partner"}
+    expected |= {"investor": "partner", None: "customer"}
     assert set(bag(predicted, "label", "predicted_type")) == set(expected.items())
     assert share(predicted, "confidence BETWEEN 0 AND 1") == 1
 
@@ -84,7 +87,8 @@ def test_without_examples_nothing_is_predicted():
 
 
 def test_later_bookings_do_not_leak_into_income_accounts():
-    bookings = [(EARLIER, None, "Fees")] * 2 + [(EARLIER, "Tea", None)] + [(LATER, "Tea", "Food")] * 2
+    bookings = [(EARLIER, None, "Fees")] * 2 + [(EARLIER, "Tea", None)]
+    bookings += [(LATER, "Tea", "Food")] * 2
     entries = [
         {"entry_id": n, "entry_ts": time, "description": text, "income_account": booked}
         for n, (time, text, booked) in enumerate([*bookings, (LATER, "", None)])
@@ -97,10 +101,14 @@ def test_later_bookings_do_not_leak_into_income_accounts():
 def test_later_picks_do_not_leak_into_preselections():
     picks = [(EARLIER, "tea", 2), (EARLIER, "tea", 9), (LATER, "TEA ", 3), (LATER, "tea", 3)]
     picks += [(LATER, None, 9), (LATER, "mint", 1)]
-    requests = [{"request_id": n, "ts": t, "term": s, "pick": p} for n, (t, s, p) in enumerate(picks)]
+    requests = [
+        {"request_id": n, "ts": time, "term": term, "pick": pick}
+        for n, (time, term, pick) in enumerate(picks)
+    ]
     sale = {"entry_id": 1, "entry_ts": EARLIER, "description": "D - Jam"}
     articles = catalog("A;Black tea", "B;Green tea", "C;Mint tea", "D;Jam")
-    predicted = predict_picks(table("line_requests", *requests), articles, table("invoice_entries", sale))
+    entries = table("invoice_entries", sale)
+    predicted = predict_picks(table("line_requests", *requests), articles, entries)
     assert_rows(predicted, "n_matches label predicted_pick", [(3, 3, 2), (3, 3, 2), (4, None, 4)])
 
 

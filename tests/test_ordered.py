@@ -80,7 +80,8 @@ def test_long_lists_keep_their_order_and_continue_in_further_rows():
 @pytest.mark.parametrize(("taken", "first"), [([(3, None), (1, 70)], 71), ([], 1)])
 def test_keys_continue_the_table_without_gaps(taken, first):
     parents = random.Random(5).sample(range(-(10**15), 10**15), 500)
-    keyed = allocate_keys(frame("parent long", zip(parents)), frame("a long, b long", taken), ["parent"])
+    existing = frame("a long, b long", taken)
+    keyed = allocate_keys(frame("parent long", zip(parents)), existing, ["parent"])
     assert_rows(keyed, "id parent", enumerate(sorted(parents), first))
 
 

@@ -15,7 +15,8 @@ from tests.support import assert_rows, frame, table
 
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
     frame("guid long, name string", []).write.parquet(str(tmp_path / "ledger_accounts.parquet"))
-    with pytest.raises(SchemaError, match="guid is bigint, expected string.*parent_guid is missing"):
+    complaints = "guid is bigint, expected string.*parent_guid is missing"
+    with pytest.raises(SchemaError, match=complaints):
         Tables(spark, str(tmp_path))["ledger_accounts"]
 
 

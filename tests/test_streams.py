@@ -67,7 +67,8 @@ def test_a_refresh_resumes_and_a_late_edit_loses(changes, source, store):
 
     run(changes.deliver(change(5, 9, "c", "2", name="newer")))
     with stopped_at("ledger_customers"):
-        run(changes.deliver(change(6, 1, "c", "2", name="late"), change(7, 9, "a"), change(8, 9, "d", "2")))
+        late = change(6, 1, "c", "2", name="late")
+        run(changes.deliver(late, change(7, 9, "a"), change(8, 9, "d", "2")))
     assert_rows(store.current()["ledger_customers"], "addr_name", [("Firm a",), ("newer",)])
     run(changes.stream)
     assert_rows(store.current()["ledger_customers"], "addr_name", [("Firm b",), ("newer",)])
@@ -83,7 +84,7 @@ def test_created_contacts_and_addresses_keep_their_ids(changes, source, store):
 
 
 @pytest.mark.parametrize("target", ALL_TARGETS, ids=lambda target: target.name)
-def test_redoing_only_touched_numbers_equals_redoing_all(spark, changes, tmp_path, target, monkeypatch):
+def test_redoing_touched_numbers_equals_redoing_all(spark, changes, tmp_path, target, monkeypatch):
     books = AwkwardBooks(1)
     tables = {name: getattr(books, name)() for name in ("crm_accounts", *target.tables)}
     source, edits = write_tables(tmp_path / "source", **tables), books.crm_account_changes()
@@ -116,7 +117,8 @@ def test_findings_arise_across_batches_and_disappear_again(changes, source, stor
 def test_a_request_delivered_again_adds_no_line(feed_of, store):
     requests, articles = feed_of("line_requests"), catalog("A1;Tea;3,50")
     for delivery in (BOOKS["line_requests"], [request(1)], [request(0), *BOOKS["line_requests"]]):
-        invoicing.fill_lines_continuously(requests.deliver(*delivery), articles, store).awaitTermination()
+        stream = requests.deliver(*delivery)
+        invoicing.fill_lines_continuously(stream, articles, store).awaitTermination()
     assert_rows(store.current()["invoice_lines"], "request_id", [(0,), (1,)])
     assert_rows(store.current()["rejected_requests"], "request_id status", [(2, "no_match")])
     assert_rows(store.current()["previews"], "request_id", [(3,)])
@@ -144,7 +146,8 @@ def test_a_batch_published_just_before_a_stop_is_not_applied_again(feed_of, stor
     assert store.current().tables == published
 
     monkeypatch.setattr(invoicing, "_UPDATES_BEFORE_FOLDING", 1)
-    invoicing.index_entries(entries.deliver(entry(2, 1, price="backdated")), store).awaitTermination()
+    entries.deliver(entry(2, 1, price="backdated"))
+    invoicing.index_entries(stream, store).awaitTermination()
     assert_rows(invoicing.autocomplete_index(store.current()), "price n_entries", [("newer", 2)])
 
 
