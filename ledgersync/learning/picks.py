@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import article_label
+from ledgersync.functions.terms import as_query
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS
 from ledgersync.operators.invoice_lines import chosen_position, number_matches, with_match_count
@@ -28,20 +29,19 @@ def predict_picks(
     end = midnight(training_ends)
     matches = find_matches(requests, articles).withColumn("description", article_label())
     hits = number_matches(matches.select("query", "line_no", "description"))
-    ambiguous = with_match_count(requests, hits).where(F.col("n_matches") > 1)
 
     sales = entries.where(F.col("entry_ts") < end).groupBy("description")
     picked = (F.col("offset") + chosen_position()).alias("hit_no")
-    picks = ambiguous.where(F.col("ts") < end).groupBy(picked)
+    picks = with_match_count(requests.where(F.col("ts") < end), hits).groupBy(picked)
     rated = lookup(hits, sales.agg(F.count("*").alias("n_sales")), "description")
     rated = rated.join(picks.agg(F.count("*").alias("n_picks")), "hit_no", "left")
     appeal = F.zeroifnull("n_sales") + _SALES_PER_PICK * F.zeroifnull("n_picks")
+    favourite = F.max_by("hit_no", F.struct(appeal, -F.col("hit_no")))
     favourites = rated.groupBy("query").agg(
-        F.max_by("hit_no", F.struct(appeal, -F.col("hit_no"))).alias("favourite")
+        F.count("*").alias("n_matches"),
+        (favourite - F.min("hit_no") + 1).cast("int").alias("predicted_pick"),
     )
-    return lookup(ambiguous.where(F.col("ts") >= end), favourites, "query").select(
-        "request_id",
-        "n_matches",
-        chosen_position().cast("int").alias("label"),
-        (F.col("favourite") - F.col("offset")).cast("int").alias("predicted_pick"),
+    later = requests.where(F.col("ts") >= end).withColumn("query", as_query("term"))
+    return lookup(later, favourites.where(F.col("n_matches") > 1), "query", "inner").select(
+        "request_id", "n_matches", chosen_position().cast("int").alias("label"), "predicted_pick"
     )

@@ -23,7 +23,7 @@ from ledgersync.operators.links import (
     with_number_key,
     with_ref,
 )
-from ledgersync.operators.ordered import list_in_order
+from ledgersync.operators.lists import list_in_order
 from ledgersync.presets import Ledger, LinkSpec
 
 TYPE_MISMATCH, DUPLICATE, UNLINKED, DANGLING = 1, 2, 3, 4
@@ -66,19 +66,20 @@ def audit_duplicate_links(links: DataFrame, spec: LinkSpec) -> DataFrame:
     A list of millions of accounts does not fit one row and continues in further ones.
     """
     keyed = links.withColumn(KEY, match_key("ref"))
-    claimants = F.col("items")
-    names = F.array_compact(claimants["account_name"])
-    shared = (
-        list_in_order(keyed, KEY, ["account_id"])
-        .where(F.col("n_items") > 1)
-        .select(
-            "n_items",
-            F.array_min(claimants["ref"]).alias("ref"),
-            F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("names"),
-            F.array_join(claimants["account_id"], ", ").alias("ids"),
-        )
+    lists = list_in_order(keyed, KEY, ["account_id"], _as_one_link, _as_one_link)
+    shared = lists.where(F.col("n_items") > 1).select("n_items", "packed.*")
+    details = ("n_items", "ref", "account_name", "account_id")
+    return _findings(shared, spec, DUPLICATE, "ref", *details)
+
+
+def _as_one_link(links: Column) -> Column:
+    """An array of links as a single one, with the smallest ref and all names and ids in a row."""
+    names = links["account_name"]
+    return F.struct(
+        F.array_min(links["ref"]).alias("ref"),
+        F.when(F.array_min(names).isNotNull(), F.array_join(names, ", ")).alias("account_name"),
+        F.array_join(links["account_id"], ", ").alias("account_id"),
     )
-    return _findings(shared, spec, DUPLICATE, "ref", "n_items", "ref", "names", "ids")
 
 
 def audit_unlinked_accounts(accounts: DataFrame, spec: LinkSpec) -> DataFrame:

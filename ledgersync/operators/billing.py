@@ -11,7 +11,8 @@ from ledgersync.functions.columns import count_or_zero, labels_that_hold
 from ledgersync.functions.text import is_blank
 from ledgersync.operators.flat_sync import with_incoming
 from ledgersync.operators.joins import lookup
-from ledgersync.operators.ordered import list_in_order, previous, scan
+from ledgersync.operators.lists import list_in_order
+from ledgersync.operators.ordered import previous, scan
 from ledgersync.presets import CUSTOMERS
 
 # The lines without which a letter cannot be delivered.
@@ -55,8 +56,12 @@ def invoice_letters(invoices: DataFrame, entries: DataFrame, customers: DataFram
     printed = ["description", "quantity", "price"]
     order = ["entry_ts", "entry_id"]
     assigned = entries.where(F.isnotnull("invoice_guid")).select("invoice_guid", *order, *printed)
-    lists = list_in_order(assigned, "invoice_guid", order)
-    lines = F.transform("items", lambda item: item.dropFields(*order))
+    lists = list_in_order(
+        assigned,
+        "invoice_guid",
+        order,
+        pack=lambda lines: F.transform(lines, lambda line: line.dropFields(*order)),
+    )
     letters = lookup(sales_invoices(invoices), recipients, "owner_guid", "inner")
     return (
         with_totals(letters, entries)
@@ -66,7 +71,7 @@ def invoice_letters(invoices: DataFrame, entries: DataFrame, customers: DataFram
             "invoice_id",
             "customer_id",
             "address_block",
-            F.coalesce(lines, F.array()).alias("lines"),
+            F.coalesce("packed", F.array()).alias("lines"),
             "n_unpriced",
             "total",
             count_or_zero("part"),

@@ -51,5 +51,5 @@ def similar_articles(articles: DataFrame, threshold: float = 0.7) -> DataFrame:
     lines = checkpoint(articles.select(listing.alias("group"), F.col("line_no").alias("member")))
     listings = lines.select(F.col("group").alias("member"), "group.scope", "group.text").distinct()
     pairs = similar_pairs(listings, threshold)
-    relisted = pairs.where(F.col("a.article_id") != F.col("b.article_id"))
+    relisted = checkpoint(pairs.where(F.col("a.article_id") != F.col("b.article_id")))
     return pairs_of_members(relisted, lines).toDF("line_no_a", "line_no_b", "similarity")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import total_bytes
+from ledgersync.functions.columns import named, total_bytes
 from ledgersync.operators.joins import broadcast_if_small, lookup, stack
-from ledgersync.session import checkpoint
+from ledgersync.session import as_table
 
 # Each step joins this many times to one shuffle or broadcast, making walks four times as long.
 _JUMPS_PER_STEP = 3
@@ -26,7 +26,7 @@ def follow_links(nodes: DataFrame) -> DataFrame:
         "status": F.when(F.isnull("next"), "ends"),
     }
     walks = nodes.withColumns(start)
-    unfinished = F.isnull("status")
+    unfinished, extended = F.isnull("status"), _extended("trail" in nodes.columns)
     finished: list[DataFrame] = []
     n_before, n_bytes = None, 0
     while True:
@@ -36,25 +36,27 @@ def follow_links(nodes: DataFrame) -> DataFrame:
             return stack([*finished, walks]).fillna({"status": "cycle"}).drop("next")
         n_before, n_bytes = n_walking, n_bytes + n_new_bytes
         known = stack([*finished, walks]).select("node", F.struct("*")).toDF("next", "ahead")
+        known = broadcast_if_small(known, n_bytes)
         finished.append(walks.where(~unfinished))
         walks = walks.where(unfinished)
         for _ in range(_JUMPS_PER_STEP):
-            walks = _jump(walks, broadcast_if_small(known, n_bytes))
-        walks = checkpoint(walks)
+            walks = walks.join(known, "next", "left").select(extended)
+        walks = as_table(walks)
 
 
-def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each walk by the whole known walk of the node that it stands before."""
+def _extended(with_trail: bool) -> list[Column]:
+    """A walk followed by the whole walk ``ahead`` of the node that it stood before."""
     outcome = F.when(F.isnull("ahead"), "dangling").otherwise(F.col("ahead.status"))
     extended = {
+        "node": F.col("node"),
         "next": F.col("ahead.next"),
         "last": F.coalesce("ahead.last", "last"),
         "hops": F.coalesce(F.col("hops") + F.col("ahead.hops") + 1, "hops"),
         "status": F.coalesce("status", outcome),
     }
-    if "trail" in walks.columns:
+    if with_trail:
         extended["trail"] = F.coalesce(F.concat("trail", "ahead.trail"), "trail")
-    return walks.join(known, "next", "left").withColumns(extended).drop("ahead")
+    return named(extended)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,12 +68,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     geometrically and no task holds a neighbourhood.
     """
     renamings: list[DataFrame] = []
-    edges = checkpoint(_simplified(edges))
+    edges = as_table(_simplified(edges))
     while not renamings or not edges.isEmpty():
         # Keeping an order for two steps collapses a star of any size.
         renaming = _first_neighbours(edges, seed=len(renamings) // 2)
         renamings.append(renaming)
-        edges = checkpoint(_simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
+        edges = as_table(_simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
     labels = renamings.pop()
     for renaming in reversed(renamings):
         labels = _renamed(renaming, "component", labels)
@@ -104,7 +106,7 @@ def describe_clusters(members: DataFrame, edges: DataFrame) -> DataFrame:
 
     Returns ``(member, cluster_id, cluster_size)``; the id is the cluster's smallest member.
     """
-    labelled = checkpoint(
+    labelled = as_table(
         lookup(members, connected_components(edges), "node").select(
             "member", F.coalesce("component", "node").alias("component")
         )

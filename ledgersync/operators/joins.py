@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import total_bytes
-from ledgersync.session import checkpoint
+from ledgersync.session import checkpoint, spread
 
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
+# About how many rows of either side meet in one tile of a many-to-many join.
+TILE = 256
 
 
 def as_list(keys: str | Sequence[str]) -> list[str]:
@@ -39,6 +41,27 @@ def lookup(
     return rows.join(table.withColumns(restated), keys, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Adaptive execution goes by input size and would leave the product of both to one task. So the
+    pairs of a large key are cut into a grid of tiles, which are dealt out over all tasks.
+    """
+    both = stack([left.select(on, F.lit(1).alias("_x")), right.select(on, F.lit(1).alias("_y"))])
+    axes = ("_x", "_y")
+    grids = both.groupBy(on).agg(*(F.ceil(F.count(axis) / TILE).alias(axis) for axis in axes))
+    grids = grids.where(F.col("_x") * F.col("_y") > 1)
+
+    def tiles(side: DataFrame, own: str, across: str) -> DataFrame:
+        gridded = lookup(side, grids, on).fillna(1, axes)
+        placed = gridded.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+
+    keys = [on, *axes]
+    dealt_out = spread(tiles(left, "_x", "_y"), *keys)
+    return dealt_out.join(tiles(right, "_y", "_x").hint("merge"), keys).drop(*axes)
+
+
 def with_membership(
     rows: DataFrame, members: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Order-dependent work on groups of any size: numbering, neighbours, as-of joins and lists.
+"""Order-dependent work on groups of any size: numbering, neighbours and as-of joins.
 
 A window sorts each group in one task. Here rows are first cut into *blocks* of similar size by
 range partitioning on group and order, so a huge group spans many blocks whatever its values look
@@ -14,15 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named, total_bytes
-from ledgersync.operators.joins import broadcast_if_small, lookup, split_by, stack
+from ledgersync.functions.columns import named
+from ledgersync.operators.joins import stack
 from ledgersync.session import checkpoint
 
-# Groups up to this size are listed by one task; longer ones are sorted and packed in parallel.
-ITEMS_PER_TASK = 10_000
-# A row cannot exceed 2 GB. A list longer than this continues in further rows.
-ITEMS_PER_ROW = 2_000_000
-
 _BLOCK, _GROUP = "_block", "_group"
 
 
@@ -154,43 +149,3 @@ def as_of_join(
         version=previous(F.col("_version")),
     )
     return merged.where(F.isnotnull("_event")).select(on, "_event.*", "version")
-
-
-def list_in_order(
-    rows: DataFrame,
-    by: str,
-    order: Sequence[str],
-    items_per_task: int = ITEMS_PER_TASK,
-    items_per_row: int = ITEMS_PER_ROW,
-) -> DataFrame:
-    """Each group as ``(by, part, items, n_items)``: its other columns as an array of structs.
-
-    Groups are counted first, and no task gathers more than ``items_per_task`` loose rows of one.
-    ``part`` is 0 unless a list is too long for one row and continues as part 1, 2 and so on.
-    """
-    item = F.struct(*order, *(name for name in rows.columns if name != by and name not in order))
-    items = F.sort_array(F.collect_list(item)).alias("items")
-
-    def whole(groups: DataFrame) -> DataFrame:
-        first_part = F.lit(0).cast("long").alias("part")
-        return groups.groupBy(by).agg(first_part, items, F.count("*").alias("n_items"))
-
-    sizes = rows.groupBy(by).agg(F.count("*").alias("n_items"))
-    long_groups = checkpoint(sizes.where(F.col("n_items") > items_per_task))
-    n_bytes = long_groups.agg(total_bytes()).first()[0]
-    if not n_bytes:
-        return whole(rows)
-
-    in_long_groups, in_short_groups = split_by(rows, broadcast_if_small(long_groups, n_bytes), by)
-    numbered = number_rows(in_long_groups, [by, *order], "_number")
-    extents = numbered.groupBy(by).agg(F.min("_number"), F.count("*")).toDF(by, "_first", "n_items")
-    place = F.col("_number") - F.col("_first")
-    cuts = {"part": F.floor(place / items_per_row), "piece": F.floor(place / items_per_task)}
-    pieces = (
-        lookup(numbered, broadcast_if_small(extents, n_bytes), by)
-        .groupBy(by, "n_items", *named(cuts))
-        .agg(items)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "items")))
-    joined = pieces.groupBy(by, "n_items", "part").agg(F.flatten(in_order["items"]).alias("items"))
-    return whole(in_short_groups).unionByName(joined)

@@ -19,10 +19,10 @@ from ledgersync.functions.patterns import compiles, respell_pattern
 from ledgersync.functions.terms import as_query, as_typed, contains_in_order
 from ledgersync.functions.text import fold_case, words
 from ledgersync.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, stack
-from ledgersync.session import checkpoint, side_by_side, spread
+from ledgersync.session import checkpoint, spread
 
 # Long grams stay rare however large the catalogue grows; short ones serve short words.
-GRAM_WIDTHS = (0, 1, 2, 4, 6, 8, 12)
+GRAM_WIDTHS = [0, 1, 2, 4, 6, 8, 12]
 # Words with narrower grams than this are only looked up if a term has nothing better.
 _SELECTIVE_WIDTH = 4
 # A gram travels as a 64-bit hash, with at most a count beside it.
@@ -54,51 +54,61 @@ def _words(text: str) -> Column:
     return F.array_append(F.array_distinct(words(text, "^ ;")), "")
 
 
-def _with_grams(rows: DataFrame) -> DataFrame:
-    """One row per hashed ``gram`` of a ``word`` that is at least ``width`` long."""
-    start = F.explode(F.sequence(F.lit(1), F.length("word") - F.col("width") + 1))
-    gram = F.xxhash64(F.substring("word", F.col("start"), F.col("width")))
-    return rows.withColumn("start", start).withColumn("gram", gram)
+def _starts(word: Column, width: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(word) - width + 1)
+
+
+def _gram(word: Column, start: Column, width: Column) -> Column:
+    return F.xxhash64(word.substr(start, width)).alias("gram")
 
 
 def _wanted_grams(queries: DataFrame) -> DataFrame:
-    """``(query_id, width, gram)``: the widest grams of the words in each query's ``needles``."""
+    """``(query_id, width, gram)`` for the widest grams of the words in each query's ``needles``.
+
+    One row of each query also carries the query's other columns, as the struct ``search``.
+    """
 
     def widest(word: Column) -> Column:
-        return F.greatest(*(F.when(F.length(word) >= width, width) for width in GRAM_WIDTHS))
+        return F.array_max(F.filter(F.lit(GRAM_WIDTHS), lambda width: width <= F.length(word)))
 
-    sized = F.transform(
-        _words("needles"), lambda word: F.struct(widest(word).alias("width"), word.alias("word"))
-    )
-    least_width = F.least(F.array_max("words.width"), F.lit(_SELECTIVE_WIDTH))
-    telling = (
-        queries.select("query_id", sized.alias("words"))
-        .withColumn("least_width", least_width)
-        .select("query_id", "least_width", F.inline_outer("words"))
-        .where(F.col("width") >= F.col("least_width"))
+    def grams(word: Column, width: Column) -> Column:
+        starts = F.when(width >= F.col("least_width"), _starts(word, width)).otherwise(F.array())
+        return F.transform(starts, lambda n: F.struct(width.alias("width"), _gram(word, n, width)))
+
+    search = F.struct(*queries.drop("needles").columns).alias("search")
+    all_grams = F.flatten(F.zip_with("words", "widths", grams))
+    return (
+        queries.select(search, _words("needles").alias("words"))
+        .withColumn("query_id", F.monotonically_increasing_id())
+        .withColumn("widths", F.transform("words", widest))
+        .withColumn("least_width", F.least(F.array_max("widths"), F.lit(_SELECTIVE_WIDTH)))
+        .select("query_id", "search", F.posexplode(all_grams).alias("place", "wanted"))
+        .withColumn("search", F.when(F.col("place") == 0, F.col("search")))
+        .select("query_id", "wanted.*", "search")
     )
-    return _with_grams(telling).select("query_id", "width", "gram")
 
 
-def _postings(texts: DataFrame, wanted: DataFrame, n_wanted: Mapping[int, int]) -> DataFrame:
+def _postings(texts: DataFrame, wanted: DataFrame, n_bytes: Mapping[int, int]) -> DataFrame:
     """``(gram, line_no)`` for each wanted gram and line that holds it.
 
-    Lines are only cut into the widths that some query uses. Narrow grams are the bulk, but only
-    few different ones are wanted, so they are filtered where they arise and never shuffled.
+    Lines are only cut into the widths in ``n_bytes``, which sizes the wanted grams of each. Narrow
+    grams are the bulk, but few different ones are wanted, so they are filtered where they arise.
     """
-    widths = sorted(n_wanted) or [0]
-    n_bytes = {width: n_wanted.get(width, 0) * _GRAM_BYTES for width in widths}
-    n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(n_bytes.values()))
+    widths = sorted(n_bytes)
+    n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(map(n_bytes.get, widths)))
     line_words = spread(texts, "line_no").select("line_no", F.explode(_words("text")).alias("word"))
+    word, width = F.col("word"), F.col("width")
 
     def occurrences(widths: list[int]) -> DataFrame:
-        width, length = F.col("width"), F.length("word")
-        fitting = line_words.withColumn("width", F.explode(F.lit(widths))).where(
-            width.between(F.least(length, F.lit(1)), length)
+        found = (
+            line_words.withColumn("width", F.explode(F.lit(widths)))
+            .where((width <= F.length(word)) & ((width > 0) | (word == "")))
+            .withColumn("start", F.explode(_starts(word, width)))
+            .select(_gram(word, F.col("start"), width), "line_no")
         )
         keys = wanted.where(width.isin(widths)).select("gram").distinct()
-        keys = broadcast_if_small(keys, sum(n_bytes[width] for width in widths))
-        return lookup(_with_grams(fitting).select("gram", "line_no"), keys, "gram", "left_semi")
+        keys = broadcast_if_small(keys, sum(map(n_bytes.get, widths)))
+        return lookup(found, keys, "gram", "left_semi")
 
     parts = (widths[:n_narrow], widths[n_narrow:])
     return stack(occurrences(part) for part in parts if part).distinct()
@@ -109,28 +119,22 @@ def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
 
     The result has the other columns of both, and the article's case-folded line as ``text``.
     """
-    search = F.struct(*queries.drop("needles").columns).alias("search")
-    query_id = F.monotonically_increasing_id().alias("query_id")
-    queries = checkpoint(queries.select(query_id, search, "needles"))
-    searches, wanted = queries.drop("needles"), _wanted_grams(queries)
-    n_wanted, n_search_bytes = side_by_side(
-        queries.sparkSession,
-        lambda: dict(wanted.groupBy("width").count().take(len(GRAM_WIDTHS))),
-        lambda: searches.agg(total_bytes()).first()[0],
-    )
+    wanted = checkpoint(_wanted_grams(queries))
+    per_width = wanted.groupBy("width").agg(F.count("*"), total_bytes()).take(len(GRAM_WIDTHS))
+    gram_bytes = {width: n_grams * _GRAM_BYTES for width, n_grams, _ in per_width} or {0: 0}
+    search_bytes = sum(n_bytes for _, _, n_bytes in per_width)
     texts = articles.withColumn("text", fold_case("line"))
-    postings = checkpoint(_postings(texts, wanted, n_wanted))
+    postings = checkpoint(_postings(texts, wanted, gram_bytes))
 
-    frequencies = postings.groupBy("gram").count()
-    frequencies = broadcast_if_small(frequencies, sum(n_wanted.values()) * _GRAM_BYTES)
-    rarity = F.struct(F.zeroifnull("count").alias("count"), "gram").alias("rarity")
+    frequencies = broadcast_if_small(postings.groupBy("gram").count(), sum(gram_bytes.values()))
+    rarest = F.min(F.struct(F.zeroifnull("count"), "gram")).alias("rarest")
     anchored = (
-        stack([lookup(wanted, frequencies, "gram").select("query_id", rarity), searches])
+        lookup(wanted, frequencies, "gram")
         .groupBy("query_id")
-        .agg(F.min("rarity").alias("rarest"), F.max("search").alias("search"))
+        .agg(rarest, F.max("search").alias("search"))
         .select("rarest.gram", "search.*")
     )
-    candidates = postings.join(broadcast_if_small(anchored, n_search_bytes), "gram")
+    candidates = postings.join(broadcast_if_small(anchored, search_bytes), "gram")
     return candidates.join(texts, "line_no")
 
 

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import evaluated_once, total_bytes
 from ledgersync.functions.sketches import band_shape, may_reach, trigram_sketch
 from ledgersync.functions.text import jaccard, substrings
-from ledgersync.operators.joins import broadcast_if_small, lookup, split_by, stack
+from ledgersync.operators.joins import broadcast_if_small, lookup, split_by, stack, tiled_join
 from ledgersync.session import checkpoint, spread
 
 # Buckets with more than about this many texts are split before any pair is formed.
 CROWDED = 128
 # This share of the texts tells which buckets those are. It steers the work, never the result.
 _PROBED_SHARE = 1 / 16
-# How many partners of one row a single task produces when a group is paired off.
-TILE = 256
 
 # All that a text brings into a bucket.
 _OUTLINE = ("group", "size", "low", "high")
@@ -60,7 +58,7 @@ def pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     A group paired with itself yields each pair of its members once.
     """
     firsts, seconds = members.toDF("a", "first"), members.toDF("b", "second")
-    expanded = _tiled_join(lookup(firsts, pairs, "a", "inner"), seconds, "b", "second")
+    expanded = tiled_join(lookup(firsts, pairs, "a", "inner"), seconds, "b")
     once = expanded.where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second")))
     return once.select(*_in_order("first", "second"), "similarity")
 
@@ -102,7 +100,7 @@ def _meetings_in_crowds(crowded: DataFrame, texts: DataFrame, threshold: float)
     rare = _rare_trigrams(texts.join(crowded, "group", "left_semi"), threshold)
     narrower = F.xxhash64("bucket", "gram").alias("bucket")
     entries = checkpoint(crowded.join(rare, "group").select(narrower, *_OUTLINE, "is_early"))
-    met = _tiled_join(entries.where("is_early").alias("x"), entries.alias("y"), "bucket", "group")
+    met = tiled_join(entries.where("is_early").alias("x"), entries.alias("y"), "bucket")
     return met.where("x.group != y.group")
 
 
@@ -124,13 +122,3 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
 
     is_early = leaves_room_for(2 * threshold / (1 + threshold)).alias("is_early")
     return ranked.where(leaves_room_for(threshold)).select("group", "gram", is_early)
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, on: str, member: str) -> DataFrame:
-    """A many-to-many join that shares large groups out over tasks by the right's ``member``."""
-    tiles = right.groupBy(on).agg(F.ceil(F.count("*") / TILE).alias("n_tiles"))
-    large, n_tiles = tiles.where(F.col("n_tiles") > 1), F.coalesce("n_tiles", F.lit(1))
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.xxhash64(member)
-    left = lookup(left, large, on).withColumn("tile", every_tile)
-    right = lookup(right, large, on).withColumn("tile", F.pmod(own_tile, n_tiles))
-    return spread(left, on, "tile").join(right.hint("merge"), [on, "tile"]).drop("n_tiles", "tile")

@@ -66,6 +66,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins that number grows so
+    fast that merely multiplying it takes minutes after a dozen steps.
+    """
+    folder = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of work that multiplies them.
 

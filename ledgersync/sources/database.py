@@ -15,7 +15,11 @@ from ledgersync.sources.tables import check_columns
 
 URL_SETTING = "spark.ledgersync.database.url"
 
-_STAGING_ATTEMPTS = 3
+_COPY_ATTEMPTS = 3
+
+
+def _new_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class Database:
     @contextmanager
     def own_schema(self, label: str) -> Iterator[str]:
         """A schema under a new name, dropped afterwards with what ``create_table`` made in it."""
-        schema = f"{label}_{uuid.uuid4().hex[:16]}"
+        schema = _new_name(label)
         self.execute(f"CREATE SCHEMA {self._name(schema)}")
         try:
             yield schema
@@ -79,27 +83,34 @@ class Database:
             self.execute(f"DROP SCHEMA {self._name(schema)}{'' if self._is_mysql else ' RESTRICT'}")
 
     def create_table(self, rows: DataFrame, schema: str, table: str, key: str) -> None:
-        """Copy rows into a new table with an index on ``key``."""
-        name = self._name(schema, table)
-        writer = rows.repartition(self.connections, key).write
-        if rows.schema[key].dataType == StringType():
-            writer = writer.option("createTableColumnTypes", f"`{key}` VARCHAR(255)")
-        writer.jdbc(self.url, name, properties=self._properties)
-        self._created.add((schema, table))
-        self.execute(f"CREATE INDEX key_{uuid.uuid4().hex[:16]} ON {name} ({self._name(key)})")
+        """Copy rows into a new table with an index on ``key``.
+
+        Spark commits task by task, so one that ran twice doubles rows. Then the copy is redone.
+        """
+        name, n_rows = self._name(schema, table), rows.count()
+        for _ in range(_COPY_ATTEMPTS):
+            self._fill_new_table(rows, name, key)
+            self._created.add((schema, table))
+            if self._value(f"SELECT COUNT(*) FROM {name}") == n_rows:
+                self.execute(f"CREATE INDEX {_new_name('key')} ON {name} ({self._name(key)})")
+                return
+            self._drop_created(schema, table)
+        raise RuntimeError(f"Could not copy each row to {name} exactly once")
 
     def apply(self, change_sets: Sequence[ChangeSet]) -> int:
         """Apply all change sets in one transaction and return the number of rows written.
 
-        Spark can only insert, and commits task by task. So executors fill staging tables, and the
-        database copies from there. The rows should be checkpointed, as they are read twice.
+        Spark can only insert. So executors fill staging tables, and the database copies from
+        there. The rows should be checkpointed, as they are read more than once.
         """
-        with ExitStack() as staged:
+        with ExitStack() as afterwards:
             statements = []
             for changes in change_sets:
-                if n_rows := changes.rows.count():
-                    staging = staged.enter_context(self._staged(changes, n_rows))
-                    statements += self._copy_statements(changes, staging)
+                if not changes.rows.isEmpty():
+                    staging = changes.schema, _new_name("staging")
+                    self.create_table(changes.rows, *staging, changes.key)
+                    afterwards.callback(self._drop_created, *staging)
+                    statements += self._copy_statements(changes, self._name(*staging))
             return self.execute(*statements)
 
     def execute(self, *statements: str) -> int:
@@ -107,20 +118,11 @@ class Database:
         with self._transaction() as sql:
             return sum(sql.executeUpdate(statement) for statement in statements)
 
-    @contextmanager
-    def _staged(self, changes: ChangeSet, n_rows: int) -> Iterator[str]:
-        """A staging table of its own. A task that ran twice may have doubled rows: try again."""
-        for _ in range(_STAGING_ATTEMPTS):
-            table = f"staging_{uuid.uuid4().hex[:16]}"
-            name = self._name(changes.schema, table)
-            self.create_table(changes.rows, changes.schema, table, changes.key)
-            try:
-                if self._value(f"SELECT COUNT(*) FROM {name}") == n_rows:
-                    yield name
-                    return
-            finally:
-                self._drop_created(changes.schema, table)
-        raise RuntimeError(f"Could not stage the changes to {changes.table} exactly once")
+    def _fill_new_table(self, rows: DataFrame, name: str, key: str) -> None:
+        writer = rows.repartition(self.connections, key).write
+        if rows.schema[key].dataType == StringType():
+            writer = writer.option("createTableColumnTypes", f"`{key}` VARCHAR(255)")
+        writer.jdbc(self.url, name, "errorifexists", self._properties)
 
     def _drop_created(self, schema: str, table: str) -> None:
         self._created.remove((schema, table))

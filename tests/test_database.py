@@ -71,13 +71,13 @@ def test_one_refused_row_undoes_all_changes(database, schema):
 
 
 def test_rows_doubled_by_a_repeated_task_are_staged_again(database, schema, monkeypatch):
-    create_table = database.create_table
+    fill = database._fill_new_table
 
     def doubled_once(rows, *place):
         monkeypatch.undo()
-        create_table(rows.union(rows), *place)
+        fill(rows.union(rows), *place)
 
-    monkeypatch.setattr(database, "create_table", doubled_once)
+    monkeypatch.setattr(database, "_fill_new_table", doubled_once)
     changes = frame(CHANGES, [(1, "update", None), (3, "insert", 30)])
     assert database.apply([ChangeSet(schema, "t", "id", changes)]) == 2
     assert_rows(read_back(database, schema), "id amount", [(1, None), (2, 20), (3, 30)])

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from ledgersync.jobs.accounts import run_account_merge
-from ledgersync.operators import similarity
+from ledgersync.operators import joins, similarity
 from ledgersync.operators.duplicates import account_clusters, similar_articles
 from tests.support import (
     account,
@@ -29,7 +29,7 @@ def trigram_share(left, right):
 
 
 def test_similar_pairs_are_exact_and_nearly_all_found(at_any_size, monkeypatch):
-    monkeypatch.setattr(similarity, "TILE", 7)
+    monkeypatch.setattr(joins, "TILE", 7)
     rng = random.Random(1)
 
     def letters(n):

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgersync.operators.graphs import describe_clusters, follow_links
+from ledgersync.operators.graphs import connected_components, describe_clusters, follow_links
 from tests.support import assert_rows, by_key, components, frame
 
 
@@ -36,3 +36,8 @@ def test_clusters_hold_together_through_chains_and_hubs(at_any_size):
     groups = components(range(800), edges)
     expected = [(member, min(group), len(group)) for group in groups for member in group]
     assert_rows(clusters, "member cluster_id cluster_size", expected)
+
+
+def test_a_very_long_chain_is_one_cluster(spark):
+    chain = spark.range(100_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert_rows(connected_components(chain).groupBy("component").count(), "count", [(100_001,)])

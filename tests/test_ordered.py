@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgersync.operators import ordered
+from ledgersync.operators import lists, ordered
 from ledgersync.operators.keys import allocate_keys
 from tests.support import assert_rows, bag, frame
 
@@ -65,16 +65,17 @@ def test_an_as_of_join_finds_the_latest_earlier_version(inclusive):
     assert_rows(joined, "event version.id", [(n, latest(key, time)) for key, time, n in events])
 
 
-def test_long_lists_keep_their_order_and_continue_in_further_rows():
+def test_long_lists_keep_their_order_and_continue_in_further_rows(monkeypatch):
+    monkeypatch.setattr(lists, "ITEMS_PER_PIECE", 17)
+    monkeypatch.setattr(lists, "ITEMS_PER_ROW", 40)
     rows = skewed_rows(4, 200)
-    lists = ordered.list_in_order(
-        frame("key string, time long, id long", rows[::-1]), "key", ["id"], 17, items_per_row=40
-    )
+    shuffled = frame("key string, time long, id long", rows[::-1])
+    listed = lists.list_in_order(shuffled, "key", ["id"], pack=lambda items: items["id"])
     expected = []
     for key in {key for key, _, _ in rows}:
         ids = [n for k, _, n in rows if k == key]
         expected += [(key, n // 40, ids[n : n + 40], len(ids)) for n in range(0, len(ids), 40)]
-    assert_rows(lists, "key part items.id n_items", expected)
+    assert_rows(listed, "key part packed n_items", expected)
 
 
 @pytest.mark.parametrize(("taken", "first"), [([(3, None), (1, 70)], 71), ([], 1)])

@@ -7,10 +7,9 @@ from ledgersync.operators import joins
 from ledgersync.operators.flat_sync import sync_customers
 from ledgersync.operators.invoice_lines import number_matches
 from ledgersync.operators.ordered import position, scan
-from ledgersync.operators.similarity import pairs_of_members
 from ledgersync.plans import invoices, links
 from ledgersync.session import checkpoint
-from tests.support import account, frame, table
+from tests.support import account, table
 
 N_ROWS = 90_000
 
@@ -53,10 +52,13 @@ def test_a_huge_group_is_numbered_in_parallel(hot_rows):
     assert largest_task_share(number_matches(hot_rows.toDF("line_no", "query"))) < 0.1
 
 
-def test_the_pairs_of_many_copies_are_made_in_parallel(spark, as_if_large):
-    copies = spark.range(1500).select(F.lit(0).alias("group"), "id")
-    pairs = pairs_of_members(frame("a int, b int, similarity double", [(0, 0, 1.0)]), copies)
-    assert largest_task_share(pairs) < 0.6
+@pytest.mark.parametrize(("n_left", "n_right"), [(1500, 1500), (30_000, 1), (1, 30_000)])
+def test_the_pairs_of_one_key_are_made_in_parallel(spark, n_left, n_right):
+    same_key = F.floor(F.col("id") / 10**6)
+    left, right = (spark.range(n).select(same_key, "id") for n in (n_left, n_right))
+    pairs = joins.tiled_join(left.toDF("key", "a"), right.toDF("key", "b"), "key")
+    assert pairs.count() == n_left * n_right
+    assert largest_task_share(pairs) < 0.3
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (10**3, "SortMerge")])
