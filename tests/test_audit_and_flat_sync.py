@@ -8,7 +8,7 @@ from ledgersync.operators.audit import audit_duplicate_links, audit_report
 from ledgersync.operators.changes import changed_rows
 from ledgersync.operators.flat_sync import pending_updates, sync_customers, sync_vendors
 from ledgersync.operators.links import extract_links, resolve_links
-from ledgersync.operators.ordered import ITEMS_PER_TASK
+from ledgersync.operators.lists import ITEMS_PER_PIECE
 from ledgersync.presets import CUSTOMER_LINK, CUSTOMERS
 from tests.support import account, assert_rows, bag, by_key, table
 
@@ -59,7 +59,7 @@ def test_the_audit_words_each_kind_of_finding(accounts, customers):
 
 
 def test_a_number_that_thousands_claim_lists_them_all_in_order(as_if_large):
-    ids = [f"a{n:05d}" for n in range(2 * ITEMS_PER_TASK + 1)]
+    ids = [f"a{n:05d}" for n in range(2 * ITEMS_PER_PIECE + 1)]
     claimants = table("crm_accounts", *(account(n, "folgt", name=n) for n in reversed(ids)))
     report = audit_duplicate_links(extract_links(claimants, CUSTOMER_LINK), CUSTOMER_LINK)
     listed = ", ".join(ids)

@@ -65,11 +65,17 @@ def test_anchors_are_special_only_at_the_ends_and_malformed_patterns_hit_nothing
     lines = ["A1;Öl (1+1);9,90", "A2;5*80 [10er] a^b $5;Öl", "A3;back\\slash {2} ss"]
     expected = {"^a1": [1], "öl$": [2], "a^b $5": [2], "*80": [2], "5*80": [2], "(1+1)": [1]}
     expected |= {"[\\]": [3], "{2}": [3], r"\(s\)\1": [3], r"^a1\|ss$": [1, 3], "": [1, 2, 3]}
-    malformed = ["[10", "a\\", r"\(a", r"a\)", "[z-a]", "[[:nope:]]", r"a\{2", r"a\{3,1\}", r"a\1"]
+    malformed = ["[10", "a\\", r"\(a", r"a\)", "[z-a]", "[[:nope:]]", r"a\1"]
+    malformed += [r"a\{2", r"a\{3,1\}", r"a\{\}"]
     found = bag(hits([*expected, *malformed], lines, regex=True), "term", "line_no")
     assert set(found) == {(term, n) for term, line_nos in expected.items() for n in line_nos}
 
 
+def test_many_wildcards_do_not_stall_on_a_long_line():
+    terms = ["a* b* " * 6 + "z y", "a " * 30 + "z y", "a* " * 12 + "y z"]
+    assert_rows(hits(terms, ["ab " * 3000 + "y z"], regex=True), "term", [(terms[2],)])
+
+
 def test_close_words_are_all_found_at_every_length(at_any_size):
     rng = random.Random(3)
 
