@@ -7,6 +7,7 @@
 ``jobs``       restartable batch jobs from a source location to a target location
 ``streaming``  the same work kept current from feeds
 ``plans``      ready-made queries of ``(spark, data_dir)``, with SQL that states their results
+``cli``        all of the above as commands of ``python -m ledgersync``
 """
 
 __version__ = "0.1.0"

@@ -25,7 +25,7 @@ from ledgersync.sources.database import Database
 from ledgersync.sources.feeds import read_feed
 from ledgersync.sources.schemas import SCHEMAS
 from ledgersync.sources.store import Store
-from ledgersync.sources.tables import SchemaError, Tables, read_table
+from ledgersync.sources.tables import Tables, read_table
 from ledgersync.streaming import invoicing as invoice_streams
 from ledgersync.streaming import monitoring, refresh
 
@@ -363,7 +363,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if stream := call.run(call):
             stream.awaitTermination()
-    except (SchemaError, LookupError, OSError, PySparkException) as error:
+    except (ValueError, LookupError, OSError, PySparkException) as error:
         print(f"ledgersync: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.jobs.sync import starting_tables
+from ledgersync.jobs.sync import require_same_marker, starting_tables
 from ledgersync.jobs.targets import LedgerTarget
 from ledgersync.operators.flat_sync import pending_updates, sync_ledger
 from ledgersync.operators.history import (
@@ -20,7 +20,7 @@ from ledgersync.operators.links import parse_notes
 from ledgersync.operators.merging import merge_duplicates
 from ledgersync.session import checkpoint
 from ledgersync.sources.schemas import LONG, TIME
-from ledgersync.sources.store import Store, Version
+from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.sources.tables import Tables
 
 
@@ -52,8 +52,10 @@ def run_incremental_sync(source: Tables, store: Store, target: LedgerTarget) ->
     """
     ledger = target.ledger
     changes = parse_notes(source["crm_account_changes"], target.link)
-    if target.accounts_table not in store.current():
-        _publish_first_sync(source, store, target)
+    with store.publish() as draft:
+        require_same_marker(draft, target)
+        if target.accounts_table not in draft:
+            _write_first_sync(source, draft, target)
     with store.publish() as draft:
         stored, parties = draft[target.accounts_table], draft[ledger.table]
         edits = checkpoint(_newer_than_stored(changes, stored))
@@ -69,13 +71,12 @@ def run_incremental_sync(source: Tables, store: Store, target: LedgerTarget) ->
     return draft["last_updates"]
 
 
-def _publish_first_sync(source: Tables, store: Store, target: LedgerTarget) -> None:
+def _write_first_sync(source: Tables, draft: Draft, target: LedgerTarget) -> None:
     unversioned = {"ts": F.lit(None).cast(TIME), "seq": F.lit(None).cast(LONG)}
     snapshot = parse_notes(source["crm_accounts"], target.link).withColumns(unversioned)
-    with store.publish() as draft:
-        before = starting_tables(source, draft, target.tables)
-        draft.replace(**{target.accounts_table: snapshot})
-        draft.replace(**target.sync(draft[target.accounts_table], before, "first"))
+    before = starting_tables(source, draft, target.tables)
+    draft.replace(**{target.accounts_table: snapshot})
+    draft.replace(**target.sync(draft[target.accounts_table], before, "first"))
 
 
 def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -29,6 +29,14 @@ def starting_tables(
     return {name: stored[name] if name in stored and not reload else source[name] for name in names}
 
 
+def require_same_marker(draft: Draft, target: SyncTarget) -> None:
+    """Stored accounts keep their refs but not their notes, so they cannot follow a new marker."""
+    marker = f"{target.link.marker!r} and {target.link.width} characters"
+    stored = draft.notes.setdefault(f"{target.name}_marker", marker)
+    if stored != marker:
+        raise ValueError(f"{draft.root} was linked by {stored}; start a new target for {marker}")
+
+
 def write_sync(
     draft: Draft, target: SyncTarget, accounts: DataFrame, before: TableSet, on_duplicate: str
 ) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import named, total_bytes
 from ledgersync.operators.joins import broadcast_if_small, lookup, stack
-from ledgersync.session import as_table
+from ledgersync.session import as_table, checkpoint
 
 # Each step joins this many times to one shuffle or broadcast, making walks four times as long.
 _JUMPS_PER_STEP = 3
@@ -81,11 +81,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once, and none from a node to itself."""
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, component)``: the first of a node and its neighbours in the order of ``seed``."""
+
     def rank(node: str) -> Column:
         """Hashing a single BIGINT permutes them, so no two nodes share a rank."""
         return F.xxhash64(F.lit(str(seed)), node)
@@ -106,7 +109,7 @@ def describe_clusters(members: DataFrame, edges: DataFrame) -> DataFrame:
 
     Returns ``(member, cluster_id, cluster_size)``; the id is the cluster's smallest member.
     """
-    labelled = as_table(
+    labelled = checkpoint(
         lookup(members, connected_components(edges), "node").select(
             "member", F.coalesce("component", "node").alias("component")
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -130,7 +130,9 @@ def last_per_key(
     return _one_per_key(rows, as_list(by), F.max_by, order)
 
 
-def _one_per_key(rows: DataFrame, keys: list[str], choose, order) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: list[str], choose: Callable[..., Column], order: Sequence[Column | str]
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     chosen = rows.groupBy(keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
     return chosen.select(*keys, "_chosen.*")

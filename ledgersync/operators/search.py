@@ -55,6 +55,7 @@ def _words(text: str) -> Column:
 
 
 def _starts(word: Column, width: Column) -> Column:
+    """The positions at which a gram fits into a word that is at least as long."""
     return F.sequence(F.lit(1), F.length(word) - width + 1)
 
 
@@ -120,7 +121,8 @@ def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
     The result has the other columns of both, and the article's case-folded line as ``text``.
     """
     wanted = checkpoint(_wanted_grams(queries))
-    per_width = wanted.groupBy("width").agg(F.count("*"), total_bytes()).take(len(GRAM_WIDTHS))
+    sizes = wanted.groupBy("width").agg(F.count_distinct("gram"), total_bytes())
+    per_width = sizes.take(len(GRAM_WIDTHS))
     gram_bytes = {width: n_grams * _GRAM_BYTES for width, n_grams, _ in per_width} or {0: 0}
     search_bytes = sum(n_bytes for _, _, n_bytes in per_width)
     texts = articles.withColumn("text", fold_case("line"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.jobs.sync import starting_tables, write_sync
+from ledgersync.jobs.sync import require_same_marker, starting_tables, write_sync
 from ledgersync.jobs.targets import SyncTarget
 from ledgersync.operators.audit import account_findings
 from ledgersync.operators.history import VERSION_ORDER, current_accounts
@@ -39,17 +39,19 @@ def refresh_on_change(
     batch, and any large one, syncs and audits everything. Both ways give the same tables.
     """
     snapshot, *_ = source.read("crm_accounts", *target.tables)
+    snapshot = parse_notes(snapshot, target.link)
     name, accounts = f"{target.name}_refresh", target.accounts_table
 
     def footing(draft: Draft) -> list:
         """What a result rests on. If other jobs or settings changed that, nothing is reused."""
         tables = (accounts, target.audit_table, *target.tables)
-        return [repr(target.link), on_duplicate, *(draft.folders(t) for t in tables if t in draft)]
+        return [on_duplicate, *(draft.folders(table) for table in tables if table in draft)]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        require_same_marker(draft, target)
         edits = parse_notes(batch, target.link)
         before = starting_tables(source, draft, target.tables)
-        stored = draft.get(accounts, parse_notes(snapshot, target.link))
+        stored = draft.get(accounts, snapshot)
         if draft.notes.get(name) == footing(draft) and _is_small_beside(batch, stored):
             increment = apply_edits(stored, edits, target.link)
             draft.replace(

@@ -61,6 +61,12 @@ def test_another_marker_gives_other_links(run, store, capsys):
     assert "customer_link_audit\t" in printed and "Firm v" in printed
 
 
+def test_stored_accounts_refuse_another_marker(run, capsys):
+    assert run("sync-edits customer --source {0}") == 0
+    assert run("sync-edits customer --source {0} --ref-width 9") == 1
+    assert "start a new target" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
