@@ -12,7 +12,7 @@ from ledgersync.functions.text import is_blank
 from ledgersync.operators.flat_sync import with_incoming
 from ledgersync.operators.joins import lookup
 from ledgersync.operators.lists import list_in_order
-from ledgersync.operators.ordered import previous, scan
+from ledgersync.operators.ordered import previous, scan_in_blocks
 from ledgersync.presets import CUSTOMERS
 
 # The lines without which a letter cannot be delivered.
@@ -145,7 +145,7 @@ def number_gaps(invoices: DataFrame) -> DataFrame:
     """The runs of missing invoice numbers within each owner type's series."""
     numeric = is_digits(F.col("id")) & (F.length("id") <= 18) & F.isnotnull("owner_type")
     used = invoices.where(numeric).select("owner_type", F.col("id").try_cast("long").alias("id"))
-    steps = scan(used.distinct(), "owner_type", ["id"], before=previous(F.col("id")))
+    steps = scan_in_blocks(used, "owner_type", ["id"], before=previous(F.col("id")))
     return steps.where(F.col("id") - F.col("before") > 1).select(
         "owner_type",
         (F.col("before") + 1).alias("first_missing"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import address_parts
@@ -17,14 +17,18 @@ from ledgersync.functions.times import month_of, time_slot
 from ledgersync.operators.joins import last_per_key, lookup, stack, with_membership
 from ledgersync.operators.links import KEY, resolve_links, with_number_key, with_ref
 from ledgersync.operators.ordered import (
+    Scan,
     as_of_join,
+    by_group_size,
     following,
     position,
     previous,
     running_total,
     scan,
+    scan_in_blocks,
 )
 from ledgersync.presets import Ledger, LinkSpec
+from ledgersync.session import checkpoint
 
 VERSION_ORDER = ("ts", "seq")
 
@@ -60,17 +64,20 @@ def merge_snapshot(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("id", "new.*", "version.*", change_type.alias("change_type"))
 
 
-def _letterhead():
+def _letterhead() -> Column:
     return F.struct("name", *named(address_parts("billing"))).alias("letterhead")
 
 
 def address_periods(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """The periods in which each account's name and billing address stayed the same."""
+
+    def periods(versions: DataFrame, scan: Scan) -> DataFrame:
+        compared = scan(versions, "id", VERSION_ORDER, before=previous(F.col("letterhead")))
+        starts = compared.where(~F.equal_null("letterhead", "before")).drop("before")
+        return scan(starts, "id", VERSION_ORDER, number=position(), valid_to=following(F.col("ts")))
+
     versions = account_versions(accounts, changes).select("id", *VERSION_ORDER, _letterhead())
-    compared = scan(versions.distinct(), "id", VERSION_ORDER, before=previous(F.col("letterhead")))
-    starts = compared.where(~F.col("letterhead").eqNullSafe(F.col("before"))).drop("before")
-    periods = scan(starts, "id", VERSION_ORDER, number=position(), valid_to=following(F.col("ts")))
-    return periods.select(
+    return by_group_size(versions, "id", periods).select(
         F.col("id").alias("account_id"),
         F.col("number").cast("int").alias("period_no"),
         F.col("ts").alias("valid_from"),
@@ -82,7 +89,7 @@ def address_periods(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 def link_changes(accounts: DataFrame, changes: DataFrame, spec: LinkSpec) -> DataFrame:
     """The edits that ``linked``, ``unlinked`` or ``moved`` an account."""
     versions = with_ref(account_versions(accounts, changes), spec)
-    refs = versions.select("id", *VERSION_ORDER, "ref", KEY).distinct()
+    refs = versions.select("id", *VERSION_ORDER, "ref", KEY)
     compared = scan(refs, "id", VERSION_ORDER, old=previous(F.struct("ref", KEY)))
     old = F.col("old")
     event = F.when(old["ref"].isNull(), "linked").when(F.isnull("ref"), "unlinked")
@@ -127,7 +134,7 @@ def monthly_link_health(
     )
     totals = {name: running_total(F.col(f"net_{name}")) for name in states}
     n_accounts = F.col("n_valid") + F.col("n_dangling") + F.col("n_unlinked")
-    months = scan(net_moves, None, ["month"], **totals).where(F.isnotnull("month"))
+    months = scan_in_blocks(net_moves, None, ["month"], **totals).where(F.isnotnull("month"))
     return months.select("month", n_accounts.alias("n_accounts"), *states)
 
 
@@ -150,7 +157,7 @@ def addresses_at_opening(
         F.col("id").alias("account_id"), *VERSION_ORDER, _letterhead()
     )
     matched = as_of_join(
-        events, versions.distinct(), "account_id", "date_opened", VERSION_ORDER, inclusive=True
+        checkpoint(events), versions, "account_id", "date_opened", VERSION_ORDER, inclusive=True
     )
     return matched.select("invoice_guid", "account_id", "version.seq", "version.letterhead.*")
 

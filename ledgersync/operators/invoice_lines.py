@@ -165,7 +165,7 @@ def autocomplete_invoice_lines(resolved: DataFrame, history: DataFrame) -> DataF
     )
     earlier = entries.where(F.col("entry_ts") < F.col("last_request")).drop("last_request")
     completed = as_of_join(
-        lines, earlier, "description", "ts", ("entry_ts", "entry_id"), inclusive=False
+        lines, checkpoint(earlier), "description", "ts", ("entry_ts", "entry_id"), inclusive=False
     )
     return completed.select(
         "request_id",

@@ -11,13 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named, total_bytes
+from ledgersync.functions.columns import named
 from ledgersync.operators.joins import broadcast_if_small, lookup, split_by
-from ledgersync.operators.ordered import number_rows
-from ledgersync.session import checkpoint
+from ledgersync.operators.ordered import LONG_GROUP, long_groups, number_rows
 
-# No task gathers more loose rows of one group than this.
-ITEMS_PER_PIECE = 10_000
+ITEMS_PER_PIECE = LONG_GROUP
 # A row cannot exceed 2 GB. A list longer than this continues in further rows.
 ITEMS_PER_ROW = 2_000_000
 
@@ -41,12 +39,11 @@ def list_in_order(
     def in_one_piece(groups: DataFrame) -> DataFrame:
         return groups.groupBy(by).agg(F.lit(0).cast("long").alias("part"), n_items, packed)
 
-    long_groups = checkpoint(rows.groupBy(by).count().where(F.col("count") > ITEMS_PER_PIECE))
-    n_bytes = long_groups.agg(total_bytes()).first()[0]
+    long_keys, n_bytes = long_groups(rows, by)
     if not n_bytes:
         return in_one_piece(rows)
 
-    in_long_groups, in_short_groups = split_by(rows, broadcast_if_small(long_groups, n_bytes), by)
+    in_long_groups, in_short_groups = split_by(rows, long_keys, by)
     numbered = number_rows(in_long_groups, [by, *order], "_number")
     extents = numbered.groupBy(by).agg(F.min("_number").alias("_first"), n_items)
     place = F.col("_number") - F.col("_first")

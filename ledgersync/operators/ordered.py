@@ -1,8 +1,8 @@
 """Order-dependent work on groups of any size: numbering, neighbours and as-of joins.
 
-A window sorts each group in one task. Here rows are first cut into *blocks* of similar size by
-range partitioning on group and order, so a huge group spans many blocks whatever its values look
-like. Each block is handled alone, and one summary row per block carries state over the borders.
+A window sorts each group in one task, which suits all but the longest. Those are found by counting
+and cut into *blocks* of similar size by range partitioning on group and order. Each block is
+handled alone, and one summary row per block carries state over the borders.
 """
 
 from __future__ import annotations
@@ -14,12 +14,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named
-from ledgersync.operators.joins import stack
+from ledgersync.functions.columns import named, total_bytes
+from ledgersync.operators.joins import broadcast_if_small, split_by, stack
 from ledgersync.session import checkpoint
 
+# No task sorts or gathers a whole group of more rows than this.
+LONG_GROUP = 10_000
+
 _BLOCK, _GROUP = "_block", "_group"
 
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -68,16 +73,53 @@ def following(value: Column) -> Measure:
     )
 
 
-def scan(rows: DataFrame, by: str | None, order: Sequence[str], **measures: Measure) -> DataFrame:
+def long_groups(rows: DataFrame, by: str) -> tuple[DataFrame, int]:
+    """The keys of the long groups, ready to be joined, and their bytes: 0 if there are none."""
+    keys = checkpoint(rows.groupBy(by).count().where(F.col("count") > LONG_GROUP))
+    n_bytes = keys.agg(total_bytes()).first()[0]
+    return broadcast_if_small(keys, n_bytes), n_bytes
+
+
+def by_group_size(
+    rows: DataFrame, by: str, work: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """Do ``work`` on the short and on the long groups, each with the ``scan`` that suits it."""
+    keys, n_bytes = long_groups(rows, by)
+    if not n_bytes:
+        return work(rows, _scan_whole_groups)
+    long, short = split_by(rows, keys, by)
+    return stack([work(short, _scan_whole_groups), work(long, scan_in_blocks)])
+
+
+def scan(rows: DataFrame, by: str, order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column per measure, computed over each group of ``by`` in ascending ``order``.
 
-    ``by`` is never null (None makes one group of all rows) and ``order`` has no ties in a group.
+    Identical rows count once, and no others of a group tie in ``order``. ``by`` is never null.
+    The rows are read more than once, so checkpoint them if they are costly.
     """
+    return by_group_size(rows, by, lambda part, suited: suited(part, by, order, **measures))
+
+
+def _scan_whole_groups(
+    rows: DataFrame, by: str, order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    window = Window.partitionBy(by).orderBy(*order)
+    results = {
+        name: measure.combine(measure.of_others(measure.value, window), F.lit(None))
+        for name, measure in measures.items()
+    }
+    return rows.repartition(by).distinct().withColumns(results)
+
+
+def scan_in_blocks(
+    rows: DataFrame, by: str | None, order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``scan`` for groups that are known to be long. Without ``by``, all rows are one group."""
     if by is None:
-        return scan(rows.withColumn(_GROUP, F.lit(0)), _GROUP, order, **measures).drop(_GROUP)
-    blocks = checkpoint(
-        rows.repartitionByRange(by, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
+        one_group = rows.withColumn(_GROUP, F.lit(0))
+        return scan_in_blocks(one_group, _GROUP, order, **measures).drop(_GROUP)
+    ranges = rows.distinct().repartitionByRange(by, *order)
+    blocks = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     in_block = Window.partitionBy(by, _BLOCK).orderBy(*order)
     across_blocks = Window.partitionBy(by).orderBy(_BLOCK)
 

@@ -38,7 +38,7 @@ def search_corrections(
         F.when(F.col("status") == "no_match", as_typed("term")).alias("term"),
     )
     following_step = following(F.struct("ts", "article_id"))
-    pairs = scan(steps, "invoice_guid", ["ts", "request_id"], next=following_step)
+    pairs = scan(checkpoint(steps), "invoice_guid", ["ts", "request_id"], next=following_step)
     corrected = F.isnotnull("next.article_id") & (F.col("next.ts") <= F.col("ts") + within)
     return (
         pairs.where(F.isnotnull("term") & corrected)

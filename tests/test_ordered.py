@@ -10,7 +10,10 @@ from ledgersync.operators import lists, ordered
 from ledgersync.operators.keys import allocate_keys
 from tests.support import assert_rows, bag, frame
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+
+@pytest.fixture(autouse=True)
+def only_the_hot_key_is_a_long_group(as_if_large, monkeypatch):
+    monkeypatch.setattr(ordered, "LONG_GROUP", 80)
 
 
 def skewed_rows(seed, n_rows):
@@ -20,11 +23,12 @@ def skewed_rows(seed, n_rows):
     return [(key, rng.choice([None, *range(30)]), n) for n, key in enumerate(keys)]
 
 
-def test_a_scan_equals_a_window_although_groups_span_blocks():
+@pytest.mark.parametrize("scan", [ordered.scan, ordered.scan_in_blocks])
+def test_a_scan_equals_a_window_although_groups_span_blocks(scan):
     rows = frame("key string, time long, id long", skewed_rows(1, 600))
     rare = F.when(F.col("id") % 150 == 0, F.col("id"))
-    scanned = ordered.scan(
-        rows,
+    scanned = scan(
+        rows.union(rows),
         "key",
         ["time", "id"],
         number=ordered.position(),
@@ -66,6 +70,7 @@ def test_an_as_of_join_finds_the_latest_earlier_version(inclusive):
 
 
 def test_long_lists_keep_their_order_and_continue_in_further_rows(monkeypatch):
+    monkeypatch.setattr(ordered, "LONG_GROUP", 17)
     monkeypatch.setattr(lists, "ITEMS_PER_PIECE", 17)
     monkeypatch.setattr(lists, "ITEMS_PER_ROW", 40)
     rows = skewed_rows(4, 200)
