@@ -27,7 +27,8 @@ def count_or_zero(name: str) -> Column:
 
 def labels_that_hold(conditions: Mapping[str, Column] | Mapping[int, Column]) -> Column:
     """The labels whose condition is true in a row, as an array in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    parts = (F.when(holds, F.lit([label])) for label, holds in conditions.items())
+    return F.concat(*(part.otherwise(F.array()) for part in parts))
 
 
 def evaluated_once(columns: Mapping[str, Column]) -> Column:

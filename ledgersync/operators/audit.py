@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import labels_that_hold
 from ledgersync.functions.markers import has_other_type
 from ledgersync.functions.text import match_key
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import lookup, sparse_lookup, stack
 from ledgersync.operators.links import (
     KEY,
     ROLE_KEY,
@@ -123,7 +123,8 @@ def checked_links(accounts: DataFrame, ledgers: Mapping[Ledger, DataFrame]) -> D
     }
     troubled = numbers.where(failed[DUPLICATE] | failed[DANGLING])
     checks = labels_that_hold(failed).alias("checks")
-    return lookup(links, troubled, ROLE_KEY).select("role", "account_id", "ref", checks)
+    rated = sparse_lookup(links, troubled, ROLE_KEY, "account_id")
+    return rated.select("role", "account_id", "ref", checks)
 
 
 def account_findings(accounts: DataFrame, ledgers: Mapping[Ledger, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.addresses import city_line
 from ledgersync.functions.columns import labels_that_hold
 from ledgersync.operators.graphs import follow_links
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import sparse_lookup, stack
 from ledgersync.operators.links import KEY, with_number_key
 from ledgersync.presets import CONTACT_LINK, CUSTOMER_LINK
 
@@ -82,7 +82,7 @@ def reconcile_with_ledger(
         F.array("addr_name", "addr_addr1", "addr_addr2", "addr_addr4").alias("ledger_letter"),
     )
     numbers = (
-        stack([ledger_rows, lookup(debitors, letters, "fk_address")])
+        stack([ledger_rows, sparse_lookup(debitors, letters, "fk_address", KEY)])
         .where(F.isnotnull(KEY))
         .groupBy(KEY)
         .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.addresses import contact_address
 from ledgersync.functions.columns import count_or_zero, named
 from ledgersync.functions.text import is_blank, match_key
-from ledgersync.operators.joins import first_per_key, lookup, stack, update_from
+from ledgersync.operators.joins import first_per_key, lookup, sparse_lookup, stack, update_from
 from ledgersync.operators.keys import allocate_keys
 from ledgersync.operators.links import KEY, winning_accounts, with_number_key
 from ledgersync.presets import CONTACT_LINK, DEBITOR
@@ -163,10 +163,10 @@ def contact_cards(book: ContactBook) -> DataFrame:
     """Each contact with its address, and as ``ship_*`` the company and address that it ships to."""
     addresses = book.addresses.select(F.col("id").alias("fk_address"), *ADDRESS_FIELDS)
     contact_columns = ["id", "company", "fk_address", "fk_alternatecontact"]
-    cards = lookup(book.contacts.select(contact_columns), addresses, "fk_address")
+    cards = sparse_lookup(book.contacts.select(contact_columns), addresses, "fk_address", "id")
     shipping = {f"ship_{name}": F.col(name) for name in ("company", *ADDRESS_FIELDS)}
     shipping_cards = cards.select(F.col("id").alias("fk_alternatecontact"), *named(shipping))
-    joined = lookup(cards, shipping_cards, "fk_alternatecontact")
+    joined = sparse_lookup(cards, shipping_cards, "fk_alternatecontact", "id")
     return joined.select(*contact_columns, *ADDRESS_FIELDS, *shipping)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.text import match_key
 from ledgersync.operators.graphs import describe_clusters
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import lookup, sparse_lookup, stack
 from ledgersync.operators.links import KEY, parse_notes, parties_by_role, with_number_key
 from ledgersync.presets import CONTACT_LINK, Ledger
 from ledgersync.session import checkpoint
@@ -35,7 +35,7 @@ def record_clusters(
         F.when(F.bool_or(~is_account), F.min(F.when(is_account, F.col("own_node")))).alias("hub")
     )
     placed = checkpoint(
-        lookup(mentions, hubs.where(F.isnotnull("hub")), "number")
+        sparse_lookup(mentions, hubs.where(F.isnotnull("hub")), "number", "own_node")
         .withColumn("node", F.coalesce("hub", "own_node"))
         .drop("number", "hub")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.addresses import address_parts
 from ledgersync.functions.columns import named
 from ledgersync.functions.times import month_of, time_slot
-from ledgersync.operators.joins import last_per_key, lookup, stack, with_membership
+from ledgersync.operators.joins import last_per_key, lookup, sparse_lookup, stack
 from ledgersync.operators.links import KEY, resolve_links, with_number_key, with_ref
 from ledgersync.operators.ordered import (
     Scan,
@@ -115,9 +115,10 @@ def monthly_link_health(
         "id", month_of(F.col("ts")).alias("month"), *VERSION_ORDER, KEY
     )
     month_ends = last_per_key(versions, ["id", "month"], VERSION_ORDER)
+    numbers = with_number_key(target, spec).groupBy(KEY).agg(F.count("*").alias("n_holders"))
     states = {
-        "n_valid": F.col("known"),
-        "n_dangling": ~F.col("known") & F.isnotnull(KEY),
+        "n_valid": F.isnotnull("n_holders"),
+        "n_dangling": F.isnull("n_holders") & F.isnotnull(KEY),
         "n_unlinked": F.isnull(KEY),
     }
     # An account has one row per month here, so the calendar bounds this window.
@@ -127,7 +128,7 @@ def monthly_link_health(
         for name, holds in states.items()
     }
     net_moves = (
-        with_membership(month_ends, with_number_key(target, spec), KEY, "known")
+        sparse_lookup(month_ends, numbers, KEY, "id")
         .select("month", *named(moves))
         .groupBy("month")
         .agg(*(F.sum(name).alias(f"net_{name}") for name in states))

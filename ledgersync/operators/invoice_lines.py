@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.billing import article_label, is_digits
 from ledgersync.functions.columns import count_or_zero
 from ledgersync.functions.terms import as_query, as_typed
-from ledgersync.operators.joins import lookup
+from ledgersync.operators.joins import lookup, measured, sparse_lookup
 from ledgersync.operators.ordered import as_of_join, number_rows
 from ledgersync.operators.search import find_matches
 from ledgersync.presets import USUAL_LINES, LineRules
@@ -102,7 +102,7 @@ def select_articles(requests: DataFrame, matches: DataFrame, regex: bool = False
         .when(F.isnull("position"), "not_selected")
         .otherwise("selected")
     )
-    selected = lookup(choices, hits.drop("query"), "hit_no")
+    selected = sparse_lookup(choices, hits.drop("query"), "hit_no", "request_id")
     return selected.withColumn("status", status).drop("query", "offset", "hit_no")
 
 
@@ -159,7 +159,7 @@ def autocomplete_invoice_lines(resolved: DataFrame, history: DataFrame) -> DataF
     lines = checkpoint(lines.select("request_id", "ts", "description", "quantity"))
     entries = lookup(
         history.select("description", "entry_ts", "entry_id", *COMPLETED_FIELDS),
-        lines.groupBy("description").agg(F.max("ts").alias("last_request")),
+        measured(lines.groupBy("description").agg(F.max("ts").alias("last_request"))),
         "description",
         "inner",
     )

@@ -41,6 +41,19 @@ def lookup(
     return rows.join(table.withColumns(restated), keys, how)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str
+) -> DataFrame:
+    """A left ``lookup`` for a (first) key that many rows lack.
+
+    Null keys match nothing, yet all hash to the same task. They are salted with ``row_id``.
+    """
+    keys = as_list(on)
+    is_missing = F.isnull(keys[0]).cast("long")
+    salted = rows.withColumn("_salt", is_missing * F.xxhash64(row_id))
+    return lookup(salted, table.withColumn("_salt", is_missing), [*keys, "_salt"]).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner join in which a key may be frequent on both sides.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import AMOUNT_TYPE, entry_amount, parse_price
+from ledgersync.functions.columns import evaluated_once
 from ledgersync.functions.times import month_of
 from ledgersync.operators.billing import sales_invoices
 from ledgersync.operators.joins import lookup
@@ -22,7 +23,7 @@ def top_articles(entries: DataFrame, invoices: DataFrame, places: int = 10) -> D
         month_of(F.col("entry_ts")).alias("month"),
         "description",
         "quantity",
-        entry_amount().alias("amount"),
+        evaluated_once({"amount": entry_amount()}),
     ).dropna(subset=["description", "amount"])
     sales = (
         lookup(lines, billed, "invoice_guid", "left_semi")
@@ -49,7 +50,7 @@ def buyers_by_article(entries: DataFrame, invoices: DataFrame) -> DataFrame:
 def price_quantiles(entries: DataFrame) -> DataFrame:
     """Per description, the 10th, 50th and 90th percentile of its prices, from merged sketches."""
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    prices = entries.select("description", parse_price("price").alias("price")).dropna()
+    prices = entries.select("description", evaluated_once({"price": parse_price("price")})).dropna()
     sketch = F.percentile_approx("price", list(levels.values()), int(1 / _RANK_ERROR))
     return (
         prices.groupBy("description")

@@ -41,6 +41,14 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(hot_rows):
     assert largest_task_share(joins.lookup(hot_rows, counts, "key")) < 0.1
 
 
+def test_rows_without_a_key_are_spread_even_without_adaptive_execution(hot_rows, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = hot_rows.withColumn("key", F.nullif("key", F.lit("0")))
+    joined = joins.sparse_lookup(rows, rows.groupBy("key").count(), "key", "row")
+    assert largest_task_share(joined) < 0.1
+    assert joined.select(F.count("*"), F.count("count")).first() == (N_ROWS, N_ROWS * 2 / 3)
+
+
 def test_a_number_that_a_third_of_the_ledger_holds_is_synced_in_parallel(hot_rows):
     customers = joins.stack([table("ledger_customers"), hot_rows.toDF("guid", "id")])
     accounts = table("crm_accounts", account("a", "0"))
