@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+# The contact book's word for a customer.
 DEBITOR = "Debitor"
 
 
@@ -43,6 +44,7 @@ CONTACT_LINK = replace(
     CUSTOMER_LINK, target_label="contact", number_column="customernumber", contact_type=DEBITOR
 )
 
+# Invoices name the kind of their owner by a code: 2 for a customer, 4 for a vendor.
 CUSTOMERS = Ledger("ledger_customers", CUSTOMER_LINK, 2, ("billing", "shipping"))
 VENDORS = Ledger("ledger_vendors", VENDOR_LINK, 4, ("billing",))
 LEDGERS = (CUSTOMERS, VENDORS)
@@ -52,6 +54,7 @@ LEDGERS = (CUSTOMERS, VENDORS)
 class LineRules:
     """What a new invoice line is booked as, and whether search terms are regular expressions."""
 
+    # The kind of line ("order") and the path of the account for sales at 19% VAT.
     action: str = "Auftrag"
     income_account: str = "01. Betriebliche Erträge:a) Umsatzerlöse:Umsatzerlöse 19% USt"
     regex: bool = False

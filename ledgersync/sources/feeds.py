@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersync.session import work_folder
 from ledgersync.sources.schemas import SCHEMAS
-from ledgersync.sources.tables import Tables
+from ledgersync.sources.tables import NAMED, Tables
 
 
 def read_feed(
@@ -24,10 +24,12 @@ def read_feed(
 def replay_feed(tables: Tables, table: str, batches: int = 3) -> DataFrame:
     """Stream an archived feed again, whole and unchanged, in about ``batches`` batches.
 
-    This is how a stream's target is filled from history.
+    This is how a stream's target is filled from history. Batches consist of files, so an archive
+    that is not a folder of enough files is first copied into one.
     """
-    spark, rows = tables.spark, tables[table]
-    folder = work_folder(spark, table)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return read_feed(spark, folder, table, math.ceil(len(files) / batches))
+    spark, rows, folder = tables.spark, tables[table], tables.source_of(table)
+    if folder.startswith(NAMED) or len(rows.inputFiles()) < batches:
+        folder = work_folder(spark, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

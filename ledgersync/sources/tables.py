@@ -57,7 +57,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self._source_of(name), SCHEMAS[name])
+            self._opened[name] = read_table(self.spark, self.source_of(name), SCHEMAS[name])
         return self._opened[name]
 
     def read(self, *names: str) -> list[DataFrame]:
@@ -68,7 +68,8 @@ class Tables:
         """The customer and the vendor table."""
         return dict(zip(LEDGERS, self.read(*(ledger.table for ledger in LEDGERS))))
 
-    def _source_of(self, name: str) -> str:
+    def source_of(self, name: str) -> str:
+        """Where a table is: a path, or ``table:NAME``."""
         if name in self._elsewhere:
             return self._elsewhere[name]
         if self._location.startswith(NAMED):

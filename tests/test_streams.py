@@ -6,6 +6,7 @@ import pytest
 from ledgersync.jobs.targets import ALL_TARGETS, CONTACT_TARGET, CUSTOMER_TARGET
 from ledgersync.sources.feeds import read_feed, replay_feed
 from ledgersync.sources.store import Store
+from ledgersync.sources.tables import Tables
 from ledgersync.streaming import batches, invoicing, monitoring, refresh
 from tests.awkward_books import AwkwardBooks
 from tests.small_books import BOOKS, entry, posting, request
@@ -61,6 +62,18 @@ def test_a_replayed_feed_is_whole_and_comes_in_several_batches(source, store, mo
     assert len(store.current().folders("copy")) == 1
 
 
+def test_an_archive_of_many_files_is_replayed_where_it_lies(spark, changes, store):
+    for seq in range(5):
+        changes.deliver(change(seq, seq, "a"))
+    archive = Tables(spark, "/nowhere", crm_account_changes=str(changes.folder))
+    stream = replay_feed(archive, "crm_account_changes").select("seq", "_metadata.file_name")
+    query = batches.publish_batches(stream, store, "copy", lambda rows, to: to.append(copy=rows))
+    query.awaitTermination()
+    expected = [(seq, f"{seq}.parquet") for seq in range(5)]
+    assert_rows(store.current()["copy"], "seq file_name", expected)
+    assert store.current().notes == {"copy_batch": 2}
+
+
 def test_a_refresh_resumes_and_a_late_edit_loses(changes, source, store):
     def run(stream):
         refresh.refresh_on_change(stream, source, store, CUSTOMER_TARGET).awaitTermination()
