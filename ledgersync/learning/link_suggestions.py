@@ -1,20 +1,20 @@
 """Learning which ledger customer an account belongs to, from names and addresses alone.
 
-Candidates come from *clues*: combinations of name and address parts that only one firm in the
-ledger has. Each candidate is then described by how well four fields agree, and the existing links
-tell how often such a pattern of agreement is the right customer (Fellegi and Sunter 1969).
+Candidates come from *clues*: combinations of name and address parts that an account shares with
+firms in the ledger. Each candidate is then described by how well four fields agree, and existing
+links tell how often such a pattern of agreement is the right customer (Fellegi and Sunter 1969).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import address_parts
 from ledgersync.functions.columns import evaluated_once
-from ledgersync.functions.text import LETTER_OR_DIGIT, match_key
+from ledgersync.functions.text import LETTER_OR_DIGIT, match_key, words
 from ledgersync.learning.splits import is_held_out
-from ledgersync.operators.joins import last_per_key, lookup
+from ledgersync.operators.joins import last_per_key, lookup, sparse_lookup, tiled_join
 from ledgersync.operators.links import KEY, with_number_key, with_ref
 from ledgersync.presets import CUSTOMER_LINK
 from ledgersync.session import checkpoint, side_by_side, spread
@@ -26,8 +26,8 @@ _OPTIONAL_LETTERS = r"e(?<=[aou]e)|asse(?<=strasse)\b"
 # What is compared: a firm's first word, its whole name, its street, and postal code with city.
 _FIELDS = ("brand", "name", "street", "place")
 _AGREEMENT_LEVELS = 5
-# Texts that are more edits apart than this do not agree at all.
-_MOST_EDITS = 40
+# A clue of more firms than this is split into one for each word of their names.
+CROWDED = 8
 # Until a pattern has been seen this often, plain similarity counts for more than its record.
 _PRIOR_WEIGHT = 2
 
@@ -70,21 +70,22 @@ def suggest_links(accounts: DataFrame, customers: DataFrame, least_score: float
 def _labels(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     holders = with_number_key(customers, CUSTOMER_LINK).groupBy(KEY)
     sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("guid")).alias("label"))
-    labelled = lookup(with_ref(accounts, CUSTOMER_LINK), sole_holders, KEY)
+    labelled = sparse_lookup(with_ref(accounts, CUSTOMER_LINK), sole_holders, KEY, "id")
     return labelled.select("id", "label", is_held_out("id")).toDF("account_id", "label", "held_out")
 
 
 def _profiles(firms: DataFrame, key: str) -> DataFrame:
-    """Rows of key, name, street and place as ``(key, profile)``, in one plain spelling."""
+    """Rows of key, name, street and place as ``(key, profile, words)``, in one plain spelling."""
     texts = _FIELDS[1:]
     folded = {text: F.replace(match_key(text), *map(F.lit, _SHARP_S)) for text in texts}
     noise = f"[^{LETTER_OR_DIGIT}]+|{_OPTIONAL_LETTERS}"
     profile = F.struct(*(F.regexp_replace(field, noise, "").alias(field) for field in _FIELDS))
+    name_words = F.array_distinct(words(F.regexp_replace("name", _OPTIONAL_LETTERS, "")))
     return (
         spread(firms.toDF(key, *texts).fillna(""), key)
         .withColumns(folded)
         .withColumn("brand", F.regexp_extract("name", f"[{LETTER_OR_DIGIT}]+", 0))
-        .select(key, profile.alias("profile"))
+        .select(key, profile.alias("profile"), name_words.alias("words"))
     )
 
 
@@ -105,7 +106,26 @@ def _clues(profiles: DataFrame, key: str) -> DataFrame:
         F.when(F.array_min(F.array(*parts)) != "", F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(combinations)
     ]
-    return profiles.select(key, F.explode(F.array(*clues)).alias("clue")).where(F.isnotnull("clue"))
+    each = profiles.select(key, "words", F.explode(F.array(*clues)).alias("clue"))
+    return each.where(F.isnotnull("clue"))
+
+
+def _sharing_clues(accounts: DataFrame, firms: DataFrame) -> DataFrame:
+    """``(account_id, guid)`` for all holders of the clues that an account follows.
+
+    A crowded clue is split by the words of the names. An account follows every clue that is not
+    crowded after that, and its rarest one in any case, however many firms hold it.
+    """
+    crowded = checkpoint(_clues(firms, "guid").groupBy("clue").count().where(f"count > {CROWDED}"))
+    by_word = F.transform("words", lambda word: F.xxhash64("clue", word))
+    parts = F.explode(F.nvl2("count", by_word, F.array("clue"))).alias("clue")
+    held = checkpoint(lookup(_clues(firms, "guid"), crowded, "clue").select("guid", parts))
+    sought = lookup(_clues(accounts, "account_id"), crowded, "clue").select("account_id", parts)
+    shared = lookup(sought, held.groupBy("clue").count().hint("merge"), "clue", "inner")
+    ranked = shared.withColumn("least", F.min("count").over(Window.partitionBy("account_id")))
+    followed = ranked.where(F.col("count") <= F.greatest("least", F.lit(CROWDED)))
+    pairs = tiled_join(checkpoint(followed.select("account_id", "clue")), held, "clue")
+    return pairs.select("account_id", "guid").distinct()
 
 
 def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -113,19 +133,14 @@ def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
     An account that a customer equals in every field needs no further clues.
     """
-    firms = checkpoint(spread(theirs.groupBy("profile").agg(F.min("guid").alias("guid")), "guid"))
+    alike = theirs.groupBy("profile").agg(*(F.min(name).alias(name) for name in ("guid", "words")))
+    firms = checkpoint(spread(alike, "guid"))
     is_complete = F.least(*(f"profile.{field}" for field in _FIELDS)) != ""
-    matched = checkpoint(lookup(ours, firms.where(is_complete), "profile"))
-    telling = (
-        _clues(firms, "guid")
-        .groupBy("clue")
-        .agg(F.min("guid").alias("guid"), F.max("guid").alias("other"))
-        .where(F.col("guid") == F.col("other"))
-    )
+    matched = checkpoint(lookup(ours, firms.where(is_complete).drop("words"), "profile"))
     unmatched = matched.where(F.isnull("guid")).drop("guid")
-    pointed = lookup(_clues(unmatched, "account_id"), telling.hint("merge"), "clue", "inner")
-    pairs = pointed.select("account_id", "guid").distinct().join(unmatched, "account_id")
-    pairs = lookup(pairs.unionByName(matched), theirs.toDF("guid", "other"), "guid", "inner")
+    pairs = lookup(_sharing_clues(unmatched, firms), unmatched, "account_id", "inner")
+    others = theirs.select("guid", F.col("profile").alias("other"))
+    pairs = lookup(pairs.unionByName(matched), others, "guid", "inner")
 
     agreements = {field: _agreement(f"profile.{field}", f"other.{field}") for field in _FIELDS}
     shares = [F.col(field) for field in _FIELDS]
@@ -139,5 +154,5 @@ def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
 def _agreement(left: str, right: str) -> Column:
     """From 0 to 1: the share of the longer text that needs no edit. Empty texts do not agree."""
-    edits = F.nullif(F.levenshtein(left, right, _MOST_EDITS), F.lit(-1))
+    edits = F.when(F.col(left) == F.col(right), 0).otherwise(F.levenshtein(left, right))
     return F.zeroifnull(1 - F.try_divide(edits, F.greatest(F.length(left), F.length(right))))

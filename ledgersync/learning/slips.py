@@ -13,14 +13,18 @@ from ledgersync.operators.joins import lookup
 _HALF_TRUST = 2
 # Quantities up to this quantile of all lines are ordinary for any article.
 _ORDINARY_QUANTITIES = 0.99
+# A sign that only one line in so many has is surely a slip; one in ten scores half.
+_RAREST_SIGN = 100.0
 
 
 def _habits(lines: DataFrame) -> DataFrame:
-    """Per description its median price, upper quartile of quantities and commonest account."""
+    """Per description its median price, its quantities' sizes and signs, and usual account."""
     sizes = lines.groupBy("description").agg(
         F.percentile_approx("unit_price", 0.5).alias("usual_price"),
         F.count("unit_price").alias("n_priced"),
         F.percentile_approx("quantity", 0.75).alias("large_quantity"),
+        F.count_if(F.col("quantity") > 0).alias("n_sold"),
+        F.count_if(F.col("quantity") < 0).alias("n_returned"),
     )
     bookings = lines.where(F.isnotnull("income_account")).groupBy("description", "income_account")
     accounts = bookings.count().groupBy("description").agg(
@@ -40,8 +44,9 @@ def score_lines(entries: DataFrame, invoices: DataFrame, suspect_from: float = 0
     """Score each line of an unbilled invoice from 0 to 1 against all lines of its description.
 
     A price scores high if it is unreadable, has the wrong sign or is off by a decimal place. So
-    does a quantity that is missing, zero or ten times the ordinary, and an account other than the
-    one the description is nearly always booked to. ``suspects`` names the fields that score high.
+    does a quantity that is missing, zero, ten times the ordinary or of a sign that is rare for the
+    description, and an account other than the one that it is nearly always booked to. ``suspects``
+    names the fields that score high.
     """
     lines = entries.withColumn("unit_price", parse_price("price"))
     price, usual_price, quantity = F.col("unit_price"), F.col("usual_price"), F.col("quantity")
@@ -51,9 +56,12 @@ def score_lines(entries: DataFrame, invoices: DataFrame, suspect_from: float = 0
     )
     others = F.col("n_priced") - 1
     excess = _orders_of_magnitude(quantity, F.greatest("large_quantity", ordinary, F.lit(1)))
+    n_same_sign = F.when(quantity < 0, F.col("n_returned")).otherwise(F.col("n_sold"))
+    odd_sign = F.log(_RAREST_SIGN, F.try_divide(F.col("n_sold") + F.col("n_returned"), n_same_sign))
+    quantity_gap = F.least(F.greatest(excess, odd_sign), F.lit(1.0))
     scores = {
         "price": F.when(price.isNull(), 1.0).otherwise(price_gap * others / (others + _HALF_TRUST)),
-        "quantity": F.when(excess.isNull(), 1.0).otherwise(F.least(excess, F.lit(1.0))),
+        "quantity": F.when(excess.isNull(), 1.0).otherwise(quantity_gap),
         "account": F.when(F.isnull("income_account"), 1.0).when(
             F.col("income_account") != F.col("usual_account"),
             F.col("n_usual") / (F.col("n_booked") - 1 + _HALF_TRUST),

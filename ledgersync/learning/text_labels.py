@@ -4,59 +4,64 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.text import lower_case, words
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS, is_held_out
-from ledgersync.operators.joins import lookup
-from ledgersync.session import checkpoint, side_by_side
-
-# The size of the model, which every executor receives: at most 500 x 20,000 weights, or 80 MB.
-MODEL_LABELS = 500
-MODEL_WORDS = 20_000
-# A word of fewer texts than this is a name or a typo, and says nothing about other texts.
-_LEAST_TEXTS = 5
+from ledgersync.operators.joins import lookup, measured
+from ledgersync.session import as_table, checkpoint
+
+# Each word is taken to occur in some more texts, labelled like any: one, and a share of its own.
+# So a single text proves little, and a label is not ruled out by a common word that it lacks.
+_IMAGINED_TEXTS, _IMAGINED_SHARE = 1.0, 0.2
 # How many bookings of a description must agree before they overrule what its words suggest.
 _LEAST_PRECEDENTS = 2
 
 
-def classify_texts(examples: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``predicted`` and ``confidence`` to ``texts``, learned from ``(text, label)`` examples.
+def _each_word() -> Column:
+    """The distinct words of a text, and the empty word, whose counts are those of the labels."""
+    distinct = F.array_distinct(words(lower_case("text"), r"\p{L}"))
+    return F.explode(F.array_append(distinct, "")).alias("word")
+
 
-    The model is naive Bayes, which trains in one pass. Without examples both columns are null.
+def _word_evidence(examples: DataFrame) -> DataFrame:
+    """``(word, label, prior, evidence)`` for each word and label that occur together.
+
+    The evidence is what the word adds to the label's log-odds against those it never had.
     """
-    tokens = F.array_append(F.array_distinct(words(lower_case("text"), r"\p{L}")), "")
-    examples = checkpoint(examples.select("label", tokens.alias("tokens")))
-    occurrences = examples.select(F.explode("tokens").alias("word")).where(F.col("word") != "")
-    labels, vocabulary = side_by_side(
-        texts.sparkSession,
-        lambda: _most_frequent(examples, "label", MODEL_LABELS, 1),
-        lambda: _most_frequent(occurrences, "word", MODEL_WORDS, _LEAST_TEXTS),
-    )
-    if not labels:
-        nothing = F.lit(None)
-        return texts.withColumns(
-            {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    vectorizer = CountVectorizerModel.from_vocabulary(["", *vocabulary], "tokens", "features")
-    indexed = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(indexed.where("label >= 0")))
-    prepared = texts.select(F.struct(*texts.columns).alias("row"), tokens.alias("tokens"))
-    return model.transform(vectorizer.transform(prepared)).select(
-        "row.*",
-        F.lit(labels)[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    counts = as_table(examples.select("label", _each_word()).groupBy("word", "label").count())
+    of_words, of_labels = (counts.where(test) for test in ("word != ''", "word = ''"))
+    prior = F.col("count") / of_labels.select(F.sum("count")).scalar()
+    priors = of_labels.select("label", prior.alias("prior"))
+    imagined = (_IMAGINED_TEXTS + _IMAGINED_SHARE * F.sum("count")).alias("imagined")
+    smoothed = lookup(of_words, of_words.groupBy("word").agg(imagined), "word")
+    evidence = F.log1p(F.col("count") / (F.col("imagined") * F.col("prior"))).alias("evidence")
+    # Of the labels without evidence only the commonest can win, so every text is offered that one.
+    fallback = priors.orderBy(F.desc("prior"), "label").limit(1)
+    return lookup(smoothed, priors, "label").select("word", "label", "prior", evidence).union(
+        fallback.select(F.lit(""), "label", "prior", F.lit(0.0))
     )
 
 
-def _most_frequent(rows: DataFrame, column: str, at_most: int, least_count: int) -> list[str]:
-    counts = rows.groupBy(column).count().where(F.col("count") >= least_count)
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(at_most)]
+def classify_texts(examples: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """Add ``predicted`` and ``confidence`` to ``texts``, learned from ``(text, label)`` examples.
+
+    The model is naive Bayes, kept as a table of all words and labels and joined to the texts by
+    word. ``key`` is unique in ``texts``. Without examples both columns are null.
+    """
+    clues = texts.select(key, _each_word()).join(measured(_word_evidence(examples)), "word")
+    score = (F.log("prior") + F.sum("evidence")).alias("score")
+    scored = clues.groupBy(key, "label", "prior").agg(score)
+    top = F.max("score").over(Window.partitionBy(key))
+    without_evidence = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("top"))
+    total = F.sum(F.exp(F.col("score") - F.col("top"))) + without_evidence
+    verdicts = scored.withColumn("top", top).groupBy(key).agg(
+        F.max_by("label", F.struct(F.round("score", 9), "label")).alias("predicted"),
+        (1 / total).alias("confidence"),
+    )
+    return texts.join(verdicts, key, "left")
 
 
 def predict_account_types(accounts: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def predict_account_types(accounts: DataFrame) -> DataFrame:
         F.concat_ws("\n", "name", "description").alias("text"),
     )
     examples = rows.where(F.isnotnull("label") & ~F.col("held_out"))
-    predicted = classify_texts(examples, rows).drop("text")
+    predicted = classify_texts(examples, rows, "account_id").drop("text")
     return predicted.withColumnRenamed("predicted", "predicted_type")
 
 
@@ -86,7 +91,8 @@ def predict_income_accounts(entries: DataFrame, training_ends: date = TRAINING_E
     commonest = F.max(F.struct("count", "label")).alias("usual")
     usual = checkpoint(bookings.groupBy("text").agg(commonest))
     later = rows.where(~is_earlier)
-    suggested = classify_texts(usual.select("text", "usual.label"), later.select("text").distinct())
+    texts = later.select("text").distinct().withColumn("digest", F.sha1("text"))
+    suggested = classify_texts(usual.select("text", "usual.label"), texts, "digest")
     is_settled = F.col("usual.count") >= _LEAST_PRECEDENTS
     per_text = suggested.join(usual, "text", "left").select(
         "text",

@@ -60,6 +60,27 @@ def test_links_are_suggested_from_names_and_addresses_and_never_from_numbers():
     assert_rows(suggested, "account_id label held_out suggested_guid", expected)
 
 
+@pytest.mark.parametrize("n_neighbours", [1, 40])
+def test_firms_of_one_family_at_one_address_are_told_apart(n_neighbours):
+    names = ["Meier Bau GmbH & Co", *(f"Meier Handel{n} KG" for n in range(n_neighbours))]
+    customers = [
+        {"guid": f"g{n}", "name": name, "addr_addr1": "Hofweg 1"} for n, name in enumerate(names)
+    ]
+    sought = {"a": "Meier Bau GmbH", "b": "Meier BauGmbh&C", "c": "Meier Handl0 KG"}
+    accounts = [account(n, name=sought[n], billing_address_street="Hofweg 1") for n in sought]
+    ledger = table("ledger_customers", *customers)
+    suggested = suggest_links(table("crm_accounts", *accounts), ledger)
+    assert_rows(suggested, "account_id suggested_guid", [("a", "g0"), ("b", "g0"), ("c", "g1")])
+
+
+def test_long_names_are_compared_whole():
+    name = "Meier " + "und Söhne " * 100
+    customers = [{"guid": "g1", "name": name + "x" * 60}, {"guid": "g2", "name": "Meier AG"}]
+    accounts = table("crm_accounts", account("a", name=name))
+    suggested = suggest_links(accounts, table("ledger_customers", *customers)).first()
+    assert suggested.suggested_guid == "g1" and suggested.score > 0.45
+
+
 def typed_accounts():
     rows = [account(f"c{n}f", type=" Customer", description="orders") for n in range(9)]
     rows += [account(f"p{n}f", type="Partner", description="delivers") for n in range(6)]
@@ -75,10 +96,17 @@ def test_held_out_types_are_not_learned():
     assert share(predicted, "confidence BETWEEN 0 AND 1") == 1
 
 
-def test_labels_beyond_the_size_of_the_model_do_not_fail_it(monkeypatch):
-    monkeypatch.setattr(text_labels, "MODEL_LABELS", 1)
-    predicted = text_labels.predict_account_types(typed_accounts())
-    assert set(bag(predicted, "predicted_type")) == {("customer",)}
+@pytest.mark.parametrize(("n_labels", "n_words"), [(1200, 1200), (30, 25_000)])
+def test_no_label_or_telling_word_is_too_rare_to_be_learned(at_any_size, n_labels, n_words):
+    def booking(n, time, filler):
+        word = "".join(chr(ord("a") + int(digit)) for digit in str(n))
+        booked = {"description": f"{filler} x{word}", "income_account": f"Sales {n % n_labels}"}
+        return {"entry_id": n + n_words * (time == LATER), "entry_ts": time, **booked}
+
+    entries = [booking(n, EARLIER, ("box of", "fresh")[n % 7 > 3]) for n in range(n_words)]
+    entries += [booking(n, LATER, "fresh box") for n in range(n_words)]
+    predicted = text_labels.predict_income_accounts(table("invoice_entries", *entries))
+    assert share(predicted, "NOT seen AND label = predicted_account") == 1
 
 
 def test_without_examples_nothing_is_predicted():
@@ -119,6 +147,8 @@ def test_planted_slips_are_the_only_suspects_and_billed_invoices_are_spared():
         ({"price": "-3,50"}, "price"),
         ({"price": "drei"}, "price"),
         ({"quantity": 2000}, "quantity"),
+        ({"quantity": -2}, "quantity"),
+        ({"description": "Deposit", "quantity": -2}, ""),
         ({"quantity": None, "income_account": "Tools"}, "quantity,account"),
         ({"price": "3,15", "quantity": 5}, ""),
         ({"description": None}, ""),
@@ -130,3 +160,9 @@ def test_planted_slips_are_the_only_suspects_and_billed_invoices_are_spared():
     invoices = table("invoices", {"guid": "open"}, {"guid": "billed", **posted_to("bank")})
     expected = [(n, suspects) for n, (_, suspects) in enumerate(planted)]
     assert_rows(score_lines(entries, invoices), "entry_id suspects", expected)
+
+
+def test_few_of_the_sample_lines_are_suspect(spark, samples):
+    scored = suggestions.unusual_invoice_lines(spark, str(samples / "sf0.01"))
+    assert share(scored, "score BETWEEN 0 AND 1 AND (suspects != '') = (score >= 0.5)") == 1
+    assert 0.01 < share(scored, "score >= 0.5") < 0.2
