@@ -7,6 +7,7 @@ be a number: a sloppy entry yields a sloppy ref, which the audit then reports.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,19 @@ def intended_number(notes: Column | str, spec: LinkSpec) -> Column:
     return F.when(shortened, F.lpad(word, digits, "0")).when(word != "", word)
 
 
+def relinked_notes(notes: Column, refs: Mapping[LinkSpec, Column]) -> Column:
+    """Notes that open with one marker for each ref that is not null, and hold no other.
+
+    Earlier markers are reworded, so that their numbers can still be read but link nothing.
+    """
+    openings = []
+    for spec, ref in refs.items():
+        window = F.when(F.length(ref) < spec.width, F.concat(F.lit(" "), ref)).otherwise(ref)
+        openings.append(F.concat(F.lit(spec.marker), F.rpad(window, spec.width, " ")))
+        notes = F.regexp_replace(notes, _marker(spec), f"Earlier {spec.role} ref:")
+    return F.when(F.coalesce(*openings, notes).isNotNull(), F.concat_ws("\n", *openings, notes))
+
+
 def has_other_type(account_type: Column | str, spec: LinkSpec) -> Column:
     """Whether a type contradicts the marker. An unknown (null) type contradicts nothing."""
     return F.coalesce(match_key(account_type) != match_key(F.lit(spec.account_type)), F.lit(False))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import LEDGER_PREFIX, address_parts
 from ledgersync.functions.columns import how_many
+from ledgersync.functions.markers import relinked_notes
 from ledgersync.functions.text import is_blank
 from ledgersync.operators.duplicates import account_clusters
 from ledgersync.operators.history import VERSION_ORDER
-from ledgersync.operators.joins import last_per_key, stack, with_membership
+from ledgersync.operators.joins import last_per_key, with_membership
 from ledgersync.operators.links import ROLE_KEY, links_by_role, parties_by_role
 from ledgersync.presets import Ledger
 from ledgersync.session import checkpoint
@@ -21,11 +22,12 @@ from ledgersync.session import checkpoint
 def merge_duplicates(
     accounts: DataFrame, ledgers: Mapping[Ledger, DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """All accounts after the merge, and the merged ones with their old refs and ``survivor_id``.
+    """All accounts after the merge, and the merged ones with their old notes and ``survivor_id``.
 
-    ``accounts`` are current, parsed accounts. A group lives on under its smallest id, which is the
-    one a sync already prefers. It takes the latest name and type that are filled in, and of each
-    address the most complete one as a whole, so that no street ends up in another city.
+    ``accounts`` are current accounts. A group lives on under its smallest id, which is the one a
+    sync already prefers. It takes the latest name, type and notes that are filled in, and of each
+    address the most complete one as a whole, so that no street ends up in another city. Its notes
+    then hold one marker per role. Accounts without a duplicate stay as they are.
     """
     redirects = checkpoint(
         account_clusters(accounts).select("account_id", F.col("cluster_id").alias("survivor_id"))
@@ -37,24 +39,26 @@ def merge_duplicates(
         return F.max_by(value, F.struct(quality, *VERSION_ORDER, "id"))
 
     addresses = {kind: list(address_parts(kind).values()) for kind in LEDGER_PREFIX}
+    singles = accounts.join(groups, "id", "left_anti").drop(*VERSION_ORDER)
+    in_addresses = [part for parts in addresses.values() for part in parts]
     records = members.groupBy("survivor_id").agg(
-        F.bool_or("has_notes").alias("has_notes"),
-        *(best(name, ~is_blank(name)).alias(name) for name in ("name", "type")),
+        *(
+            best(name, ~is_blank(F.col(name).cast("string"))).alias(name)
+            for name in singles.drop("id").drop(*in_addresses).columns
+        ),
         *(
             best(F.struct(*parts), how_many(~is_blank(part) for part in parts)).alias(kind)
             for kind, parts in addresses.items()
         ),
     )
+    refs = {ledger.link: F.col(ledger.link.ref_column) for ledger in ledgers}
     survivors = (
         records.join(_surviving_refs(accounts, redirects, ledgers), "survivor_id", "left")
-        .select("*", *(f"{kind}.*" for kind in addresses))
-        .drop(*addresses)
-        .withColumnRenamed("survivor_id", "id")
+        .select("*", *(f"{kind}.*" for kind in addresses), F.col("survivor_id").alias("id"))
+        .withColumn("description", relinked_notes(F.col("description"), refs))
     )
-    singles = accounts.join(groups, "id", "left_anti").drop(*VERSION_ORDER)
-    own_refs = [ledger.link.ref_column for ledger in ledgers]
-    history = members.select(F.col("id").alias("account_id"), "survivor_id", "name", *own_refs)
-    return stack([singles, survivors]), history
+    history = members.select(F.col("id").alias("account_id"), "survivor_id", "name", "description")
+    return singles.union(survivors.select(singles.columns)), history
 
 
 def _surviving_refs(

@@ -79,7 +79,7 @@ def near_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving record of each group of duplicates, and how many ledger rows it then feeds."""
     written = jobs.run_account_merge(Tables(spark, data_dir), Store.scratch(spark, "merge"))
-    merged = written["merged_accounts"]
+    merged = parse_notes(written["merged_accounts"], *(ledger.link for ledger in LEDGERS))
     groups = written["account_redirects"].groupBy(F.col("survivor_id").alias("id"))
     survivors = groups.agg(F.count("*").alias("n_merged")).join(merged, "id")
     report = survivors.select(

@@ -8,6 +8,11 @@ import pytest
 from ledgersync.jobs.accounts import run_account_merge
 from ledgersync.operators import joins, similarity
 from ledgersync.operators.duplicates import account_clusters, similar_articles
+from ledgersync.operators.links import extract_links
+from ledgersync.plans.accounts import merge_duplicate_accounts
+from ledgersync.presets import CUSTOMER_LINK
+from ledgersync.sources.schemas import SCHEMAS
+from ledgersync.sources.tables import check_columns
 from tests.support import (
     account,
     assert_rows,
@@ -100,7 +105,18 @@ def firm_entered_three_times(tmp_path):
 def test_a_survivor_takes_the_best_of_its_group_into_the_ledger(firm_entered_three_times, store):
     written = run_account_merge(firm_entered_three_times, store)
     assert_rows(written["account_redirects"], "account_id survivor_id", zip("abc", "aaa"))
-    expected = [("a", "Mayer KG", "Customer", "1"), ("d", "Schulze", None, "2")]
-    assert_rows(written["merged_accounts"], "id name type customer_ref", expected)
+    merged = check_columns(written["merged_accounts"], SCHEMAS["crm_accounts"], "merged")
+    assert_rows(merged, "id name type", [("a", "Mayer KG", "Customer"), ("d", "Schulze", None)])
+    assert_rows(extract_links(merged, CUSTOMER_LINK), "account_id ref", [("a", "1"), ("d", "2")])
+    survivor, single = sorted(merged.collect())
+    assert survivor.description == "Kundennummer: 1     \nEarlier customer ref: folgt"
+    assert single == firm_entered_three_times["crm_accounts"].where("id = 'd'").first()
     expected = [("g1", "Mayer KG", "10115 Ulm"), ("g2", "Schulze", None)]
     assert_rows(written["ledger_customers"], "guid addr_name addr_addr2", expected)
+
+
+def test_the_merge_report_has_a_row_per_group(spark, firm_entered_three_times, tmp_path):
+    report = merge_duplicate_accounts(spark, str(tmp_path / "source"))
+    columns = "account_id n_merged street customer_ref vendor_ref"
+    assert_rows(report, columns, [("a", 3, "Weg 1", "1", None)])
+    assert_rows(report, "n_customers_synced n_vendors_synced", [(1, 0)])
