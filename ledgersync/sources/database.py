@@ -129,23 +129,27 @@ class Database:
         self.execute(f"DROP TABLE {self._name(schema, table)}")
 
     def _copy_statements(self, changes: ChangeSet, staging: str) -> list[str]:
-        """An UPDATE and an INSERT in SQL that databases with and without MERGE understand."""
+        """An UPDATE and an INSERT from a staging table.
+
+        MySQL joins the two tables once. Standard SQL without MERGE needs a subquery per column.
+        """
         table = self._name(changes.schema, changes.table)
-        spelling = self._spelling(table)
-        staged = {spelling[n]: self._name(n) for n in changes.rows.drop("change_type").columns}
+        spelling, names = self._spelling(table), changes.rows.drop("change_type").columns
+        staged = {spelling[name]: f"s.{self._name(name)}" for name in names}
         key = spelling[changes.key]
-        assignments = ", ".join(
-            f"{column} = (SELECT s.{value} FROM {staging} s WHERE s.{staged[key]} = {table}.{key})"
-            for column, value in staged.items()
-            if column != key
-        )
-        of_type = f"FROM {staging} WHERE {self._name('change_type')} LIKE"
-        updated = f"SELECT {staged[key]} {of_type} 'update'"
-        inserted = f"SELECT {', '.join(staged.values())} {of_type} 'insert'"
-        return [
-            f"UPDATE {table} SET {assignments} WHERE {key} IN ({updated})",
-            f"INSERT INTO {table} ({', '.join(staged)}) {inserted}",
-        ]
+        values = {column: value for column, value in staged.items() if column != key}
+        of_type = f"WHERE s.{self._name('change_type')} LIKE"
+        if self._is_mysql:
+            assignments = ", ".join(f"t.{column} = {value}" for column, value in values.items())
+            joined = f"{table} t JOIN {staging} s ON {staged[key]} = t.{key}"
+            update = f"UPDATE {joined} SET {assignments} {of_type} 'update'"
+        else:
+            own_row = f"FROM {staging} s WHERE {staged[key]} = {table}.{key}"
+            assignments = ", ".join(f"{c} = (SELECT {v} {own_row})" for c, v in values.items())
+            updated = f"SELECT {staged[key]} FROM {staging} s {of_type} 'update'"
+            update = f"UPDATE {table} SET {assignments} WHERE {key} IN ({updated})"
+        inserted = f"SELECT {', '.join(staged.values())} FROM {staging} s {of_type} 'insert'"
+        return [update, f"INSERT INTO {table} ({', '.join(staged)}) {inserted}"]
 
     def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", **self._properties}

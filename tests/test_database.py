@@ -81,3 +81,40 @@ def test_rows_doubled_by_a_repeated_task_are_staged_again(database, schema, monk
     changes = frame(CHANGES, [(1, "update", None), (3, "insert", 30)])
     assert database.apply([ChangeSet(schema, "t", "id", changes)]) == 2
     assert_rows(read_back(database, schema), "id amount", [(1, None), (2, 20), (3, 30)])
+
+
+# The statements that write two columns back. The addresses are made up and never connected to.
+STATEMENTS = {
+    "jdbc:mysql://nowhere.invalid/": [
+        "UPDATE `books`.`t` t JOIN staged s ON s.`id` = t.`ID` SET t.`A` = s.`a`, t.`B` = s.`b`"
+        " WHERE s.`change_type` LIKE 'update'",
+        "INSERT INTO `books`.`t` (`ID`, `A`, `B`) SELECT s.`id`, s.`a`, s.`b` FROM staged s"
+        " WHERE s.`change_type` LIKE 'insert'",
+    ],
+    "jdbc:derby:nowhere": [
+        'UPDATE "books"."t" SET "A" = (SELECT s."a" FROM staged s WHERE s."id" = "books"."t"."ID"),'
+        ' "B" = (SELECT s."b" FROM staged s WHERE s."id" = "books"."t"."ID")'
+        """ WHERE "ID" IN (SELECT s."id" FROM staged s WHERE s."change_type" LIKE 'update')""",
+        'INSERT INTO "books"."t" ("ID", "A", "B") SELECT s."id", s."a", s."b" FROM staged s'
+        """ WHERE s."change_type" LIKE 'insert'""",
+    ],
+}
+
+
+@pytest.mark.parametrize("url", STATEMENTS)
+def test_each_dialect_gets_its_own_update(spark, url, monkeypatch):
+    unconnected = Database(spark, url)
+    monkeypatch.setattr(unconnected, "_scan", lambda table: frame("ID long, A int, B int", []))
+    changes = ChangeSet("books", "t", "id", frame("id long, change_type string, a int, b int", []))
+    assert unconnected._copy_statements(changes, "staged") == STATEMENTS[url]
+
+
+def test_mysql_is_paged_with_limit_and_its_schemas_are_dropped_plainly(spark, monkeypatch):
+    unconnected, said = Database(spark, "jdbc:mysql://nowhere.invalid/", connections=2), []
+    monkeypatch.setattr(unconnected, "_value", lambda query: said.append(query) or 10)
+    monkeypatch.setattr(unconnected, "execute", said.append)
+    with unconnected.own_schema("trial") as name:
+        ranges = unconnected._key_ranges("t", "k")
+    assert ranges == ["k IS NOT NULL AND k < 10", "k >= 10 OR k IS NULL"]
+    paging = "SELECT k FROM t WHERE k IS NOT NULL ORDER BY k LIMIT 1 OFFSET 5"
+    assert said[-2:] == [paging, f"DROP SCHEMA `{name}`"]
