@@ -10,16 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import total_bytes
-from ledgersync.functions.patterns import compiles, respell_pattern
+from ledgersync.functions.columns import evaluated_once, total_bytes
+from ledgersync.functions.patterns import matches_pattern, plan_pattern
 from ledgersync.functions.terms import as_query, as_typed, contains_in_order
 from ledgersync.functions.text import fold_case, words
-from ledgersync.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, stack
-from ledgersync.session import checkpoint, spread
+from ledgersync.operators.joins import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    lookup,
+    stack,
+    tiled_join,
+)
+from ledgersync.session import as_table, checkpoint, spread
 
 # Long grams stay rare however large the catalogue grows; short ones serve short words.
 GRAM_WIDTHS = [0, 1, 2, 4, 6, 8, 12]
@@ -27,9 +34,28 @@ GRAM_WIDTHS = [0, 1, 2, 4, 6, 8, 12]
 _SELECTIVE_WIDTH = 4
 # A gram travels as a 64-bit hash, with at most a count beside it.
 _GRAM_BYTES = 24
+# Up to this many grams are named to the Parquet reader, which then skips the rest of an index.
+_GRAMS_BY_NAME = 1000
 
 
-def find_matches(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
+class IndexedCatalog(NamedTuple):
+    """The ``articles``, and the ``postings`` of all their grams as ``(gram, line_no)``."""
+
+    articles: DataFrame
+    postings: DataFrame
+
+
+Catalog = DataFrame | IndexedCatalog
+
+
+def index_catalog(articles: DataFrame) -> IndexedCatalog:
+    """Cut a catalogue into grams once, for many searches. A single search is quicker without."""
+    articles = as_table(articles)
+    postings = _occurrences(articles, GRAM_WIDTHS).repartition("gram").distinct()
+    return IndexedCatalog(articles, as_table(postings.sortWithinPartitions("gram")))
+
+
+def find_matches(requests: DataFrame, articles: Catalog, regex: bool = False) -> DataFrame:
     """Each distinct ``query`` of the requests' terms with every article that it hits.
 
     A term's words must occur in the raw line in order, in any case; a blank term hits everything.
@@ -38,7 +64,7 @@ def find_matches(requests: DataFrame, articles: DataFrame, regex: bool = False)
     """
     queries = requests.select(as_query("term", regex).alias("query")).distinct()
     hits = _pattern_hits(queries, articles) if regex else _literal_hits(queries, articles)
-    return hits.select("query", *articles.columns)
+    return hits.select("query", *_articles_of(articles).columns)
 
 
 def search_articles(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
@@ -49,7 +75,7 @@ def search_articles(requests: DataFrame, articles: DataFrame, regex: bool = Fals
     return hits.select("term", *articles.columns)
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     """The distinct words of a text, and the empty word, through which blank terms hit all."""
     return F.array_append(F.array_distinct(words(text, "^ ;")), "")
 
@@ -89,33 +115,48 @@ def _wanted_grams(queries: DataFrame) -> DataFrame:
     )
 
 
-def _postings(texts: DataFrame, wanted: DataFrame, n_bytes: Mapping[int, int]) -> DataFrame:
+def _articles_of(catalog: Catalog) -> DataFrame:
+    return catalog.articles if isinstance(catalog, IndexedCatalog) else catalog
+
+
+def _occurrences(articles: DataFrame, widths: list[int]) -> DataFrame:
+    """``(gram, line_no)`` for the grams of these widths in each line."""
+    word, width = F.col("word"), F.col("width")
+    return (
+        spread(articles.select("line_no", "line"), "line_no")
+        .select("line_no", F.explode(_words(fold_case("line"))).alias("word"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .where((width <= F.length(word)) & ((width > 0) | (word == "")))
+        .withColumn("start", F.explode(_starts(word, width)))
+        .select(_gram(word, F.col("start"), width), "line_no")
+    )
+
+
+def _postings(catalog: Catalog, wanted: DataFrame, n_bytes: Mapping[int, int]) -> DataFrame:
     """``(gram, line_no)`` for each wanted gram and line that holds it.
 
-    Lines are only cut into the widths in ``n_bytes``, which sizes the wanted grams of each. Narrow
-    grams are the bulk, but few different ones are wanted, so they are filtered where they arise.
+    Without an index, lines are only cut into the widths in ``n_bytes``, which sizes the wanted
+    grams of each. Narrow grams are the bulk, but few different ones are wanted, so they are
+    filtered where they arise.
     """
-    widths = sorted(n_bytes)
-    n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(map(n_bytes.get, widths)))
-    line_words = spread(texts, "line_no").select("line_no", F.explode(_words("text")).alias("word"))
-    word, width = F.col("word"), F.col("width")
 
-    def occurrences(widths: list[int]) -> DataFrame:
-        found = (
-            line_words.withColumn("width", F.explode(F.lit(widths)))
-            .where((width <= F.length(word)) & ((width > 0) | (word == "")))
-            .withColumn("start", F.explode(_starts(word, width)))
-            .select(_gram(word, F.col("start"), width), "line_no")
-        )
-        keys = wanted.where(width.isin(widths)).select("gram").distinct()
+    def only_wanted(found: DataFrame, widths: list[int]) -> DataFrame:
+        keys = wanted.where(F.col("width").isin(widths)).select("gram").distinct()
         keys = broadcast_if_small(keys, sum(map(n_bytes.get, widths)))
         return lookup(found, keys, "gram", "left_semi")
 
-    parts = (widths[:n_narrow], widths[n_narrow:])
-    return stack(occurrences(part) for part in parts if part).distinct()
+    widths = sorted(n_bytes)
+    if isinstance(catalog, IndexedCatalog):
+        if sum(n_bytes.values()) > _GRAMS_BY_NAME * _GRAM_BYTES:
+            return only_wanted(catalog.postings, widths)
+        grams = wanted.select("gram").distinct().take(_GRAMS_BY_NAME)
+        return catalog.postings.where(F.col("gram").isin([row.gram for row in grams]))
+    n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(map(n_bytes.get, widths)))
+    parts = filter(None, (widths[:n_narrow], widths[n_narrow:]))
+    return stack(only_wanted(_occurrences(catalog, part), part) for part in parts).distinct()
 
 
-def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
+def _near_hits(queries: DataFrame, catalog: Catalog) -> DataFrame:
     """Pair each query with the articles that hold the rarest gram of its ``needles``.
 
     The result has the other columns of both, and the article's case-folded line as ``text``.
@@ -125,8 +166,7 @@ def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
     per_width = sizes.take(len(GRAM_WIDTHS))
     gram_bytes = {width: n_grams * _GRAM_BYTES for width, n_grams, _ in per_width} or {0: 0}
     search_bytes = sum(n_bytes for _, _, n_bytes in per_width)
-    texts = articles.withColumn("text", fold_case("line"))
-    postings = checkpoint(_postings(texts, wanted, gram_bytes))
+    postings = checkpoint(_postings(catalog, wanted, gram_bytes))
 
     frequencies = broadcast_if_small(postings.groupBy("gram").count(), sum(gram_bytes.values()))
     rarest = F.min(F.struct(F.zeroifnull("count"), "gram")).alias("rarest")
@@ -136,20 +176,26 @@ def _near_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
         .agg(rarest, F.max("search").alias("search"))
         .select("rarest.gram", "search.*")
     )
-    candidates = postings.join(broadcast_if_small(anchored, search_bytes), "gram")
-    return candidates.join(texts, "line_no")
+    if search_bytes <= BROADCAST_BYTES:
+        candidates = postings.join(broadcast_if_small(anchored, search_bytes), "gram")
+    else:
+        # The empty gram, which stands in for a needle where there is none, is hot on both sides.
+        candidates = tiled_join(postings, checkpoint(anchored), "gram")
+    return candidates.join(_articles_of(catalog).withColumn("text", fold_case("line")), "line_no")
 
 
-def _literal_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
-    near_hits = _near_hits(queries.withColumn("needles", F.col("query")), articles)
+def _literal_hits(queries: DataFrame, catalog: Catalog) -> DataFrame:
+    near_hits = _near_hits(queries.withColumn("needles", F.col("query")), catalog)
     return near_hits.where(contains_in_order(F.col("text"), F.col("query")))
 
 
-def _pattern_hits(queries: DataFrame, articles: DataFrame) -> DataFrame:
-    patterns = queries.withColumn("java", respell_pattern(F.col("query"))).select(
-        "query",
-        F.when(compiles(F.col("java.regex")), F.col("java.regex")).alias("regex"),
-        fold_case("java.needles").alias("needles"),
+def _pattern_hits(queries: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each alternative of a pattern finds its own near-hits, on which the whole is then tested."""
+    searches = queries.withColumn("plan", plan_pattern(F.col("query"))).select(
+        "query", "plan.java", F.explode(F.transform("plan.needles", fold_case)).alias("needles")
     )
-    near_hits = _near_hits(patterns.where(F.isnotnull("regex")), articles)
-    return near_hits.where(F.regexp_like("line", "regex"))
+    # Sorted, each pattern is compiled once per task. The generator keeps the test above the sort.
+    near_hits = _near_hits(searches, catalog).drop("text").sortWithinPartitions("query")
+    is_hit = matches_pattern(*map(F.col, ("line", "query", "java")))
+    tested = near_hits.select("*", evaluated_once({"is_hit": is_hit}))
+    return tested.where("is_hit").dropDuplicates(["query", "line_no"])

@@ -76,6 +76,38 @@ def test_many_wildcards_do_not_stall_on_a_long_line():
     assert_rows(hits(terms, ["ab " * 3000 + "y z"], regex=True), "term", [(terms[2],)])
 
 
+def test_groups_neither_overflow_nor_stall_on_long_lines_beside_ordinary_terms():
+    lines = ["a;" * 10_000 + " y z", "a " * 10_000, "A3;Hazel nuts"]
+    expected = {r"^\([^;]\|;\)*$": [1, 2, 3], r"\(a\) a a a a z y": [], r"\(a\) a a a a y z": [1]}
+    expected |= {r"\(a*;*\)*z y": [], r"a;*a a;*a a;*a a;*a z y": [], "hazel nuts": [3]}
+    expected |= {r"^\(\(.\)\2\?\)*$": [1, 2, 3], r"\<\(y\|nut\)\>": [1], "a " * 4000: [1, 2]}
+    expected |= {r"\(a;\)\{2000\}": [1]}
+    found = hits(expected, lines, regex=True)
+    assert_rows(found, "term line_no", [(term, n) for term in expected for n in expected[term]])
+
+
+def test_alternatives_are_only_tested_on_lines_that_hold_one_of_them(monkeypatch):
+    lines = [f"A{n};item{n:04d} stock;1,00" for n in range(2000)]
+    forms = [r"item{0:04d}\|qqzx{0}", r"\(item{0:04d}\)", r"\(wwzy\|item\){0:04d}\( stock\)\+"]
+    terms = [forms[n % 3].format(n) for n in range(200)]
+    tested, pair_up = [], search._near_hits
+    monkeypatch.setattr(search, "_near_hits", lambda *a: tested.append(pair_up(*a)) or tested[0])
+    assert_rows(hits(terms, lines, regex=True), "term line_no", zip(terms, range(1, 201)))
+    assert tested[0].count() == 200
+
+
+@pytest.mark.parametrize("n_terms", [3, 300])
+def test_an_index_finds_the_same_without_cutting_lines_again(n_terms, monkeypatch):
+    monkeypatch.setattr(search, "_GRAMS_BY_NAME", 100)
+    rng = random.Random(4)
+    lines = noise(rng, 300, 40, "abcÖö; ")
+    requests = frame("term string", [(None,), *((excerpt(rng, x),) for x in lines[:n_terms])])
+    expected = bag(search.find_matches(requests, catalog(*lines)))
+    indexed = search.index_catalog(catalog(*lines))
+    monkeypatch.delattr(search, "_occurrences")
+    assert bag(search.find_matches(requests, indexed)) == expected
+
+
 def test_close_words_are_all_found_at_every_length(at_any_size):
     rng = random.Random(3)
 
