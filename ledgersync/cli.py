@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.jobs import accounts, invoicing, sync
+from ledgersync.jobs import accounts, invoicing, runs, sync
 from ledgersync.jobs.database_sync import Books, run_database_posting, run_database_sync
 from ledgersync.jobs.targets import ALL_TARGETS, SyncTarget
 from ledgersync.operators.links import POLICIES
@@ -62,7 +62,7 @@ OPTIONS = {
     },
     "--reload": {
         "action": "store_true",
-        "help": "start from the source's copy of the updated tables, not from the last result",
+        "help": "discard earlier results and start from the source's tables alone",
     },
     "--catalog": {"required": True, "help": "the article file, or a folder of its parts"},
     "--separator": {"default": ";", "help": "what separates the fields of the catalogue"},
@@ -71,6 +71,8 @@ OPTIONS = {
     "--action": {"default": USUAL_LINES.action, "help": "the action of new invoice lines"},
     "--income-account": {"default": USUAL_LINES.income_account, "help": "the account of new lines"},
     "--regex": {"action": "store_true", "help": "read search terms as basic regular expressions"},
+    "--complete": {"action": "store_true", "help": "carry out auto-complete on flagged lines"},
+    "--export": {"required": True, "help": "folder in which finished letters are published"},
     "--postings": {"required": True, "help": "Parquet path of the posting orders, or table:NAME"},
     "--feed": {"required": True, "help": "folder into which Parquet files keep arriving"},
     "--posting-feed": {"required": True, "help": "the same for posting orders"},
@@ -219,10 +221,12 @@ def fill_lines(call: Call) -> None:
     invoicing.run_line_fill(call.articles, requests, call.store, call.line_rules)
 
 
-@command(*_CATALOG, *_PLACES, *_LINE_RULES)
+@command(*_CATALOG, *_PLACES, *_LINE_RULES, "--complete")
 def append_entries(call: Call) -> None:
     """Fill in invoice lines and add them to the entries of invoices that are still open."""
-    invoicing.run_entry_append(call.articles, call.tables, call.store, call.line_rules)
+    invoicing.run_entry_append(
+        call.articles, call.tables, call.store, call.line_rules, call.complete
+    )
 
 
 @command(*_PLACES, "--reload")
@@ -246,6 +250,20 @@ def export_letters(call: Call) -> None:
     invoicing.run_letter_export(call.tables, call.store)
 
 
+@command(*_PLACES, "--on-duplicate")
+def sync_and_post(call: Call) -> None:
+    """Take in what the ledger has gained, sync all three books and post the invoices."""
+    runs.run_sync_and_post(call.tables, call.store, call.on_duplicate)
+
+
+@command(*_PLACES, "--export", *_LINE_RULES)
+def billing_run(call: Call) -> None:
+    """Refresh customers, add requested lines, post, and export the newly billed sales' letters."""
+    export = Store(call.spark, call.export)
+    billed = runs.run_billing(call.tables, call.store, export, call.line_rules)
+    billed.groupBy("letter").count().orderBy("letter").show()
+
+
 @command("book", *_FEED, *_PLACES, *_LINK, "--on-duplicate")
 def stream_sync(call: Call) -> StreamingQuery:
     """Keep one book and its audit current from a feed of CRM edits."""
@@ -288,8 +306,8 @@ def stream_lines(call: Call) -> StreamingQuery:
 @command(*_FEED, *_PLACES)
 def stream_postings(call: Call) -> StreamingQuery:
     """Apply a feed of posting orders to the invoices."""
-    postings, invoices = call.stream("invoice_postings"), call.tables["invoices"]
-    return invoice_streams.post_continuously(postings, invoices, call.store, call.every)
+    postings = call.stream("invoice_postings")
+    return invoice_streams.post_continuously(postings, call.tables, call.store, call.every)
 
 
 @command(*_FEED, "--target")
@@ -329,7 +347,8 @@ def tables(call: Call) -> None:
     """List the current tables of a target and the Parquet folders that hold them."""
     version = call.store.current()
     for name in sorted(version):
-        print(name, *version.folders(name), sep="\t")
+        places = ["(amended; compact first)"] if version.is_amended(name) else version.folders(name)
+        print(name, *places, sep="\t")
 
 
 @command("table_name", "--target", "--rows")

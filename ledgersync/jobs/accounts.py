@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.jobs.sync import require_same_marker, starting_tables
+from ledgersync.jobs.intake import Footing, starting_tables
+from ledgersync.jobs.sync import require_same_marker
 from ledgersync.jobs.targets import LedgerTarget
+from ledgersync.operators.changes import Revision
 from ledgersync.operators.flat_sync import pending_updates, sync_ledger
 from ledgersync.operators.history import (
     VERSION_ORDER,
@@ -14,8 +16,8 @@ from ledgersync.operators.history import (
     current_accounts,
     merge_snapshot,
 )
-from ledgersync.operators.increments import apply_edits
-from ledgersync.operators.joins import last_per_key, stack, update_from
+from ledgersync.operators.increments import affected_accounts, edited_accounts
+from ledgersync.operators.joins import last_per_key, update_from
 from ledgersync.operators.links import parse_notes
 from ledgersync.operators.merging import merge_duplicates
 from ledgersync.session import checkpoint
@@ -24,15 +26,17 @@ from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.sources.tables import Tables
 
 
-def run_snapshot_merge(source: Tables, store: Store) -> DataFrame:
-    """Merge the change feed, or any slice of it, into the stored snapshot and return that.
-
-    ``change_type`` tells what this run did to each account.
-    """
+def write_snapshot(source: Tables, draft: Draft) -> None:
+    """Merge the change feed, or any slice of it, into the stored ``crm_accounts``."""
     accounts, changes = source.read("crm_accounts", "crm_account_changes")
+    stored = draft.get("crm_accounts", accounts).drop("change_type")
+    draft.replace(crm_accounts=merge_snapshot(stored, changes))
+
+
+def run_snapshot_merge(source: Tables, store: Store) -> DataFrame:
+    """Publish and return the merged snapshot. ``change_type`` tells what this run did to a row."""
     with store.publish() as draft:
-        stored = draft.get("crm_accounts", accounts).drop("change_type")
-        draft.replace(crm_accounts=merge_snapshot(stored, changes))
+        write_snapshot(source, draft)
     return draft["crm_accounts"]
 
 
@@ -47,35 +51,40 @@ def run_address_history(source: Tables, store: Store) -> DataFrame:
 def run_incremental_sync(source: Tables, store: Store, target: LedgerTarget) -> DataFrame:
     """Apply only the updates caused by edits since the last run, and return them.
 
-    An empty store first gets a full sync from the snapshot. After that, only numbers that an
-    edited account claims or gave up are synced again. Without new edits nothing is written.
+    An empty store, or one whose ledger has changed, first gets a full sync without the new edits.
+    After that, only numbers that an edited account claims or gave up are synced again, and only
+    changed rows are written. Without new edits nothing is.
     """
-    ledger = target.ledger
+    ledger, accounts = target.ledger, target.accounts_table
     changes = parse_notes(source["crm_account_changes"], target.link)
+    footing = Footing(f"{target.name}_edits", [source[ledger.table]], [accounts, ledger.table])
     with store.publish() as draft:
         require_same_marker(draft, target)
-        if target.accounts_table not in draft:
-            _write_first_sync(source, draft, target)
+        if not footing.holds(draft):
+            _write_full_sync(source, draft, target)
+            footing.record(draft)
     with store.publish() as draft:
-        stored, parties = draft[target.accounts_table], draft[ledger.table]
-        edits = checkpoint(_newer_than_stored(changes, stored))
+        edits = checkpoint(_newer_than_stored(changes, draft[accounts]))
         if edits.isEmpty():
-            return pending_updates(edits, parties, ledger)
-        increment = apply_edits(stored, edits, target.link)
-        touched, others = increment.split_target(parties, target.link)
-        updates = pending_updates(increment.after, touched, ledger)
-        draft.replace(last_updates=updates, **{target.accounts_table: increment.accounts})
+            return pending_updates(edits, draft[ledger.table], ledger)
+        edited = edited_accounts(draft[accounts], edits)
+        draft.amend(**{accounts: edited})
+        increment = affected_accounts(draft[accounts], edited, target.link)
+        touched = increment.holders(draft[ledger.table], target.link)
+        draft.replace(last_updates=pending_updates(increment.after, touched, ledger))
         new_values = draft["last_updates"].drop("account_id", "n_changed")
         updated = update_from(touched, new_values, "guid")
-        draft.replace(**{ledger.table: stack([others, updated])})
+        draft.amend(**{ledger.table: Revision(["guid"], touched, updated)})
+        footing.record(draft)
     return draft["last_updates"]
 
 
-def _write_first_sync(source: Tables, draft: Draft, target: LedgerTarget) -> None:
-    unversioned = {"ts": F.lit(None).cast(TIME), "seq": F.lit(None).cast(LONG)}
-    snapshot = parse_notes(source["crm_accounts"], target.link).withColumns(unversioned)
-    before = starting_tables(source, draft, target.tables)
-    draft.replace(**{target.accounts_table: snapshot})
+def _write_full_sync(source: Tables, draft: Draft, target: LedgerTarget) -> None:
+    if target.accounts_table not in draft:
+        unversioned = {"ts": F.lit(None).cast(TIME), "seq": F.lit(None).cast(LONG)}
+        snapshot = parse_notes(source["crm_accounts"], target.link).withColumns(unversioned)
+        draft.replace(**{target.accounts_table: snapshot})
+    before = starting_tables(source, draft, target)
     draft.replace(**target.sync(draft[target.accounts_table], before, "first"))
 
 
@@ -89,13 +98,11 @@ def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def run_account_merge(source: Tables, store: Store) -> Version:
     """Fold duplicate accounts into one each and sync both ledgers from the result.
 
-    Publishes ``merged_accounts``, the ``account_redirects`` from every duplicate to its survivor,
-    and both ledger tables. The CRM itself is not written to.
+    Publishes both ledger tables, the ``account_redirects`` from every duplicate to its survivor,
+    and ``merged_accounts``, which other jobs accept as ``crm_accounts``. The CRM is not written to.
     """
     ledgers = source.ledgers()
-    links = [ledger.link for ledger in ledgers]
-    accounts, changes = source.read("crm_accounts", "crm_account_changes")
-    current = current_accounts(parse_notes(accounts, *links), parse_notes(changes, *links))
+    current = current_accounts(*source.read("crm_accounts", "crm_account_changes"))
     merged, redirects = merge_duplicates(checkpoint(current), ledgers)
     with store.publish() as draft:
         draft.replace(merged_accounts=merged, account_redirects=redirects)

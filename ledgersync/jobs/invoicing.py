@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import billed_state
-from ledgersync.jobs.sync import starting_tables
+from ledgersync.jobs.intake import starting_invoices, take_in_entries
 from ledgersync.operators import invoice_lines
 from ledgersync.operators.articles import ARTICLE_FIELDS
 from ledgersync.operators.billing import invoice_letters
@@ -15,9 +15,10 @@ from ledgersync.operators.flat_sync import sync_customers
 from ledgersync.operators.joins import lookup, stack
 from ledgersync.operators.keys import allocate_keys
 from ledgersync.operators.ordered import number_rows
-from ledgersync.operators.postings import post_invoices, stray_postings
+from ledgersync.operators.postings import post_with_ids, stray_postings, winning_postings
+from ledgersync.operators.search import Catalog
 from ledgersync.presets import USUAL_LINES, LineRules
-from ledgersync.session import checkpoint
+from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.schemas import SCHEMAS
 from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.sources.tables import Tables
@@ -43,7 +44,7 @@ def run_request_validation(requests: DataFrame, store: Store) -> Version:
 
 
 def write_filled_lines(
-    draft: Draft, requests: DataFrame, articles: DataFrame, rules: LineRules
+    draft: Draft, requests: DataFrame, articles: Catalog, rules: LineRules
 ) -> None:
     """Add each new request to ``invoice_lines``, ``previews`` or ``rejected_requests``."""
     decided = [draft.get(name) for name in ("invoice_lines", "previews", "rejected_requests")]
@@ -78,50 +79,79 @@ def fill_outcomes(version: Version) -> DataFrame:
     return stack(outcomes).select("request_id", "status", *line)
 
 
+def write_entries(
+    draft: Draft, articles: DataFrame, source: Tables, rules: LineRules, complete: bool
+) -> None:
+    """The work of ``run_entry_append``, as part of a larger publication."""
+    requests, _, _ = source.read("line_requests", "invoices", "invoice_entries")
+    decided = draft.existing("appended_lines", "refused_lines", "rejected_requests")
+    fresh = unseen_rows(requests, "request_id", *decided)
+    resolved, invoices, _ = side_by_side(
+        draft.spark,
+        lambda: checkpoint(invoice_lines.resolve_requests(fresh, articles, rules.regex)),
+        lambda: starting_invoices(source, draft),
+        lambda: take_in_entries(source, draft),
+    )
+    outcome = F.when(billed_state() == "open", "appended").otherwise("posted")
+    outcomes = invoices.select("guid", outcome).toDF("invoice_guid", "outcome")
+    lines = lookup(invoice_lines.catalog_lines(resolved, rules), outcomes, "invoice_guid")
+    lines = checkpoint(lines.fillna({"outcome": "unknown_invoice"}))
+    accepted, entries = F.col("outcome") == "appended", draft["invoice_entries"]
+    taken = entries.select("entry_id")
+    numbered = allocate_keys(lines.where(accepted), taken, ["request_id"], "entry_id")
+    if complete:
+        appended = invoice_lines.complete_lines(numbered, entries)
+    else:
+        origin = F.when(~F.col("autocomplete"), "catalog"), F.lit(None).cast("long")
+        sourced = numbered.withColumns(dict(zip(("source", "source_id"), origin)))
+        appended = invoice_lines.leave_open(sourced)
+    appended = checkpoint(appended.withColumnRenamed("ts", "entry_ts"))
+    draft.append(
+        invoice_entries=appended.select(SCHEMAS["invoice_entries"].names),
+        appended_lines=appended,
+        refused_lines=invoice_lines.leave_open(lines.where(~accepted)),
+        rejected_requests=invoice_lines.rejected_requests(resolved),
+    )
+
+
 def run_entry_append(
-    articles: DataFrame, source: Tables, store: Store, rules: LineRules = USUAL_LINES
+    articles: DataFrame,
+    source: Tables,
+    store: Store,
+    rules: LineRules = USUAL_LINES,
+    complete: bool = False,
 ) -> Version:
     """Append the filled lines to the store's copy of ``invoice_entries``, each request once.
 
-    Lines for unknown or posted invoices go to ``refused_lines``. ``appended_lines`` records which
-    request became which entry, in the same publication as the entry itself.
+    Lines flagged for auto-complete get action, account and price only with ``complete``. Lines for
+    unknown or posted invoices go to ``refused_lines``, and requests that give no line go to
+    ``rejected_requests``. ``appended_lines`` records which request became which entry.
     """
-    requests, invoices, entries = source.read("line_requests", "invoices", "invoice_entries")
     with store.publish() as draft:
-        decided = [draft.get(name) for name in ("appended_lines", "refused_lines")]
-        fresh = unseen_rows(requests, "request_id", *decided)
-        resolved = invoice_lines.resolve_requests(fresh, articles, rules.regex)
-        filled = invoice_lines.build_invoice_lines(resolved, rules)
-        outcome = F.when(billed_state() == "open", "appended").otherwise("posted")
-        outcomes = invoices.select("guid", outcome).toDF("invoice_guid", "outcome")
-        lines = checkpoint(
-            lookup(filled, outcomes, "invoice_guid").fillna({"outcome": "unknown_invoice"})
-        )
-        if "invoice_entries" not in draft:
-            draft.replace(invoice_entries=entries)
-        elif "appended_lines" in draft and lines.isEmpty():
-            return draft
-        accepted = F.col("outcome") == "appended"
-        taken = draft["invoice_entries"].select("entry_id")
-        appended = allocate_keys(lines.where(accepted), taken, ["request_id"], "entry_id")
-        new_entries = appended.withColumnRenamed("ts", "entry_ts")
-        draft.append(
-            invoice_entries=new_entries.select(SCHEMAS["invoice_entries"].names),
-            appended_lines=appended,
-            refused_lines=lines.where(~accepted),
-        )
+        write_entries(draft, articles, source, rules, complete)
     return draft
 
 
+def write_postings(draft: Draft, invoices: DataFrame, postings: DataFrame) -> None:
+    """Post invoices from new orders and from all that the store has received before.
+
+    The newest order of each number is kept in ``winning_postings``, so that an older one in a later
+    run loses. Orders that address no invoice wait in ``stray_postings`` until one appears.
+    """
+    winners = winning_postings(stack([postings, *draft.existing("winning_postings")]))
+    strays = stray_postings(invoices, stack([postings, *draft.existing("stray_postings")]))
+    draft.replace(
+        invoices=post_with_ids(invoices, winners), winning_postings=winners, stray_postings=strays
+    )
+
+
 def run_posting(source: Tables, store: Store, reload: bool = False) -> DataFrame:
-    """Publish and return the posted invoices. Orders that address none go to ``stray_postings``."""
-    postings = source["invoice_postings"]
+    """Publish and return the posted invoices. ``reload`` discards earlier results and orders."""
+    _, postings = source.read("invoices", "invoice_postings")
     with store.publish() as draft:
-        invoices = starting_tables(source, draft, ["invoices"], reload)["invoices"]
-        draft.replace(
-            invoices=post_invoices(invoices, postings),
-            stray_postings=stray_postings(invoices, postings),
-        )
+        if reload:
+            draft.forget("invoices", "winning_postings", "stray_postings")
+        write_postings(draft, starting_invoices(source, draft), postings)
     return draft["invoices"]
 
 

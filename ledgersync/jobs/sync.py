@@ -1,17 +1,17 @@
 """Batch syncs from the CRM to the ledger and the contact book.
 
-A job takes a target table from the source the first time and from its own store afterwards, so
-that repeated runs update it as if in place. ``reload`` starts from the source again, for example
-from a fresh export of the ledger.
+Repeated runs update a store's tables as if in place, and take in what the source has gained or
+changed meanwhile; see ``intake``. ``reload`` discards earlier results and starts from the source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.jobs.intake import starting_tables
 from ledgersync.jobs.targets import ALL_TARGETS, SyncTarget, TableSet
 from ledgersync.operators.audit import audit_report
 from ledgersync.operators.changes import changed_rows
@@ -22,13 +22,6 @@ from ledgersync.sources.store import Draft, Store, Version
 from ledgersync.sources.tables import Tables
 
 
-def starting_tables(
-    source: Tables, stored: Version, names: Iterable[str], reload: bool = False
-) -> TableSet:
-    """The state of the named tables that a run starts from."""
-    return {name: stored[name] if name in stored and not reload else source[name] for name in names}
-
-
 def require_same_marker(draft: Draft, target: SyncTarget) -> None:
     """Stored accounts keep their refs but not their notes, so they cannot follow a new marker."""
     marker = f"{target.link.marker!r} and {target.link.width} characters"
@@ -38,12 +31,17 @@ def require_same_marker(draft: Draft, target: SyncTarget) -> None:
 
 
 def write_sync(
-    draft: Draft, target: SyncTarget, accounts: DataFrame, before: TableSet, on_duplicate: str
+    draft: Draft,
+    target: SyncTarget,
+    accounts: DataFrame,
+    source: Tables,
+    before: TableSet,
+    on_duplicate: str,
 ) -> None:
-    """Write a target's reports and its synced tables from one state of the accounts."""
+    """From one state of the accounts, audit against the source and sync the tables ``before``."""
     side_by_side(
         draft.spark,
-        lambda: draft.replace(**target.reports(accounts, before[target.numbered_table])),
+        lambda: draft.replace(**target.reports(accounts, source[target.numbered_table])),
         lambda: draft.replace(**target.sync(accounts, before, on_duplicate)),
     )
 
@@ -66,10 +64,14 @@ def run_sync(
     reload: bool = False,
 ) -> Version:
     """Audit and sync one target, and publish all of its tables and reports together."""
+    source.read("crm_accounts", *target.tables)
     with store.publish() as draft:
-        before = starting_tables(source, draft, target.tables, reload)
-        accounts = checkpoint(parse_notes(source["crm_accounts"], target.link))
-        write_sync(draft, target, accounts, before, on_duplicate)
+        accounts, before = side_by_side(
+            store.spark,
+            lambda: checkpoint(parse_notes(source["crm_accounts"], target.link)),
+            lambda: starting_tables(source, draft, target, reload),
+        )
+        write_sync(draft, target, accounts, source, before, on_duplicate)
     return draft
 
 
@@ -103,14 +105,14 @@ def run_scheduled_sync(
             draft.notes.update(open_targets=[target.name for target in targets], reload=reload)
             draft.notes["run_no"] = draft.notes.get("run_no", 0) + 1
         pending = [target for target in targets if target.name in draft.notes["open_targets"]]
-        names = [name for target in pending for name in target.tables]
-        before = starting_tables(source, draft, names, draft.notes["reload"])
+        source.read(*(name for target in pending for name in target.tables))
         if is_new_run:
             links = [target.link for target in targets]
             draft.replace(run_accounts=parse_notes(source["crm_accounts"], *links))
     for target in pending:
         with store.publish() as draft:
-            write_sync(draft, target, draft["run_accounts"], before, on_duplicate)
+            before = starting_tables(source, draft, target, draft.notes["reload"])
+            write_sync(draft, target, draft["run_accounts"], source, before, on_duplicate)
             counts = stack(_tally(n, before[n], draft[n], target.key) for n in target.tables)
             draft.append(sync_runs=counts.withColumn("run_no", F.lit(draft.notes["run_no"])))
             draft.notes["open_targets"].remove(target.name)

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import ledger_columns
 from ledgersync.operators.audit import audit_report
-from ledgersync.operators.changes import changed_rows
-from ledgersync.operators.contact_sync import ADDRESS_FIELDS, match_contacts, sync_contacts
+from ledgersync.operators.changes import Revision, changed_rows
+from ledgersync.operators.contact_sync import (
+    ADDRESS_FIELDS,
+    ContactBook,
+    match_contacts,
+    sync_contacts,
+)
 from ledgersync.operators.flat_sync import pending_updates, sync_ledger
-from ledgersync.operators.increments import Increment, revise_report
-from ledgersync.operators.joins import stack
+from ledgersync.operators.increments import Increment, resync_contacts
 from ledgersync.operators.links import extract_links
 from ledgersync.presets import CONTACT_LINK, CUSTOMERS, VENDORS, Ledger, LinkSpec
 
 TableSet = Mapping[str, DataFrame]
+Revisions = Mapping[str, Revision]
 
 UNMATCHED_LINKS = "unmatched_contact_links"
 
@@ -63,9 +68,9 @@ class SyncTarget(ABC):
     def sync(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
         """The target's tables after a sync."""
 
-    def resync(self, increment: Increment, before: TableSet, on_duplicate: str) -> TableSet:
-        """The same as ``sync``, for tables that were in step before the increment."""
-        return self.sync(increment.accounts, before, on_duplicate)
+    @abstractmethod
+    def resync(self, increment: Increment, stored: TableSet, on_duplicate: str) -> Revisions:
+        """What ``sync`` would change in tables that were in step before the increment."""
 
     def changes(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
         """Per table the key, ``change_type``, ``n_changed`` and owned columns of changed rows."""
@@ -79,13 +84,13 @@ class SyncTarget(ABC):
         """What is published along with a sync: the link audit."""
         return {self.audit_table: audit_report(accounts, numbered, self.link)}
 
-    def revised_reports(self, increment: Increment, stored: TableSet) -> TableSet:
-        """The same as ``reports``, from those that were stored before the increment."""
-        holders, _ = increment.split_target(stored[self.numbered_table], self.link)
+    def revised_reports(self, increment: Increment, numbered: DataFrame) -> Revisions:
+        """What an increment changes in the ``reports``."""
+        holders = increment.holders(numbered, self.link)
         outdated = self.reports(increment.before, holders)
         keys = {self.audit_table: ["check_no", "subject"], UNMATCHED_LINKS: ["account_id"]}
         return {
-            name: revise_report(stored[name], outdated[name], fresh, keys[name])
+            name: Revision(keys[name], outdated[name], fresh)
             for name, fresh in self.reports(increment.after, holders).items()
         }
 
@@ -102,10 +107,10 @@ class LedgerTarget(SyncTarget):
         name = self.ledger.table
         return {name: sync_ledger(accounts, before[name], self.ledger, on_duplicate)}
 
-    def resync(self, increment: Increment, before: TableSet, on_duplicate: str) -> TableSet:
-        touched, others = increment.split_target(before[self.ledger.table], self.link)
+    def resync(self, increment: Increment, stored: TableSet, on_duplicate: str) -> Revisions:
+        touched = increment.holders(stored[self.ledger.table], self.link)
         synced = sync_ledger(increment.after, touched, self.ledger, on_duplicate)
-        return {self.ledger.table: stack([others, synced])}
+        return {self.ledger.table: Revision([self.key], touched, synced)}
 
     def changes(self, accounts: DataFrame, before: TableSet, on_duplicate: str) -> TableSet:
         name = self.ledger.table
@@ -115,7 +120,7 @@ class LedgerTarget(SyncTarget):
 
 
 class ContactTarget(SyncTarget):
-    """The contact book. Different numbers may share rows there, so it is synced as a whole."""
+    """The contact book. Different numbers may share rows there, and missing rows are created."""
 
     def __init__(self) -> None:
         owned = ("company", "fk_address", "fk_alternatecontact")
@@ -126,6 +131,10 @@ class ContactTarget(SyncTarget):
         book = sync_contacts(accounts, before["contacts"], before["addresses"], on_duplicate)
         return book._asdict()
 
+    def resync(self, increment: Increment, stored: TableSet, on_duplicate: str) -> Revisions:
+        book = ContactBook(stored["contacts"], stored["addresses"])
+        return dict(zip(book._fields, resync_contacts(increment, book, on_duplicate)))
+
     def reports(self, accounts: DataFrame, numbered: DataFrame) -> TableSet:
         """The link audit, and the links that match no Debitor or several."""
         matches = match_contacts(extract_links(accounts, self.link), numbered)

@@ -61,13 +61,10 @@ def audit_type_mismatch(accounts: DataFrame, spec: LinkSpec) -> DataFrame:
 
 
 def audit_duplicate_links(links: DataFrame, spec: LinkSpec) -> DataFrame:
-    """An error for each ref of several accounts, naming them all in id order.
-
-    A list of millions of accounts does not fit one row and continues in further ones.
-    """
+    """One error for each ref of several accounts, naming them all in id order."""
     keyed = links.withColumn(KEY, match_key("ref"))
-    lists = list_in_order(keyed, KEY, ["account_id"], _as_one_link, _as_one_link)
-    shared = lists.where(F.col("n_items") > 1).select("n_items", "packed.*")
+    lists = list_in_order(keyed, KEY, ["account_id"], _as_one_link, _as_one_link, at_least=2)
+    shared = lists.select("n_items", "packed.*")
     details = ("n_items", "ref", "account_name", "account_id")
     return _findings(shared, spec, DUPLICATE, "ref", *details)
 

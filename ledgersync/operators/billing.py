@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import LETTER_LINES
 from ledgersync.functions.billing import amount_or_zero, billed_state, entry_amount, is_digits
-from ledgersync.functions.columns import count_or_zero, labels_that_hold
+from ledgersync.functions.columns import count_or_zero, how_many, labels_that_hold, named
 from ledgersync.functions.text import is_blank
 from ledgersync.operators.flat_sync import with_incoming
-from ledgersync.operators.joins import lookup
+from ledgersync.operators.joins import lookup, sparse_lookup
 from ledgersync.operators.lists import list_in_order
 from ledgersync.operators.ordered import previous, scan_in_blocks
 from ledgersync.presets import CUSTOMERS
@@ -32,27 +32,19 @@ def sales_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def with_totals(sales: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add each invoice's ``total``, and ``n_unpriced``, the entries that could not be summed."""
+    """Add each invoice's ``total`` and ``n_lines``, of which ``n_unpriced`` cannot be summed."""
+    counts = {"n_lines": F.count("*"), "n_unpriced": F.count_if(F.isnull("amount"))}
     totals = (
         entries.select("invoice_guid", entry_amount().alias("amount"))
         .groupBy("invoice_guid")
-        .agg(F.count_if(F.isnull("amount")).alias("n_unpriced"), F.sum("amount").alias("total"))
+        .agg(*named(counts), F.sum("amount").alias("total"))
     )
-    filled = {"n_unpriced": count_or_zero("n_unpriced"), "total": amount_or_zero("total")}
+    filled = {name: count_or_zero(name) for name in counts} | {"total": amount_or_zero("total")}
     return sales.join(totals, "invoice_guid", "left").withColumns(filled)
 
 
-def invoice_letters(invoices: DataFrame, entries: DataFrame, customers: DataFrame) -> DataFrame:
-    """What each sales letter needs: address block, lines in entry order and total.
-
-    ``part`` is 0, unless an invoice has millions of lines and continues in further records.
-    """
-    letter = F.array(*(f"addr_{line}" for line in LETTER_LINES))
-    recipients = customers.select(
-        F.col("guid").alias("owner_guid"),
-        F.col("id").alias("customer_id"),
-        F.array_join(F.filter(letter, lambda line: ~is_blank(line)), "\n").alias("address_block"),
-    )
+def with_lines(sales: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``lines``: description, quantity and price of all of an invoice's entries, in order."""
     printed = ["description", "quantity", "price"]
     order = ["entry_ts", "entry_id"]
     assigned = entries.where(F.isnotnull("invoice_guid")).select("invoice_guid", *order, *printed)
@@ -62,21 +54,52 @@ def invoice_letters(invoices: DataFrame, entries: DataFrame, customers: DataFram
         order,
         pack=lambda lines: F.transform(lines, lambda line: line.dropFields(*order)),
     )
-    letters = lookup(sales_invoices(invoices), recipients, "owner_guid", "inner")
-    return (
-        with_totals(letters, entries)
-        .join(lists, "invoice_guid", "left")
-        .select(
-            "invoice_guid",
-            "invoice_id",
-            "customer_id",
-            "address_block",
-            F.coalesce("packed", F.array()).alias("lines"),
-            "n_unpriced",
-            "total",
-            count_or_zero("part"),
-        )
+    lines = F.coalesce("packed", F.array()).alias("lines")
+    return sales.join(lists, "invoice_guid", "left").select(*sales.columns, lines)
+
+
+def _recipients(customers: DataFrame) -> DataFrame:
+    letter = F.array(*(f"addr_{line}" for line in LETTER_LINES))
+    return customers.select(
+        F.col("guid").alias("owner_guid"),
+        F.col("id").alias("customer_id"),
+        F.array_join(F.filter(letter, lambda line: ~is_blank(line)), "\n").alias("address_block"),
+        (how_many(map(is_blank, ESSENTIAL_LINES)) == 0).alias("is_deliverable"),
+    )
+
+
+def invoice_letters(invoices: DataFrame, entries: DataFrame, customers: DataFrame) -> DataFrame:
+    """What each sales letter needs, in one row: address block, lines in entry order and total."""
+    letters = lookup(sales_invoices(invoices), _recipients(customers), "owner_guid", "inner")
+    return with_lines(with_totals(letters, entries), entries).select(
+        "invoice_guid", "invoice_id", "customer_id", "address_block", "lines", "n_unpriced", "total"
+    )
+
+
+def newly_billed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sales that are billed ``after`` posting but were not before, with ``posting_id``."""
+    is_billed = billed_state() == "billed"
+    sales = after.where(is_billed & (F.col("owner_type") == CUSTOMERS.owner_type))
+    fresh = sales.join(before.where(~is_billed), "guid", "left_semi")
+    return fresh.select(
+        F.col("guid").alias("invoice_guid"),
+        F.col("id").alias("invoice_id"),
+        "owner_guid",
+        "posting_id",
+    )
+
+
+def letter_checks(sales: DataFrame, entries: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add recipient, totals and ``letter``: ``ready``, or the first reason why it cannot go out."""
+    letter = (
+        F.when(F.isnull("is_deliverable"), "no_customer")
+        .when(~F.col("is_deliverable"), "no_address")
+        .when(F.col("n_lines") == 0, "no_lines")
+        .when(F.col("n_unpriced") > 0, "unpriced")
+        .otherwise("ready")
     )
+    addressed = sparse_lookup(sales, _recipients(customers), "owner_guid", "invoice_guid")
+    return with_totals(addressed, entries).withColumn("letter", letter).drop("is_deliverable")
 
 
 def undeliverable_invoices(

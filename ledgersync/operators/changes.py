@@ -2,13 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import how_many
 from ledgersync.operators.joins import as_list, stack
 
 
+class Revision(NamedTuple):
+    """Some rows of a table as they were and are now. The ``key`` is unique and never null."""
+
+    key: Sequence[str]
+    before: DataFrame
+    after: DataFrame
+
+    def differences(self, columns: Sequence[str]) -> DataFrame:
+        """The keys at which the two differ, each with its new ``row``: null if it is gone."""
+        old = self.before.select(*self.key, F.struct(*columns).alias("old"))
+        new = self.after.select(*self.key, F.struct(*columns).alias("row"))
+        return old.join(new, list(self.key), "full").where(~F.equal_null("old", "row")).drop("old")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any row of a table, but not with their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    return str(rows.agg(F.sum(hashes)).first()[0])
+
+
+def take_in(
+    stored: DataFrame,
+    source: DataFrame,
+    key: str,
+    owned: Collection[str],
+    links: Collection[str] = (),
+) -> DataFrame:
+    """The rows of both tables. A row of both is the source's, but for its ``owned`` columns.
+
+    Among those, ``links`` follow the source wherever it has one.
+    """
+    both = stack([source.withColumn("_is_new", F.lit(True)), stored])
+    columns = both.drop("_is_new").columns
+    old, new = (
+        both.where(test).select(key, F.struct(*columns).alias(name))
+        for name, test in (("_old", F.isnull("_is_new")), ("_new", F.isnotnull("_is_new")))
+    )
+
+    def value(name: str) -> Column:
+        if name in links:
+            return F.coalesce(F.col("_new")[name], F.col("_old")[name])
+        return (F.coalesce("_old", "_new") if name in owned else F.coalesce("_new", "_old"))[name]
+
+    return old.join(new, key, "full").select(*(value(name).alias(name) for name in columns))
+
+
+def clashing_rows(stored: DataFrame, source: DataFrame, created: DataFrame, key: str) -> DataFrame:
+    """The source's rows that have the key of a ``created`` stored row, but other values."""
+    ours, theirs = (rows.join(created, key, "left_semi") for rows in (stored, source))
+    return changed_rows(ours, theirs, key).select(source.columns)
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The new and the different rows of ``after``, with ``change_type`` and ``n_changed``.
 

@@ -92,21 +92,41 @@ def new_shipping_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     return allocate_keys(wanting, taken, ["id"], "fk_alternatecontact")
 
 
-def ensure_shipping_contacts(
-    contacts: DataFrame, updates: DataFrame
+def _add_shipping_contacts(
+    contacts: DataFrame, updates: DataFrame, all_contacts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Create the empty shipping contacts that are needed, and link both tables' rows to them."""
-    linked = new_shipping_contacts(contacts, updates)
-    extended = stack([contacts, linked.select(F.col("fk_alternatecontact").alias("id"))])
+    """The contacts with the needed shipping contacts added, and the updates linked to those."""
+    linked = new_shipping_contacts(all_contacts, updates)
     return (
-        update_from(extended, linked.select("id", "fk_alternatecontact"), "id"),
+        stack([contacts, linked.select(F.col("fk_alternatecontact").alias("id"))]),
         stack([updates.where(~_lacks_shipping_contact()), linked]),
     )
 
 
-def set_contact_company(contacts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The contacts with ``company`` set from ``updates``, which has one row per ``id``."""
-    return update_from(contacts, updates.select("id", "company"), "id")
+def ensure_shipping_contacts(
+    contacts: DataFrame, updates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Create the empty shipping contacts that are needed, and link both tables' rows to them."""
+    contacts, updates = _add_shipping_contacts(contacts, updates, contacts)
+    return update_from(contacts, updates.select("id", "fk_alternatecontact"), "id"), updates
+
+
+def set_contact_company(contacts: DataFrame, updates: DataFrame, *along: str) -> DataFrame:
+    """Set ``company``, and any columns ``along`` with it, from one update per ``id``."""
+    return update_from(contacts, updates.select("id", "company", *along), "id")
+
+
+def _write_addresses(
+    addresses: DataFrame, writes: DataFrame, whole: ContactBook
+) -> tuple[DataFrame, DataFrame]:
+    """The addresses after the writes, and the writes, each with the ``fk_address`` it went to."""
+    taken = whole.addresses.select("id").union(whole.contacts.select("fk_address"))
+    created = allocate_keys(writes.where(F.isnull("fk_address")), taken, ["id"], "fk_address")
+    housed = writes.where(F.isnotnull("fk_address"))
+    as_address = [F.col("fk_address").alias("id"), *ADDRESS_FIELDS]
+    rewritten = first_per_key(housed.select(*as_address, "precedence"), "id", ["precedence"])
+    updated = update_from(addresses, rewritten.drop("precedence"), "id")
+    return stack([updated, created.select(as_address)]), stack([housed, created])
 
 
 def upsert_contact_address(
@@ -118,45 +138,52 @@ def upsert_contact_address(
     contacts share an address, the lowest precedence wins.
     """
     writes = updates.join(contacts.select("id", "fk_address"), "id")
-    taken = addresses.select("id").union(contacts.select("fk_address"))
-    homeless = writes.where(F.isnull("fk_address")).select("id", *ADDRESS_FIELDS)
-    created = allocate_keys(homeless, taken, ["id"], "fk_address")
-
-    as_address = [F.col("fk_address").alias("id"), *ADDRESS_FIELDS]
-    competing = writes.where(F.isnotnull("fk_address")).select(*as_address, "precedence")
-    rewritten = first_per_key(competing, "id", ["precedence"]).drop("precedence")
-    return ContactBook(
-        update_from(contacts, created.select("id", "fk_address"), "id"),
-        stack([update_from(addresses, rewritten, "id"), created.select(as_address)]),
-    )
+    addresses, writes = _write_addresses(addresses, writes, ContactBook(contacts, addresses))
+    return ContactBook(update_from(contacts, writes.select("id", "fk_address"), "id"), addresses)
 
 
 def sync_contacts(
-    accounts: DataFrame, contacts: DataFrame, addresses: DataFrame, on_duplicate: str = "first"
+    accounts: DataFrame,
+    contacts: DataFrame,
+    addresses: DataFrame,
+    on_duplicate: str = "first",
+    whole: ContactBook | None = None,
 ) -> ContactBook:
-    """The contact book with every linked Debitor and its shipping contact brought up to date."""
+    """The contact book with every linked Debitor and its shipping contact brought up to date.
+
+    This equals ``ensure_shipping_contacts``, ``upsert_contact_address`` and ``set_contact_company``
+    in a row, but updates the contacts once. For an excerpt of a book, keys are new to ``whole``.
+    """
+    whole = whole or ContactBook(contacts, addresses)
     updates = checkpoint(contact_updates(accounts, contacts, on_duplicate))
-    contacts, updates = ensure_shipping_contacts(contacts, updates)
-    writes = checkpoint(_winning_writes(updates))
-    book = upsert_contact_address(contacts, addresses, writes)
-    companies = writes.withColumnRenamed("name", "company")
-    return book._replace(contacts=set_contact_company(book.contacts, companies))
+    contacts, updates = _add_shipping_contacts(contacts, updates, whole.contacts)
+    links = ("fk_address", "fk_alternatecontact")
+    ships_to = F.coalesce("fk_alternatecontact", "ships_to")
+    written = {"company": F.col("name"), "fk_alternatecontact": ships_to}
+    writes = _winning_writes(updates).join(contacts.select("id", *links), "id")
+    addresses, writes = _write_addresses(addresses, checkpoint(writes), whole)
+    contacts = set_contact_company(contacts, writes.withColumns(written), *links)
+    return ContactBook(contacts, addresses)
 
 
 def _winning_writes(updates: DataFrame) -> DataFrame:
-    """One address per written contact: that of the smallest account id, shipping before billing."""
-    writes = [
-        F.struct(
-            F.col(recipient).alias("id"),
-            F.struct("account_id", F.lit(rank).alias("rank")).alias("precedence"),
-            F.col(kind).alias("address"),
-        )
-        for rank, (kind, recipient) in enumerate(
-            [("shipping", "fk_alternatecontact"), ("billing", "id")]
-        )
-    ]
-    competing = updates.select(F.inline(F.array(*writes))).where(F.isnotnull("id"))
-    return first_per_key(competing, "id", ["precedence"]).select("id", "precedence", "address.*")
+    """One address per written contact: that of the smallest account id, shipping before billing.
+
+    A linked Debitor also gets ``ships_to``, the key of its shipping contact.
+    """
+
+    def write(kind: str, rank: int, recipient: str, ships_to: Column) -> Column:
+        precedence = F.struct("account_id", F.lit(rank).alias("rank"))
+        fields = {"id": F.col(recipient), "precedence": precedence, "address": F.col(kind)}
+        return F.struct(*named(fields), ships_to.alias("ships_to"))
+
+    shipping = write("shipping", 0, "fk_alternatecontact", F.lit(None))
+    billing = write("billing", 1, "id", F.col("fk_alternatecontact"))
+    competing = updates.select(F.inline(F.array(shipping, billing))).where(F.isnotnull("id"))
+    winners = competing.groupBy("id").agg(
+        F.min(F.struct("precedence", "address")).alias("first"), F.max("ships_to").alias("ships_to")
+    )
+    return winners.select("id", "first.precedence", "first.address.*", "ships_to")
 
 
 def contact_cards(book: ContactBook) -> DataFrame:

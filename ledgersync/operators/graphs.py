@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import named, total_bytes
-from ledgersync.operators.joins import broadcast_if_small, lookup, stack
+from ledgersync.operators.joins import broadcast_if_small, lookup, sparse_lookup, stack
 from ledgersync.session import as_table, checkpoint
 
 # Each step joins this many times to one shuffle or broadcast, making walks four times as long.
@@ -40,7 +40,7 @@ def follow_links(nodes: DataFrame) -> DataFrame:
         finished.append(walks.where(~unfinished))
         walks = walks.where(unfinished)
         for _ in range(_JUMPS_PER_STEP):
-            walks = walks.join(known, "next", "left").select(extended)
+            walks = sparse_lookup(walks, known, "next", "node").select(extended)
         walks = as_table(walks)
 
 

@@ -1,21 +1,23 @@
 """Bringing the results of an earlier sync up to date after a few accounts were edited.
 
 An edit matters to its own account and to everyone who shares the number that it claims or gives
-up. Only those rows are sorted and joined again. The others are passed through as they are, and
-without a shuffle as long as the edited ids and touched numbers are small enough to broadcast.
+up. Only those rows are sorted, joined and written again. The others are merely scanned, and not
+shuffled as long as the edited ids and touched numbers are small enough to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgersync.operators.changes import Revision
+from ledgersync.operators.contact_sync import ContactBook, sync_contacts
 from ledgersync.operators.history import current_accounts
-from ledgersync.operators.joins import lookup, measured, split_by, stack
+from ledgersync.operators.joins import measured, split_by, stack
 from ledgersync.operators.links import KEY, with_number_key, with_ref
-from ledgersync.presets import LinkSpec
+from ledgersync.presets import CONTACT_LINK, LinkSpec
 from ledgersync.session import checkpoint
 
 
@@ -27,26 +29,53 @@ class Increment(NamedTuple):
     after: DataFrame
     numbers: DataFrame
 
-    def split_target(self, target: DataFrame, spec: LinkSpec) -> tuple[DataFrame, DataFrame]:
-        """The target rows whose number an edited account claims or gave up, and all others."""
-        touched, others = split_by(with_number_key(target, spec), self.numbers, KEY)
-        return touched.drop(KEY), others.drop(KEY)
-
-
-def apply_edits(accounts: DataFrame, changes: DataFrame, spec: LinkSpec) -> Increment:
-    """Merge changes into current accounts, and single out the accounts that they affect."""
-    old, unedited = split_by(accounts, measured(changes.select("id").distinct()), "id")
-    old = checkpoint(old)
-    new = checkpoint(current_accounts(old, changes))
-    numbers = measured(with_ref(stack([old, new]), spec).select(KEY).distinct())
-    rivals = lookup(with_ref(unedited, spec), numbers, KEY, "left_semi")
-    rivals = checkpoint(rivals.select(accounts.columns))
-    return Increment(stack([unedited, new]), stack([rivals, old]), stack([rivals, new]), numbers)
-
-
-def revise_report(
-    report: DataFrame, outdated: DataFrame, fresh: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """A report with its ``outdated`` rows taken out and the ``fresh`` ones put in."""
-    _, still_true = split_by(report, measured(outdated.select(*key)), key)
-    return stack([still_true, fresh])
+    def holders(self, target: DataFrame, spec: LinkSpec) -> DataFrame:
+        """The target rows whose number an edited account claims or gave up."""
+        touched, _ = split_by(with_number_key(target, spec), self.numbers, KEY)
+        return checkpoint(touched.drop(KEY))
+
+
+def among(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` equal a row of ``keys``, which are expected to be few."""
+    return split_by(rows, measured(keys.toDF(*columns).distinct()), columns)[0]
+
+
+def edited_accounts(accounts: DataFrame, changes: DataFrame) -> Revision:
+    """The accounts that changes mention, as they were and as they are now."""
+    old = checkpoint(among(accounts, changes.select("id"), "id"))
+    return Revision(["id"], old, checkpoint(current_accounts(old, changes)))
+
+
+def affected_accounts(accounts: DataFrame, edited: Revision, spec: LinkSpec) -> Increment:
+    """Add their rivals for a number to the edited accounts. ``accounts`` include the edits."""
+    numbers = measured(with_ref(stack([edited.before, edited.after]), spec).select(KEY).distinct())
+    claimants, _ = split_by(with_ref(accounts, spec), numbers, KEY)
+    rivals = checkpoint(claimants.join(edited.after, "id", "left_anti").select(accounts.columns))
+    before, after = stack([rivals, edited.before]), stack([rivals, edited.after])
+    return Increment(accounts, before, after, numbers)
+
+
+def resync_contacts(increment: Increment, book: ContactBook, on_duplicate: str) -> list[Revision]:
+    """The contacts and the addresses that an increment may change, in a book that was in step.
+
+    Debitors may share a shipping contact or an address. So all that write to the same rows as a
+    touched Debitor compete again, whatever their own numbers.
+    """
+    contacts = book.contacts
+    recipients = F.explode(F.array("id", "fk_alternatecontact"))
+    touched = increment.holders(contacts, CONTACT_LINK)
+    written = checkpoint(among(contacts, touched.select(recipients), "id"))
+    addresses = checkpoint(among(book.addresses, written.select("fk_address"), "id"))
+    at_same_address = among(contacts, addresses.select("id"), "fk_address")
+    affected = checkpoint(written.union(at_same_address).dropDuplicates(["id"]))
+
+    writers = affected.union(among(contacts, affected.select("id"), "fk_alternatecontact"))
+    numbers = measured(with_number_key(writers, CONTACT_LINK).select(KEY).distinct())
+    claimants, _ = split_by(with_ref(increment.accounts, CONTACT_LINK), numbers, KEY)
+    holders, _ = split_by(with_number_key(contacts, CONTACT_LINK), numbers, KEY)
+    competitors = checkpoint(holders.join(affected, "id", "left_anti").select(contacts.columns))
+    synced = sync_contacts(claimants, affected.union(competitors), addresses, on_duplicate, book)
+    return [
+        Revision(["id"], affected, synced.contacts.join(competitors, "id", "left_anti")),
+        Revision(["id"], addresses, synced.addresses),
+    ]

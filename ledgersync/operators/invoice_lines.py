@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgersync.functions.billing import article_label, is_digits
 from ledgersync.functions.columns import count_or_zero
 from ledgersync.functions.terms import as_query, as_typed
-from ledgersync.operators.joins import lookup, measured, sparse_lookup
+from ledgersync.functions.text import is_blank
+from ledgersync.operators.joins import lookup, measured, sparse_lookup, stack
 from ledgersync.operators.ordered import as_of_join, number_rows
-from ledgersync.operators.search import find_matches
+from ledgersync.operators.search import Catalog, find_matches
 from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint
 
@@ -19,6 +20,7 @@ PREVIEW = "would fill in: %s, %s, %s, %s"
 
 REJECTED = ("bad_quantity", "no_match", "not_selected")
 COMPLETED_FIELDS = ("action", "income_account", "price")
+_PRECEDENT = ("description", "entry_ts", "entry_id", *COMPLETED_FIELDS)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -106,38 +108,51 @@ def select_articles(requests: DataFrame, matches: DataFrame, regex: bool = False
     return selected.withColumn("status", status).drop("query", "offset", "hit_no")
 
 
-def resolve_requests(requests: DataFrame, articles: DataFrame, regex: bool = False) -> DataFrame:
+def resolve_requests(requests: DataFrame, articles: Catalog, regex: bool = False) -> DataFrame:
     """Validate, search and select in one go.
 
     ``status`` is the first of ``bad_quantity``, ``no_match``, ``not_selected``, ``dry_run`` and
-    ``filled`` that applies. No request fails the batch.
+    ``filled`` that applies. Nothing is sought for a bad quantity, and no request fails the batch.
     """
-    matches = find_matches(requests, articles, regex)
-    selected = select_articles(validate_line_requests(requests), matches, regex)
+    checked = validate_line_requests(requests)
+    matches = find_matches(checked.where(F.isnull("error")), articles, regex)
+    selected = select_articles(checked, matches, regex)
     status = (
         F.when(F.isnotnull("error"), "bad_quantity")
         .when(F.col("status") != "selected", F.col("status"))
         .when(F.col("dry_run"), "dry_run")
         .otherwise("filled")
     )
-    return selected.withColumn("status", status)
+    n_matches = F.when(F.isnull("error"), F.col("n_matches"))
+    return selected.withColumns({"status": status, "n_matches": n_matches})
 
 
-def build_invoice_lines(resolved: DataFrame, rules: LineRules = USUAL_LINES) -> DataFrame:
-    """A line for each filled request. With ``autocomplete``, action, account and price are null."""
-    typed_in = ~F.col("autocomplete").eqNullSafe(True)
+def catalog_lines(resolved: DataFrame, rules: LineRules = USUAL_LINES) -> DataFrame:
+    """A line at the catalogue's price for each filled request, and its flag ``autocomplete``."""
     return resolved.where(F.col("status") == "filled").select(
         "request_id",
         "ts",
         "invoice_guid",
         article_label().alias("description"),
         "quantity",
-        F.when(typed_in, rules.action).alias("action"),
-        F.when(typed_in, rules.income_account).alias("income_account"),
-        F.when(typed_in, F.col("price")).alias("price"),
+        F.lit(rules.action).alias("action"),
+        F.lit(rules.income_account).alias("income_account"),
+        "price",
+        F.col("autocomplete").eqNullSafe(True).alias("autocomplete"),
     )
 
 
+def leave_open(lines: DataFrame) -> DataFrame:
+    """``catalog_lines`` with action, account and price null where they are to be completed."""
+    typed_in = {name: F.when(~F.col("autocomplete"), F.col(name)) for name in COMPLETED_FIELDS}
+    return lines.withColumns(typed_in).drop("autocomplete")
+
+
+def build_invoice_lines(resolved: DataFrame, rules: LineRules = USUAL_LINES) -> DataFrame:
+    """A line for each filled request. With ``autocomplete``, action, account and price are null."""
+    return leave_open(catalog_lines(resolved, rules))
+
+
 def preview_invoice_lines(resolved: DataFrame) -> DataFrame:
     """``(request_id, message)`` for each dry run: what it would have filled in."""
     quantity = F.coalesce("typed", F.lit("1"))
@@ -153,24 +168,44 @@ def rejected_requests(resolved: DataFrame) -> DataFrame:
     )
 
 
-def autocomplete_invoice_lines(resolved: DataFrame, history: DataFrame) -> DataFrame:
-    """Complete the flagged requests from the latest earlier entry with the same description."""
-    lines = build_invoice_lines(resolved.where("autocomplete"))
-    lines = checkpoint(lines.select("request_id", "ts", "description", "quantity"))
-    entries = lookup(
-        history.select("description", "entry_ts", "entry_id", *COMPLETED_FIELDS),
-        measured(lines.groupBy("description").agg(F.max("ts").alias("last_request"))),
-        "description",
-        "inner",
-    )
+def _with_latest_entry(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``version``: the latest strictly earlier row of ``history`` with a line's description."""
+    last_requests = lines.groupBy("description").agg(F.max("ts").alias("last_request"))
+    entries = lookup(history, measured(last_requests), "description", "inner")
     earlier = entries.where(F.col("entry_ts") < F.col("last_request")).drop("last_request")
-    completed = as_of_join(
+    return as_of_join(
         lines, checkpoint(earlier), "description", "ts", ("entry_ts", "entry_id"), inclusive=False
     )
-    return completed.select(
+
+
+def autocomplete_invoice_lines(resolved: DataFrame, history: DataFrame) -> DataFrame:
+    """Complete the flagged requests from the latest earlier entry with the same description."""
+    lines = catalog_lines(resolved).where("autocomplete")
+    lines = checkpoint(lines.select("request_id", "ts", "description", "quantity"))
+    return _with_latest_entry(lines, history.select(*_PRECEDENT)).select(
         "request_id",
         "description",
         "quantity",
         F.col("version.entry_id").alias("source_entry_id"),
         *(f"version.{name}" for name in COMPLETED_FIELDS),
     )
+
+
+def complete_lines(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Carry out auto-complete on stored ``catalog_lines`` that are about to become entries.
+
+    A flagged line copies from the latest earlier entry or unflagged line that has a price, and
+    without one keeps the catalogue's values. ``source`` and ``source_id`` say which it was. Each
+    ``entry_id`` must lie above those of the entries and follow ``request_id``, as it breaks ties.
+    """
+    origin = F.lit("entry").alias("source"), F.col("entry_id").alias("source_id")
+    old = entries.select(*_PRECEDENT, *origin)
+    typed_in = lines.where(~F.col("autocomplete"))
+    new = typed_in.withColumnRenamed("ts", "entry_ts")
+    candidates = old.union(new.select(*_PRECEDENT, F.lit("request"), "request_id"))
+    priced = candidates.where(~is_blank("price"))
+    own = stack([typed_in, _with_latest_entry(lines.where("autocomplete"), priced)])
+    completed = {name: F.nvl2("version", f"version.{name}", name) for name in COMPLETED_FIELDS}
+    completed["source"] = F.coalesce("version.source", F.lit("catalog"))
+    completed["source_id"] = F.col("version.source_id")
+    return own.withColumns(completed).drop("version", "autocomplete")

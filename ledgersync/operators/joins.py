@@ -49,9 +49,10 @@ def sparse_lookup(
     Null keys match nothing, yet all hash to the same task. They are salted with ``row_id``.
     """
     keys = as_list(on)
-    is_missing = F.isnull(keys[0]).cast("long")
-    salted = rows.withColumn("_salt", is_missing * F.xxhash64(row_id))
-    return lookup(salted, table.withColumn("_salt", is_missing), [*keys, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", F.isnull(keys[0]).cast("long") * F.xxhash64(row_id))
+    # A zero that Spark could foresee would no longer be a join key.
+    unsalted = table.withColumn("_salt", 0 * F.xxhash64(keys[0]))
+    return lookup(salted, unsalted, [*keys, "_salt"]).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.columns import count_or_zero, evaluated_once, how_many
 from ledgersync.functions.markers import all_refs, intended_number
 from ledgersync.functions.text import jaccard, match_key, trigrams, words
-from ledgersync.operators.joins import lookup, stack, with_membership
+from ledgersync.operators.joins import lookup, sparse_lookup, stack, tiled_join, with_membership
 from ledgersync.operators.links import (
     KEY,
     ROLE_KEY,
@@ -144,7 +144,8 @@ def propose_link_repairs(accounts: DataFrame, target: DataFrame, spec: LinkSpec)
         .where(F.isnotnull("proposed_id"))
     )
     broken = lookup(links, held.select(KEY).distinct(), KEY, "left_anti")
-    proposals = lookup(broken.withColumn(KEY, match_key("candidate")), numbers, KEY)
+    meant = broken.withColumn(KEY, match_key("candidate"))
+    proposals = sparse_lookup(meant, numbers, KEY, "account_id")
     claimed = F.zeroifnull("n_claimants") > 0
     return proposals.select("account_id", "ref", "proposed_id", claimed.alias("already_claimed"))
 
@@ -159,7 +160,11 @@ def unmarked_mentions(accounts: DataFrame, ledgers: Ledgers) -> DataFrame:
         F.col("name").alias("account_name"),
         F.explode(F.array_distinct(F.transform(words("notes"), match_key))).alias(KEY),
     )
-    return mentions.join(parties_by_role(ledgers).hint("merge"), KEY).select(
+    parties = parties_by_role(ledgers)
+    # Most words, and the most frequent ones, do not even have the length of any number.
+    lengths = parties.select(F.collect_set(F.length(KEY))).scalar()
+    plausible = mentions.where(F.array_contains(lengths, F.length(KEY)))
+    return plausible.join(parties.hint("merge"), KEY).select(
         "account_id",
         "role",
         *(F.col(name).alias(f"party_{name}") for name in ("guid", "id", "name")),
@@ -175,7 +180,7 @@ def dissimilar_links(
     links = checkpoint(links.select("account_id", "account_name", KEY))
     winners = links.groupBy(KEY).agg(F.min("account_id").alias("winner"))
     holders = with_number_key(parties, spec).select("guid", "name", KEY)
-    pairs = lookup(links, lookup(holders, winners, KEY, "inner"), KEY, "inner").select(
+    pairs = tiled_join(links, checkpoint(lookup(holders, winners, KEY, "inner")), KEY).select(
         "account_id",
         F.col("guid").alias(f"{spec.role}_guid"),
         "account_name",
@@ -196,14 +201,16 @@ def dissimilar_links(
 def dual_role_parties(accounts: DataFrame, ledgers: Ledgers, invoices: DataFrame) -> DataFrame:
     """The customer and the vendor that one account links to, with the invoices on both sides."""
     parties = lookup(parties_by_role(ledgers), _invoice_activity(invoices), ["guid", "owner_type"])
-    pairs = parse_notes(accounts, CUSTOMERS.link, VENDORS.link)
+    refs = [ledger.link.ref_column for ledger in (CUSTOMERS, VENDORS)]
+    parsed = parse_notes(accounts, CUSTOMERS.link, VENDORS.link)
+    pairs = parsed.select("id", "name", *refs).dropna(subset=refs)
     for ledger, count in ((VENDORS, "n_bills"), (CUSTOMERS, "n_sales")):
         role = ledger.link.role
         holders = parties.where(F.col("role") == role).select(
             KEY, F.col("guid").alias(f"{role}_guid"), count_or_zero("n_invoices").alias(count)
         )
         keyed = pairs.withColumn(KEY, match_key(ledger.link.ref_column))
-        pairs = lookup(keyed, holders, KEY, "inner")
+        pairs = tiled_join(checkpoint(keyed), holders.where(F.isnotnull(KEY)), KEY)
     return pairs.select(
         F.col("id").alias("account_id"),
         "customer_guid",

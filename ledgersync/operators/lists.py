@@ -8,16 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import named
-from ledgersync.operators.joins import broadcast_if_small, lookup, split_by
+from ledgersync.operators.joins import split_by
 from ledgersync.operators.ordered import LONG_GROUP, long_groups, number_rows
 
 ITEMS_PER_PIECE = LONG_GROUP
-# A row cannot exceed 2 GB. A list longer than this continues in further rows.
-ITEMS_PER_ROW = 2_000_000
 
 
 def list_in_order(
@@ -26,18 +23,23 @@ def list_in_order(
     order: Sequence[str],
     pack: Callable[[Column], Column],
     combine: Callable[[Column], Column] = F.flatten,
+    at_least: int = 1,
 ) -> DataFrame:
-    """Each group as ``(by, part, n_items, packed)``; ``by`` is never null.
+    """Each group of ``at_least`` rows as one row ``(by, n_items, packed)``; ``by`` is never null.
 
     ``pack`` makes a value of an ordered array of structs of the other columns, and ``combine``
-    makes one of an array of such values. ``part`` is 0 unless a list continues as part 1, 2, ...
+    makes one of an array of such values.
     """
     item = F.struct(*order, *(name for name in rows.columns if name != by and name not in order))
     packed = pack(F.sort_array(F.collect_list(item))).alias("packed")
     n_items = F.count("*").alias("n_items")
 
     def in_one_piece(groups: DataFrame) -> DataFrame:
-        return groups.groupBy(by).agg(F.lit(0).cast("long").alias("part"), n_items, packed)
+        if at_least > 1:
+            # The window and the lists share one shuffle, and no list is built to be thrown away.
+            sized = groups.withColumn("_size", F.count("*").over(Window.partitionBy(by)))
+            groups = sized.where(F.col("_size") >= at_least)
+        return groups.groupBy(by).agg(n_items, packed)
 
     long_keys, n_bytes = long_groups(rows, by)
     if not n_bytes:
@@ -45,14 +47,9 @@ def list_in_order(
 
     in_long_groups, in_short_groups = split_by(rows, long_keys, by)
     numbered = number_rows(in_long_groups, [by, *order], "_number")
-    extents = numbered.groupBy(by).agg(F.min("_number").alias("_first"), n_items)
-    place = F.col("_number") - F.col("_first")
-    cuts = {"part": F.floor(place / ITEMS_PER_ROW), "piece": F.floor(place / ITEMS_PER_PIECE)}
-    pieces = (
-        lookup(numbered, broadcast_if_small(extents, n_bytes), by)
-        .groupBy(by, "n_items", *named(cuts))
-        .agg(packed)
-    )
+    piece = F.floor(F.col("_number") / ITEMS_PER_PIECE).alias("piece")
+    pieces = numbered.groupBy(by, piece).agg(n_items, packed)
     in_order = F.sort_array(F.collect_list(F.struct("piece", "packed")))["packed"]
-    parts = pieces.groupBy(by, "n_items", "part").agg(combine(in_order).alias("packed"))
-    return in_one_piece(in_short_groups).unionByName(parts)
+    return in_one_piece(in_short_groups).union(
+        pieces.groupBy(by).agg(F.sum("n_items"), combine(in_order))
+    )

@@ -27,7 +27,7 @@ def distinct_postings(postings: DataFrame) -> DataFrame:
 def winning_postings(postings: DataFrame) -> DataFrame:
     """The newest order for each invoice number."""
     orders = postings.select(*INVOICE_NUMBER, *POSTING_ORDER, *POSTING_FIELDS)
-    return last_per_key(orders, INVOICE_NUMBER, POSTING_ORDER)
+    return last_per_key(orders.dropna(subset=INVOICE_NUMBER), INVOICE_NUMBER, POSTING_ORDER)
 
 
 def post_invoices(invoices: DataFrame, postings: DataFrame) -> DataFrame:
@@ -35,6 +35,12 @@ def post_invoices(invoices: DataFrame, postings: DataFrame) -> DataFrame:
     return update_from(invoices, winning_postings(postings).drop(*POSTING_ORDER), INVOICE_NUMBER)
 
 
+def post_with_ids(invoices: DataFrame, winners: DataFrame) -> DataFrame:
+    """Apply ``winning_postings``, and add each invoice's ``posting_id``: null without an order."""
+    untraced = invoices.withColumn("posting_id", F.lit(None).cast("long"))
+    return update_from(untraced, winners.drop("ts"), INVOICE_NUMBER)
+
+
 def stray_postings(invoices: DataFrame, postings: DataFrame) -> DataFrame:
     """The orders that address no invoice."""
     numbers = invoices.select(*INVOICE_NUMBER).distinct()

@@ -95,6 +95,18 @@ def append_invoice_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def append_completed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that requests became with auto-complete carried out, and their values' source."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "completed-entries")
+    written = jobs.run_entry_append(_articles(tables), tables, store, complete=True)
+    origins = written["appended_lines"].select("request_id", "entry_id", "source", "source_id")
+    return origins.join(written["invoice_entries"], "entry_id").select(
+        *("request_id", "entry_id", "invoice_guid", "entry_ts", "description", "quantity"),
+        *invoice_lines.COMPLETED_FIELDS,
+        *("source", "source_id"),
+    )
+
+
 def failed_search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users meant by searches that found nothing, going by what they selected next."""
     tables = Tables(spark, data_dir)

@@ -3,6 +3,7 @@
 from ledgersync.plans.common_sql import (
     ARTICLES,
     BILLED_STATE,
+    COMPLETED_ENTRIES,
     HITS,
     blank,
     money,
@@ -75,6 +76,8 @@ SELECT request_id, invoice_guid, outcome,
        description, quantity, price
 FROM decided"""
 
+COMPLETED_LINES = f"WITH {COMPLETED_ENTRIES} FROM completed"
+
 SEARCH_CORRECTIONS = f"""WITH {HITS},
 steps AS (
     SELECT term, ts, n_matches, lead(ts) OVER w AS next_ts, lead(article_id) OVER w AS article_id

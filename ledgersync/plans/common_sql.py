@@ -233,6 +233,36 @@ filled AS (
     FROM selections
     WHERE number IS NOT NULL AND line_no IS NOT NULL AND dry_run IS NOT TRUE)"""
 
+COMPLETED_ENTRIES = f"""{HITS},
+accepted AS (
+    SELECT request_id,
+           (SELECT coalesce(max(entry_id), 0) FROM invoice_entries)
+               + row_number() OVER (ORDER BY request_id) AS entry_id,
+           f.invoice_guid, f.ts AS entry_ts, f.description, f.quantity, 'Auftrag' AS action,
+           '01. Betriebliche Erträge:a) Umsatzerlöse:Umsatzerlöse 19% USt' AS income_account,
+           s.price, f.autocomplete IS TRUE AS flagged
+    FROM filled f JOIN selections s USING (request_id) JOIN invoices ON guid = f.invoice_guid
+    WHERE {BILLED_STATE} = 'open'),
+precedents AS (
+    SELECT *, 'entry' AS source, entry_id AS source_id FROM invoice_entries
+    UNION ALL BY NAME
+    SELECT *, 'request' AS source, request_id AS source_id FROM accepted WHERE NOT flagged),
+completed AS (
+    SELECT a.* EXCLUDE (flagged)
+               REPLACE (if(source IS NULL, a.action, p.action) AS action,
+                        if(source IS NULL, a.income_account, p.income_account) AS income_account,
+                        if(source IS NULL, a.price, p.price) AS price),
+           coalesce(source, 'catalog') AS source, source_id
+    FROM accepted a
+    LEFT JOIN (FROM precedents WHERE NOT {blank('price')}) p
+           ON p.description = if(a.flagged, a.description, NULL) AND p.entry_ts < a.entry_ts
+    QUALIFY row_number() OVER (PARTITION BY a.request_id
+                               ORDER BY p.entry_ts DESC, p.source DESC, source_id DESC) = 1)"""
+
+ADDRESS_BLOCK = f"""coalesce(array_to_string(
+    [x FOR x IN [addr_name, addr_addr1, addr_addr2, addr_addr3, addr_addr4] IF NOT {blank('x')}],
+    chr(10)), '')"""
+
 POSTED = """posted AS (
     SELECT i.* REPLACE (if(posting_id IS NULL, i.post_txn, p.post_txn) AS post_txn,
                         if(posting_id IS NULL, i.post_lot, p.post_lot) AS post_lot,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersync.jobs.invoicing import run_letter_export, run_posting
+from ledgersync.jobs.runs import run_billing
 from ledgersync.operators import account_tree, billing, postings, sales
 from ledgersync.sources.store import Store
 from ledgersync.sources.tables import Tables
@@ -12,7 +13,16 @@ from ledgersync.sources.tables import Tables
 
 def invoice_posting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices after the newest posting order for each was applied."""
-    return run_posting(Tables(spark, data_dir), Store.scratch(spark, "posting"))
+    return run_posting(Tables(spark, data_dir), Store.scratch(spark, "posting")).drop("posting_id")
+
+
+def billing_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a whole billing run billed, and whether their letters could go out."""
+    target, export = (Store.scratch(spark, label) for label in ("billing", "billing-letters"))
+    return run_billing(Tables(spark, data_dir), target, export).select(
+        *("invoice_guid", "posting_id", "customer_id", "address_block"),
+        *("n_lines", "n_added", "n_unpriced", "total", "letter"),
+    )
 
 
 def invoice_posting_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def invoice_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_letter_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each invoice letter needs: the fresh address block, the lines and the total."""
-    return run_letter_export(Tables(spark, data_dir), Store.scratch(spark, "letters")).drop("part")
+    return run_letter_export(Tables(spark, data_dir), Store.scratch(spark, "letters"))
 
 
 def undeliverable_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

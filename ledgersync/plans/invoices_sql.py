@@ -1,8 +1,11 @@
 """The results of the queries in ``invoices``, stated in DuckDB SQL."""
 
 from ledgersync.plans.common_sql import (
+    ADDRESS_BLOCK,
     AMOUNT,
     BILLED_STATE,
+    COMPLETED_ENTRIES,
+    CURRENT_LINKS,
     LINKS,
     PARTIES,
     POSTED,
@@ -78,9 +81,7 @@ contents AS (
                 ORDER BY entry_ts, entry_id) AS lines
     FROM invoice_entries GROUP BY 1)
 SELECT i.guid AS invoice_guid, i.id AS invoice_id, c.id AS customer_id,
-       coalesce(array_to_string(
-           [x FOR x IN [addr_name, addr_addr1, addr_addr2, addr_addr3, addr_addr4]
-            IF NOT {blank('x')}], chr(10)), '') AS address_block,
+       {ADDRESS_BLOCK} AS address_block,
        coalesce(lines, []) AS lines, coalesce(n_unpriced, 0) AS n_unpriced,
        {money('total')} AS total
 FROM invoices i
@@ -88,6 +89,25 @@ JOIN {synced('customer')} c ON c.guid = owner_guid
 LEFT JOIN contents ON contents.invoice_guid = i.guid
 WHERE owner_type = 2"""
 
+NEWLY_BILLED_SALES = f"""WITH {CURRENT_LINKS}, {COMPLETED_ENTRIES}, {POSTED},
+contents AS (
+    SELECT invoice_guid, count(*) AS n, count(request_id) AS added,
+           count(*) - count({AMOUNT}) AS unpriced, sum({AMOUNT}) AS total
+    FROM (FROM invoice_entries UNION ALL BY NAME FROM completed) GROUP BY 1)
+SELECT i.guid AS invoice_guid, posting_id, c.id AS customer_id,
+       if(c.guid IS NULL, NULL, {ADDRESS_BLOCK}) AS address_block, coalesce(n, 0) AS n_lines,
+       coalesce(added, 0) AS n_added, coalesce(unpriced, 0) AS n_unpriced,
+       {money('total')} AS total,
+       CASE WHEN c.guid IS NULL THEN 'no_customer'
+            WHEN {blank('addr_name')} OR {blank('addr_addr1')} OR {blank('addr_addr2')}
+                THEN 'no_address'
+            WHEN n IS NULL THEN 'no_lines'
+            WHEN unpriced > 0 THEN 'unpriced' ELSE 'ready' END AS letter
+FROM (FROM posted WHERE owner_type = 2 AND {BILLED_STATE} = 'billed') i
+LEFT JOIN {synced('customer')} c ON c.guid = owner_guid
+LEFT JOIN contents ON contents.invoice_guid = i.guid
+WHERE i.guid IN (SELECT guid FROM invoices WHERE {BILLED_STATE} <> 'billed')"""
+
 
 def _missing_lines(table: str) -> str:
     names = ("addr_name", "addr_addr1", "addr_addr2")

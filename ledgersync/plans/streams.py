@@ -65,7 +65,7 @@ def invoice_posting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting fields and state of each invoice after the stream of posting orders."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "posting-stream")
     postings = replay_feed(tables, "invoice_postings")
-    invoicing.post_continuously(postings, tables["invoices"], store).awaitTermination()
+    invoicing.post_continuously(postings, tables, store).awaitTermination()
     invoices = invoice_billed_state(store.current()["invoices"])
     return invoices.select("guid", "posting_id", *POSTING_FIELDS, "billed_state")
 

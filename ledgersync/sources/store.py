@@ -3,6 +3,8 @@
 Parquet cannot be updated in place, and overwriting a folder exposes readers to half a table. So
 every write goes to a new folder, and a small numbered JSON file then names the folders that are
 current. A run that stops before that file exists has changed nothing. Nothing is ever deleted.
+
+A few changed rows are appended as an *amendment*, which overrides the older rows on reading.
 """
 
 from __future__ import annotations
@@ -10,16 +12,23 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersync.operators.changes import Revision
+from ledgersync.operators.joins import last_per_key
 from ledgersync.session import side_by_side, work_folder
 from ledgersync.sources.files import Storage
 
+# This many amendments are folded into one, or into their table if they hold this share of its rows.
+AMENDMENTS_BEFORE_FOLDING = 16
+_SHARE_BEFORE_REWRITING = 0.25
+
 
 class Version(Mapping[str, DataFrame]):
     """One consistent state of a store: its tables, and the notes that jobs keep with them."""
@@ -42,12 +51,42 @@ class Version(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        rows = self._unamended(name)
+        if not self.is_amended(name):
+            return rows
+        kept = rows.join(self._amendments(name), self.tables[name]["key"], "left_anti")
+        newer = self._latest_amendments(name).where(F.isnotnull("row")).select("row.*")
+        return kept.select(rows.columns).union(newer)
+
+    def existing(self, *names: str) -> list[DataFrame]:
+        """Those of the named tables that are there."""
+        return [self[name] for name in names if name in self]
+
+    def is_amended(self, name: str) -> bool:
+        """Whether a table must be compacted before other tools can read its folders."""
+        return "amendments" in self.tables[name]
 
     def folders(self, name: str) -> list[str]:
-        """The plain Parquet folders that make up a table, for readers outside this library."""
-        return [f"{self.root}/tables/{folder}" for folder in self.tables[name]["folders"]]
+        """The Parquet folders that make up a table."""
+        return self._paths(name, "folders") + self._paths(name, "amendments")
+
+    def _paths(self, name: str, part: str) -> list[str]:
+        return [f"{self.root}/tables/{folder}" for folder in self.tables[name].get(part, [])]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def _unamended(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(*self._paths(name, "folders"))
+
+    def _amendments(self, name: str) -> DataFrame:
+        row = self._schema(name)
+        schema = StructType([row[column] for column in self.tables[name]["key"]])
+        reader = self.spark.read.schema(schema.add("row", row).add("amendment", "integer"))
+        return reader.parquet(*self._paths(name, "amendments"))
+
+    def _latest_amendments(self, name: str) -> DataFrame:
+        return last_per_key(self._amendments(name), self.tables[name]["key"], ["amendment"])
 
 
 class Draft(Version):
@@ -55,23 +94,51 @@ class Draft(Version):
 
     def replace(self, **tables: DataFrame) -> None:
         """Give tables new content."""
-        self._write_all(tables, keep=False)
+        self._for_each(self._replace, tables)
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to tables without rewriting what they hold."""
-        self._write_all(tables, keep=True)
+        self._for_each(self._append, tables)
+
+    def amend(self, **revisions: Revision) -> None:
+        """Change, add and remove some rows of stored tables, writing only those that differ."""
+        self._for_each(self._amend, revisions)
+
+    def forget(self, *names: str) -> None:
+        """Leave tables out of this version and later ones, if they are there. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
+    def _for_each(self, write: Callable[..., None], contents: Mapping[str, object]) -> None:
+        side_by_side(self.spark, *(partial(write, *entry) for entry in contents.items()))
 
-    def _write_all(self, tables: dict[str, DataFrame], keep: bool) -> None:
-        writes = [partial(self._write, name, rows, keep) for name, rows in tables.items()]
-        side_by_side(self.spark, *writes)
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        folder = self._write(name, rows)
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
 
-    def _write(self, name: str, rows: DataFrame, keep: bool) -> None:
+    def _append(self, name: str, rows: DataFrame) -> None:
+        if name in self:
+            self.tables[name]["folders"].append(self._write(name, rows))
+        else:
+            self._replace(name, rows)
+
+    def _amend(self, name: str, revision: Revision) -> None:
+        self.tables[name]["key"] = list(revision.key)
+        folders = self.tables[name].setdefault("amendments", [])
+        differences = revision.differences(self._schema(name).names)
+        folders.append(self._write(name, differences.withColumn("amendment", F.lit(len(folders)))))
+        if len(folders) < AMENDMENTS_BEFORE_FOLDING:
+            return
+        if self._amendments(name).count() > _SHARE_BEFORE_REWRITING * self._unamended(name).count():
+            self._replace(name, self[name])
+        else:
+            folded = self._latest_amendments(name).withColumn("amendment", F.lit(0))
+            folders[:] = [self._write(name, folded)]
+
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/tables/{folder}")
-        if keep and name in self:
-            self.tables[name]["folders"].append(folder)
-        else:
-            self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        return folder
 
 
 class Store:
@@ -102,7 +169,7 @@ class Store:
             self._storage.publish_text(self._version_file(number + 1), json.dumps(after))
 
     def compact(self) -> None:
-        """Rewrite each table that has grown by appends into a single folder."""
+        """Rewrite each table that has grown by appends or amendments into a single folder."""
         with self.publish() as draft:
             scattered = [name for name in draft if len(draft.folders(name)) > 1]
             draft.replace(**{name: draft[name] for name in scattered})

@@ -36,6 +36,7 @@ def check_columns(table: DataFrame, required: StructType, name: str) -> DataFram
 def read_table(spark: SparkSession, source: str, required: StructType) -> DataFrame:
     """Read a Parquet path, or ``table:NAME`` from the session's catalog, keeping extra columns."""
     if source.startswith(NAMED):
+        spark.catalog.refreshTable(source.removeprefix(NAMED))
         table = spark.table(source.removeprefix(NAMED))
     else:
         table = spark.read.parquet(source)
@@ -53,9 +54,12 @@ class Tables:
         self.spark = spark
         self._location = location.rstrip("/")
         self._elsewhere = elsewhere
+        self._given: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         if name not in self._opened:
             self._opened[name] = read_table(self.spark, self.source_of(name), SCHEMAS[name])
         return self._opened[name]
@@ -64,6 +68,13 @@ class Tables:
         """Several tables, in the order named."""
         return side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
 
+    def reopened(self, **given: DataFrame) -> Tables:
+        """The same location as it is now, with ``given`` DataFrames in place of some tables."""
+        tables = Tables(self.spark, self._location, **self._elsewhere)
+        checked = {name: check_columns(rows, SCHEMAS[name], name) for name, rows in given.items()}
+        tables._given = self._given | checked
+        return tables
+
     def ledgers(self) -> dict[Ledger, DataFrame]:
         """The customer and the vendor table."""
         return dict(zip(LEDGERS, self.read(*(ledger.table for ledger in LEDGERS))))

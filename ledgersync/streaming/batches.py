@@ -13,6 +13,15 @@ from ledgersync.sources.store import Draft, Store
 _BATCHES_PER_COMPACTION = 500
 
 
+def catch_up(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Draft], None]
+) -> None:
+    """Give a stream that ran before an empty batch, in case the ledger moved on while it rested."""
+    with store.publish() as draft:
+        if f"{name}_batch" in draft.notes:
+            apply(store.spark.createDataFrame([], stream.schema).limit(0), draft)
+
+
 def publish_batches(
     stream: DataFrame,
     store: Store,

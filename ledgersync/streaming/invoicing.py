@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.functions.billing import billed_state
-from ledgersync.jobs.invoicing import write_filled_lines
-from ledgersync.operators.changes import unseen_rows
+from ledgersync.jobs.intake import Footing, starting_invoices
+from ledgersync.jobs.invoicing import write_filled_lines, write_postings
+from ledgersync.operators.changes import Revision, unseen_rows
+from ledgersync.operators.increments import among
 from ledgersync.operators.invoice_lines import COMPLETED_FIELDS
-from ledgersync.operators.joins import last_per_key, lookup, stack, update_from
+from ledgersync.operators.joins import last_per_key, lookup, stack
 from ledgersync.operators.postings import (
     INVOICE_NUMBER,
+    post_with_ids,
     requests_soon_after,
     stray_postings,
     winning_postings,
 )
+from ledgersync.operators.search import index_catalog
 from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.store import Draft, Store, Version
-from ledgersync.streaming.batches import publish_batches
+from ledgersync.sources.tables import Tables
+from ledgersync.streaming.batches import catch_up, publish_batches
 
 _UPDATES_BEFORE_FOLDING = 16
 
@@ -34,39 +39,62 @@ def fill_lines_continuously(
     rules: LineRules = USUAL_LINES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Decide each arriving request once, into the same tables as the batch job."""
+    """Decide each arriving request once, into the same tables as the batch job.
+
+    The catalogue is indexed when the stream starts, and a batch only looks its own terms up.
+    """
+    catalog = index_catalog(articles)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        write_filled_lines(draft, batch, articles, rules)
+        write_filled_lines(draft, batch, catalog, rules)
 
     return publish_batches(requests, store, "invoice_lines", apply, every)
 
 
 def post_continuously(
-    postings: DataFrame, invoices: DataFrame, store: Store, every: str | None = None
+    postings: DataFrame, source: Tables, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Merge posting orders into the stored ``invoices``; those for none go to ``stray_postings``.
+    """Apply posting orders as they arrive, into the same tables as the batch job.
 
-    Each invoice remembers the ``posting_ts`` and ``posting_id`` of its order, so that a late order
-    never undoes a newer one.
+    A batch writes only the invoices that it changes. The first one, and the first after a change in
+    the source's invoices, post them all.
     """
-    order = {"posting_ts": "timestamp_ntz", "posting_id": "long"}
-    unposted = invoices.withColumns({name: F.lit(None).cast(kind) for name, kind in order.items()})
+    source.read("invoices")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        stored, known_strays = draft.get("invoices", unposted), draft.get("stray_postings")
-        winners = winning_postings(batch).withColumnRenamed("ts", "posting_ts")
-        posted = update_from(stored, winners, INVOICE_NUMBER, newer_by=list(order))
-        strays = stray_postings(stored, unseen_rows(batch, "posting_id", known_strays))
-        side_by_side(
-            store.spark,
-            lambda: draft.replace(invoices=posted),
-            lambda: draft.append(stray_postings=strays),
-        )
-
+        ledger = source.reopened()
+        footing = Footing("postings", ledger.read("invoices"), ["invoices", "winning_postings"])
+        if not footing.holds(draft):
+            write_postings(draft, starting_invoices(ledger, draft), batch)
+        elif not batch.isEmpty():
+            _amend_postings(draft, batch)
+        footing.record(draft)
+
+    catch_up(postings, store, "postings", apply)
     return publish_batches(postings, store, "postings", apply, every)
 
 
+def _amend_postings(draft: Draft, batch: DataFrame) -> None:
+    def addressed(table: str) -> DataFrame:
+        return checkpoint(among(draft[table], batch.select(*INVOICE_NUMBER), *INVOICE_NUMBER))
+
+    invoices, earlier, unseen = side_by_side(
+        draft.spark,
+        lambda: addressed("invoices"),
+        lambda: addressed("winning_postings"),
+        lambda: unseen_rows(batch, "posting_id", draft["stray_postings"]),
+    )
+    winners = winning_postings(stack([earlier, batch]))
+    side_by_side(
+        draft.spark,
+        lambda: draft.amend(
+            invoices=Revision(["guid"], invoices, post_with_ids(invoices, winners)),
+            winning_postings=Revision(INVOICE_NUMBER, earlier, winners),
+        ),
+        lambda: draft.append(stray_postings=stray_postings(invoices, unseen)),
+    )
+
+
 def index_entries(entries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the latest entry and the number of entries per description; see ``autocomplete_index``.
 

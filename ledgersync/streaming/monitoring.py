@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersync.functions.times import seconds_between
-from ledgersync.operators.changes import unseen_rows
+from ledgersync.operators.changes import Revision, unseen_rows
 from ledgersync.operators.history import merge_bursts, single_bursts
-from ledgersync.operators.joins import split_by, stack
+from ledgersync.operators.increments import among
+from ledgersync.operators.joins import stack
 from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.store import Draft, Store
 from ledgersync.streaming.batches import publish_batches
@@ -68,21 +69,23 @@ def track_edit_bursts(
 ) -> StreamingQuery:
     """Keep ``edit_bursts``: runs of an account's saves that are at most ``gap`` apart.
 
-    A late change may extend a stored burst or join two. Untouched accounts are carried over.
+    A late change may extend a stored burst or join two. Only the bursts that change are written.
     """
 
+    def add_bursts(arrived: DataFrame, draft: Draft) -> None:
+        if "edit_bursts" not in draft:
+            draft.replace(edit_bursts=merge_bursts(arrived, gap))
+            return
+        edited = arrived.select("account_id")
+        stored = checkpoint(among(draft["edit_bursts"], edited, "account_id"))
+        merged = merge_bursts(stack([stored, arrived]), gap)
+        draft.amend(edit_bursts=Revision(["account_id", "first_ts"], stored, merged))
+
     def apply(batch: DataFrame, draft: Draft) -> None:
         fresh = checkpoint(unseen_rows(batch, "seq", draft.get("burst_changes")))
-        arrived = single_bursts(fresh)
-        if "edit_bursts" in draft:
-            edited = arrived.select("account_id").distinct()
-            touched, untouched = split_by(draft["edit_bursts"], edited, "account_id")
-            bursts = stack([untouched, merge_bursts(stack([touched, arrived]), gap)])
-        else:
-            bursts = merge_bursts(arrived, gap)
         side_by_side(
             store.spark,
-            lambda: draft.replace(edit_bursts=bursts),
+            lambda: add_bursts(single_bursts(fresh), draft),
             lambda: draft.append(burst_changes=fresh.select("seq")),
         )
 

@@ -3,6 +3,10 @@
 Each batch is folded into a stored table of current accounts, and the work is done on that table:
 a duplicate link, or the heir of a given-up one, may be an account that the batch never mentions.
 There is no watermark, because a late edit simply loses to a newer stored version.
+
+A batch that is small beside the accounts redoes only the numbers that it touches, and writes only
+the rows that change. The first batch, a large one, and the first after a change in the ledger redo
+everything. Both ways give the same tables.
 """
 
 from __future__ import annotations
@@ -10,16 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersync.jobs.sync import require_same_marker, starting_tables, write_sync
+from ledgersync.jobs.intake import Footing, starting_tables
+from ledgersync.jobs.sync import require_same_marker, write_sync
 from ledgersync.jobs.targets import SyncTarget
 from ledgersync.operators.audit import account_findings
+from ledgersync.operators.changes import Revision
 from ledgersync.operators.history import VERSION_ORDER, current_accounts
-from ledgersync.operators.increments import apply_edits
+from ledgersync.operators.increments import affected_accounts, edited_accounts
+from ledgersync.operators.joins import stack
 from ledgersync.operators.links import parse_notes
+from ledgersync.presets import Ledger
 from ledgersync.session import side_by_side
 from ledgersync.sources.store import Draft, Store
 from ledgersync.sources.tables import Tables
-from ledgersync.streaming.batches import publish_batches
+from ledgersync.streaming.batches import catch_up, publish_batches
 
 # Beyond this many edits per account, singling out what they touch costs more than it saves.
 SMALL_BATCH_SHARE = 0.05
@@ -33,58 +41,79 @@ def refresh_on_change(
     on_duplicate: str = "first",
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch of changes, publish a target's tables, its audit and its accounts.
-
-    A batch that is small beside the accounts only redoes the numbers that it touches. The first
-    batch, and any large one, syncs and audits everything. Both ways give the same tables.
-    """
+    """After each batch of changes, publish a target's tables, its audit and its accounts."""
     snapshot, *_ = source.read("crm_accounts", *target.tables)
     snapshot = parse_notes(snapshot, target.link)
     name, accounts = f"{target.name}_refresh", target.accounts_table
-
-    def footing(draft: Draft) -> list:
-        """What a result rests on. If other jobs or settings changed that, nothing is reused."""
-        tables = (accounts, target.audit_table, *target.tables)
-        return [on_duplicate, *(draft.folders(table) for table in tables if table in draft)]
+    results = [accounts, target.audit_table, *target.tables]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         require_same_marker(draft, target)
+        ledger, stored = source.reopened(), draft.get(accounts, snapshot)
         edits = parse_notes(batch, target.link)
-        before = starting_tables(source, draft, target.tables)
-        stored = draft.get(accounts, snapshot)
-        if draft.notes.get(name) == footing(draft) and _is_small_beside(batch, stored):
-            increment = apply_edits(stored, edits, target.link)
-            draft.replace(
-                **{accounts: increment.accounts},
-                **target.revised_reports(increment, draft),
-                **target.resync(increment, before, on_duplicate),
-            )
-        else:
+        footing, n_edits, n_accounts = side_by_side(
+            store.spark,
+            lambda: Footing(name, ledger.read(*target.tables), results, on_duplicate),
+            batch.count,
+            stored.count,
+        )
+        if not footing.holds(draft) or n_edits > n_accounts * SMALL_BATCH_SHARE:
+            before = draft if footing.holds(draft) else starting_tables(ledger, draft, target)
             draft.replace(**{accounts: current_accounts(stored, edits)})
-            write_sync(draft, target, draft[accounts], before, on_duplicate)
-        draft.notes[name] = footing(draft)
+            write_sync(draft, target, draft[accounts], ledger, before, on_duplicate)
+        elif n_edits:
+            edited = edited_accounts(stored, edits)
+            draft.amend(**{accounts: edited})
+            increment = affected_accounts(draft[accounts], edited, target.link)
+            draft.amend(
+                **target.revised_reports(increment, ledger[target.numbered_table]),
+                **target.resync(increment, draft, on_duplicate),
+            )
+        footing.record(draft)
 
+    catch_up(changes, store, name, apply)
     return publish_batches(changes, store, name, apply, every)
 
 
-def _is_small_beside(batch: DataFrame, accounts: DataFrame) -> bool:
-    n_edits, n_accounts = side_by_side(accounts.sparkSession, batch.count, accounts.count)
-    return n_edits <= n_accounts * SMALL_BATCH_SHARE
-
-
 def watch_links(
     changes: DataFrame, source: Tables, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """After each batch of changes, publish the ``link_findings`` that hold for both ledgers."""
-    ledgers = source.ledgers()
-    links = [ledger.link for ledger in ledgers]
+    links = [ledger.link for ledger in source.ledgers()]
     audited = ["id", "name", "type", "description"]
     snapshot = parse_notes(source["crm_accounts"].select(audited), *links)
+    name, accounts = "link_findings", "audited_accounts"
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        stored = draft.get("audited_accounts", snapshot)
-        draft.replace(audited_accounts=current_accounts(stored, parse_notes(batch, *links)))
-        draft.replace(link_findings=account_findings(draft["audited_accounts"], ledgers))
-
-    edits = changes.select(*audited, *VERSION_ORDER)
-    return publish_batches(edits, store, "link_findings", apply, every)
+        ledgers, stored = source.reopened().ledgers(), draft.get(accounts, snapshot)
+        edits = parse_notes(batch, *links)
+        footing, n_edits, n_accounts = side_by_side(
+            store.spark,
+            lambda: Footing(name, list(ledgers.values()), [accounts, name]),
+            batch.count,
+            stored.count,
+        )
+        if not footing.holds(draft) or n_edits > n_accounts * SMALL_BATCH_SHARE:
+            draft.replace(audited_accounts=current_accounts(stored, edits))
+            draft.replace(link_findings=account_findings(draft[accounts], ledgers))
+        elif n_edits:
+            edited = edited_accounts(stored, edits)
+            draft.amend(audited_accounts=edited)
+            draft.amend(link_findings=_revised_findings(draft[accounts], edited, ledgers))
+        footing.record(draft)
+
+    relevant = changes.select(*audited, *VERSION_ORDER)
+    catch_up(relevant, store, name, apply)
+    return publish_batches(relevant, store, name, apply, every)
+
+
+def _revised_findings(
+    accounts: DataFrame, edited: Revision, ledgers: dict[Ledger, DataFrame]
+) -> Revision:
+    outdated, fresh = [], []
+    for ledger, parties in ledgers.items():
+        increment = affected_accounts(accounts, edited, ledger.link)
+        holders = {ledger: increment.holders(parties, ledger.link)}
+        outdated.append(account_findings(increment.before, holders))
+        fresh.append(account_findings(increment.after, holders))
+    return Revision(["role", "check_no", "account_id"], stack(outdated), stack(fresh))

@@ -39,5 +39,6 @@ BOOKS = {
     ],
     "invoice_postings": [posting(1, 0, "bank")],
     "invoice_entries": [entry(50, 0)],
+    "article_lines": [{"line_no": 1, "line": "Nr;Text"}, {"line_no": 2, "line": "A1;Tea;3,50"}],
     "line_requests": [request(1), request(1), request(2, term="jam"), request(3, dry_run=True)],
 }

@@ -77,16 +77,27 @@ def stopped_at(name):
     """Expect the enclosed job or stream to be cut off just after it has written a table."""
     write = Draft._write
 
-    def write_and_stop(draft, written, *details):
-        write(draft, written, *details)
+    def write_and_stop(draft, written, rows):
+        folder = write(draft, written, rows)
         if written == name:
             raise InterruptedError("stopped by the test")
+        return folder
 
     with patch.object(Draft, "_write", write_and_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
 
+@contextmanager
+def rows_written(store):
+    """Yield a counter that afterwards holds how many rows went into each table of a store."""
+    counts, tables = Counter(), Path(store.root, "tables")
+    earlier = set(tables.glob("*/*.parquet"))
+    yield counts
+    for file in set(tables.glob("*/*.parquet")) - earlier:
+        counts += Counter({file.parent.name.rpartition("-")[0]: pq.read_metadata(file).num_rows})
+
+
 def plain(value):
     """A value from Spark or DuckDB in a form that can be hashed and compared."""
     if isinstance(value, dict):

@@ -19,6 +19,8 @@ RUNS = [
     ("fill-lines --catalog {0}/articles.csv --requests {0}/line_requests", "invoice_lines", 1),
     ("append-entries --catalog {0}/articles.csv --source {0}", "invoice_entries", 2),
     ("post-invoices --source {0} --table invoice_postings={0}/invoice_postings", "invoices", 2),
+    ("sync-and-post --source {0}", "winning_postings", 1),
+    ("billing-run --source {0} --export {0}/export", "held_letters", 1),
     ("export-letters --source {0}", "letters", 1),
     ("stream-sync vendor --feed {0}/crm_account_changes --source {0}", "ledger_vendors", 1),
     ("stream-findings --feed {0}/crm_account_changes --source {0}", "link_findings", 6),

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from ledgersync.operators import contact_sync
 from ledgersync.operators.contact_sync import ADDRESS_FIELDS, match_contacts, sync_contacts
 from ledgersync.operators.links import extract_links
 from ledgersync.presets import CONTACT_LINK
-from tests.support import account, assert_rows, by_key, table
+from tests.support import account, assert_rows, by_key, frame, table
 
 
 def debitor(contact_id, number=None, **fields):
@@ -100,6 +101,22 @@ def test_keys_do_not_depend_on_order_or_partitioning(book, as_if_large):
     assert synced(CONTACTS[::-1], ADDRESSES[::-1], partitions=5) == book
 
 
+def test_each_step_of_the_sync_can_be_taken_alone():
+    contacts, addresses = table("contacts", *CONTACTS[:3]), table("addresses", ADDRESSES[0])
+    updates = contact_sync.contact_updates(table("crm_accounts", *ACCOUNTS), contacts)
+    extended, _ = contact_sync.ensure_shipping_contacts(contacts, updates)
+    assert_rows(extended, "id fk_alternatecontact", [(1, None), (2, None), (3, 4), (4, None)])
+
+    companies = frame("id long, company string", [(2, "")])
+    renamed = contact_sync.set_contact_company(contacts, companies)
+    assert_rows(renamed, "id company", [(1, "old"), (2, ""), (3, "old")])
+
+    billing = updates.where("id != 2").selectExpr("id", "billing.*", "id AS precedence")
+    book = contact_sync.upsert_contact_address(contacts, addresses, billing)
+    assert_rows(book.contacts, "id fk_address", [(1, 101), (2, None), (3, 102)])
+    assert_rows(book.addresses, "id street city", [(101, "Weg 1", None), (102, None, "Ulm")])
+
+
 def test_only_debitors_can_be_matched():
     links = extract_links(table("crm_accounts", *ACCOUNTS[4:7]), CONTACT_LINK)
     contacts = table("contacts", *CONTACTS)

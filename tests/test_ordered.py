@@ -69,18 +69,16 @@ def test_an_as_of_join_finds_the_latest_earlier_version(inclusive):
     assert_rows(joined, "event version.id", [(n, latest(key, time)) for key, time, n in events])
 
 
-def test_long_lists_keep_their_order_and_continue_in_further_rows(monkeypatch):
+@pytest.mark.parametrize("at_least", [1, 3])
+def test_lists_of_any_length_are_one_row_in_order(monkeypatch, at_least):
     monkeypatch.setattr(ordered, "LONG_GROUP", 17)
     monkeypatch.setattr(lists, "ITEMS_PER_PIECE", 17)
-    monkeypatch.setattr(lists, "ITEMS_PER_ROW", 40)
-    rows = skewed_rows(4, 200)
+    rows = [*skewed_rows(4, 200), ("alone", 0, 200)]
     shuffled = frame("key string, time long, id long", rows[::-1])
-    listed = lists.list_in_order(shuffled, "key", ["id"], pack=lambda items: items["id"])
-    expected = []
-    for key in {key for key, _, _ in rows}:
-        ids = [n for k, _, n in rows if k == key]
-        expected += [(key, n // 40, ids[n : n + 40], len(ids)) for n in range(0, len(ids), 40)]
-    assert_rows(listed, "key part packed n_items", expected)
+    listed = lists.list_in_order(shuffled, "key", ["id"], lambda xs: xs["id"], at_least=at_least)
+    groups = {key: [n for k, _, n in rows if k == key] for key, _, _ in rows}
+    expected = [(key, ids, len(ids)) for key, ids in groups.items() if len(ids) >= at_least]
+    assert_rows(listed, "key packed n_items", expected)
 
 
 @pytest.mark.parametrize(("taken", "first"), [([(3, None), (1, 70)], 71), ([], 1)])

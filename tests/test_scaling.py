@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersync.operators import joins
+from ledgersync.operators import graphs, joins
+from ledgersync.operators.audit import audit_duplicate_links
+from ledgersync.operators.billing import invoice_letters
 from ledgersync.operators.flat_sync import sync_customers
 from ledgersync.operators.invoice_lines import number_matches
 from ledgersync.operators.ordered import position, scan
 from ledgersync.plans import invoices, links
-from ledgersync.session import checkpoint
+from ledgersync.presets import CUSTOMER_LINK
+from ledgersync.session import as_table, checkpoint
 from tests.support import account, table
 
 N_ROWS = 90_000
@@ -60,6 +63,38 @@ def test_a_huge_group_is_numbered_in_parallel(hot_rows):
     assert largest_task_share(number_matches(hot_rows.toDF("line_no", "query"))) < 0.1
 
 
+def test_walks_that_end_early_do_not_meet_in_one_task(spark, as_if_large, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    shares = []
+
+    def measured_step(walks):
+        shares.append(largest_task_share(walks))
+        return as_table(walks)
+
+    monkeypatch.setattr(graphs, "as_table", measured_step)
+    one_hop = F.when(F.col("id") % 2 == 0, F.col("id") + 1)
+    graphs.follow_links(spark.range(N_ROWS).select("id", one_hop).toDF("node", "next"))
+    assert shares and max(shares) < 0.2
+
+
+def test_millions_of_claimants_or_lines_are_still_one_whole_row(spark):
+    n_items = 2_000_001
+    links = spark.range(n_items).select(F.format_string("%07d", "id"), F.lit("N"), F.lit("?"))
+    report = audit_duplicate_links(links.toDF("account_id", "account_name", "ref"), CUSTOMER_LINK)
+    ids = ", ".join(f"{n:07d}" for n in range(n_items))
+    [finding] = report.collect()
+    assert finding.message.endswith(f"?: {', '.join('N' * n_items)} ({ids})")
+
+    line = {"invoice_guid": F.lit("i"), "quantity": F.lit(1), "price": F.lit("0,01")}
+    entries = spark.range(n_items).toDF("entry_id").withColumns(line)
+    letters = invoice_letters(
+        table("invoices", {"guid": "i", "owner_type": 2, "owner_guid": "g"}),
+        joins.stack([table("invoice_entries"), entries]),
+        table("ledger_customers", {"guid": "g"}),
+    )
+    assert letters.select(F.size("lines"), F.col("total") * 100).collect() == [(n_items, n_items)]
+
+
 @pytest.mark.parametrize(("n_left", "n_right"), [(1500, 1500), (30_000, 1), (1, 30_000)])
 def test_the_pairs_of_one_key_are_made_in_parallel(spark, n_left, n_right):
     same_key = F.floor(F.col("id") / 10**6)

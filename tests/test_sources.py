@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgersync.operators.changes import Revision
 from ledgersync.session import work_folder
+from ledgersync.sources import store as stores
 from ledgersync.sources.catalog import read_article_catalog, read_text_lines, write_catalog_text
 from ledgersync.sources.store import Store
 from ledgersync.sources.tables import SchemaError, Tables
@@ -90,3 +92,20 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(spark, store):
     assert_rows(store.current()["log"], "id", zip(range(4)))
     assert store.unused_folders() == sorted(draft.folders("log"))
     assert all(Path(folder).exists() for folder in store.unused_folders())
+
+
+def test_amendments_override_rows_and_are_folded_in_time(store, monkeypatch):
+    monkeypatch.setattr(stores, "AMENDMENTS_BEFORE_FOLDING", 3)
+    rows = dict.fromkeys(range(40), "first")
+    with store.publish() as draft:
+        draft.replace(t=frame("id long, text string", rows.items()))
+    steps = [([1, 2], {1: None, 50: "new"}), ([50], {2: "back"}), ([1], {1: "again"})]
+    steps += [([2], {}), (range(20), {})]
+    for (touched, after), n_folders in zip(steps, (2, 3, 2, 3, 1)):
+        before = {key: rows.pop(key) for key in touched if key in rows}
+        rows |= after
+        with store.publish() as draft:
+            sides = (frame("id long, text string", side.items()) for side in (before, after))
+            draft.amend(t=Revision(["id"], *sides))
+        assert_rows(store.current()["t"], "id text", rows.items())
+        assert len(store.current().folders("t")) == n_folders

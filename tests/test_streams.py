@@ -1,9 +1,13 @@
 """Streams across restarts, with late and repeated rows."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
+from ledgersync.jobs.accounts import run_incremental_sync
 from ledgersync.jobs.targets import ALL_TARGETS, CONTACT_TARGET, CUSTOMER_TARGET
+from ledgersync.operators import search
 from ledgersync.sources.feeds import read_feed, replay_feed
 from ledgersync.sources.store import Store
 from ledgersync.sources.tables import Tables
@@ -11,13 +15,16 @@ from ledgersync.streaming import batches, invoicing, monitoring, refresh
 from tests.awkward_books import AwkwardBooks
 from tests.small_books import BOOKS, entry, posting, request
 from tests.support import (
+    account,
     arrow_table,
     assert_rows,
     at,
     bag,
     catalog,
     change,
+    rows_written,
     stopped_at,
+    table,
     write_tables,
 )
 
@@ -96,25 +103,120 @@ def test_created_contacts_and_addresses_keep_their_ids(changes, source, store):
         assert_rows(store.current()["addresses"], "id city", [(1, None), (2, city)])
 
 
-@pytest.mark.parametrize("target", ALL_TARGETS, ids=lambda target: target.name)
-def test_redoing_touched_numbers_equals_redoing_all(spark, changes, tmp_path, target, monkeypatch):
+# The streams that keep results in step with the accounts.
+REFRESHES = {t.name: partial(refresh.refresh_on_change, target=t) for t in ALL_TARGETS}
+REFRESHES["findings"] = refresh.watch_links
+
+
+@pytest.mark.parametrize("kind", REFRESHES)
+def test_redoing_touched_numbers_equals_redoing_all(spark, changes, tmp_path, kind, monkeypatch):
     books = AwkwardBooks(1)
-    tables = {name: getattr(books, name)() for name in ("crm_accounts", *target.tables)}
+    names = ["crm_accounts", *(name for target in ALL_TARGETS for name in target.tables)]
+    tables = {name: getattr(books, name)() for name in names}
     source, edits = write_tables(tmp_path / "source", **tables), books.crm_account_changes()
     stores = {share: Store(spark, f"{tmp_path}/store{share}") for share in (0, 1)}
-    for delivery in (edits[:60], edits[50:100]):
+    for delivery in (edits[:60], edits[50:100], edits[100:104]):
         stream = changes.deliver(*delivery)
         for share, store in stores.items():
             monkeypatch.setattr(refresh, "SMALL_BATCH_SHARE", share)
-            if share and store.current():
-                monkeypatch.delattr(refresh, "write_sync")
-            refresh.refresh_on_change(stream, source, store, target).awaitTermination()
+            REFRESHES[kind](stream, source, store).awaitTermination()
     in_full, in_part = (store.current() for store in stores.values())
     assert set(in_part) == set(in_full)
     for name in in_full:
+        assert in_part.is_amended(name) and not in_full.is_amended(name)
         assert bag(in_part[name]) == bag(in_full[name])
 
 
+@pytest.fixture
+def hundred_firms(tmp_path):
+    numbers = [str(n) for n in range(100)]
+    return write_tables(
+        tmp_path / "source",
+        crm_accounts=[account(f"a{n}", n) for n in numbers],
+        ledger_customers=[{"guid": f"g{n}", "id": n} for n in numbers],
+        ledger_vendors=[],
+        contacts=[{"id": int(n), "dtype": "Debitor", "customernumber": n} for n in numbers],
+        addresses=[],
+        invoices=[{"guid": f"i{n}", "id": n, "owner_type": 2} for n in numbers],
+    )
+
+
+# The rows that are written when one account takes over the number of another.
+ONE_EDIT_WRITES = {
+    "customer": {"customer_accounts": 1, "ledger_customers": 1, "customer_link_audit": 1},
+    "contact": {"contact_accounts": 1, "contacts": 1, "addresses": 1, "contact_link_audit": 1},
+    "findings": {"audited_accounts": 1, "link_findings": 2},
+}
+
+
+@pytest.mark.parametrize("kind", ONE_EDIT_WRITES)
+def test_one_edit_writes_only_the_rows_that_it_changes(changes, hundred_firms, store, kind):
+    def run(edit):
+        REFRESHES[kind](changes.deliver(edit), hundred_firms, store).awaitTermination()
+
+    run(change(1, 0, "a0", "0"))
+    with rows_written(store) as written:
+        run(change(2, 0, "a1", "2"))
+    assert written == ONE_EDIT_WRITES[kind]
+    sizes = {name: store.current()[name].count() for name in written if "link" not in name}
+    assert set(sizes.values()) == {100}
+
+
+def test_one_edit_in_an_incremental_run_writes_one_customer(hundred_firms, store):
+    def run(edit):
+        source = hundred_firms.reopened(crm_account_changes=table("crm_account_changes", edit))
+        run_incremental_sync(source, store, CUSTOMER_TARGET)
+
+    run(change(1, 0, "a0", "0"))
+    with rows_written(store) as written:
+        run(change(2, 0, "a1", "2"))
+    assert written == {"customer_accounts": 1, "ledger_customers": 1, "last_updates": 1}
+
+
+def test_one_order_writes_one_invoice(feed_of, hundred_firms, store):
+    postings = feed_of("invoice_postings")
+    for number in (1, 2):
+        stream = postings.deliver(posting(number, 0, "bank", str(number)))
+        with rows_written(store) as written:
+            invoicing.post_continuously(stream, hundred_firms, store).awaitTermination()
+    assert written == {"invoices": 1, "winning_postings": 1}
+    assert bag(store.current()["invoices"], "post_acc") == {("bank",): 2, (None,): 98}
+
+
+def test_one_change_writes_one_burst(changes, store):
+    for delivery in ([change(n, 60 * n, "a") for n in range(50)], [change(50, 1, "a")]):
+        with rows_written(store) as written:
+            monitoring.track_edit_bursts(changes.deliver(*delivery), store).awaitTermination()
+    assert written == {"edit_bursts": 1, "burst_changes": 1}
+    assert bag(store.current()["edit_bursts"], "n_changes") == {(2,): 1, (1,): 49}
+
+
+def test_restarted_streams_see_new_ledger_rows_without_any_new_event(feed_of, tmp_path, store):
+    edits = feed_of("crm_account_changes").deliver(change(1, 0, "n", "9"))
+    orders = feed_of("invoice_postings").deliver(posting(1, 0, "bank", number="9"))
+    issued = {
+        "ledger_customers": [*BOOKS["ledger_customers"], {"guid": "g9", "id": "9"}],
+        "invoices": [*BOOKS["invoices"], {"guid": "i9", "id": "9", "owner_type": 2}],
+    }
+    for n_waiting, tables in ((1, BOOKS), (0, BOOKS | issued)):
+        source = write_tables(tmp_path / "source", **tables)
+        refresh.refresh_on_change(edits, source, store, CUSTOMER_TARGET).awaitTermination()
+        invoicing.post_continuously(orders, source, store).awaitTermination()
+        stored = store.current()
+        assert stored["customer_link_audit"].where("check_no = 4").count() == n_waiting
+        assert stored["stray_postings"].count() == n_waiting
+    assert_rows(stored["ledger_customers"].where("id = '9'"), "addr_name", [("Firm n",)])
+    assert_rows(stored["invoices"].where("id = '9'"), "post_acc", [("bank",)])
+
+
+def test_the_catalogue_is_cut_into_grams_once_per_stream(source, store, monkeypatch):
+    cuts, cut = [], search._occurrences
+    monkeypatch.setattr(search, "_occurrences", lambda *how: cuts.append(how) or cut(*how))
+    requests = replay_feed(source, "line_requests", batches=2)
+    invoicing.fill_lines_continuously(requests, catalog("A1;Tea;3,50"), store).awaitTermination()
+    assert (len(cuts), store.current().notes) == (1, {"invoice_lines_batch": 1})
+
+
 def test_findings_arise_across_batches_and_disappear_again(changes, source, store):
     query = refresh.watch_links(changes.stream, source, store, every="100 milliseconds")
     try:
@@ -141,7 +243,7 @@ def test_a_late_order_never_undoes_a_newer_one(feed_of, source, store):
     postings, stray = feed_of("invoice_postings"), posting(3, 0, "bank", number="404")
     for order in (posting(1, 9, None), posting(2, 1, "late")):
         stream = postings.deliver(order, stray)
-        invoicing.post_continuously(stream, source["invoices"], store).awaitTermination()
+        invoicing.post_continuously(stream, source, store).awaitTermination()
     expected = [("open", 1, None), ("billed", None, "bank")]
     assert_rows(store.current()["invoices"], "guid posting_id post_acc", expected)
     assert_rows(store.current()["stray_postings"], "posting_id", [(3,)])
