@@ -51,7 +51,7 @@ def sparse_lookup(
     keys = as_list(on)
     salted = rows.withColumn("_salt", F.isnull(keys[0]).cast("long") * F.xxhash64(row_id))
     # A zero that Spark could foresee would no longer be a join key.
-    unsalted = table.withColumn("_salt", 0 * F.xxhash64(keys[0]))
+    unsalted = table.withColumn("_salt", F.xxhash64(keys[0]) - F.xxhash64(keys[0]))
     return lookup(salted, unsalted, [*keys, "_salt"]).drop("_salt")
 
 
