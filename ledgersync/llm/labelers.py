@@ -141,9 +141,10 @@ KINDS = (
         "account_number",
         r"(?<!\d)(?:\d{13,19}|\d{4}([\x20-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?!\d)",
         check=_is_card,
-        layout=r"\A(?!(\d)(?:\D?\1)++\z)(?:\d\D?){15,16}\z",
-        telling_words=r"\A(?:3[47]|4|5[1-5]|6011|65)",
+        layout=r"\A\d{4}\D",
+        usual_words=r"\A(?:3[47]|4|5[1-5]|6011|65)",
         cues=_CARD_CUES,
+        lead_in=rf"(?i){_word(_CARD_CUES)}(?:\W++(?:no|nr|number))?\W++\z",
     ),
     Kind(
         "iban",

@@ -49,7 +49,7 @@ def certain_by_hand(text):
 MASKED = {
     "Write to jo.doe@mail.example.org, 😀 or 10.0.0.7.": "Write to [EMAIL], 😀 or [IP].",
     "Pay with 4111 1111 1111 1111 today": "Pay with [CARD] today",
-    "a mistyped 9807915762804491 number": "a mistyped [ACCOUNT_NUMBER] number",
+    "mistyped card no. 4111 1111 1111 1112": "mistyped card no. [ACCOUNT_NUMBER]",
     "ring +1 (017) 555-7713 now": "ring [PHONE] now",
     "or call (202) 555-0143 instead": "or call [LOCAL_PHONE] instead",
     'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"': 'token = "[SECRET]"',
@@ -68,6 +68,7 @@ CLEAN = [
     "Licensed under the Apache License, Version 2.0. New York had 8 804 190 people in 2020.",
     "See commit 04dbebab91ab85687d33eeaaf9ac699e1188f962, or 999.1.1.1, or pi = 3.1415926535897932",
     "Der Der Der Der",
+    "parcel 9807915762804491 is on its way",
 ]
 
 
@@ -121,7 +122,7 @@ def test_expectation_maximisation_finds_the_reliable_labelers():
     assert ((personal > 0.5) == (truth[:, 0] > 0)).mean() > by_majority + 0.05
 
 
-def test_the_query_digests_certain_spans_and_adds_only_to_texts_with_digits(spark, samples):
+def test_the_query_digests_certain_spans_and_adds_only_to_texts_with_keys(spark, samples):
     texts = by_key(queries.read(spark, f"{samples}/sf0.01", "documents"), "doc_id")
     rows = queries.personal_data_spans(spark, f"{samples}/sf0.01").collect()
     assert len(rows) == len(texts)
@@ -132,4 +133,4 @@ def test_the_query_digests_certain_spans_and_adds_only_to_texts_with_digits(spar
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in CERTAIN)
         assert row.base_sha256 == hashlib.sha256(",".join(spelt).encode()).hexdigest()
         assert set(spelt) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(spans or re.search(r"\d{16}|(?i:[0-9a-f]{40})", text))
+        assert bool(row.spans) == bool(spans or re.search("(?i)[0-9a-f]{40}", text))

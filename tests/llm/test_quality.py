@@ -37,7 +37,7 @@ from tests.llm.corpora import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_rows, by_key, frame
+from tests.support import assert_rows, bag, by_key, frame
 
 COUNTED = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed"
 
@@ -167,4 +167,4 @@ def test_the_ranker_is_accurate_on_held_out_labels_and_never_reads_them(spark, s
     spoilt = labels.join(scores, "doc_id").select("doc_id", flipped.alias("quality"))
     spoilt.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(samples / "sf0.01" / "documents.parquet")
-    assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(scores)
