@@ -10,60 +10,18 @@ counts as evidence and teaches the classifier how such text looks on pages that
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.llm.batches import map_texts
-from ledgersync.llm.html_blocks import HEADINGS, Block, Element, read_page
 from ledgersync.llm.logistic import fit_logistic
 from ledgersync.llm.min_cut import source_side
+from ledgersync.llm.page_layout import BOILERPLATE, CONTENT, PRIOR_WEIGHTS, Layout
 
 MAX_PAGES = 1000
 MAX_BLOCKS = 20_000
-
-# The features of a block, each with its weight before training.
-PRIOR_WEIGHTS = {
-    "constant": -3.0,
-    "log_words": 0.5,
-    "link_share": -4.0,
-    "ends_a_sentence": 0.3,
-    "is_paragraph": 0.3,
-    "is_heading": 1.0,
-    "is_headline": 2.0,
-    "has_notice_phrase": -2.5,
-    "container_share": 3.5,
-}
-# Tags, and words in class names, ids and roles, that say what an element holds.
-_CONTENT_TAGS = {"article", "main"}
-_CONTENT_WORDS = set("article content entry main post story".split())
-_BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_BOILERPLATE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer
-    gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_NOTICE = re.compile(
-    "©|advertisement|all rights reserved|cookies|log in|newsletter|privacy policy|read more"
-    "|share this|sign up|sponsored|subscribe|terms of"
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Elements that are part of a text's flow, not a container of their own.
-_FLOW_TAGS = HEADINGS | set(
-    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr
-    ul""".split()
-)
-
-# What markup adds to the log-odds of a block.
-_IN_CONTENT, _UNMARKED, _BESIDE_CONTENT, _IN_BOILERPLATE = 3.0, 0.0, -3.0, -20.0
-_ADJACENCY, _SIBLINGS = 2.5, 0.75
 # Capacities are whole multiples of this.
 _UNIT = 1 / 16
 # Markup is a noisy teacher, so the whole sample weighs as much as this many sure examples.
@@ -112,118 +70,14 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def page_text(html: str, weights: np.ndarray) -> str:
     """The main text of one page."""
-    elements, blocks = read_page(html)
-    evidence = _markup_evidence(elements, blocks)
-    leanings = np.rint((_features(elements, blocks, evidence) @ weights + evidence) / _UNIT)
-    # Where markup draws a line around boilerplate, cutting along it is free.
-    fenced = [said == _IN_BOILERPLATE for said in evidence]
-    ties = [(a, b, cost) for a, b, cost in _ties(elements, blocks) if fenced[a] == fenced[b]]
-    is_content = source_side(leanings.astype(int).tolist(), ties)
-    return "\n".join(block.text for block, stays in zip(blocks, is_content) if stays)
+    layout = Layout(html)
+    leanings = np.rint((layout.features() @ weights + layout.zones) / _UNIT).astype(int)
+    ties = ((a, b, round(strength / _UNIT)) for a, b, strength in layout.ties())
+    is_content = source_side(leanings.tolist(), ties)
+    return "\n".join(block.text for block, stays in zip(layout.blocks, is_content) if stays)
 
 
 def _marked_blocks(html: str) -> list[tuple[list[float], bool]]:
-    elements, blocks = read_page(html)
-    evidence = _markup_evidence(elements, blocks)
-    described = zip(_features(elements, blocks, [_UNMARKED] * len(blocks)).tolist(), evidence)
-    return [(x, said > 0) for x, said in described if said in (_IN_CONTENT, _IN_BOILERPLATE)]
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _claim(element: Element) -> float:
-    """What an element's own tag and names say about it."""
-    words = {word.lower() for word in _NAME_WORD.findall(element.names)}
-    if element.tag == "body":
-        return _UNMARKED
-    if element.tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
-        return _IN_BOILERPLATE
-    return _IN_CONTENT if element.tag in _CONTENT_TAGS or words & _CONTENT_WORDS else _UNMARKED
-
-
-def _zones(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """The claim that holds in each element. Boilerplate prevails over content within it.
-
-    A claim of boilerplate is void on an element with the headline or the main region in it, if it
-    either wraps most of the page's prose or is the heading part of the article itself.
-    """
-    prose = [0.0] * len(elements)
-    for block in blocks:
-        prose[block.element] += _prose(block)
-    is_central = [element.tag in ("h1", "main") for element in elements]
-    for index in range(len(elements) - 1, 0, -1):
-        prose[elements[index].parent] += prose[index]
-        is_central[elements[index].parent] |= is_central[index]
-    zones = [_UNMARKED]
-    for index, element in enumerate(elements[1:], 1):
-        claim, outer = _claim(element), zones[element.parent]
-        heads_article = elements[element.parent].tag == "article"
-        wraps_page = 2 * prose[index] > prose[0] and element.tag != "header"
-        if claim < 0 and is_central[index] and (heads_article or wraps_page):
-            claim = _UNMARKED
-        zones.append(outer if outer == _IN_BOILERPLATE else claim or outer)
-    return zones
-
-
-def _markup_evidence(elements: list[Element], blocks: list[Block]) -> list[float]:
-    zones = _zones(elements, blocks)
-    said = [zones[block.element] for block in blocks]
-    prose = {zone: 0.0 for zone in (_IN_CONTENT, _UNMARKED, _IN_BOILERPLATE)}
-    for zone, block in zip(said, blocks):
-        prose[zone] += _prose(block)
-    names_article = any(
-        element.tag in _CONTENT_TAGS and zone > 0 for element, zone in zip(elements, zones)
-    )
-    if prose[_IN_CONTENT] > (0 if names_article else prose[_UNMARKED]):
-        return [zone or _BESIDE_CONTENT for zone in said]
-    return said
-
-
-def _features(elements: list[Element], blocks: list[Block], evidence: list[float]) -> np.ndarray:
-    """A row per block, in the order of ``PRIOR_WEIGHTS``."""
-    rows = []
-    for block, container_share in zip(blocks, _container_shares(elements, blocks, evidence)):
-        tag, n_words = elements[block.element].tag, block.text.count(" ") + 1
-        row = (
-            1,
-            math.log(min(n_words, 100)),
-            block.link_share,
-            block.text.endswith((".", "!", "?", "。", '."', ".”")),
-            tag in ("p", "blockquote", "pre"),
-            tag in HEADINGS,
-            tag == "h1",
-            n_words < 40 and bool(_NOTICE.search(block.text.lower())),
-            container_share * (1 - block.link_share),
-        )
-        rows.append(row)
-    return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
-
-
-def _container_shares(
-    elements: list[Element], blocks: list[Block], evidence: list[float]
-) -> list[float]:
-    """The prose in each block's container relative to the fullest, marked boilerplate aside."""
-    has_children = {element.parent for element in elements if element.is_seen}
-    containers: list[int] = []
-    for index, element in enumerate(elements):
-        is_container = index in has_children and element.tag not in _FLOW_TAGS
-        containers.append(index if is_container else containers[element.parent])
-    prose = [0.0] * len(elements)
-    for block, said in zip(blocks, evidence):
-        prose[containers[block.element]] += _prose(block) * (said != _IN_BOILERPLATE)
-    fullest = max(prose) or 1
-    return [prose[containers[block.element]] / fullest for block in blocks]
-
-
-def _ties(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Edges to the previous sibling and, weaker with tree distance, to the previous block."""
-    last_child: dict[int, int] = {}
-    for index, block in enumerate(blocks):
-        if index:
-            yield index - 1, index, round(_ADJACENCY / max(block.distance, 2) / _UNIT)
-        parent = elements[block.element].parent
-        if parent in last_child:
-            yield last_child[parent], index, round(_SIBLINGS / _UNIT)
-        last_child[parent] = index
+    layout = Layout(html)
+    described = zip(layout.features(as_if_unmarked=True).tolist(), layout.zones)
+    return [(row, zone == CONTENT) for row, zone in described if zone in (CONTENT, BOILERPLATE)]

@@ -9,15 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgersync.llm import main_text, queries
+from ledgersync.llm import queries
 from ledgersync.llm.html_blocks import read_page
-from ledgersync.llm.main_text import (
-    PRIOR_WEIGHTS,
-    extract_main_text,
-    learn_block_weights,
-    page_text,
-)
+from ledgersync.llm.main_text import extract_main_text, learn_block_weights, page_text
 from ledgersync.llm.min_cut import source_side
+from ledgersync.llm.page_layout import PRIOR_WEIGHTS, Layout
 from tests.llm.corpora import plan_of, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -46,6 +42,10 @@ LAYOUTS = {
     + f'<p hidden>{REMARK}</p><script>document.write("<p>{REMARK}</p>")</script></article>',
     "wrapped in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{STORY}</form>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>© 2020 Example</table>",
+    "unnamed comments": f"""<div class="x1"><p>{REMARK}</p></div><div class="x2">{STORY}</div>
+        <div class="x3">{f'<div><a href="/u">someone</a><p>{REMARK}</p></div>' * 9}</div>
+        <div class="x4"><p>{REMARK}</p></div>""",
+    "tagged article": f'<article class="tag-social">{STORY}</article><p id="comments">{REMARK * 9}',
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1></header>"),
 }
 
@@ -79,7 +79,7 @@ def test_the_article_is_found_in_any_layout(layout, learned):
 def test_neighbours_keep_a_block_that_alone_would_go(monkeypatch):
     page = f'<article><p>{ONE}</p><p><a href="/x">The full report</a></p><p>{TWO}</p></article>'
     assert page_text(page, PRIOR) == f"{ONE}\nThe full report\n{TWO}"
-    monkeypatch.setattr(main_text, "_ties", lambda *page: [])
+    monkeypatch.setattr(Layout, "ties", lambda layout: [])
     assert page_text(page, PRIOR) == f"{ONE}\n{TWO}"
 
 
