@@ -14,6 +14,7 @@
 
 A corpus is a DataFrame with a BIGINT ``doc_id`` and a ``text``; a null text counts as empty. Where
 an operator adds columns, they replace input columns of the same name and all others pass through.
+An empty table gives an empty result, and each learner says what it makes of one.
 """
 
 import sys

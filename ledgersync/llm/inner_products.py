@@ -54,6 +54,7 @@ def top_inner_products(
     with its own id, and ties go to the smaller id. Short vectors are padded with zeros. Of rows
     that share an id, the greatest vector counts. A row takes no part if its id, its vector or a
     component is null, or if its squared length exceeds 2**62, so that scores could overflow.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

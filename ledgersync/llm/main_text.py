@@ -59,7 +59,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
     It is empty for a null or empty page and for one without content. Broken markup is read as far
     as it goes, and a block that could go either way at the same cost stays. Each row is cut alone,
-    so repeated rows stay and nothing is shuffled.
+    so repeated rows stay, nothing is shuffled and no rows give no rows. A column that is already
+    named ``text`` is replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -135,7 +135,11 @@ def fit_mixture(
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of ``docs`` as often as its ``n_copies`` says, with its own columns and id."""
+    """Each row of ``docs`` as often as its ``n_copies`` says, with its own columns and id.
+
+    Repeated rows are each drawn that often, null ids and sources match like any other value, and no
+    rows give no rows. The texts are only shuffled if the rates are too many to broadcast.
+    """
     name = unused_name(docs, "drawn")
     drawn = mixture.rates.where(F.col("n_copies") > 0)
     drawn = measured(drawn.select(F.struct("doc_id", "source", "n_copies").alias(name)))

@@ -136,7 +136,10 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """Add ``spans``, the ``personal_spans`` of each row. Repeated rows stay, unshuffled."""
+    """Add ``spans``, the ``personal_spans`` of each whole text, in place of any such column.
+
+    Rows are searched alone, so repeated ones stay, nothing is shuffled and no rows give no rows.
+    """
     # Through a generator, so that later filters read the spans and do not find them again.
     return docs.withColumn("spans", F.explode(F.array(personal_spans(F.col("text"), classifier))))
 

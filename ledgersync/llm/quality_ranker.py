@@ -104,7 +104,10 @@ def _fit(examples: pd.DataFrame, pairs: pd.DataFrame) -> Ranker:
 
 
 def measure_strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    """``(doc_id, strength)`` for each row, repeated ones too, computed once from its whole text."""
+    """``(doc_id, strength)`` for each row, computed once from its whole text, however long.
+
+    Repeated rows and null ids stay, other columns are ignored, and no rows give no rows.
+    """
     return as_table(docs.select("doc_id", ranker.strength("text").alias("strength")))
 
 

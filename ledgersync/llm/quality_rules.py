@@ -72,7 +72,8 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The base rules reject texts under ``MIN_WORDS`` words, so null and empty ones too, and those
     with over ``MAX_REPEATED_PERCENT`` of their words in repeated windows. Each row is judged alone
-    on its whole text, so repeated rows get the same verdict and nothing is shuffled.
+    on its whole text, so repeated rows get the same verdict and nothing is shuffled. The new
+    columns replace any of the same name, and no rows give no rows.
     """
     counts = text_counts("text")
     verdict = {

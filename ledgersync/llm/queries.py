@@ -101,8 +101,10 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     for_others = F.lit(wanted.pop(None))
     by_source = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))
     target = F.coalesce(by_source.cast("map<string, double>")[F.col("source")], for_others)
+    by_domain = F.arrays_zip(F.col("posteriors").alias("share"), F.lit(domains).alias("domain"))
+    likeliest = F.array_max(by_domain)["domain"]
     return mixture.rates.withColumns(
-        {"posteriors": F.map_from_arrays(F.lit(domains), "posteriors"), "source_target": target}
+        {"posteriors": by_domain, "domain": likeliest, "source_target": target}
     )
 
 

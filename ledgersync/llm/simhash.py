@@ -54,7 +54,8 @@ def near_copy_groups(
     """``(doc_id, fingerprint, component_id)`` for each row, repeated rows too.
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits, and so are all
-    null and empty ones. ``component_id`` is the smallest id, null aside, that links lead to.
+    null and empty ones. ``component_id`` is the smallest id, null aside, that links lead to. Texts
+    count whole, however long. Other columns are ignored, and no rows give no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return group_fingerprints(as_table(docs.select("doc_id", fingerprint)), max_distance)

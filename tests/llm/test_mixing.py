@@ -102,7 +102,7 @@ def test_no_documents_mix_to_none():
 def test_the_query_lifts_small_languages_and_meets_the_source_targets(spark, samples):
     docs = queries.read(spark, f"{samples}/sf0.01", "documents").select("doc_id", "lang")
     rates = queries.mixing_rates(spark, f"{samples}/sf0.01").join(docs, "doc_id").toPandas()
-    assert len(rates) == docs.count()
+    assert len(rates) == docs.count() and (rates.domain == rates.lang).mean() > 0.98
     rates["drawn"] = rates.rate * rates.n_tokens
     by_source, by_language = rates.groupby("source"), rates.groupby("lang")
     assert np.allclose(by_source.drawn.sum(), by_source.source_target.max(), rtol=0.01)
