@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` holds ``documents`` and their ``labels``.
+
+Every stage reads whole texts, passes further columns through whatever their names, and turns no
+rows into no rows.
 """
 
 from __future__ import annotations
@@ -18,28 +21,43 @@ from ledgersync.session import as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the decision list learned from the labels reject."""
+    """Drop what the base rules or the decision list learned from the labels reject.
+
+    Null and empty texts go. Repeated rows all go or all stay, and other nulls do not matter.
+    """
     return drop_junk(docs, learn_rules(docs, read(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once.
+
+    Null and empty texts are one group, and rows with a null id go.
+    """
     return drop_near_copies(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date."""
+    """Replace personal data by markers, and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too. A null text stays null and has a null length.
+    """
     masked = mask_personal_data(docs, learn_span_classifier(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and languages, and repeat documents of small ones."""
+    """Thin out large sources and languages, and repeat documents of small ones under their own id.
+
+    The null source is a source, a null language is inferred, and an empty text weighs nothing.
+    """
     return resample(docs, balanced_mixture(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of each text, with digests of them and of their decoding."""
+    """Token ids in place of each text, with digests of them and of their decoding.
+
+    All rows stay. A null or empty text has no ids, and new columns replace any of the same name.
+    """
     return with_tokens(docs).drop("text")
 
 
