@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 2**20
 
 
-def pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def pieces(batches: Iterable[pa.Array], n_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with nulls as empty texts."""
     for batch in filter(len, batches):
         texts = batch.fill_null("")
-        piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PIECE_BYTES
+        piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
         for start, end in pairwise([0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]):
             yield texts[start:end]
 
 
 def map_texts(
-    text: Column | str, returns: str, start_task: Callable[[], Callable[[pa.Array], pa.Array]]
+    text: Column | str,
+    returns: str,
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """One value per text. ``start_task`` gives the function for the pieces of one task."""
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start_task(), pieces(batches))
+        yield from map(start_task(), pieces(batches, piece_bytes))
 
     return over_texts(text)
 

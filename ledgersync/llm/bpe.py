@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -20,13 +21,16 @@ from tokenizers import Tokenizer
 from ledgersync.llm.batches import map_texts
 from ledgersync.llm.bpe_trie import TrieEncoder
 
-# How many encoded words a task remembers.
-_REMEMBERED_WORDS = 400_000
-# The words of a byte-level pre-tokenizer that does its own splitting.
+# The words of this much text share one trie.
+_BYTES_PER_TRIE = 16 * 2**20
+# The two usual patterns of words: one drops white space, and the other keeps it.
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Outside Latin, Greek, Cyrillic and common punctuation, Unicode versions disagree on what is a
 # letter and how marks are ordered.
-_VERSION_DEPENDENT = re.compile("[^\x00-\u052f\u1e00-\u2064€]")
+_VERSION_DEPENDENT = "[^\x00-\u052f\u1e00-\u2064€]"
+# Marks a word as a special token. No UTF-8 text holds this byte.
+_SPECIAL = b"\xff"
 
 
 def _byte_spellings() -> list[str]:
@@ -58,7 +62,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
         model["type"] != "BPE",
         settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
         *map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")),
-        *(token[flag] for token in added for flag in flags),
+        *(token[flag] or " " in token["content"] for token in added for flag in flags),
     ]
     if any(unusual):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
@@ -84,10 +88,10 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     byte_tokens, merges = vocabulary.byte_tokens, vocabulary.merges
     splitter = _Splitter(vocabulary.settings)
 
-    def start_task() -> _TextEncoder:
-        return _TextEncoder(splitter, TrieEncoder(byte_tokens, merges.tolist()))
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        return partial(_encode_texts, splitter, TrieEncoder(byte_tokens, merges.tolist()))
 
-    return map_texts(text, "array<int>", start_task)
+    return map_texts(text, "array<int>", start_task, _BYTES_PER_TRIE)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -123,9 +127,9 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Letter by letter, so a sigma at the end of a word is like any other.
             return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            compiled, literal = regex.compile(pattern), content.replace("\\", r"\\")
-            return lambda text: compiled.sub(literal, text)
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            white_space = regex.compile(r"\s+")
+            return lambda text: white_space.sub(" ", text)
     raise ValueError(f"unsupported normalizer: {step}")
 
 
@@ -136,56 +140,85 @@ def _word_pattern(steps: list[dict]) -> str:
         case [
             {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if words == _BARE_WORDS:
             return words
     raise ValueError(f"unsupported pre-tokenizer: {steps}")
 
 
 class _Splitter:
-    """Cuts a text into normalised words and the ids of special tokens."""
+    """Cuts a text into normalised words, in UTF-8. ``special_ids`` knows the special ones."""
 
     def __init__(self, settings: dict) -> None:
-        self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        specials = {each["content"]: array("i", [each["id"]]) for each in settings["added_tokens"]}
+        self.special_ids = {_SPECIAL + text.encode(): ids for text, ids in specials.items()}
+        any_special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
+        self._specials = re.compile(f"({any_special})")
+        self._unusual = re.compile(f"{_VERSION_DEPENDENT}|{any_special}")
         self._normalizers = list(map(_normalizer, _steps(settings["normalizer"], "normalizers")))
         pre_tokenizers = _steps(settings["pre_tokenizer"], "pretokenizers")
         self._words = regex.compile(_word_pattern(pre_tokenizers))
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         self._format = Tokenizer.from_str(json.dumps(settings | {"model": no_model}))
 
-    def split(self, text: str) -> list[str | int]:
-        found: list[str | int] = []
-        for i, part in enumerate(self._specials.split(text)):
-            found += [self.special_ids[part]] if i % 2 else self._split_plain(part)
-        return found
-
-    def _split_plain(self, text: str) -> list[str]:
-        if _VERSION_DEPENDENT.search(text):
-            # Several times slower, but with the Unicode tables that define the format.
-            normal = self._format.normalizer.normalize_str(text) if self._normalizers else text
-            spelt = self._format.pre_tokenizer.pre_tokenize_str(normal)
-            return [word.translate(_TO_LATIN_1).encode("latin-1").decode() for word, _ in spelt]
+    def split(self, text: str) -> Iterator[bytes]:
+        if self._unusual.search(text):
+            return self._split_unusual(text)
         for normalize in self._normalizers:
             text = normalize(text)
-        return self._words.findall(text)
-
-
-class _TextEncoder:
-    """Encodes the texts of a task. Only words that it does not remember go into the trie."""
-
-    def __init__(self, splitter: _Splitter, trie: TrieEncoder) -> None:
-        self._splitter, self._trie = splitter, trie
-        self._specials = {id_: np.int32(id_).tobytes() for id_ in splitter.special_ids.values()}
-        self._known: dict[str | int, bytes] = dict(self._specials)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(self._specials)
-        words_by_text = list(map(self._splitter.split, texts.to_pylist()))
-        new_words = set().union(*words_by_text).difference(self._known)
-        for word, tokens in self._trie.encode(map(str.encode, new_words)):
-            self._known[word.decode()] = tokens.tobytes()
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in words_by_text]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        return map(str.encode, self._words.findall(text))
+
+    def _split_unusual(self, text: str) -> Iterator[bytes]:
+        """Several times slower, but with the Unicode tables that define the format."""
+        for i, part in enumerate(self._specials.split(text)):
+            if i % 2:
+                yield _SPECIAL + part.encode()
+                continue
+            normal = self._format.normalizer.normalize_str(part) if self._normalizers else part
+            for word, _ in self._format.pre_tokenizer.pre_tokenize_str(normal):
+                yield _token_bytes(word)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before each space that precedes a visible character; where each text starts.
+
+    No word reaches across such a cut and no normalizer looks across it, so equal stretches have
+    equal tokens. Only lead bytes that begin no kind of white space count as visible.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    own = np.frombuffer(data, np.uint8)[borders[0] : borders[-1]]
+    spaces = np.flatnonzero(own[:-1] == ord(" "))
+    following = own[spaces + 1]
+    is_visible = (following > ord(" ")) & ~np.isin(following, (0xC2, 0xE1, 0xE2, 0xE3))
+    cuts = np.sort(np.concatenate([borders, borders[0] + spaces[is_visible]]), kind="stable")
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return stretches.dictionary_encode(), np.searchsorted(cuts, borders)
+
+
+def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa.Array:
+    """Split each distinct stretch once and encode each distinct word once, then spread the ids."""
+    stretches, text_starts = _stretches(texts)
+    found: list[bytes] = []
+    stretch_starts = array("q", [0])
+    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+        found += splitter.split(stretch)
+        stretch_starts.append(len(found))
+    words = pa.array(found, pa.binary()).dictionary_encode()
+    del found
+
+    spellings = words.dictionary.to_numpy(zero_copy_only=False)
+    tokens, word_starts, numbers = array("i"), array("q", [0]), array("q")
+    for number, own_tokens in trie.encode(spellings):
+        tokens += splitter.special_ids.get(spellings[number], own_tokens)
+        word_starts.append(len(tokens))
+        numbers.append(number)
+    by_word = pa.ListArray.from_arrays(np.array(word_starts), np.array(tokens))
+    by_stretch = _concatenated(by_word.take(np.argsort(numbers)), words.indices, stretch_starts)
+    return _concatenated(by_stretch, stretches.indices, text_starts)
+
+
+def _concatenated(lists: pa.ListArray, indices: pa.Array, starts: Sequence[int]) -> pa.ListArray:
+    """The lists that ``indices`` name, joined into one from each start to the next."""
+    each = lists.take(indices)
+    return pa.ListArray.from_arrays(each.offsets.take(np.array(starts)), each.values)

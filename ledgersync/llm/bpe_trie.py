@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 _NO_TOKEN = -1
 # Added to the last byte of a word, which a vocabulary may spell differently.
 _FINAL = 256
+_REMEMBERED_PAIRS = 2**17
 
 
 class TrieEncoder:
@@ -33,9 +35,10 @@ class TrieEncoder:
             self._merges[left, right] = rank, joined
             self._origins[joined] = rank, right
             self._widths[joined] = self._widths[left] + self._widths[right]
+        self._joined = lru_cache(_REMEMBERED_PAIRS)(self._find_joined)
 
-    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, array]]:
-        """Each of the distinct, non-empty words with its tokens, in the order of the trie."""
+    def encode(self, words: Sequence[bytes]) -> Iterator[tuple[int, array]]:
+        """The index and the tokens of each distinct, non-empty word, in the order of the trie."""
         last_tokens = [_NO_TOKEN]
         unvisited = [(0, *branch) for branch in _build_trie(words).items()]
         while unvisited:
@@ -46,33 +49,33 @@ class TrieEncoder:
                 unvisited += [(depth + 1, *branch) for branch in below.items()]
                 continue
             if symbol < _FINAL:
-                for byte in below[depth + 1 : -1]:
+                for byte in words[below][depth + 1 : -1]:
                     self._advance(last_tokens, byte)
-                self._advance(last_tokens, below[-1] + _FINAL)
+                self._advance(last_tokens, words[below][-1] + _FINAL)
             yield below, self._read_back(last_tokens)
 
     def _advance(self, last_tokens: list[int], symbol: int) -> None:
-        """Push the last token of the prefix that is one byte longer.
-
-        While the text before a token is being merged, it ends in ever longer right parts of its
-        own last token. The token joins the earliest of them that is not taken away first.
-        """
-        merges, origins = self._merges, self._origins
+        """Push the last token of the prefix that is one byte longer."""
         token, neighbour = self._byte_tokens[symbol], last_tokens[-1]
-        while True:
-            joined, taken_at = _NO_TOKEN, len(merges)
-            while True:
-                merge = merges.get((neighbour, token))
-                if merge and merge[0] < taken_at:
-                    joined = merge[1]
-                if neighbour not in origins:
-                    break
-                taken_at, neighbour = origins[neighbour]
-            if joined == _NO_TOKEN:
-                break
+        while (joined := self._joined(neighbour, token)) != _NO_TOKEN:
             token, neighbour = joined, last_tokens[-self._widths[joined]]
         last_tokens.append(token)
 
+    def _find_joined(self, neighbour: int, token: int) -> int:
+        """The token that ``token`` next grows into, after a prefix that ends in ``neighbour``.
+
+        While that prefix is being merged, it ends in ever longer right parts of ``neighbour``. The
+        token joins the earliest of them that is not taken away first.
+        """
+        joined, taken_at = _NO_TOKEN, len(self._merges)
+        while True:
+            merge = self._merges.get((neighbour, token))
+            if merge and merge[0] < taken_at:
+                joined = merge[1]
+            if neighbour not in self._origins:
+                return joined
+            taken_at, neighbour = self._origins[neighbour]
+
     def _read_back(self, last_tokens: list[int]) -> array:
         tokens, end = array("i"), len(last_tokens) - 1
         while end:
@@ -82,16 +85,17 @@ class TrieEncoder:
         return tokens
 
 
-def _build_trie(words: Iterable[bytes]) -> dict:
-    """Nested dicts by symbol. A word stands in for the tail that it shares with no other."""
+def _build_trie(words: Sequence[bytes]) -> dict:
+    """Nested dicts by symbol. A word's index stands for the tail that no other word shares."""
     root: dict = {}
-    for word in words:
+    for index, word in enumerate(words):
         node = root
         for depth, symbol in enumerate((*word[:-1], word[-1] + _FINAL), 1):
-            below = node.setdefault(symbol, word)
-            if below is word:
-                break
-            if isinstance(below, bytes):
-                below = node[symbol] = {below[depth] + _FINAL * (depth + 1 == len(below)): below}
+            below = node.setdefault(symbol, index)
+            if isinstance(below, int):
+                if below == index:
+                    break
+                other = words[below]
+                below = node[symbol] = {other[depth] + _FINAL * (depth + 1 == len(other)): below}
             node = below
     return root

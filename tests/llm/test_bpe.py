@@ -43,9 +43,10 @@ def test_the_trie_agrees_with_merging_pair_by_pair(seed, words):
         if merges.setdefault(pair, joined) == joined:
             (inner if pair[1] in inner else final).append(joined)
     ranked = [(*pair, joined) for pair, joined in merges.items()]
-    encoded = TrieEncoder(BYTE_TOKENS, ranked).encode(map(str.encode, words))
-    expected = {word: merged_by_hand(word, ranked) for word in map(str.encode, words)}
-    assert {word: list(tokens) for word, tokens in encoded} == expected
+    spellings = list(map(str.encode, words))
+    encoded = TrieEncoder(BYTE_TOKENS, ranked).encode(spellings)
+    expected = {word: merged_by_hand(word, ranked) for word in spellings}
+    assert {spellings[index]: list(tokens) for index, tokens in encoded} == expected
 
 
 def test_a_shared_prefix_is_walked_once():
@@ -56,7 +57,7 @@ def test_a_shared_prefix_is_walked_once():
             steps.append(symbol)
             super()._advance(last_tokens, symbol)
 
-    list(Counting(BYTE_TOKENS, []).encode(b"x" * 100 + bytes([last]) for last in range(50)))
+    list(Counting(BYTE_TOKENS, []).encode([b"x" * 100 + bytes([last]) for last in range(50)]))
     assert len(steps) == 100 + 50
 
 
@@ -67,7 +68,7 @@ def test_merges_out_of_order_are_refused():
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_decodings_equal_those_of_the_tokenizers_library(vocabularies, file, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(bpe, "_BYTES_PER_TRIE", 100_000)
     characters = map(chr, [*range(0x3100), *range(0x1F600, 0x1F650)])
     probes = [f"a{c}b !{c}! {c}{c}" for c in characters]
     texts = [
