@@ -8,13 +8,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are tens of times the size of their text, so batches are cut to about this size.
 PIECE_BYTES = 2**20
 
 
+def limit_batches(spark: SparkSession, n_bytes: int) -> None:
+    """Have Spark hand Python at most this much at a time, unless the session sets its own limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, n_bytes)
+
+
 def pieces(batches: Iterable[pa.Array], n_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with nulls as empty texts."""
     for batch in filter(len, batches):

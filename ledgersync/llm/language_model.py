@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.llm.batches import map_texts, pieces
+from ledgersync.llm.batches import limit_batches, map_texts, pieces
 from ledgersync.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from ledgersync.llm.frames import unused_name
 from ledgersync.llm.ngrams import NO_GRAM, SCORES, Smoothing, gram_keys
@@ -28,6 +28,8 @@ MAX_BROADCAST_BYTES = 192 * 2**20
 SHARD_TEXT_BYTES = 16 * 2**20
 # How many keys a task gathers before it sums them up, and how many probes one task answers.
 _KEYS_AT_ONCE = 1_000_000
+# A batch on its way to Python exists in several copies, for which a model leaves little room.
+_BATCH_BYTES = 4 * 2**20
 
 Tally = tuple[np.ndarray, np.ndarray]
 
@@ -56,9 +58,13 @@ class LanguageModel:
 def learn_language_model(
     docs: DataFrame, order: int = 2, shard_text_bytes: int = SHARD_TEXT_BYTES
 ) -> LanguageModel:
-    """Count all n-grams up to ``order`` of all rows, repeated rows each time, in one shuffle."""
+    """Count all n-grams up to ``order`` of all rows, repeated rows each time, in one shuffle.
+
+    This also lowers the session's size of Arrow batches, if that was left at its default.
+    """
     if order < 1:
         raise ValueError("order must be at least 1")
+    limit_batches(docs.sparkSession, _BATCH_BYTES)
     texts = docs.select("text")
     n_text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_shards = 1 + order * n_text_bytes // shard_text_bytes
