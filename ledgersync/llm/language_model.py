@@ -70,10 +70,13 @@ def learn_language_model(
     n_shards = 1 + order * n_text_bytes // shard_text_bytes
     partial = texts.mapInArrow(
         lambda batches: _count_grams(batches, order, n_shards),
-        "shard long, keys binary, counts binary",
+        "shard int, keys binary, counts binary",
     )
-    built = "shard long, filter binary, words binary, counts binary, n_tokens long"
-    shards = checkpoint(partial.groupBy("shard").applyInArrow(_fill_shard, built))
+    # Shards are few and equally large, so they are dealt out in turn rather than by hash.
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt_out = partial.repartitionById(n_tasks, "shard").groupBy("shard")
+    built = "shard int, filter binary, words binary, counts binary, n_tokens long"
+    shards = checkpoint(dealt_out.applyInArrow(_fill_shard, built))
     totals = map(F.sum, (F.length("filter"), F.length("words"), "n_tokens"))
     filter_bytes, word_bytes, n_tokens = shards.agg(*map(F.zeroifnull, totals)).first()
     smoothing = Smoothing(n_tokens, n_distinct=word_bytes // 8)
@@ -124,7 +127,7 @@ def _count_grams(
     """Partial counts, packed by shard. However frequent an n-gram is, a row holds it once."""
 
     def by_shard(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        shards = shard_of(keys, n_shards)
+        shards = shard_of(keys, n_shards).astype(np.int32)
         borders = _run_borders(shards)
         packed = [_packed(values, borders) for values in (keys, counts.astype(np.uint32))]
         return pa.record_batch([shards[borders[:-1]], *packed], ["shard", "keys", "counts"])
@@ -150,7 +153,7 @@ def _fill_shard(
         total = _sum_up([total, arrived])
     words, word_counts = (values[total[0] & 1 == 1] for values in total)
     row = {
-        "shard": key[0].as_py(),
+        "shard": key[0],
         "filter": build_shard(*total).tobytes(),
         "words": words.tobytes(),
         "counts": word_counts.tobytes(),
@@ -209,7 +212,7 @@ def _with_routed_scores(docs: DataFrame, model: LanguageModel, name: str) -> Dat
     texts = docs.select(digest.alias("digest"), "text").dropDuplicates(["digest"])
     probes = texts.mapInArrow(
         lambda batches: _address_probes(batches, order, n_shards),
-        "digest binary, shard long, slots binary, keys binary",
+        "digest binary, shard int, slots binary, keys binary",
     )
 
     @F.arrow_udf(SCORES)
@@ -239,7 +242,7 @@ def _address_probes(
             borders = _run_borders(addresses[by_address])
             senders, shards = np.divmod(addresses[by_address[borders[:-1]]], n_shards)
             packed = [_packed(values[by_address], borders) for values in (slots, keys)]
-            columns = [digests.take(senders), shards, *packed]
+            columns = [digests.take(senders), shards.astype(np.int32), *packed]
             yield pa.record_batch(columns, ["digest", "shard", "slots", "keys"])
             digests = digests[len(texts) :]
 
