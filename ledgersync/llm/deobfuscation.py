@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
@@ -40,13 +42,17 @@ _INNER_MARK_COST, _EDGE_MARK_COST = 5.0, 2.0
 _ORDER, _SYMBOL_BITS, _GAP = 4, 5, 0
 _N_SYMBOLS = 2**_SYMBOL_BITS
 _N_HISTORIES = _N_SYMBOLS ** (_ORDER - 1)
-_REMEMBERED_WORDS = 300_000
+# Each distinct word of this much text is looked at once, and this many decoded ones are remembered.
+PIECE_BYTES = 4 * 2**20
+_REMEMBERED_WORDS = 200_000
 
 _LETTER = r"[^\W\d_]"
 _LEET = f"[{re.escape(''.join(DISGUISES).replace('*', ''))}]"
 _CORE = re.compile(rf"(?:{_LETTER}|{_LEET})(?:.*(?:{_LETTER}|{_LEET}))?", re.DOTALL)
-_AMBIGUOUS = re.compile(rf"({_LETTER})\1|[{re.escape(''.join(DISGUISES) + SEPARATORS)}]")
-_SPACED_OUT = re.compile(r"(?<!\w)\S(?: \S(?!\w)){2,}")
+_AMBIGUOUS = re.compile(rf"({_LETTER})\1|{_LEET}|[{re.escape(SEPARATORS)}].")
+_SPACED_OUT = re.compile(r"(?<!\w)\S(?: +\S(?!\w)){2,}")
+# A part of every such run, which Arrow finds many times faster.
+_HINT_OF_SPACING = r" \S +\S(\PL|$)"
 
 
 def _symbol(character: str) -> int:
@@ -95,7 +101,7 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
 
 def restore(text: Column | str, spelling: Broadcast) -> Column:
     """The whole text in lower case, each word in its likeliest plain spelling; null gives ''."""
-    return map_texts(text, "string", lambda: Restorer(spelling.value).restore_texts)
+    return map_texts(text, "string", lambda: Restorer(spelling.value).restore_texts, PIECE_BYTES)
 
 
 def readings(written: str, place: int) -> list[tuple[str, float]]:
@@ -115,31 +121,36 @@ def readings(written: str, place: int) -> list[tuple[str, float]]:
     return arcs
 
 
-class Restorer(dict):
-    """Maps written words to restored ones, and decodes each only when it is first asked for."""
+class Restorer:
+    """Restores texts under the costs of a character model."""
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs = memoryview(costs)
+        self._decode = lru_cache(_REMEMBERED_WORDS)(self._decode_core)
 
     def restore_texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._restore_text, texts.to_pylist()), pa.string())
-
-    def _restore_text(self, text: str) -> str:
-        closed_up = _SPACED_OUT.sub(lambda run: self[run[0]], _folded(text))
-        lines = (map(self.__getitem__, line.split(" ")) for line in closed_up.split("\n"))
-        return "\n".join(map(" ".join, lines))
-
-    def __missing__(self, word: str) -> str:
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-        restored = word
-        # The lattice of most words has a single path, and a bare number hides no word.
-        core = _AMBIGUOUS.search(word) and _CORE.search(word)
-        if core and _AMBIGUOUS.search(core[0]) and any(map(str.isalpha, core[0])):
-            restored = word[: core.start()] + self.viterbi(core[0]) + word[core.end() :]
-        self[word] = restored
+        """Close up spaced-out letters, and then decode each word that has several readings."""
+        folded = list(map(_folded, texts.to_pylist()))
+        may_be_spaced = pc.match_substring_regex(pa.array(folded), _HINT_OF_SPACING)
+        for i in np.flatnonzero(may_be_spaced):
+            folded[i] = _SPACED_OUT.sub(lambda run: self._decode(run[0]), folded[i])
+        lines = pc.split_pattern(pa.array(folded), "\n")
+        words = pc.split_pattern(lines.values, " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        decoded = pa.array([self._decode(w) if _AMBIGUOUS.search(w) else w for w in distinct])
+        restored = decoded.take(coded.indices)
+        for parts, separator in ((words, " "), (lines, "\n")):
+            restored = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, restored), separator)
         return restored
 
+    def _decode_core(self, word: str) -> str:
+        """Punctuation around a word stays, and a bare number hides no word."""
+        core = _CORE.search(word)
+        if core and _AMBIGUOUS.search(core[0]) and any(map(str.isalpha, core[0])):
+            return word[: core.start()] + self.viterbi(core[0]) + word[core.end() :]
+        return word
+
     def viterbi(self, written: str) -> str:
         """The cheapest path. A state is the model's history, and holds a cost and a linked list."""
         costs = self._costs

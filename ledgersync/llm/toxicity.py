@@ -6,11 +6,10 @@ weights are never negative, so it reads as a lexicon and no choice of harmless w
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.llm.batches import map_texts
+from ledgersync.llm.batches import map_texts, split_words
 from ledgersync.llm.deobfuscation import learn_spelling, restore
 from ledgersync.llm.frames import MAX_EXAMPLES, label_sample, with_texts
 from ledgersync.llm.logistic import sigmoid
@@ -34,7 +33,6 @@ _HALF_WEIGHT_WORDS = 200
 _MIN_LIFT = 3
 _L1_PENALTY = 0.1
 _SWEEPS, _NEW_TERMS_PER_SWEEP = 150, 4
-_WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -46,11 +44,12 @@ class ToxicityModel:
     bias: float
 
 
-def _word_densities(restored: str) -> tuple[Counter, float]:
-    """How often each word occurs, a run of the same word once, and the weight of one occurrence."""
-    words = _WORD.findall(restored)
-    counts = Counter(word for word, _ in groupby(words))
-    return counts, _HALF_WEIGHT_WORDS / (_HALF_WEIGHT_WORDS + len(words))
+def _occurrences(restored: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The runs of letters, a run of the same word once; the text of each; their weight by text."""
+    words, owners = split_words(pc.replace_substring_regex(restored, r"[^\pL ]", " "))
+    lengths = np.bincount(owners, minlength=len(restored))
+    is_new = (np.diff(words.indices, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    return words.filter(is_new), owners[is_new], _HALF_WEIGHT_WORDS / (_HALF_WEIGHT_WORDS + lengths)
 
 
 def _terms(word: str) -> Iterator[str]:
@@ -59,16 +58,28 @@ def _terms(word: str) -> Iterator[str]:
 
 
 def _term_densities(restored: pa.Array) -> pa.Array:
+    words, owners, weights = _occurrences(restored)
+    terms = [list(_terms(word)) for word in words.dictionary.to_pylist()]
+    by_text = np.split(words.indices.to_numpy(), np.searchsorted(owners, range(1, len(restored))))
     rows = []
-    for text in restored.to_pylist():
-        (counts, weight), densities = _word_densities(text), Counter()
-        for word, count in counts.items():
-            for term in _terms(word):
-                densities[term] += count * weight
-        rows.append(list(densities.items()))
+    for codes, weight in zip(by_text, weights.tolist()):
+        counts = Counter(chain.from_iterable(map(terms.__getitem__, codes.tolist())))
+        rows.append([(term, count * weight) for term, count in counts.items()])
     return pa.array(rows, pa.map_(pa.string(), pa.float32()))
 
 
+def _evidence(lexicon: dict[str, float], restored: pa.Array) -> np.ndarray:
+    """For each text, the sum of its term densities times their weights."""
+    shortest = min(_STEM_LENGTHS)
+    beginnings = {term.rstrip("-")[:shortest] for term in lexicon}
+    words, owners, weights = _occurrences(restored)
+    by_word = [
+        sum(lexicon.get(term, 0.0) for term in _terms(word)) if word[:shortest] in beginnings else 0
+        for word in words.dictionary.to_numpy(zero_copy_only=False)
+    ]
+    return weights * np.bincount(owners, np.array(by_word)[words.indices.to_numpy()], len(weights))
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
@@ -142,16 +153,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Null and empty texts score like any without a term of the lexicon. A score at the threshold is
     toxic. Rows are scored alone, so repeated ones stay and nothing is shuffled.
     """
-    lexicon, bias, shortest = model.lexicon, model.bias, min(_STEM_LENGTHS)
-    beginnings = {term.rstrip("-")[:shortest] for term in lexicon}
-
-    def evidence(restored: str) -> float:
-        counts, weight = _word_densities(restored)
-        suspects = ((word, n) for word, n in counts.items() if word[:shortest] in beginnings)
-        return weight * sum(n * lexicon.get(t, 0) for word, n in suspects for t in _terms(word))
+    lexicon, bias = model.lexicon, model.bias
 
     def scores(restored: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(np.fromiter(map(evidence, restored.to_pylist()), float) + bias))
+        return pa.array(sigmoid(_evidence(lexicon, restored) + bias))
 
     score = map_texts(restore("text", model.spelling), "double", lambda: scores)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
