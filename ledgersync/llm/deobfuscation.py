@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,12 @@ DISGUISES = {
 SEPARATORS = " *-./_~\u00ad\u200b\u200c\u200d"
 
 _DISGUISE_COST = 2.0
-_SEPARATOR_COST = 1.0
-# A doubled letter is often meant, and a third one hardly ever.
-_DOUBLING_COST, _STRETCHING_COST = 4.0, 0.5
+# Of a separator that is not meant, and of a space that breaks a word into longer parts.
+_SEPARATOR_COST, _BREAK_COST = 1.0, 5.0
+# A word in which one symbol costs this much may be a fragment, and is decoded with its neighbours.
+_FRAGMENT_COST = 7.0
+# One doubled letter is often meant. Several share this cost, and a tripled one costs little.
+_DOUBLING_COST, _STRETCHING_COST = 6.0, 0.5
 # Of a digit or mark that means itself, within a word and at its edge.
 _INNER_MARK_COST, _EDGE_MARK_COST = 5.0, 2.0
 
@@ -45,14 +49,15 @@ _N_HISTORIES = _N_SYMBOLS ** (_ORDER - 1)
 # Each distinct word of this much text is looked at once, and this many decoded ones are remembered.
 PIECE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 200_000
+# A longer run of characters is decoded as several lattices in a row.
+_LONGEST_LATTICE = 500
 
 _LETTER = r"[^\W\d_]"
 _LEET = f"[{re.escape(''.join(DISGUISES).replace('*', ''))}]"
 _CORE = re.compile(rf"(?:{_LETTER}|{_LEET})(?:.*(?:{_LETTER}|{_LEET}))?", re.DOTALL)
 _AMBIGUOUS = re.compile(rf"({_LETTER})\1|{_LEET}|[{re.escape(SEPARATORS)}].")
-_SPACED_OUT = re.compile(r"(?<!\w)\S(?: +\S(?!\w)){2,}")
-# A part of every such run, which Arrow finds many times faster.
-_HINT_OF_SPACING = r" \S +\S(\PL|$)"
+_LONGER_PART = re.compile(r"\w\w")
+_LONE_CHARACTER = r"^(.[^\pL\pN]*)?$"
 
 
 def _symbol(character: str) -> int:
@@ -78,14 +83,19 @@ def learn_spelling(docs: DataFrame) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(costs)
 
 
+def _grams(text: str) -> np.ndarray:
+    """Each symbol of a text, and a final gap, packed with its history within the word."""
+    grams = symbols = classify_characters(text + " ", _symbol).astype(np.int32)
+    in_word = symbols != _GAP
+    for _ in range(_ORDER - 1):
+        grams = np.roll(grams * in_word, 1) << _SYMBOL_BITS | symbols
+    return grams
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_N_SYMBOLS**_ORDER, np.int64)
     for texts in pieces(batch["text"] for batch in batches):
-        joined = _folded(" ".join(["", *texts.to_pylist(), ""]))
-        grams = symbols = classify_characters(joined, _symbol).astype(np.int32)
-        in_word = symbols != _GAP
-        for _ in range(_ORDER - 1):
-            grams = np.roll(grams * in_word, 1) << _SYMBOL_BITS | symbols
+        grams = _grams(_folded(" ".join(texts.to_pylist())))
         counts += np.bincount(grams, minlength=len(counts))
     # The first gram is a gap after a gap, which belongs to no word.
     seen = np.flatnonzero(counts[1:]) + 1
@@ -104,20 +114,28 @@ def restore(text: Column | str, spelling: Broadcast) -> Column:
     return map_texts(text, "string", lambda: Restorer(spelling.value).restore_texts, PIECE_BYTES)
 
 
-def readings(written: str, place: int) -> list[tuple[str, float]]:
-    """The arcs of the lattice at one character: what it may stand for, and at which cost."""
-    character = written[place]
-    if character.isalpha() or character == " ":
-        arcs = [(character, 0.0)]
-    else:
-        is_inner = written[place + 1 : place + 2].isalnum()
-        arcs = [(character, _INNER_MARK_COST if is_inner else _EDGE_MARK_COST)]
-    arcs += [(letter, _DISGUISE_COST) for letter in DISGUISES.get(character, "")]
-    if character in SEPARATORS:
-        arcs.append(("", _SEPARATOR_COST))
-    elif place and written[place - 1] == character and character.isalnum():
-        is_stretched = character * 3 in written[max(place - 2, 0) : place + 2]
-        arcs.append(("", _STRETCHING_COST if is_stretched else _DOUBLING_COST))
+def lattice(written: str) -> list[list[tuple[str, float]]]:
+    """For each character its arcs: what it may stand for, and at which cost."""
+    arcs = [[(character, 0.0)] for character in written]
+    meant = [place for place, character in enumerate(written) if character not in SEPARATORS]
+    letters = [{written[place], *DISGUISES.get(written[place], "")} for place in meant]
+    repeats = [False, *(not one.isdisjoint(other) for one, other in pairwise(letters)), False]
+    last_inner = max((place for place in meant if written[place].isalnum()), default=0)
+    for place, character in enumerate(written):
+        if "a" <= character <= "z":
+            continue
+        if character == " ":
+            is_break = _LONGER_PART.search(written, max(place - 2, 0), place + 3)
+            arcs[place].append(("", _BREAK_COST if is_break else _SEPARATOR_COST))
+        elif not character.isalpha():
+            arcs[place] = [(character, _INNER_MARK_COST if place < last_inner else _EDGE_MARK_COST)]
+            arcs[place] += [("", _SEPARATOR_COST)] * (character in SEPARATORS)
+        arcs[place] += [(letter, _DISGUISE_COST) for letter in DISGUISES.get(character, "")]
+    doubling_cost = _DOUBLING_COST / max(sum(repeats), 1)
+    for nth, place in enumerate(meant):
+        if repeats[nth] and place <= last_inner:
+            is_stretched = repeats[nth - 1] or repeats[nth + 1]
+            arcs[place].append(("", _STRETCHING_COST if is_stretched else doubling_cost))
     return arcs
 
 
@@ -126,26 +144,40 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs = memoryview(costs)
+        self._is_surprising = np.append(False, costs[1:] > _FRAGMENT_COST)
         self._decode = lru_cache(_REMEMBERED_WORDS)(self._decode_core)
 
     def restore_texts(self, texts: pa.Array) -> pa.Array:
-        """Close up spaced-out letters, and then decode each word that has several readings."""
-        folded = list(map(_folded, texts.to_pylist()))
-        may_be_spaced = pc.match_substring_regex(pa.array(folded), _HINT_OF_SPACING)
-        for i in np.flatnonzero(may_be_spaced):
-            folded[i] = _SPACED_OUT.sub(lambda run: self._decode(run[0]), folded[i])
-        lines = pc.split_pattern(pa.array(folded), "\n")
-        words = pc.split_pattern(lines.values, " ")
-        coded = words.values.dictionary_encode()
+        """Decode each distinct word, or run of fragments, whose lattice has more than one path."""
+        lines = pc.split_pattern(pa.array(map(_folded, texts.to_pylist())), "\n")
+        runs = self._joined_fragments(pc.split_pattern(lines.values, " "))
+        coded = runs.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         decoded = pa.array([self._decode(w) if _AMBIGUOUS.search(w) else w for w in distinct])
         restored = decoded.take(coded.indices)
-        for parts, separator in ((words, " "), (lines, "\n")):
+        for parts, separator in ((runs, " "), (lines, "\n")):
             restored = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, restored), separator)
         return restored
 
+    def _joined_fragments(self, lines: pa.ListArray) -> pa.ListArray:
+        """Lines of words, with lone characters in a row and odd words' neighbours made one item."""
+        coded = lines.values.dictionary_encode()
+        surprises = self._is_surprising[_grams(" ".join(coded.dictionary.to_pylist()))]
+        sizes = pc.utf8_length(coded.dictionary).to_numpy() + 1
+        odd = np.logical_or.reduceat(surprises, sizes.cumsum() - sizes)[coded.indices]
+        lone = np.array(pc.match_substring_regex(coded.dictionary, _LONE_CHARACTER))[coded.indices]
+        is_start = np.ones(len(coded) + 1, bool)
+        is_start[1:-1] = ~(odd[:-1] | odd[1:] | (lone[:-1] & lone[1:]))
+        is_start[lines.offsets] = True
+        starts = np.flatnonzero(is_start)
+        runs = pc.binary_join(pa.ListArray.from_arrays(starts, lines.values), " ")
+        return pa.ListArray.from_arrays(np.searchsorted(starts, lines.offsets), runs)
+
     def _decode_core(self, word: str) -> str:
         """Punctuation around a word stays, and a bare number hides no word."""
+        if len(word) > _LONGEST_LATTICE:
+            starts = range(0, len(word), _LONGEST_LATTICE)
+            return "".join(self._decode(word[start : start + _LONGEST_LATTICE]) for start in starts)
         core = _CORE.search(word)
         if core and _AMBIGUOUS.search(core[0]) and any(map(str.isalpha, core[0])):
             return word[: core.start()] + self.viterbi(core[0]) + word[core.end() :]
@@ -155,9 +187,9 @@ class Restorer:
         """The cheapest path. A state is the model's history, and holds a cost and a linked list."""
         costs = self._costs
         states: dict[int, tuple[float, tuple]] = {_GAP: (0.0, ())}
-        for place in range(len(written)):
+        for arcs in lattice(written):
             reached: dict[int, tuple[float, tuple]] = {}
-            for reading, channel_cost in readings(written, place):
+            for reading, channel_cost in arcs:
                 symbol = _symbol(reading)
                 for history, (cost, path) in states.items():
                     cost += channel_cost

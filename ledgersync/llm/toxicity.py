@@ -31,7 +31,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _HALF_WEIGHT_WORDS = 200
 # A candidate term is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 3
-_L1_PENALTY = 0.1
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.05
 _SWEEPS, _NEW_TERMS_PER_SWEEP = 150, 4
 
 
@@ -117,9 +117,10 @@ def _suspect_terms(occurrences: DataFrame, n_toxic: int, n_clean: int, max_terms
 def _fit_sparse(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Non-negative L1 logistic regression by coordinate descent, on cells sorted by column.
+    """Non-negative elastic-net logistic regression by coordinate descent, on cells by column.
 
     Each sweep visits the terms that have a weight, and those few others that would help most.
+    Newton steps are kept short, because the curvature only holds nearby.
     """
     n_terms = columns.max(initial=-1) + 1
     borders = np.searchsorted(columns, np.arange(n_terms + 1))
@@ -127,24 +128,28 @@ def _fit_sparse(
     # One imagined example without terms keeps the bias finite, whatever the labels are.
     bias, usual_rate = -2.0, 0.1
     for _ in range(_SWEEPS):
-        predicted = sigmoid(np.append(evidence, 0) + bias)
-        bias += _newton_step(np.append(toxic, usual_rate), predicted, np.ones(len(predicted)), 0)
+        log_odds = np.append(evidence, 0) + bias
+        slope, curvature = _derivatives(np.append(toxic, usual_rate), log_odds, 1.0)
+        bias += np.clip(slope / curvature, -1, 1)
         errors = toxic - sigmoid(evidence + bias)
         pulls = np.bincount(columns, errors[rows] * values, n_terms) * (weights == 0)
         newcomers = np.argsort(-pulls, kind="stable")[:_NEW_TERMS_PER_SWEEP]
         for term in (*np.flatnonzero(weights), *newcomers):
             own, x = (part[borders[term] : borders[term + 1]] for part in (rows, values))
-            step = _newton_step(toxic[own], sigmoid(evidence[own] + bias), x, _L1_PENALTY)
-            step = max(step, -weights[term])
+            slope, curvature = _derivatives(toxic[own], evidence[own] + bias, x)
+            step = (slope - _L1_PENALTY - _L2_PENALTY * weights[term]) / (curvature + _L2_PENALTY)
+            step = min(max(step, -1, -weights[term]), 1)
             weights[term] += step
             evidence[own] += step * x
     return weights, float(bias)
 
 
-def _newton_step(labels: np.ndarray, predicted: np.ndarray, x: np.ndarray, penalty: float) -> float:
-    """The change of one weight, kept short because the curvature only holds nearby."""
-    curvature = (predicted * (1 - predicted)) @ (x * x) + 1e-9
-    return float(np.clip(((labels - predicted) @ x - penalty) / curvature, -1, 1))
+def _derivatives(
+    labels: np.ndarray, log_odds: np.ndarray, x: np.ndarray | float
+) -> tuple[float, float]:
+    """How steeply the log-likelihood rises with the weight of ``x``, and how fast that wanes."""
+    predicted = sigmoid(log_odds)
+    return ((labels - predicted) * x).sum(), (predicted * (1 - predicted) * x * x).sum()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgersync.llm import queries
-from ledgersync.llm.deobfuscation import Restorer, _symbol, readings, restore
+from ledgersync.llm.deobfuscation import Restorer, _symbol, lattice, restore
 from ledgersync.llm.toxicity import learn_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, junk, no_labels, plan_of, prose, with_clashes
 from tests.support import assert_rows, frame
@@ -24,6 +24,10 @@ DISGUISED = {
     "worthlessss": "worthless",
     "l 0 s 3 r": "loser",
     "m*ron": "moron",
+    "id iot": "idiot",
+    "m m o r r r o n": "moron",
+    "s5$7tupid": "stupid",
+    "1 d 1 0 7": "idiot",
     "l0000ser": "loser",
     "id\N{ZERO WIDTH SPACE}iot": "idiot",
     "tr\N{CYRILLIC SMALL LETTER A}sh": "trash",
@@ -60,7 +64,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
         return sum(costs[tuple(p[i : i + 4])] for p in padded for i in range(len(p) - 3))
 
     cheapest = {}
-    for path in itertools.product(*(readings(written, i) for i in range(len(written)))):
+    for path in itertools.product(*lattice(written)):
         text, channel_cost = "".join(arc[0] for arc in path), sum(arc[1] for arc in path)
         cheapest[text] = min(cheapest.get(text, np.inf), channel_cost + surprise(text))
     decoded = Restorer(model.spelling.value).viterbi(written)
