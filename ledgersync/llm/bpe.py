@@ -122,7 +122,7 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 def _normalizer(step: dict) -> Callable[[str], str]:
     match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
+        case {"type": "NFC" | "NFD" as form}:
             return partial(unicodedata.normalize, form)
         case {"type": "Lowercase"}:
             # Letter by letter, so a sigma at the end of a word is like any other.
@@ -191,6 +191,7 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     spaces = np.flatnonzero(own[:-1] == ord(" "))
     following = own[spaces + 1]
     is_visible = (following > ord(" ")) & ~np.isin(following, (0xC2, 0xE1, 0xE2, 0xE3))
+    is_visible &= ~np.isin(spaces + 1, borders - borders[0], kind="table")
     cuts = np.sort(np.concatenate([borders, borders[0] + spaces[is_visible]]), kind="stable")
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
     return stretches.dictionary_encode(), np.searchsorted(cuts, borders)

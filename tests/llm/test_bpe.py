@@ -76,6 +76,7 @@ def test_ids_and_decodings_equal_those_of_the_tokenizers_library(vocabularies, f
         *(" ".join(probes[i : i + 8]) for i in range(0, len(probes), 8)),
         "It's 12 o'clock, WE'LL see.<|endoftext|>x <|ENDOFTEXT|> <|startoftext|><|endoftext",
         "Cafe\N{COMBINING ACUTE ACCENT}   ΟΔΟΣ \n\n\t ﬁn </w> ",
+        "ends in white space\n\n ",
         "a" * 50_001,
         "!" * 999,
         prose(0, 220_000),
