@@ -23,6 +23,7 @@ from ledgersync.operators.joins import (
     BROADCAST_BYTES,
     broadcast_if_small,
     lookup,
+    measured,
     stack,
     tiled_join,
 )
@@ -181,6 +182,9 @@ def _near_hits(queries: DataFrame, catalog: Catalog) -> DataFrame:
     else:
         # The empty gram, which stands in for a needle where there is none, is hot on both sides.
         candidates = tiled_join(postings, checkpoint(anchored), "gram")
+    if isinstance(catalog, IndexedCatalog):
+        # A small batch of searches must not shuffle the whole catalogue.
+        candidates = measured(candidates)
     return candidates.join(_articles_of(catalog).withColumn("text", fold_case("line")), "line_no")
 
 

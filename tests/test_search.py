@@ -67,6 +67,7 @@ def test_anchors_are_special_only_at_the_ends_and_malformed_patterns_hit_nothing
     expected |= {"[\\]": [3], "{2}": [3], r"\(s\)\1": [3], r"^a1\|ss$": [1, 3], "": [1, 2, 3]}
     malformed = ["[10", "a\\", r"\(a", r"a\)", "[z-a]", "[[:nope:]]", r"a\1"]
     malformed += [r"a\{2", r"a\{3,1\}", r"a\{\}"]
+    malformed += [r"\(a\{32767\}\)\{32767\}", r"\(" * 2000 + r"\)" * 2000]
     found = bag(hits([*expected, *malformed], lines, regex=True), "term", "line_no")
     assert set(found) == {(term, n) for term, line_nos in expected.items() for n in line_nos}
 
@@ -81,7 +82,7 @@ def test_groups_neither_overflow_nor_stall_on_long_lines_beside_ordinary_terms()
     expected = {r"^\([^;]\|;\)*$": [1, 2, 3], r"\(a\) a a a a z y": [], r"\(a\) a a a a y z": [1]}
     expected |= {r"\(a*;*\)*z y": [], r"a;*a a;*a a;*a a;*a z y": [], "hazel nuts": [3]}
     expected |= {r"^\(\(.\)\2\?\)*$": [1, 2, 3], r"\<\(y\|nut\)\>": [1], "a " * 4000: [1, 2]}
-    expected |= {r"\(a;\)\{2000\}": [1]}
+    expected |= {r"\(a;\)\{2000\}": [1], r"\(.\) \1 \1 z y": [], r"\<a;*a a;*a a;*a z y": []}
     found = hits(expected, lines, regex=True)
     assert_rows(found, "term line_no", [(term, n) for term in expected for n in expected[term]])
 
