@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,23 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def ahead_of_tests(request):
+    """A function that starts work on all selected values of a parameter, and returns the futures.
+
+    One tiny Spark job at a time would leave most cores idle.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(parameter, work):
+        own = (test for test in request.session.items if test.module is request.module)
+        values = (test.callspec.params[parameter] for test in own if parameter in test.fixturenames)
+        return {value: pool.submit(work, value) for value in values}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
