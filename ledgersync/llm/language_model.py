@@ -7,12 +7,13 @@ give the same scores. N-grams are told apart by 63-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +22,20 @@ from ledgersync.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from ledgersync.llm.frames import unused_name
 from ledgersync.llm.ngrams import NO_GRAM, SCORES, Smoothing, gram_keys
 from ledgersync.operators.joins import lookup
-from ledgersync.session import as_table, checkpoint
+from ledgersync.session import checkpoint
 
 MAX_BROADCAST_BYTES = 192 * 2**20
 # Bytes of text, times the order, per shard: a million or two distinct n-grams.
 SHARD_TEXT_BYTES = 16 * 2**20
-# How many keys a task gathers before it sums them up, and how many probes one task answers.
+# The same per block of texts whose probes travel together.
+_BLOCK_BYTES = 8 * 2**20
+# How many keys a task gathers before it sums them up.
 _KEYS_AT_ONCE = 1_000_000
 # A batch on its way to Python exists in several copies, for which a model leaves little room.
 _BATCH_BYTES = 4 * 2**20
 
-Tally = tuple[np.ndarray, np.ndarray]
+# Keys with their counts, and the levels and exact counts that were found for keys.
+Tally = Answers = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,10 +69,8 @@ def learn_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     limit_batches(docs.sparkSession, _BATCH_BYTES)
-    texts = docs.select("text")
-    n_text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_shards = 1 + order * n_text_bytes // shard_text_bytes
-    partial = texts.mapInArrow(
+    n_shards = 1 + order * _text_bytes(docs) // shard_text_bytes
+    partial = docs.select("text").mapInArrow(
         lambda batches: _count_grams(batches, order, n_shards),
         "shard int, keys binary, counts binary",
     )
@@ -101,6 +103,10 @@ def score_documents(
     return scored.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
 def _sum_up(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
@@ -121,26 +127,27 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _by_shard(keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, packed into one row per shard."""
+    shards = shard_of(keys, n_shards).astype(np.int32)
+    borders = _run_borders(shards)
+    packed = [_packed(values, borders) for values in (keys, counts.astype(np.uint32))]
+    return pa.record_batch([shards[borders[:-1]], *packed], ["shard", "keys", "counts"])
+
+
 def _count_grams(
     batches: Iterable[pa.RecordBatch], order: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Partial counts, packed by shard. However frequent an n-gram is, a row holds it once."""
-
-    def by_shard(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        shards = shard_of(keys, n_shards).astype(np.int32)
-        borders = _run_borders(shards)
-        packed = [_packed(values, borders) for values in (keys, counts.astype(np.uint32))]
-        return pa.record_batch([shards[borders[:-1]], *packed], ["shard", "keys", "counts"])
-
     waiting: list[Tally] = []
     for texts in pieces(batch["text"] for batch in batches):
         keys, _ = gram_keys(texts, order)
         waiting.append(np.unique(keys[keys != NO_GRAM], return_counts=True))
         if sum(len(keys) for keys, _ in waiting) >= _KEYS_AT_ONCE:
-            yield by_shard(*_sum_up(waiting))
+            yield _by_shard(*_sum_up(waiting), n_shards)
             waiting = []
     if waiting:
-        yield by_shard(*_sum_up(waiting))
+        yield _by_shard(*_sum_up(waiting), n_shards)
 
 
 def _fill_shard(
@@ -164,16 +171,24 @@ def _fill_shard(
 
 def _probe(
     keys: np.ndarray, data: np.ndarray, offsets: np.ndarray, words: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Answers:
     """The level of each key, and its exact count if it is one of the sorted ``words``."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    levels = LogFrequencyFilter(data, offsets).levels(distinct) * (distinct != NO_GRAM)
-    exact = np.zeros(len(distinct), np.int64)
+    exact = np.zeros(len(keys), np.int64)
     if len(words):
-        singles = np.flatnonzero(distinct & 1)
-        nearest = np.searchsorted(words, distinct[singles]) % len(words)
-        exact[singles] = counts[nearest] * (words[nearest] == distinct[singles])
-    return levels[places], exact[places]
+        singles = np.flatnonzero(keys & 1)
+        nearest = np.searchsorted(words, keys[singles]) % len(words)
+        exact[singles] = counts[nearest] * (words[nearest] == keys[singles])
+    return LogFrequencyFilter(data, offsets).levels(keys) * (keys != NO_GRAM), exact
+
+
+def _score(
+    texts: pa.Array, order: int, smoothing: Smoothing, look_up: Callable[[np.ndarray], Answers]
+) -> pa.Array:
+    """``look_up`` answers for the distinct keys of the texts, in ascending order."""
+    keys, lengths = gram_keys(texts, order)
+    distinct, places = np.unique(keys, return_inverse=True)
+    levels, counts = look_up(distinct)
+    return smoothing.scores(levels[places], counts[places[:, 0]], lengths)
 
 
 def _broadcast_scores(model: LanguageModel) -> Column:
@@ -181,9 +196,7 @@ def _broadcast_scores(model: LanguageModel) -> Column:
     order, smoothing = model.order, model.smoothing
 
     def score(texts: pa.Array) -> pa.Array:
-        keys, lengths = gram_keys(texts, order)
-        levels, counts = _probe(keys, *shared.value)
-        return smoothing.scores(levels, counts[:, 0], lengths)
+        return _score(texts, order, smoothing, lambda keys: _probe(keys, *shared.value))
 
     return map_texts("text", SCORES, lambda: score)
 
@@ -206,73 +219,46 @@ def _assemble(model: LanguageModel) -> tuple[np.ndarray, ...]:
 
 
 def _with_routed_scores(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
-    """Send the keys of each distinct text to their shards and gather the answers by text."""
-    order, n_shards, smoothing = model.order, model.n_shards, model.smoothing
-    digest = F.unhex(F.sha1(F.coalesce("text", F.lit(""))))
-    texts = docs.select(digest.alias("digest"), "text").dropDuplicates(["digest"])
-    probes = texts.mapInArrow(
-        lambda batches: _address_probes(batches, order, n_shards),
-        "digest binary, shard int, slots binary, keys binary",
-    )
+    """Deal the texts into blocks, and send the distinct keys of each block to their shards.
 
-    @F.arrow_udf(SCORES)
-    def score(answers: pa.Array) -> pa.Array:
-        each_text = (_in_slot_order(parts.values, order) for parts in answers)
-        return pa.concat_arrays([smoothing.scores(*found) for found in each_text])
-
-    gathered = F.collect_list(F.struct("slots", "levels", "counts"))
+    A common word thus costs one probe per block. Shards are copied if there are many more texts to
+    score than were counted, so that each copy answers about as many keys as it holds.
+    """
+    order, n_shards, smoothing = model.order, model.n_shards, model.smoothing
+    workload = order * _text_bytes(docs)
+    n_blocks, n_copies = 1 + workload // _BLOCK_BYTES, 1 + workload // (n_shards * SHARD_TEXT_BYTES)
+    text = F.coalesce("text", F.lit(""))
+    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
+    blocks = docs.select(block, F.sha1(text), text).toDF("block", "digest", "text").groupBy("block")
+
+    def address(texts: pa.Table) -> pa.Table:
+        keys, _ = gram_keys(texts["text"].combine_chunks(), order)
+        probes = _by_shard(*np.unique(keys, return_counts=True), n_shards).drop_columns("counts")
+        return pa.table(probes).append_column("sender", pa.repeat(texts["block"][0], len(probes)))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        in_order = answers.sort_by("shard")
+        found = _unpacked(in_order["levels"], np.uint8), _unpacked(in_order["counts"], np.int64)
+        scores = _score(texts["text"].combine_chunks(), order, smoothing, lambda _: found)
+        return pa.table([texts["digest"], scores], names=["digest", "scores"])
+
+    probes = blocks.applyInArrow(address, "shard int, keys binary, sender long")
+    asking = probes.withColumn("copy", (F.col("sender") % n_copies).cast("int"))
+    copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    visits = asking.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
+    answers = visits.applyInArrow(_answer, "shard int, sender long, levels binary, counts binary")
+    returns = f"digest string, scores struct<{SCORES}>"
+    scores = blocks.cogroup(answers.groupBy("sender")).applyInArrow(score, returns)
     key = unused_name(docs, "digest")
-    scores = _answers(as_table(probes), model.shards).groupBy("digest").agg(score(gathered))
-    return lookup(docs.withColumn(key, digest), scores.toDF(key, name), key).drop(key)
-
-
-def _address_probes(
-    batches: Iterable[pa.RecordBatch], order: int, n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    """A row per text and shard, with the keys to look up and their slots among the text's keys."""
-    for batch in batches:
-        digests = batch["digest"]
-        for texts in pieces([batch["text"]]):
-            keys, lengths = gram_keys(texts, order)
-            keys, lengths = keys.ravel(), lengths * order
-            owners = np.repeat(np.arange(len(texts)), lengths)
-            slots = (np.arange(len(keys)) - (lengths.cumsum() - lengths)[owners]).astype(np.uint32)
-            addresses = owners * n_shards + shard_of(keys, n_shards)
-            by_address = np.argsort(addresses)
-            borders = _run_borders(addresses[by_address])
-            senders, shards = np.divmod(addresses[by_address[borders[:-1]]], n_shards)
-            packed = [_packed(values[by_address], borders) for values in (slots, keys)]
-            columns = [digests.take(senders), shards.astype(np.int32), *packed]
-            yield pa.record_batch(columns, ["digest", "shard", "slots", "keys"])
-            digests = digests[len(texts) :]
-
-
-def _answers(probes: DataFrame, shards: DataFrame) -> DataFrame:
-    """Look the probes up. A shard with common words gets as many copies as its probes need."""
-    demand = probes.groupBy("shard").agg(
-        F.ceil(F.sum(F.length("keys")) / (8 * _KEYS_AT_ONCE)).alias("n_copies")
-    )
-    salt = F.pmod(F.xxhash64("digest"), "n_copies")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    asking = lookup(probes, demand, "shard").withColumn("salt", salt).drop("n_copies")
-    copies = shards.join(demand, "shard").withColumn("salt", every_salt).drop("n_copies")
-    groups = asking.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
-    return groups.applyInArrow(_answer, "digest binary, slots binary, levels binary, counts binary")
+    by_digest = scores.toDF(key, name).dropDuplicates([key])
+    return lookup(docs.withColumn(key, F.sha1(text)), by_digest, key).drop(key)
 
 
 def _answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
     stored = {"filter": np.uint8, "words": np.uint64, "counts": np.int64}
     data, words, counts = (_unpacked(shard[name], kind) for name, kind in stored.items())
-    borders = np.cumsum([0, *map(len, probes["keys"].to_pylist())]) // 8
     keys = _unpacked(probes["keys"], np.uint64)
+    borders = np.cumsum([0, *pc.binary_length(probes["keys"]).to_pylist()]) // keys.itemsize
     found = _probe(keys, data, np.array([0, len(data)]), words, counts)
-    columns = [probes["digest"], probes["slots"], *(_packed(values, borders) for values in found)]
-    return pa.table(columns, names=["digest", "slots", "levels", "counts"])
-
-
-def _in_slot_order(parts: pa.StructArray, order: int) -> tuple[np.ndarray, ...]:
-    """The answers for one text, as ``Smoothing.scores`` takes them."""
-    by_slot = np.argsort(_unpacked(parts.field("slots"), np.uint32)).reshape(-1, order)
-    levels = _unpacked(parts.field("levels"), np.uint8)[by_slot]
-    counts = _unpacked(parts.field("counts"), np.int64)[by_slot[:, 0]]
-    return levels, counts, np.array([len(counts)])
+    columns = [probes["shard"], probes["sender"], *(_packed(values, borders) for values in found)]
+    return pa.table(columns, names=["shard", "sender", "levels", "counts"])

@@ -76,7 +76,8 @@ def test_scores_match_a_model_with_exact_tables(order):
 
 
 def test_routed_probes_give_the_scores_of_the_broadcast_filter(monkeypatch):
-    monkeypatch.setattr(language_model, "_KEYS_AT_ONCE", 500)
+    for limit in ("_KEYS_AT_ONCE", "_BLOCK_BYTES", "SHARD_TEXT_BYTES"):
+        monkeypatch.setattr(language_model, limit, 2000)
     docs = documents([*ODD_TEXTS, *map(prose, range(30)), "the " * 3000])
     docs = with_clashes(docs.union(docs), "scores", "digest", "shard", "Score")
     model = learn_language_model(docs.where("doc_id % 2 = 0"), order=3, shard_text_bytes=3000)
