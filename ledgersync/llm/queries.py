@@ -94,17 +94,23 @@ def balanced_mixture(docs: DataFrame) -> mixing.Mixture:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's posteriors, rate and copies, and the tokens that its source is to get."""
+    """Each document's rate and copies, its shares in the domains, and its groups' target tokens."""
     mixture = balanced_mixture(read(spark, data_dir, "documents"))
-    domains = [name for facet, name in mixture.tokens if facet == "domain"]
-    wanted = {name: n for (facet, name), (n, _) in mixture.tokens.items() if facet == "source"}
-    for_others = F.lit(wanted.pop(None))
-    by_source = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry))
+    domains, sources = (
+        {name: target for (facet, name), (target, _) in mixture.tokens.items() if facet == wanted}
+        for wanted in ("domain", "source")
+    )
+    for_others = F.lit(sources.pop(None))
+    by_source = F.create_map(*(F.lit(part) for entry in sources.items() for part in entry))
     target = F.coalesce(by_source.cast("map<string, double>")[F.col("source")], for_others)
-    by_domain = F.arrays_zip(F.col("posteriors").alias("share"), F.lit(domains).alias("domain"))
-    likeliest = F.array_max(by_domain)["domain"]
+    memberships = F.arrays_zip(
+        F.col("posteriors").alias("share"),
+        F.lit(list(domains)).alias("domain"),
+        F.lit(list(domains.values())).alias("target"),
+    )
+    likeliest = F.array_max(memberships)["domain"]
     return mixture.rates.withColumns(
-        {"posteriors": by_domain, "domain": likeliest, "source_target": target}
+        {"posteriors": memberships, "domain": likeliest, "source_target": target}
     )
 
 
