@@ -1,7 +1,8 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
 The classifier is a sparse logistic regression on how densely words and word stems occur. Its
-weights are never negative, so it reads as a lexicon and no choice of harmless words cancels it.
+weights are never negative, so it reads as a lexicon and no choice of harmless words cancels it. A
+long text scores no lower than its worst passage would in a text of ordinary length.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ MAX_TERMS = 20_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A term counts fully in a short text, and half in one of this many words.
 _HALF_WEIGHT_WORDS = 200
+# The words of a passage, and the least that a term counts within the worst one.
+_PASSAGE_WORDS, _PASSAGE_WEIGHT = 200, 0.2
 # A candidate term is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 3
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.05
@@ -64,12 +67,12 @@ def _term_densities(restored: pa.Array) -> pa.Array:
     rows = []
     for codes, weight in zip(by_text, weights.tolist()):
         counts = Counter(chain.from_iterable(map(terms.__getitem__, codes.tolist())))
-        rows.append([(term, count * weight) for term, count in counts.items()])
+        rows.append([(term, n * weight) for term, n in counts.items()])
     return pa.array(rows, pa.map_(pa.string(), pa.float32()))
 
 
 def _evidence(lexicon: dict[str, float], restored: pa.Array) -> np.ndarray:
-    """For each text, the sum of its term densities times their weights."""
+    """For each text its term densities times their weights, or its worst passage's if more."""
     shortest = min(_STEM_LENGTHS)
     beginnings = {term.rstrip("-")[:shortest] for term in lexicon}
     words, owners, weights = _occurrences(restored)
@@ -77,7 +80,13 @@ def _evidence(lexicon: dict[str, float], restored: pa.Array) -> np.ndarray:
         sum(lexicon.get(term, 0.0) for term in _terms(word)) if word[:shortest] in beginnings else 0
         for word in words.dictionary.to_numpy(zero_copy_only=False)
     ]
-    return weights * np.bincount(owners, np.array(by_word)[words.indices.to_numpy()], len(weights))
+    each = np.array(by_word, float)[words.indices.to_numpy()]
+    hits = np.flatnonzero(each)
+    places = hits + owners[hits] * _PASSAGE_WORDS
+    passages = zip(np.searchsorted(places, places - _PASSAGE_WORDS, "right"), count(1))
+    worst = np.zeros(len(weights))
+    np.maximum.at(worst, owners[hits], [each[hits[start:end]].sum() for start, end in passages])
+    return np.maximum(weights * np.bincount(owners, each, len(weights)), _PASSAGE_WEIGHT * worst)
 
 
 def learn_toxicity(

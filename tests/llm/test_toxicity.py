@@ -73,6 +73,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
 
 def test_disguised_insults_are_caught_though_training_saw_none(model):
     hidden = [with_words(1000 + i, word, word, word, word) for i, word in enumerate(DISGUISED)]
+    hidden.append(prose(2001, 50_000) + " ".join(DISGUISED))
     clean = [*ODD_TEXTS, *map(junk, range(3)), prose(2000, 50_000), "x" * 20_000, "a " * 5000]
     docs = with_clashes(documents(hidden + clean), "score", "term", "toxic")
     scored = score_toxicity(docs.union(docs), model)
