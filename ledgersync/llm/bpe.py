@@ -9,6 +9,7 @@ from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,16 @@ from ledgersync.llm.bpe_trie import TrieEncoder
 
 # The words of this much text share one trie.
 _BYTES_PER_TRIE = 16 * 2**20
+# Gathering lists takes several times their size, so only this many are built in one go.
+_LISTS_AT_ONCE = 256
 # The two usual patterns of words: one drops white space, and the other keeps it.
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Outside Latin, Greek, Cyrillic and common punctuation, Unicode versions disagree on what is a
 # letter and how marks are ordered.
 _VERSION_DEPENDENT = "[^\x00-\u052f\u1e00-\u2064€]"
+# Whether a byte is sure not to begin any kind of white space in UTF-8.
+_STARTS_VISIBLE = ~np.isin(range(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 # Marks a word as a special token. No UTF-8 text holds this byte.
 _SPECIAL = b"\xff"
 
@@ -182,19 +187,19 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each space that precedes a visible character; where each text starts.
 
     No word reaches across such a cut and no normalizer looks across it, so equal stretches have
-    equal tokens. Only lead bytes that begin no kind of white space count as visible.
+    equal tokens.
     """
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.string())
     _, offsets, data = texts.buffers()
-    borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    own = np.frombuffer(data, np.uint8)[borders[0] : borders[-1]]
-    spaces = np.flatnonzero(own[:-1] == ord(" "))
-    following = own[spaces + 1]
-    is_visible = (following > ord(" ")) & ~np.isin(following, (0xC2, 0xE1, 0xE2, 0xE3))
-    is_visible &= ~np.isin(spaces + 1, borders - borders[0], kind="table")
-    cuts = np.sort(np.concatenate([borders, borders[0] + spaces[is_visible]]), kind="stable")
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return stretches.dictionary_encode(), np.searchsorted(cuts, borders)
+    borders = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    content, cuts = np.frombuffer(data, np.uint8), []
+    for start, end in pairwise(borders):
+        own = content[start:end]
+        spaces = np.flatnonzero((own[:-1] == ord(" ")) & _STARTS_VISIBLE[own[1:]])
+        cuts.append(np.append(0, spaces).astype(np.int32) + start)
+    starts = np.cumsum([0, *map(len, cuts)])
+    all_cuts = pa.py_buffer(np.concatenate([*cuts, borders[-1:]]))
+    return pa.StringArray.from_buffers(starts[-1], all_cuts, data).dictionary_encode(), starts
 
 
 def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa.Array:
@@ -221,5 +226,9 @@ def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa
 
 def _concatenated(lists: pa.ListArray, indices: pa.Array, starts: Sequence[int]) -> pa.ListArray:
     """The lists that ``indices`` name, joined into one from each start to the next."""
-    each = lists.take(indices)
-    return pa.ListArray.from_arrays(each.offsets.take(np.array(starts)), each.values)
+    parts = []
+    for first in range(0, len(starts) - 1, _LISTS_AT_ONCE):
+        own = np.array(starts[first : first + _LISTS_AT_ONCE + 1])
+        each = lists.take(indices[own[0] : own[-1]])
+        parts.append(pa.ListArray.from_arrays(each.offsets.take(own - own[0]), each.values))
+    return pa.concat_arrays(parts)
