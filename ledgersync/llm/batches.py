@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,36 +13,53 @@ from pyspark.sql import functions as F
 
 # Working arrays are tens of times the size of their text, so batches are cut to about this size.
 PIECE_BYTES = 2**20
+# What even an empty text counts towards that.
+_ROW_BYTES = 64
+# A batch on its way to Python exists in several copies, outside the JVM's heap.
+_BATCH_BYTES = 4 * 2**20
 
 
-def limit_batches(spark: SparkSession, n_bytes: int) -> None:
-    """Have Spark hand Python at most this much at a time, unless the session sets its own limit."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, n_bytes)
+def limit_batches() -> None:
+    """Have Spark hand Python small batches, unless the session sets a limit of its own."""
+    settings, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, _BATCH_BYTES)
 
 
 def pieces(batches: Iterable[pa.Array], n_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, with nulls as empty texts."""
-    for batch in filter(len, batches):
+    """Consecutive runs of whole texts that just reach ``n_bytes``, with nulls as empty texts."""
+    waiting, room = [], n_bytes
+    for batch in batches:
         texts = batch.fill_null("")
-        piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]):
-            yield texts[start:end]
+        while len(texts):
+            sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
+            n_taken = int(np.searchsorted(sizes.cumsum(), room)) + 1
+            waiting.append(texts[:n_taken])
+            texts, room = texts[n_taken:], room - sizes[:n_taken].sum()
+            if room <= 0:
+                piece, waiting, room = pa.concat_arrays(waiting), [], n_bytes
+                yield piece
+    if waiting:
+        yield pa.concat_arrays(waiting)
 
 
 def map_texts(
     text: Column | str,
     returns: str,
-    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    start_task: Callable[[], Callable[[pa.Array], pa.Array | pa.ChunkedArray]],
     piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """One value per text. ``start_task`` gives the function for the pieces of one task."""
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start_task(), pieces(batches, piece_bytes))
+        for values in map(start_task(), pieces(batches, piece_bytes)):
+            yield from values.chunks if isinstance(values, pa.ChunkedArray) else [values]
+        # The worker lives on, and should not carry this task's tables into other stages.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
+    limit_batches()
     return over_texts(text)
 
 

@@ -93,7 +93,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     byte_tokens, merges = vocabulary.byte_tokens, vocabulary.merges
     splitter = _Splitter(vocabulary.settings)
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def start_task() -> Callable[[pa.Array], pa.ChunkedArray]:
         return partial(_encode_texts, splitter, TrieEncoder(byte_tokens, merges.tolist()))
 
     return map_texts(text, "array<int>", start_task, _BYTES_PER_TRIE)
@@ -202,7 +202,7 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.StringArray.from_buffers(starts[-1], all_cuts, data).dictionary_encode(), starts
 
 
-def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa.Array:
+def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa.ChunkedArray:
     """Split each distinct stretch once and encode each distinct word once, then spread the ids."""
     stretches, text_starts = _stretches(texts)
     found: list[bytes] = []
@@ -221,14 +221,14 @@ def _encode_texts(splitter: _Splitter, trie: TrieEncoder, texts: pa.Array) -> pa
         numbers.append(number)
     by_word = pa.ListArray.from_arrays(np.array(word_starts), np.array(tokens))
     by_stretch = _concatenated(by_word.take(np.argsort(numbers)), words.indices, stretch_starts)
-    return _concatenated(by_stretch, stretches.indices, text_starts)
+    return _concatenated(by_stretch.combine_chunks(), stretches.indices, text_starts)
 
 
-def _concatenated(lists: pa.ListArray, indices: pa.Array, starts: Sequence[int]) -> pa.ListArray:
+def _concatenated(lists: pa.Array, indices: pa.Array, starts: Sequence[int]) -> pa.ChunkedArray:
     """The lists that ``indices`` name, joined into one from each start to the next."""
     parts = []
     for first in range(0, len(starts) - 1, _LISTS_AT_ONCE):
         own = np.array(starts[first : first + _LISTS_AT_ONCE + 1])
         each = lists.take(indices[own[0] : own[-1]])
         parts.append(pa.ListArray.from_arrays(each.offsets.take(own - own[0]), each.values))
-    return pa.concat_arrays(parts)
+    return pa.chunked_array(parts)

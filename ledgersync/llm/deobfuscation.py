@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from ledgersync.llm.batches import classify_characters, map_texts, pieces
+from ledgersync.llm.batches import classify_characters, limit_batches, map_texts, pieces
 
 # The letters that a character may stand for: in leetspeak, as a Cyrillic look-alike, or as a mask.
 DISGUISES = {
@@ -75,6 +75,7 @@ def learn_spelling(docs: DataFrame) -> Broadcast:
 
     It takes 4 MB whatever the corpus. Without texts, all symbols are equally likely.
     """
+    limit_batches()
     partial = docs.select("text").mapInArrow(_count_grams, "gram long, n long")
     grams, totals = partial.groupBy("gram").sum("n").toArrow().columns
     counts = np.zeros((_N_SYMBOLS,) * _ORDER)

@@ -31,8 +31,6 @@ SHARD_TEXT_BYTES = 16 * 2**20
 _BLOCK_BYTES = 8 * 2**20
 # How many keys a task gathers before it sums them up.
 _KEYS_AT_ONCE = 1_000_000
-# A batch on its way to Python exists in several copies, for which a model leaves little room.
-_BATCH_BYTES = 4 * 2**20
 
 # Keys with their counts, and the levels and exact counts that were found for keys.
 Tally = Answers = tuple[np.ndarray, np.ndarray]
@@ -62,13 +60,10 @@ class LanguageModel:
 def learn_language_model(
     docs: DataFrame, order: int = 2, shard_text_bytes: int = SHARD_TEXT_BYTES
 ) -> LanguageModel:
-    """Count all n-grams up to ``order`` of all rows, repeated rows each time, in one shuffle.
-
-    This also lowers the session's size of Arrow batches, if that was left at its default.
-    """
+    """Count all n-grams up to ``order`` of all rows, repeated rows each time, in one shuffle."""
     if order < 1:
         raise ValueError("order must be at least 1")
-    limit_batches(docs.sparkSession, _BATCH_BYTES)
+    limit_batches()
     n_shards = 1 + order * _text_bytes(docs) // shard_text_bytes
     partial = docs.select("text").mapInArrow(
         lambda batches: _count_grams(batches, order, n_shards),
