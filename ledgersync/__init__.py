@@ -8,6 +8,7 @@
 ``streaming``  the same work kept current from feeds
 ``plans``      ready-made queries of ``(spark, data_dir)``, with SQL that states their results
 ``cli``        all of the above as commands of ``python -m ledgersync``
+``llm``        optional, and used by none of the above: preparing corpora for language models
 """
 
 __version__ = "0.1.0"
