@@ -2,6 +2,8 @@
 
 A key seen c times has the *level* 1 + floor(log2 c) and is inserted once for each level up to that.
 Probing upwards until the first miss recovers the level: never too low, and rarely too high.
+
+The high half of a 64-bit key chooses its shard, and within the shard only the low half counts.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ def _scaled(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return ((hashes >> 32) * sizes >> 32).view(np.int64)
 
 
+def _entries(keys: np.ndarray, level: int) -> np.ndarray:
+    return scramble(keys << 32 | level)
+
+
 def _bit(entries: np.ndarray, nth: int, n_bits: np.ndarray | int) -> np.ndarray:
     """Double hashing: the high half of an entry, plus ``nth`` times its low half."""
     return _scaled(entries * (1 + (nth << 32)), n_bits)
@@ -50,7 +56,7 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        entries = scramble(keys + level)
+        entries = _entries(keys, level)
         for nth in range(N_HASHES):
             bits[_bit(entries, nth, len(bits))] = True
     return np.packbits(bits, bitorder="little")
@@ -71,7 +77,7 @@ class LogFrequencyFilter:
         levels = np.zeros(len(keys), np.uint8)
         found = np.flatnonzero(n_bits)
         for level in range(1, _TOP_LEVEL + 1):
-            entries = scramble(keys[found] + level)
+            entries = _entries(keys[found], level)
             for nth in range(N_HASHES):
                 bits = _bit(entries, nth, n_bits[found])
                 hits = np.flatnonzero(self.data[starts[found] + (bits >> 3)] >> (bits & 7) & 1)

@@ -2,14 +2,17 @@
 
 Every n-gram of the training texts is counted, so the filter grows with them, shard by shard. It is
 broadcast while its measured size allows. Beyond that, the probes travel to the shards instead and
-give the same scores. N-grams are told apart by 63-bit hashes.
+give the same scores.
+
+Words are told apart by 63-bit hashes, as their counts are to be exact. Longer n-grams travel as the
+32 bits that their shard's filter looks at, which adds a tenth to its rate of false positives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from ledgersync.llm.batches import limit_batches, map_texts, pieces
 from ledgersync.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from ledgersync.llm.frames import unused_name
 from ledgersync.llm.ngrams import NO_GRAM, SCORES, Smoothing, gram_keys
+from ledgersync.llm.packing import pack, pack_counts, unpack, unpack_counts
 from ledgersync.operators.joins import lookup
 from ledgersync.session import checkpoint
 
@@ -31,6 +35,8 @@ SHARD_TEXT_BYTES = 16 * 2**20
 _BLOCK_BYTES = 8 * 2**20
 # How many keys a task gathers before it sums them up.
 _KEYS_AT_ONCE = 1_000_000
+# How the keys of words and of longer n-grams travel.
+_KEY_TYPES = {"word": np.uint64, "gram": np.uint32}
 
 # Keys with their counts, and the levels and exact counts that were found for keys.
 Tally = Answers = tuple[np.ndarray, np.ndarray]
@@ -65,13 +71,13 @@ def learn_language_model(
         raise ValueError("order must be at least 1")
     limit_batches()
     n_shards = 1 + order * _text_bytes(docs) // shard_text_bytes
-    partial = docs.select("text").mapInArrow(
+    tallies = docs.select("text").mapInArrow(
         lambda batches: _count_grams(batches, order, n_shards),
-        "shard int, keys binary, counts binary",
+        "shard int, words binary, word_counts binary, grams binary, gram_counts binary",
     )
     # Shards are few and equally large, so they are dealt out in turn rather than by hash.
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt_out = partial.repartitionById(n_tasks, "shard").groupBy("shard")
+    dealt_out = tallies.repartitionById(n_tasks, "shard").groupBy("shard")
     built = "shard int, filter binary, words binary, counts binary, n_tokens long"
     shards = checkpoint(dealt_out.applyInArrow(_fill_shard, built))
     totals = map(F.sum, (F.length("filter"), F.length("words"), "n_tokens"))
@@ -104,30 +110,28 @@ def _text_bytes(docs: DataFrame) -> int:
 
 def _sum_up(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys, kind="stable")
-    firsts = _run_borders(keys[order])[:-1]
+    order = np.argsort(keys)
+    firsts = _run_starts(keys[order])
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _run_borders(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
-
-
-def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    return pa.array([values[start:end].tobytes() for start, end in pairwise(borders)], pa.binary())
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_first)
 
 
-def _by_shard(keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Sorted keys and their counts, packed into one row per shard."""
-    shards = shard_of(keys, n_shards).astype(np.int32)
-    borders = _run_borders(shards)
-    packed = [_packed(values, borders) for values in (keys, counts.astype(np.uint32))]
-    return pa.record_batch([shards[borders[:-1]], *packed], ["shard", "keys", "counts"])
+def _by_shard(n_shards: int, keys: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted keys as one row per shard: its ``words`` and ``grams``, and any counts of them."""
+    shards, is_word = shard_of(keys, n_shards).astype(np.int32), keys & 1 == 1
+    row = {"shard": shards[_run_starts(shards)]}
+    for kind, own in (("word", is_word), ("gram", ~is_word)):
+        borders = np.searchsorted(shards[own], np.append(row["shard"], n_shards))
+        row[f"{kind}s"] = pack(keys[own].astype(_KEY_TYPES[kind]), borders)
+        if counts is not None:
+            row[f"{kind}_counts"] = pack_counts(counts[own], borders)
+    return pa.record_batch(row)
 
 
 def _count_grams(
@@ -139,24 +143,25 @@ def _count_grams(
         keys, _ = gram_keys(texts, order)
         waiting.append(np.unique(keys[keys != NO_GRAM], return_counts=True))
         if sum(len(keys) for keys, _ in waiting) >= _KEYS_AT_ONCE:
-            yield _by_shard(*_sum_up(waiting), n_shards)
+            yield _by_shard(n_shards, *_sum_up(waiting))
             waiting = []
     if waiting:
-        yield _by_shard(*_sum_up(waiting), n_shards)
+        yield _by_shard(n_shards, *_sum_up(waiting))
 
 
 def _fill_shard(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sum a shard's partial counts as they stream by, and build its filter."""
-    total: Tally = np.empty(0, np.uint64), np.empty(0, np.int64)
+    totals = {kind: (np.empty(0, width), np.empty(0, int)) for kind, width in _KEY_TYPES.items()}
     for batch in batches:
-        arrived = _unpacked(batch["keys"], np.uint64), _unpacked(batch["counts"], np.uint32)
-        total = _sum_up([total, arrived])
-    words, word_counts = (values[total[0] & 1 == 1] for values in total)
+        for kind, width in _KEY_TYPES.items():
+            arrived = unpack(batch[f"{kind}s"], width), unpack_counts(batch[f"{kind}_counts"])
+            totals[kind] = _sum_up([totals[kind], arrived])
+    words, word_counts = totals["word"]
     row = {
         "shard": key[0],
-        "filter": build_shard(*total).tobytes(),
+        "filter": build_shard(*map(np.concatenate, zip(*totals.values()))).tobytes(),
         "words": words.tobytes(),
         "counts": word_counts.tobytes(),
         "n_tokens": int(word_counts.sum()),
@@ -173,7 +178,7 @@ def _probe(
         singles = np.flatnonzero(keys & 1)
         nearest = np.searchsorted(words, keys[singles]) % len(words)
         exact[singles] = counts[nearest] * (words[nearest] == keys[singles])
-    return LogFrequencyFilter(data, offsets).levels(keys) * (keys != NO_GRAM), exact
+    return LogFrequencyFilter(data, offsets).levels(keys), exact
 
 
 def _score(
@@ -183,6 +188,7 @@ def _score(
     keys, lengths = gram_keys(texts, order)
     distinct, places = np.unique(keys, return_inverse=True)
     levels, counts = look_up(distinct)
+    levels[distinct == NO_GRAM] = 0
     return smoothing.scores(levels[places], counts[places[:, 0]], lengths)
 
 
@@ -221,27 +227,29 @@ def _with_routed_scores(docs: DataFrame, model: LanguageModel, name: str) -> Dat
     """
     order, n_shards, smoothing = model.order, model.n_shards, model.smoothing
     workload = order * _text_bytes(docs)
-    n_blocks, n_copies = 1 + workload // _BLOCK_BYTES, 1 + workload // (n_shards * SHARD_TEXT_BYTES)
+    n_blocks = 1 + workload // _BLOCK_BYTES
+    n_copies = max(1, round(workload / (n_shards * SHARD_TEXT_BYTES)))
     text = F.coalesce("text", F.lit(""))
     block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
     blocks = docs.select(block, F.sha1(text), text).toDF("block", "digest", "text").groupBy("block")
 
     def address(texts: pa.Table) -> pa.Table:
         keys, _ = gram_keys(texts["text"].combine_chunks(), order)
-        probes = _by_shard(*np.unique(keys, return_counts=True), n_shards).drop_columns("counts")
+        keys = np.sort(keys, axis=None)
+        probes = _by_shard(n_shards, keys[_run_starts(keys)])
         return pa.table(probes).append_column("sender", pa.repeat(texts["block"][0], len(probes)))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        in_order = answers.sort_by("shard")
-        found = _unpacked(in_order["levels"], np.uint8), _unpacked(in_order["counts"], np.int64)
-        scores = _score(texts["text"].combine_chunks(), order, smoothing, lambda _: found)
+        look_up = partial(_read_answers, answers.sort_by("shard"))
+        scores = _score(texts["text"].combine_chunks(), order, smoothing, look_up)
         return pa.table([texts["digest"], scores], names=["digest", "scores"])
 
-    probes = blocks.applyInArrow(address, "shard int, keys binary, sender long")
+    probes = blocks.applyInArrow(address, "shard int, words binary, grams binary, sender long")
     asking = probes.withColumn("copy", (F.col("sender") % n_copies).cast("int"))
     copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
     visits = asking.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
-    answers = visits.applyInArrow(_answer, "shard int, sender long, levels binary, counts binary")
+    found = "shard int, sender long, word_levels binary, word_counts binary, gram_levels binary"
+    answers = visits.applyInArrow(_answer, found)
     returns = f"digest string, scores struct<{SCORES}>"
     scores = blocks.cogroup(answers.groupBy("sender")).applyInArrow(score, returns)
     key = unused_name(docs, "digest")
@@ -250,10 +258,26 @@ def _with_routed_scores(docs: DataFrame, model: LanguageModel, name: str) -> Dat
 
 
 def _answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each row of probes the levels of its keys, and the exact counts of its words."""
     stored = {"filter": np.uint8, "words": np.uint64, "counts": np.int64}
-    data, words, counts = (_unpacked(shard[name], kind) for name, kind in stored.items())
-    keys = _unpacked(probes["keys"], np.uint64)
-    borders = np.cumsum([0, *pc.binary_length(probes["keys"]).to_pylist()]) // keys.itemsize
-    found = _probe(keys, data, np.array([0, len(data)]), words, counts)
-    columns = [probes["shard"], probes["sender"], *(_packed(values, borders) for values in found)]
-    return pa.table(columns, names=["shard", "sender", "levels", "counts"])
+    data, words, counts = (unpack(shard[name], kind) for name, kind in stored.items())
+    offsets = np.array([0, len(data)])
+    answers = {name: probes[name] for name in ("shard", "sender")}
+    for kind, width in _KEY_TYPES.items():
+        keys = unpack(probes[f"{kind}s"], width)
+        borders = np.append(0, pc.binary_length(probes[f"{kind}s"])).cumsum() // keys.itemsize
+        levels, exact = _probe(keys.astype(np.uint64), data, offsets, words, counts)
+        answers[f"{kind}_levels"] = pack(levels, borders)
+        if kind == "word":
+            answers["word_counts"] = pack_counts(exact, borders)
+    return pa.table(answers)
+
+
+def _read_answers(answers: pa.Table, keys: np.ndarray) -> Answers:
+    """Match rows of ``_answer``, in the order of their shards, to the sorted keys that asked."""
+    levels, counts = np.empty(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+    is_word = keys & 1 == 1
+    levels[is_word] = unpack(answers["word_levels"], np.uint8)
+    levels[~is_word] = unpack(answers["gram_levels"], np.uint8)
+    counts[is_word] = unpack_counts(answers["word_counts"])
+    return levels, counts
