@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgersync.llm.batches import limit_batches, map_texts, pieces
 from ledgersync.llm.bloom import LogFrequencyFilter, build_shard, shard_of
-from ledgersync.llm.frames import unused_name
+from ledgersync.llm.frames import short_lived_shuffles, unused_name
 from ledgersync.llm.ngrams import NO_GRAM, SCORES, Smoothing, gram_keys
 from ledgersync.llm.packing import pack, pack_counts, unpack, unpack_counts
 from ledgersync.operators.joins import lookup
@@ -79,7 +79,8 @@ def learn_language_model(
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt_out = tallies.repartitionById(n_tasks, "shard").groupBy("shard")
     built = "shard int, filter binary, words binary, counts binary, n_tokens long"
-    shards = checkpoint(dealt_out.applyInArrow(_fill_shard, built))
+    with short_lived_shuffles(docs.sparkSession):
+        shards = checkpoint(dealt_out.applyInArrow(_fill_shard, built))
     totals = map(F.sum, (F.length("filter"), F.length("words"), "n_tokens"))
     filter_bytes, word_bytes, n_tokens = shards.agg(*map(F.zeroifnull, totals)).first()
     smoothing = Smoothing(n_tokens, n_distinct=word_bytes // 8)

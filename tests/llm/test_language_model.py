@@ -96,6 +96,11 @@ def test_the_filter_grows_with_the_corpus_and_prefers_its_word_order():
     assert forwards.score > forwards.base_score + 50 > backwards.score
 
 
+def test_learning_leaves_the_cleanup_of_shuffles_as_it_was(spark):
+    learn_language_model(documents(["a b"]))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
 def test_a_model_of_nothing_scores_zero(max_broadcast_bytes):
     model = learn_language_model(documents([]))
