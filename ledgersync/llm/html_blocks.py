@@ -92,7 +92,8 @@ class _Reader(HTMLParser):
         if tag == "a" and "href" in given:
             self._link_depth = len(self._open)
         hides = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-        if (hides or tag in _BLOCKS) and tag not in _VOID:
+        # A span within a hidden span is tracked too, or its end tag would close the outer one.
+        if (hides or tag in _BLOCKS or self._n_open[tag]) and tag not in _VOID:
             names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
             is_seen = self._innermost().is_seen and not hides
             self.elements.append(Element(tag, names, self._open[-1], is_seen))
@@ -112,6 +113,12 @@ class _Reader(HTMLParser):
             self._after_break &= data.isspace()
             self._n_linked += len(data.strip()) if self._link_depth else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do. The base class raises on most."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i, report)
+
     def _innermost(self) -> Element:
         return self.elements[self._open[-1]]
 

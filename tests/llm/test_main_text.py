@@ -26,6 +26,7 @@ STORY = (
 )
 STORY_LINES = ["A headline", ONE, "Yes.", "Part two", TWO, "first point", "second point", "A quote"]
 STORY_TEXT = "\n".join([*STORY_LINES, THREE])
+FRAGMENTS = [*"<>/![]-&#;=\"' x9", *"p div a svg script CDATA <![ <!-- <? </ &#".split()]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>The site</h1>{LINKS}</header><main><article>{STORY}</article>
@@ -91,11 +92,19 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/![]-&#;=\"' x9", "p", "div", "a", "svg", "script", "CDATA"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_text_is_read_as_html(fragments):
     assert "\n\n" not in page_text("".join(fragments), PRIOR)
 
 
+@pytest.mark.parametrize(
+    "markup",
+    ["<![]>", "<![x[y]]>", "<![ if IE]>", "<![CDATA[a > b]]>", "<b hidden><b>no</b> no</b>"],
+)
+def test_marked_sections_and_nested_hidden_text_leave_no_trace(markup):
+    assert [block.text for block in read_page(f"<p>one {markup} two")[1]] == ["one two"]
+
+
 def test_odd_pages_have_defined_results():
     deep = "<article>" + "<div>" * 20_000 + ONE + "</span>" * 20_000
     long = "<article>" + f"<p>{TWO}" * 20_000
