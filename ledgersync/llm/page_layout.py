@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -29,19 +31,26 @@ CONTENT, UNMARKED, BESIDE_CONTENT, BOILERPLATE = 3.5, 0.0, -3.0, -20.0
 # Tags, and words in class names, ids and roles, that say what an element holds.
 _CONTENT_TAGS = {"article", "main"}
 _CONTENT_WORD = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
-_BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _BOILERPLATE_WORD = re.compile(
-    r"advert|banner|breadcrumb|comment|cookie|footer|header|menu|newsletter|sidebar|sponsor|widget"
+    r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar|sponsor|widget"
     r"|\b(?:ad(?:box|s|slot)?|alert|complementary|consent|contentinfo|copyright|dialog|disclaimer"
     r"|discussion|foot|gdpr|login|masthead|modal|\w*nav(?:bar|i|igation)?|notice|pager|pagination"
     r"|popup|promo|recommended|related|replies|reply|respond|search|share|sharing|side|signup"
     r"|social|subscribe|toolbar|topbar)\b"
 )
+# Names that tell an element's topic or its neighbours, not what it is: tag-cookies, has-sidebar.
+_REMARK_IN_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)-\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOTICE = re.compile(
     "©|advertisement|all rights reserved|cookies|log in|newsletter|privacy policy|read more"
     "|share this|sign up|sponsored|subscribe|terms of"
 )
+# How reader comments are headed in English, German, French and Spanish.
+_COMMENTS_TITLE = re.compile(
+    r"(?i)(?:\d+ |reader )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
+    r"(?: ?\(\d+\))?:?"
+)
 # Elements that are part of a text's flow, not a container of their own.
 _FLOW_TAGS = HEADINGS | set(
     """blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody tfoot
@@ -57,11 +66,14 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _claim(element: Element) -> float:
-    """The zone that an element's own tag and names ask for."""
+def _claim(element: Element, heads_story: bool) -> float:
+    """The zone that an element's own tag and names ask for. A header may be the story's own."""
     if element.tag == "body":
         return UNMARKED
-    words = element.names and " ".join(_NAME_WORD.findall(element.names)).lower()
+    names = element.names and _REMARK_IN_NAME.sub("", element.names)
+    words = names and " ".join(_NAME_WORD.findall(names)).lower()
+    if (element.tag == "header" or "header" in words) and not heads_story:
+        return BOILERPLATE
     if element.tag in _BOILERPLATE_TAGS or (words and _BOILERPLATE_WORD.search(words)):
         return BOILERPLATE
     return CONTENT if element.tag in _CONTENT_TAGS or _CONTENT_WORD.search(words) else UNMARKED
@@ -74,6 +86,11 @@ class Layout:
         self._elements, self.blocks = read_page(html)
         by_element = self._element_zones()
         self.zones = [by_element[block.element] for block in self.blocks]
+        # A heading's id often repeats its words, as in "related-work". It goes with what it heads.
+        for index in range(len(self.blocks) - 2, -1, -1):
+            own = self._elements[self.blocks[index].element]
+            if own.tag in HEADINGS and by_element[own.parent] == self.zones[index + 1] == CONTENT:
+                self.zones[index] = CONTENT
         prose = dict.fromkeys((CONTENT, UNMARKED, BOILERPLATE), 0.0)
         for zone, block in zip(self.zones, self.blocks):
             prose[zone] += _prose(block)
@@ -100,6 +117,9 @@ class Layout:
             is_central[parent] |= is_central[index]
             has_heading[parent] |= has_heading[index]
 
+        tags = Counter(element.tag for element in elements)
+        has_sole_headline = tags["h1"] == 1 and not tags["article"]
+
         def is_void(index: int, element: Element) -> bool:
             in_article = elements[element.parent].tag == "article"
             if element.tag == "header":
@@ -108,14 +128,34 @@ class Layout:
                 return in_article or element.tag in _CONTENT_TAGS or prose[index] > prose[0] / 2
             return has_heading[index] and not is_central[0] and prose[index] > 0.95 * prose[0]
 
-        zones = [UNMARKED]
+        zones, under_article, threads = [UNMARKED], [False], self._comment_threads()
         for index, element in enumerate(elements[1:], 1):
-            claim, outer = _claim(element), zones[element.parent]
+            outer = zones[element.parent]
+            under_article.append(element.tag == "article" or under_article[element.parent])
+            has_headline = has_sole_headline and is_central[index] and outer == CONTENT
+            heads_story = has_headline or (under_article[index] and has_heading[index])
+            claim = BOILERPLATE if index in threads else _claim(element, heads_story)
             if claim == BOILERPLATE and is_void(index, element):
                 claim = CONTENT if element.tag in _CONTENT_TAGS else UNMARKED
             zones.append(outer if outer == BOILERPLATE else claim or outer)
         return zones
 
+    def _comment_threads(self) -> set[int]:
+        """The elements that open with a heading such as "3 Comments".
+
+        Without a number, and with plain paragraphs after it, that is a chapter of the story.
+        """
+        elements, threads, last_read = self._elements, set(), 0
+        for title, following in pairwise(self.blocks):
+            heading, after = elements[title.element], elements[following.element]
+            opens = heading.tag in HEADINGS and 0 < last_read < heading.parent
+            if opens and _COMMENTS_TITLE.fullmatch(title.text):
+                is_plain = after.tag == "p" and after.parent == heading.parent
+                if not (is_plain and title.text.isalpha()):
+                    threads.add(heading.parent)
+            last_read = max(last_read, title.element)
+        return threads
+
     def features(self, as_if_unmarked: bool = False) -> np.ndarray:
         """A row per block, in the order of ``PRIOR_WEIGHTS``.
 

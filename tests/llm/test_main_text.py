@@ -48,6 +48,20 @@ LAYOUTS = {
         <div class="x4"><p>{REMARK}</p></div>""",
     "tagged article": f'<article class="tag-social">{STORY}</article><p id="comments">{REMARK * 9}',
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1></header>"),
+    "nested header": "<article><div><header>" + STORY.replace("</h1>", "</h1></header>"),
+    "header in main": "<main><header>" + STORY.replace("</h1>", "</h1></header>"),
+    "named header": '<div class="post"><div class="entry-header">'
+    + STORY.replace("</h1>", '</h1></div><div class="entry-content">'),
+    "site header in main": f"<main><header><h1>The site</h1></header><div>{STORY}</div></main>",
+    "named subheading": "<main>" + STORY.replace("<h2>", '<h2 id="related-work" class="header">'),
+    "topics as classes": f"""<header><h1>The site</h1></header><div class="page has-sidebar">
+        <article class="category-social tag-cookies">{STORY.replace("h1>", "h2>")}</article>
+        <aside><p>{REMARK}</p></aside></div>""",
+    "commentary": "<article>" + STORY.replace(f"<p>{TWO}", f'<p class="commentary">{TWO}'),
+    "comments as articles": f"""<main><article>{STORY}</article><section><h2>2 Comments</h2>
+        {f"<article><p>{REMARK}</p></article>" * 2}</section></main>""",
+    "comments by title": f"""<article>{STORY}<div><h3>Kommentare</h3>
+        {f"<div><p>{REMARK}</p></div>" * 2}</div></article>""",
 }
 
 
@@ -77,6 +91,11 @@ def test_the_article_is_found_in_any_layout(layout, learned):
     assert page_text(page, learned) == STORY_TEXT
 
 
+def test_a_chapter_about_comments_stays():
+    page = f"<article><h1>Syntax</h1><p>{ONE}<section><h2>Comments</h2><p>{TWO}</section></article>"
+    assert page_text(page, PRIOR) == f"Syntax\n{ONE}\nComments\n{TWO}"
+
+
 def test_neighbours_keep_a_block_that_alone_would_go(monkeypatch):
     page = f'<article><p>{ONE}</p><p><a href="/x">The full report</a></p><p>{TWO}</p></article>'
     assert page_text(page, PRIOR) == f"{ONE}\nThe full report\n{TWO}"
