@@ -6,6 +6,7 @@ Projected gradient descent minimises the squared misses, each relative to the si
 
 A document's gradient is its memberships times one number per group. So its rate follows from the
 short history of those numbers, and a step is one aggregation that stores nothing per document.
+Sources may be as many as the documents, so their numbers stay in a table.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.functions.columns import named, total_bytes
 from ledgersync.llm.domains import DomainClassifier, domain_posteriors
 from ledgersync.llm.frames import unused_name
-from ledgersync.operators.joins import measured
+from ledgersync.operators.joins import broadcast_if_small, measured
 from ledgersync.session import as_table
 
 MAX_RATE = 4.0
@@ -32,10 +35,12 @@ _LONGEST_STEP = 1000.0
 class Targets:
     """Relative weights. Domains that are not named get none.
 
-    The source ``None`` stands for all sources that are not named, and for the null source.
+    ``sources`` is a table with one row of ``(source, weight)`` per source, or a mapping. Sources
+    that a table lacks get no weight. Those that a mapping lacks, and the null source, share its
+    weight for ``None`` in proportion to their tokens.
     """
 
-    sources: Mapping[str | None, float]
+    sources: DataFrame | Mapping[str | None, float]
     domains: Mapping[str, float]
 
 
@@ -49,13 +54,21 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The corpus's members with their ``rate`` and ``n_copies``, and how near they come.
+    """The corpus's members with ``rate``, ``n_copies`` and ``source_target``, and what they yield.
 
-    ``tokens`` maps ``("source" or "domain", name)`` to the target and the expected tokens.
+    ``sources`` has the tokens of each source as ``(source, target, expected)``, and ``domains``
+    maps each domain to the same two numbers.
     """
 
     rates: DataFrame
-    tokens: dict[tuple[str, str | None], tuple[float, float]]
+    sources: DataFrame
+    domains: dict[str, tuple[float, float]]
+
+    @cached_property
+    def tokens(self) -> dict[tuple[str, str | None], tuple[float, float]]:
+        """Both by ``("source" or "domain", name)``, for inspection. Collects a row per source."""
+        domains = {("domain", name): pair for name, pair in self.domains.items()}
+        return domains | {("source", row.source): row[1:] for row in self.sources.collect()}
 
 
 def describe_corpus(docs: DataFrame, classifier: DomainClassifier) -> Corpus:
@@ -63,18 +76,17 @@ def describe_corpus(docs: DataFrame, classifier: DomainClassifier) -> Corpus:
     return Corpus(as_table(domain_posteriors(docs, classifier)), classifier.domains)
 
 
-def flattened_targets(corpus: Corpus, exponent: float = 0.5, n_named: int = 256) -> Targets:
+def flattened_targets(corpus: Corpus, exponent: float = 0.5) -> Targets:
     """Weights in proportion to tokens ** ``exponent``, which lifts the small groups.
 
-    The ``n_named`` largest sources get weights of their own, and all others share one.
+    Every source gets a weight of its own, the null source too.
     """
-    sizes = corpus.members.groupBy("source").agg(F.sum("n_tokens").alias("n")).dropna()
-    sources = [row.source for row in sizes.orderBy(F.desc("n"), "source").take(n_named)]
-    groups = _Groups(corpus, sources)
-    weights = [size**exponent if size else 0.0 for size in groups.expected_tokens(F.lit(1.0))]
+    tokens = F.col("n_tokens")
+    weight = F.when(F.sum(tokens) > 0, F.sum(tokens) ** exponent).otherwise(0.0)
+    sizes = corpus.members.agg(_by_domain(corpus, "posteriors", tokens)).first()[0]
     return Targets(
-        sources=dict(zip([None, *sources], weights[len(corpus.domains) :])),
-        domains=dict(zip(corpus.domains, weights)),
+        sources=corpus.members.groupBy("source").agg(weight.alias("weight")),
+        domains={name: n**exponent if n else 0.0 for name, n in zip(corpus.domains, sizes)},
     )
 
 
@@ -94,43 +106,33 @@ def fit_mixture(
     tokens goes to the others. ``n_copies`` is the rate, rounded up or down by a hash of the id.
     Empty texts get rates too but add no tokens, and equal texts of one source get equal rates.
     """
-    groups = _Groups(corpus, [name for name in targets.sources if name is not None])
-    sizes = groups.expected_tokens(F.lit(1.0))
-    n_tokens = sum(sizes) / 2
-    total_tokens = n_tokens if total_tokens is None else total_tokens
-    wanted = [total_tokens * share for share in groups.target_shares(targets, sizes)]
-    start = min(total_tokens / n_tokens if n_tokens else 1.0, max_rate)
-
-    def misses(expected: Sequence[float]) -> list[float]:
-        return [(have - want) / (size or 1) for have, want, size in zip(expected, wanted, sizes)]
-
-    def product(one: Sequence[float], other: Sequence[float]) -> float:
-        return math.fsum(a * b * size for a, b, size in zip(one, other, sizes))
-
-    moves: list[list[float]] = []
-    gradient, length = misses([start * size for size in sizes]), 1.0
+    groups = _Groups(corpus, targets, total_tokens, max_rate)
+    point, length = groups.first_point, 1.0
     for _ in range(max_steps):
-        if max(map(abs, gradient)) <= tolerance:
+        if point.worst_miss <= tolerance:
             break
-        move = [length * slope for slope in gradient]
-        reached = misses(groups.expected_tokens(groups.rate(start, [*moves, move], max_rate)))
-        if length > _SAFE_STEP and product(reached, reached) > product(gradient, gradient):
+        reached = groups.step(point, length)
+        if length > _SAFE_STEP and reached.loss > point.loss:
             length = max(length / 4, _SAFE_STEP)
             continue
-        change = [before - after for before, after in zip(gradient, reached)]
-        moves, gradient = [*moves, move], reached
-        if max(map(abs, change)) <= tolerance * _SAFE_STEP:
+        point = reached
+        if point.largest_change <= tolerance * _SAFE_STEP:
             break
         # The step length of Barzilai and Borwein (1988).
-        secant = product(move, change) / product(change, change)
-        length = min(max(secant, _SAFE_STEP), _LONGEST_STEP)
+        length = min(max(length * point.secant, _SAFE_STEP), _LONGEST_STEP)
 
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 2**40) / 2**40
-    rates = corpus.members.withColumn("rate", groups.rate(start, moves, max_rate))
-    expected = [want + slope * size for want, slope, size in zip(wanted, gradient, sizes)]
+    rated = _join_by_source(corpus.members, point.joinable_sources)
+    rates = rated.withColumn("rate", groups.rate(point.domain_moves, F.col("moves"))).select(
+        *corpus.members.columns,
+        "rate",
+        F.floor(F.col("rate") + chance).cast("int").alias("n_copies"),
+        F.col("target").alias("source_target"),
+    )
     return Mixture(
-        rates.withColumn("n_copies", F.floor(F.col("rate") + chance).cast("int")),
-        dict(zip(groups.names, zip(wanted, expected))),
+        rates,
+        point.sources.select("source", "target", "expected"),
+        dict(zip(corpus.domains, zip(groups.domain_targets, point.domain_tokens))),
     )
 
 
@@ -148,44 +150,152 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return docs.join(drawn, same).withColumn(name, each_copy).drop(name)
 
 
+def _by_domain(corpus: Corpus, shares: str, amount: Column | float = 1.0) -> Column:
+    """An aggregate: for each domain, the sum of ``amount`` times its entry in ``shares``."""
+    sums = (F.sum(F.col(shares)[i] * amount) for i in range(len(corpus.domains)))
+    return F.array(*map(F.zeroifnull, sums)).alias("by_domain")
+
+
+def _join_by_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a table with one row per source. The null source matches itself."""
+    keyed = table.withColumnRenamed("source", "_source")
+    return rows.join(keyed, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+
+
+def _with_weights(sizes: DataFrame, given: DataFrame | Mapping[str | None, float]) -> DataFrame:
+    """Add its ``weight`` to the ``size`` of each source. One without tokens has none."""
+    for_others = 0.0
+    if isinstance(given, Mapping):
+        rows = [(name, float(weight)) for name, weight in given.items() if name is not None]
+        for_others = given.get(None, 0.0)
+        given = sizes.sparkSession.createDataFrame(rows, "source string, weight double")
+    joined, size = _join_by_source(sizes, given.select("source", "weight"), "left"), F.col("size")
+    if for_others:
+        for_others /= joined.where(F.isnull("weight")).agg(F.sum(size)).first()[0] or 1
+    weight = F.when(size > 0, F.coalesce("weight", size * for_others)).otherwise(0.0)
+    return joined.withColumn("weight", weight)
+
+
+@dataclass(frozen=True)
+class _Point:
+    """Where the descent stands after some moves, and what the last of them changed.
+
+    ``sources`` has each source's ``size``, ``target``, ``moves``, ``expected`` tokens and ``miss``.
+    ``secant`` is the best length for the next step, as a multiple of the last.
+    """
+
+    sources: DataFrame
+    n_bytes: int
+    domain_moves: list[list[float]]
+    domain_tokens: list[float]
+    domain_misses: list[float]
+    loss: float
+    worst_miss: float
+    largest_change: float
+    secant: float
+
+    @property
+    def joinable_sources(self) -> DataFrame:
+        return broadcast_if_small(self.sources, self.n_bytes)
+
+
 class _Groups:
-    """Numbers the groups: the domains, then all unnamed sources as one, then the named sources."""
-
-    def __init__(self, corpus: Corpus, sources: Sequence[str]) -> None:
-        self.names = [("domain", name) for name in corpus.domains]
-        self.names += [("source", name) for name in (None, *sources)]
-        self._members, self._n_domains = corpus.members, len(corpus.domains)
-        place = F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source"))
-        self._source_group = (self._n_domains + F.zeroifnull(place)).cast("int")
-
-    def target_shares(self, targets: Targets, sizes: Sequence[float]) -> list[float]:
-        shares = []
-        for facet, given in (("domain", targets.domains), ("source", targets.sources)):
-            weights = [
-                given.get(name, 0.0) if size else 0.0
-                for (kind, name), size in zip(self.names, sizes)
-                if kind == facet
-            ]
-            if min(weights) < 0 or (any(sizes) and not any(weights)):
+    """The sizes and targets of all groups: the domains' in lists, and the sources' in a table."""
+
+    def __init__(
+        self, corpus: Corpus, targets: Targets, total_tokens: float | None, max_rate: float
+    ) -> None:
+        self._corpus, self._max_rate = corpus, float(max_rate)
+        sizes = self._drawn(corpus.members, F.lit(1.0)).withColumnRenamed("expected", "size")
+        sources = as_table(_with_weights(sizes, targets.sources))
+        totals = map(F.zeroifnull, (F.sum("size"), F.sum("weight"), F.min("weight")))
+        summary = sources.agg(*totals, _by_domain(corpus, "by_domain")).first()
+        n_tokens, source_weight, least_weight, self._domain_sizes = summary
+        weights = [
+            targets.domains.get(name, 0.0) if size else 0.0
+            for name, size in zip(corpus.domains, self._domain_sizes)
+        ]
+        facets = {"domain": (min(weights), sum(weights)), "source": (least_weight, source_weight)}
+        for facet, (least, total) in facets.items():
+            if least < 0 or (n_tokens and not total):
                 raise ValueError(f"{facet} weights are negative, or name nothing that has text")
-            shares += [weight / (sum(weights) or 1) for weight in weights]
-        return shares
 
-    def expected_tokens(self, rate: Column) -> list[float]:
-        """One pass over all documents. Tasks pre-aggregate, so a huge source costs nothing more."""
-        own_groups = F.array(*map(F.lit, range(self._n_domains)), self._source_group)
-        memberships = F.map_from_arrays(own_groups, F.array_append("posteriors", 1.0))
-        drawn = self._members.withColumn("drawn", rate * F.col("n_tokens"))
-        shares = drawn.select("drawn", F.explode(memberships).alias("group", "share"))
-        totals = dict(shares.groupBy("group").agg(F.sum(F.col("drawn") * F.col("share"))).collect())
-        return [totals.get(group, 0.0) for group in range(len(self.names))]
-
-    def rate(self, start: float, moves: list[list[float]], max_rate: float) -> Column:
+        wanted = n_tokens if total_tokens is None else total_tokens
+        self._start = float(min(wanted / n_tokens if n_tokens else 1.0, max_rate))
+        self.domain_targets = [wanted * weight / (sum(weights) or 1) for weight in weights]
+        unmoved = {
+            "target": wanted * F.col("weight") / (source_weight or 1),
+            "moves": F.array().cast("array<double>"),
+            "slope": F.lit(0.0),
+            "expected": self._start * F.col("size"),
+            "by_domain": F.transform("by_domain", lambda tokens: self._start * tokens),
+        }
+        self.first_point = self._point(sources.withColumns(unmoved), [], [0.0] * len(weights))
+
+    def step(self, point: _Point, length: float) -> _Point:
+        """Move against the gradient, which is the misses, and see where that leads."""
+        domain_moves = [*point.domain_moves, [length * miss for miss in point.domain_misses]]
+        moves = F.array_append("moves", length * F.col("miss"))
+        members = _join_by_source(self._corpus.members, point.joinable_sources)
+        drawn = self._drawn(members, self.rate(domain_moves, moves))
+        moved = point.joinable_sources.select(
+            "source", "size", "target", moves.alias("moves"), F.col("miss").alias("slope")
+        )
+        sources = as_table(_join_by_source(drawn, moved))
+        return self._point(sources, domain_moves, point.domain_misses)
+
+    def rate(self, domain_moves: list[list[float]], source_moves: Column) -> Column:
         """A document's rate after these moves, each projected back onto the allowed range."""
 
-        def step(rate: Column, move: Column) -> Column:
-            pulls = (F.col("posteriors")[i] * move[i] for i in range(self._n_domains))
-            moved = rate - sum(pulls, F.get(move, self._source_group))
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+        def pull(of_domains: Column, of_source: Column) -> Column:
+            domains = range(len(self._corpus.domains))
+            return sum((F.col("posteriors")[i] * of_domains[i] for i in domains), of_source)
+
+        def step(rate: Column, pulled: Column) -> Column:
+            return F.least(F.greatest(rate - pulled, F.lit(0.0)), F.lit(self._max_rate))
 
-        return F.aggregate(F.lit(moves).cast("array<array<double>>"), F.lit(float(start)), step)
+        pulls = F.zip_with(F.lit(domain_moves).cast("array<array<double>>"), source_moves, pull)
+        return F.aggregate(pulls, F.lit(self._start), step)
+
+    def _drawn(self, members: DataFrame, rate: Column) -> DataFrame:
+        """One pass over all documents. Tasks pre-aggregate, so a huge source costs nothing more."""
+        by_domain = _by_domain(self._corpus, "posteriors", F.col("drawn"))
+        drawn = members.withColumn("drawn", rate * F.col("n_tokens"))
+        return drawn.groupBy("source").agg(F.sum("drawn").alias("expected"), by_domain)
+
+    def _point(
+        self, sources: DataFrame, domain_moves: list[list[float]], slopes: list[float]
+    ) -> _Point:
+        """Sum up over all groups. A group's slope is its miss before the last move."""
+        size, miss, slope = F.col("size"), F.col("miss"), F.col("slope")
+        excess, change = F.col("expected") - F.col("target"), slope - miss
+        sources = sources.withColumn("miss", F.zeroifnull(F.try_divide(excess, size)))
+        figures = {
+            "n_bytes": total_bytes(),
+            "loss": F.sum(miss * miss * size),
+            "worst_miss": F.max(F.abs(miss)),
+            "largest_change": F.max(F.abs(change)),
+            "descent": F.sum(slope * change * size),
+            "curvature": F.sum(change * change * size),
+        }
+        figures = {name: F.zeroifnull(figure) for name, figure in figures.items()}
+        found = sources.agg(*named(figures), _by_domain(self._corpus, "by_domain")).first()
+
+        def product(one: Sequence[float], other: Sequence[float]) -> float:
+            return math.fsum(a * b * n for a, b, n in zip(one, other, self._domain_sizes))
+
+        domains = zip(found.by_domain, self.domain_targets, self._domain_sizes)
+        misses = [(have - want) / (n or 1) for have, want, n in domains]
+        changes = [before - after for before, after in zip(slopes, misses)]
+        curvature = found.curvature + product(changes, changes)
+        return _Point(
+            sources,
+            found.n_bytes,
+            domain_moves,
+            found.by_domain,
+            misses,
+            loss=found.loss + product(misses, misses),
+            worst_miss=max(found.worst_miss, *map(abs, misses)),
+            largest_change=max(found.largest_change, *map(abs, changes)),
+            secant=(found.descent + product(slopes, changes)) / (curvature or 1),
+        )

@@ -96,22 +96,14 @@ def balanced_mixture(docs: DataFrame) -> mixing.Mixture:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate and copies, its shares in the domains, and its groups' target tokens."""
     mixture = balanced_mixture(read(spark, data_dir, "documents"))
-    domains, sources = (
-        {name: target for (facet, name), (target, _) in mixture.tokens.items() if facet == wanted}
-        for wanted in ("domain", "source")
-    )
-    for_others = F.lit(sources.pop(None))
-    by_source = F.create_map(*(F.lit(part) for entry in sources.items() for part in entry))
-    target = F.coalesce(by_source.cast("map<string, double>")[F.col("source")], for_others)
     memberships = F.arrays_zip(
         F.col("posteriors").alias("share"),
-        F.lit(list(domains)).alias("domain"),
-        F.lit(list(domains.values())).alias("target"),
+        F.lit(list(mixture.domains)).alias("domain"),
+        F.lit([target for target, _ in mixture.domains.values()]).alias("target"),
     )
     likeliest = F.array_max(memberships)["domain"]
-    return mixture.rates.withColumns(
-        {"posteriors": memberships, "domain": likeliest, "source_target": target}
-    )
+    described = mixture.rates.withColumns({"posteriors": memberships, "domain": likeliest})
+    return described.select(*described.drop("source_target").columns, "source_target")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

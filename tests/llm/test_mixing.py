@@ -70,11 +70,30 @@ def test_a_target_beyond_the_highest_rate_is_approached():
     assert mixture.tokens["source", "web"] == pytest.approx((500, 642.1), abs=2)
 
 
-def test_flattened_targets_pool_the_sources_that_are_not_named():
+def test_flattened_targets_weigh_every_source_by_itself():
     sizes = {"web": 900, "books": 400, "news": 90, None: 10}
     members = frame(MEMBERS, [(i, *size, [1.0]) for i, size in enumerate(sizes.items())])
-    targets = flattened_targets(Corpus(members, ["x"]), n_named=2)
-    assert targets.sources == pytest.approx({"web": 30, "books": 20, None: 10})
+    weights = dict(flattened_targets(Corpus(members, ["x"])).sources.collect())
+    assert weights == pytest.approx({"web": 30, "books": 20, "news": 90**0.5, None: 10**0.5})
+
+
+def test_sources_that_a_mapping_does_not_name_share_one_weight():
+    sizes = {"web": 900, "news": 270, None: 30}
+    members = frame(MEMBERS, [(i, *size, [1.0]) for i, size in enumerate(sizes.items())])
+    mixture = fit_mixture(Corpus(members, ["x"]), Targets({"web": 1, None: 1}, {"x": 1}))
+    rates = dict(mixture.rates.select("source", "rate").collect())
+    assert rates == pytest.approx({"web": 2 / 3, "news": 2, None: 2})
+
+
+def test_each_of_very_many_sources_meets_its_own_target(at_any_size):
+    sizes = {f"site{i}": 100 + i for i in range(1200)} | {None: 150}
+    members = frame(MEMBERS, [(i, *size, [1.0]) for i, size in enumerate(sizes.items())])
+    corpus = Corpus(members, ["x"])
+    rows = fit_mixture(corpus, flattened_targets(corpus)).rates.collect()
+    per_root = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    wanted = {source: per_root * size**0.5 for source, size in sizes.items()}
+    assert {row.source: row.rate * row.n_tokens for row in rows} == pytest.approx(wanted)
+    assert {row.source: row.source_target for row in rows} == pytest.approx(wanted)
 
 
 def test_targets_that_name_no_text_are_refused(corpus):
