@@ -7,12 +7,12 @@ links tell how often such a pattern of agreement is the right customer (Fellegi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import address_parts
 from ledgersync.functions.columns import evaluated_once
-from ledgersync.functions.text import LETTER_OR_DIGIT, match_key, words
+from ledgersync.functions.text import LETTER_OR_DIGIT, match_key
 from ledgersync.learning.splits import is_held_out
 from ledgersync.operators.joins import last_per_key, lookup, sparse_lookup, tiled_join
 from ledgersync.operators.links import KEY, with_number_key, with_ref
@@ -26,8 +26,6 @@ _OPTIONAL_LETTERS = r"e(?<=[aou]e)|asse(?<=strasse)\b"
 # What is compared: a firm's first word, its whole name, its street, and postal code with city.
 _FIELDS = ("brand", "name", "street", "place")
 _AGREEMENT_LEVELS = 5
-# A clue of more firms than this is split into one for each word of their names.
-CROWDED = 8
 # Until a pattern has been seen this often, plain similarity counts for more than its record.
 _PRIOR_WEIGHT = 2
 
@@ -75,17 +73,16 @@ def _labels(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _profiles(firms: DataFrame, key: str) -> DataFrame:
-    """Rows of key, name, street and place as ``(key, profile, words)``, in one plain spelling."""
+    """Rows of key, name, street and place as ``(key, profile)``, in one plain spelling."""
     texts = _FIELDS[1:]
     folded = {text: F.replace(match_key(text), *map(F.lit, _SHARP_S)) for text in texts}
     noise = f"[^{LETTER_OR_DIGIT}]+|{_OPTIONAL_LETTERS}"
     profile = F.struct(*(F.regexp_replace(field, noise, "").alias(field) for field in _FIELDS))
-    name_words = F.array_distinct(words(F.regexp_replace("name", _OPTIONAL_LETTERS, "")))
     return (
         spread(firms.toDF(key, *texts).fillna(""), key)
         .withColumns(folded)
         .withColumn("brand", F.regexp_extract("name", f"[{LETTER_OR_DIGIT}]+", 0))
-        .select(key, profile.alias("profile"), name_words.alias("words"))
+        .select(key, profile.alias("profile"))
     )
 
 
@@ -106,25 +103,17 @@ def _clues(profiles: DataFrame, key: str) -> DataFrame:
         F.when(F.array_min(F.array(*parts)) != "", F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(combinations)
     ]
-    each = profiles.select(key, "words", F.explode(F.array(*clues)).alias("clue"))
+    each = profiles.select(key, F.explode(F.array(*clues)).alias("clue"))
     return each.where(F.isnotnull("clue"))
 
 
 def _sharing_clues(accounts: DataFrame, firms: DataFrame) -> DataFrame:
-    """``(account_id, guid)`` for all holders of the clues that an account follows.
+    """``(account_id, guid)`` for every account and firm that share a clue, however common it is.
 
-    A crowded clue is split by the words of the names. An account follows every clue that is not
-    crowded after that, and its rarest one in any case, however many firms hold it.
+    A good match on a rare clue does not rule out a better one among the holders of a common clue.
+    The pairs of a large town or brand are therefore all formed, in tiles that many tasks share.
     """
-    crowded = checkpoint(_clues(firms, "guid").groupBy("clue").count().where(f"count > {CROWDED}"))
-    by_word = F.transform("words", lambda word: F.xxhash64("clue", word))
-    parts = F.explode(F.nvl2("count", by_word, F.array("clue"))).alias("clue")
-    held = checkpoint(lookup(_clues(firms, "guid"), crowded, "clue").select("guid", parts))
-    sought = lookup(_clues(accounts, "account_id"), crowded, "clue").select("account_id", parts)
-    shared = lookup(sought, held.groupBy("clue").count().hint("merge"), "clue", "inner")
-    ranked = shared.withColumn("least", F.min("count").over(Window.partitionBy("account_id")))
-    followed = ranked.where(F.col("count") <= F.greatest("least", F.lit(CROWDED)))
-    pairs = tiled_join(checkpoint(followed.select("account_id", "clue")), held, "clue")
+    pairs = tiled_join(_clues(accounts, "account_id"), _clues(firms, "guid"), "clue")
     return pairs.select("account_id", "guid").distinct()
 
 
@@ -133,10 +122,10 @@ def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
     An account that a customer equals in every field needs no further clues.
     """
-    alike = theirs.groupBy("profile").agg(*(F.min(name).alias(name) for name in ("guid", "words")))
+    alike = theirs.groupBy("profile").agg(F.min("guid").alias("guid"))
     firms = checkpoint(spread(alike, "guid"))
     is_complete = F.least(*(f"profile.{field}" for field in _FIELDS)) != ""
-    matched = checkpoint(lookup(ours, firms.where(is_complete).drop("words"), "profile"))
+    matched = checkpoint(lookup(ours, firms.where(is_complete), "profile"))
     unmatched = matched.where(F.isnull("guid")).drop("guid")
     pairs = lookup(_sharing_clues(unmatched, firms), unmatched, "account_id", "inner")
     others = theirs.select("guid", F.col("profile").alias("other"))

@@ -73,6 +73,25 @@ def test_firms_of_one_family_at_one_address_are_told_apart(n_neighbours):
     assert_rows(suggested, "account_id suggested_guid", [("a", "g0"), ("b", "g0"), ("c", "g1")])
 
 
+def test_a_firm_is_found_by_nothing_but_a_crowded_town():
+    # The firms and addresses are made up for the test.
+    firms = [("Schneider Holzbau", "Lindenweg 12"), ("Bergmann Elektro", "Ahornallee 7")]
+    firms += [(f"Laden{n} Elektro", f"Markt {n}") for n in range(300)]
+    customers = [
+        {"guid": f"g{n}", "name": name, "addr_addr1": street, "addr_addr2": "12345 Neustadt"}
+        for n, (name, street) in enumerate(firms)
+    ]
+    customers.append({"guid": "namesake", "name": "Pergman Reisen", "addr_addr1": "Kai 9"})
+    town = {"billing_address_postal_code": "12345", "billing_address_city": "Neustadt"}
+    accounts = [
+        account("a", name="Shcneidre Holzbua", billing_address_street="Lindenweg 21", **town),
+        account("b", name="Pergman Elektro", billing_address_street="Ahornalee 7", **town),
+    ]
+    ledger = table("ledger_customers", *customers)
+    suggested = suggest_links(table("crm_accounts", *accounts), ledger)
+    assert_rows(suggested, "account_id suggested_guid", [("a", "g0"), ("b", "g1")])
+
+
 def test_long_names_are_compared_whole():
     name = "Meier " + "und Söhne " * 100
     customers = [{"guid": "g1", "name": name + "x" * 60}, {"guid": "g2", "name": "Meier AG"}]
