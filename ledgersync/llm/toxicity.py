@@ -35,7 +35,10 @@ _PASSAGE_WORDS, _PASSAGE_WEIGHT = 200, 0.2
 # A candidate term is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 3
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.05
-_SWEEPS, _NEW_TERMS_PER_SWEEP = 150, 4
+# Each sweep may admit this many more new terms than the one before.
+_ADMISSION_GROWTH = 4
+# The fit has converged once the penalised likelihood is no steeper than this in any weight.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -128,26 +131,32 @@ def _fit_sparse(
 ) -> tuple[np.ndarray, float]:
     """Non-negative elastic-net logistic regression by coordinate descent, on cells by column.
 
-    Each sweep visits the terms that have a weight, and those few others that would help most.
-    Newton steps are kept short, because the curvature only holds nearby.
+    Each sweep visits the terms that have a weight, and a growing number of the others that would
+    help most, until no weight is left to improve. A Newton step moves no text's log-odds by more
+    than 1. That far the curvature holds well enough for every step to gain, so the descent ends.
     """
     n_terms = columns.max(initial=-1) + 1
     borders = np.searchsorted(columns, np.arange(n_terms + 1))
     weights, evidence = np.zeros(n_terms), np.zeros(len(toxic))
     # One imagined example without terms keeps the bias finite, whatever the labels are.
     bias, usual_rate = -2.0, 0.1
-    for _ in range(_SWEEPS):
+    longest_steps = 1 / np.maximum(np.maximum.reduceat(values, borders[:-1]), 1).astype(float)
+    for n_admitted in count(_ADMISSION_GROWTH, _ADMISSION_GROWTH):
         log_odds = np.append(evidence, 0) + bias
         slope, curvature = _derivatives(np.append(toxic, usual_rate), log_odds, 1.0)
         bias += np.clip(slope / curvature, -1, 1)
         errors = toxic - sigmoid(evidence + bias)
-        pulls = np.bincount(columns, errors[rows] * values, n_terms) * (weights == 0)
-        newcomers = np.argsort(-pulls, kind="stable")[:_NEW_TERMS_PER_SWEEP]
+        pulls = np.bincount(columns, errors[rows] * values, n_terms)
+        gains = pulls - _L1_PENALTY - _L2_PENALTY * weights
+        waiting = np.flatnonzero((weights == 0) & (gains > 0))
+        if np.abs(np.r_[slope, gains[weights > 0], gains[waiting]]).max() <= _TOLERANCE:
+            break
+        newcomers = waiting[np.argsort(-gains[waiting], kind="stable")[:n_admitted]]
         for term in (*np.flatnonzero(weights), *newcomers):
             own, x = (part[borders[term] : borders[term + 1]] for part in (rows, values))
             slope, curvature = _derivatives(toxic[own], evidence[own] + bias, x)
             step = (slope - _L1_PENALTY - _L2_PENALTY * weights[term]) / (curvature + _L2_PENALTY)
-            step = min(max(step, -1, -weights[term]), 1)
+            step = min(max(step, -longest_steps[term], -weights[term]), longest_steps[term])
             weights[term] += step
             evidence[own] += step * x
     return weights, float(bias)

@@ -87,6 +87,16 @@ def test_the_lexicon_holds_the_insults(model):
     assert heavy == {word[:4] for word in INSULTS}
 
 
+def test_the_lexicon_grows_to_as_many_words_as_the_labels_need():
+    spellings = itertools.product("bcdfghklmnprstvw", "aeiou", "bcdfgklmnprstvz")
+    words = list(map("".join, spellings))
+    texts = words * 3 + ["good day"] * 6000
+    labels = [(i, int(text != "good day")) for i, text in enumerate(texts)]
+    learned = learn_toxicity(documents(texts), frame("doc_id long, toxic int", labels))
+    scored = score_toxicity(documents([*words, "good day"]), learned)
+    assert_rows(scored, "doc_id predicted", enumerate([1] * 1200 + [0]))
+
+
 def test_without_documents_or_labels_nothing_is_toxic():
     untrained = learn_toxicity(documents([]), no_labels())
     assert score_toxicity(documents([]), untrained).isEmpty()
