@@ -32,7 +32,11 @@ _SLACK = 1e-9
 _ITEMS_AT_ONCE = 256
 _PRODUCTS_AT_ONCE = 2**20
 _NO_FLOOR = -(2**63)
-_HITS = "query_id long, vec_id long, score long"
+# A pair whose lengths multiply to no more than this cannot overflow 64 bits.
+_SAFE_PRODUCT = 2.0**62
+# A score is clamped to 64 bits. Any ``excess`` beyond them travels in this many bytes.
+_EXCESS_BYTES = 20
+_HITS = "query_id long, vec_id long, score long, excess binary"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -53,7 +57,7 @@ def top_inner_products(
     Both tables have a BIGINT ``vec_id`` and an integer array ``vector``. No query finds the item
     with its own id, and ties go to the smaller id. Short vectors are padded with zeros. Of rows
     that share an id, the greatest vector counts. A row takes no part if its id, its vector or a
-    component is null, or if its squared length exceeds 2**62, so that scores could overflow.
+    component is null. A score beyond the range of BIGINT is ranked exactly but shown as null.
     Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
@@ -75,14 +79,14 @@ def top_inner_products(
         tiles = visits.groupBy(*tile).cogroup(visited.groupBy(*tile))
         hits = tiles.applyInArrow(lambda asking, offered: search.tile(asking, offered), _HITS)
         best, start = as_table(_best(hits.unionByName(best.drop("rank")), k)), end
-    return best
+    return best.withColumn("score", F.when(F.isnull("excess"), F.col("score"))).drop("excess")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     """``(vec_id, vector, length)`` of the rows that take part, one per id."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    valid = typed.where(F.isnotnull("vec_id") & (squared <= 2.0**62))
+    valid = typed.where(F.isnotnull("vec_id") & F.isnotnull(squared))
     single = valid.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     return single.withColumn("length", F.sqrt(squared))
 
@@ -110,8 +114,25 @@ def _visits(queries: DataFrame, kth: DataFrame, longest: DataFrame, blocks: rang
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    excess = F.coalesce("excess", F.lit(_sortable(0)))
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), excess.desc(), "vec_id")
+    rank = F.row_number().over(by_score).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score", "excess").where(F.col("rank") <= k)
+
+
+def _sortable(excess: int) -> bytes:
+    """Bytes that sort as the numbers do."""
+    return (excess + 256**_EXCESS_BYTES // 2).to_bytes(_EXCESS_BYTES, "big")
+
+
+def _clamped(hits: pa.Table, scores: np.ndarray) -> pa.Table:
+    """Add scores of any size as a 64-bit ``score`` and, where that is too short, an ``excess``."""
+    limits, excess = np.iinfo(np.int64), np.full(len(scores), None)
+    clamped = np.clip(scores, limits.min, limits.max)
+    for row in np.flatnonzero(scores != clamped):
+        excess[row] = _sortable(scores[row] - clamped[row])
+    hits = hits.append_column("score", pa.array(clamped, pa.int64()))
+    return hits.append_column("excess", pa.array(excess, pa.binary()))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -159,7 +180,9 @@ class _Search:
         query_lengths, item_lengths = queries["length"].to_numpy(), items["length"].to_numpy()
         query_heads = self._heads(asking, query_lengths)
         item_heads = self._heads(offered, item_lengths)
-        floors, item_ids = queries["floor"].to_numpy().copy(), items["vec_id"].to_numpy()
+        floors, item_ids = queries["floor"].to_numpy(), items["vec_id"].to_numpy()
+        # Rounding keeps the order of scores, so rounded floors turn away none that counts.
+        floors = np.where(floors == _NO_FLOOR, -np.inf, floors)
         best, start = np.empty((3, 0), np.int64), 0
         while start < len(items):
             live = np.flatnonzero(query_lengths * item_lengths[start] * (1 + _SLACK) >= floors)
@@ -170,10 +193,16 @@ class _Search:
             i, j = np.nonzero(query_heads[live] @ item_heads[start:end].T >= floors[live, None])
             i, j, start = live[i], j + start, end
             scores = _products(asking, i, offered, j)
-            counts = (scores >= floors[i]) & (queries["vec_id"].to_numpy()[i] != item_ids[j])
+            wide = np.flatnonzero(query_lengths[i] * item_lengths[j] > _SAFE_PRODUCT)
+            if len(wide):
+                scores = scores.astype(object)
+                scores[wide] = [asking[i[pair]].astype(object) @ offered[j[pair]] for pair in wide]
+            is_other = queries["vec_id"].to_numpy()[i] != item_ids[j]
+            counts = (scores.astype(float) >= floors[i]) & is_other
             best = self._merge(best, np.array([i, item_ids[j], scores])[:, counts], floors)
-        columns = [queries["vec_id"].take(best[0]), best[1], best[2]]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        askers, found = best[:2].astype(np.int64)
+        hits = pa.table([queries["vec_id"].take(askers), found], names=["query_id", "vec_id"])
+        return _clamped(hits, best[2])
 
     def _heads(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Short vectors whose products bound the true ones: head, length of the rest and slack."""
@@ -184,8 +213,9 @@ class _Search:
         """Keep each query's k best columns of (query, item id, score), and raise its floor."""
         hits = np.hstack([best, new])
         hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-        ranks = np.arange(1, hits.shape[1] + 1) - np.searchsorted(hits[0], hits[0])
-        floors[hits[0, ranks == self.k]] = hits[2, ranks == self.k]
+        askers = hits[0].astype(np.int64)
+        ranks = np.arange(1, hits.shape[1] + 1) - np.searchsorted(askers, askers)
+        floors[askers[ranks == self.k]] = hits[2, ranks == self.k]
         return hits[:, ranks <= self.k]
 
 

@@ -24,7 +24,7 @@ def best_by_hand(asking, offered, k):
         scored = [(-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in offered]
         others = sorted(pair for pair in scored if pair[1] != query_id)
         for rank, (negated, vec_id) in enumerate(others[:k], 1):
-            yield query_id, rank, vec_id, -negated
+            yield query_id, rank, vec_id, -negated if -(2**63) <= -negated < 2**63 else None
 
 
 @pytest.mark.parametrize("block_rows", [25, 10_000])
@@ -54,19 +54,29 @@ def test_bounds_spare_most_products(monkeypatch):
     search = inner_products._Search(np.linalg.svd(matrix, full_matrices=False)[2].T, 6, k=5)
     hits = search.tile(items[:50].append_column("floor", [[-(2**63)] * 50]), items)
     rows = list(enumerate(matrix.tolist()))
-    expected = {(query, item, score) for query, _, item, score in best_by_hand(rows[:50], rows, 5)}
+    by_hand = best_by_hand(rows[:50], rows, 5)
+    expected = {(query, item, score, None) for query, _, item, score in by_hand}
     assert set(zip(*hits.to_pydict().values())) == expected
     assert sum(n_products) < 0.02 * 50 * 5000
 
 
 def test_odd_rows_have_defined_results():
     big = 2**30
-    usable = [(1, [big, 1]), (2, [big, 2, 7]), (3, [big, 3]), (4, []), (5, [-1])]
-    unusable = [(6, None), (7, [1, None]), (None, [5, 5]), (8, [2**40]), (2, [0]), usable[0]]
+    usable = [(1, [big, 1]), (2, [big, 2, 7]), (3, [big, 3]), (4, []), (5, [-1]), (8, [2**40])]
+    unusable = [(6, None), (7, [1, None]), (None, [5, 5]), (2, [0]), usable[0]]
     rows = with_clashes(vectors(usable + unusable), "length", "block", "place", "score")
     assert_rows(top_inner_products(rows, rows, 9), FOUND, best_by_hand(usable, usable, 9))
 
 
+@pytest.mark.parametrize("k", [2, 9])
+def test_very_long_vectors_are_ranked_exactly(k):
+    top = 2**63 - 1
+    matrix = [[256, 0], [3, -250], [256 * 10**7, 0], [top, 1], [top, 2], [top, top], [top, -top]]
+    rows = list(enumerate([*matrix, [-top - 1, -top], [1, 0]]))
+    found = top_inner_products(vectors(rows), vectors(rows), k, block_rows=4)
+    assert_rows(found, FOUND, best_by_hand(rows, rows, k))
+
+
 def test_an_empty_side_finds_nothing():
     some, none = vectors([(1, [1, 2])]), vectors([])
     assert top_inner_products(some, none, 3).isEmpty()
