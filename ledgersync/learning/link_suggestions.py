@@ -1,24 +1,39 @@
 """Learning which ledger customer an account belongs to, from names and addresses alone.
 
-Candidates come from *clues*: combinations of name and address parts that an account shares with
-firms in the ledger. Each candidate is then described by how well four fields agree, and existing
-links tell how often such a pattern of agreement is the right customer (Fellegi and Sunter 1969).
+Candidates come from *clues*: the parts of name and address that an account shares with firms in the
+ledger. Each candidate is then described by how well four fields agree, and existing links tell how
+often such a pattern of agreement is the right customer (Fellegi and Sunter 1969).
+
+A town has as many pairs as its accounts times its firms. All are compared, but only inside the task
+that holds their tile: once to count the patterns, once to choose. No pair is shuffled or stored.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersync.functions.addresses import address_parts
-from ledgersync.functions.columns import evaluated_once
+from ledgersync.functions.edits import edit_distances
 from ledgersync.functions.text import LETTER_OR_DIGIT, match_key
 from ledgersync.learning.splits import is_held_out
-from ledgersync.operators.joins import last_per_key, lookup, sparse_lookup, tiled_join
+from ledgersync.operators.joins import last_per_key, lookup, packed_tiles, sparse_lookup
 from ledgersync.operators.links import KEY, with_number_key, with_ref
 from ledgersync.presets import CUSTOMER_LINK
 from ledgersync.session import checkpoint, side_by_side, spread
 
+# Executors get these functions with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Spellings that are mixed freely in German names and streets: ß or ss, ü or ue, Straße or Str.
 _SHARP_S = ("ß", "ss")
 _OPTIONAL_LETTERS = r"e(?<=[aou]e)|asse(?<=strasse)\b"
@@ -26,8 +41,22 @@ _OPTIONAL_LETTERS = r"e(?<=[aou]e)|asse(?<=strasse)\b"
 # What is compared: a firm's first word, its whole name, its street, and postal code with city.
 _FIELDS = ("brand", "name", "street", "place")
 _AGREEMENT_LEVELS = 5
+_N_PATTERNS = _AGREEMENT_LEVELS ** len(_FIELDS)
 # Until a pattern has been seen this often, plain similarity counts for more than its record.
 _PRIOR_WEIGHT = 2
+# How many pairs a task holds at a time.
+_PAIRS_AT_ONCE = 2**15
+
+
+class _Pairs(NamedTuple):
+    """Candidates, as places ``i`` in ``accounts`` and ``j`` in ``firms``, and how they agree."""
+
+    accounts: pa.StructArray
+    firms: pa.StructArray
+    i: np.ndarray
+    j: np.ndarray
+    pattern: np.ndarray
+    similarity: np.ndarray
 
 
 def suggest_links(accounts: DataFrame, customers: DataFrame, least_score: float = 0.1) -> DataFrame:
@@ -46,22 +75,10 @@ def suggest_links(accounts: DataFrame, customers: DataFrame, least_score: float
         lambda: checkpoint(_profiles(in_crm, "account_id")),
         lambda: checkpoint(_profiles(in_ledger, "guid")),
     )
-    candidates = checkpoint(_candidates(ours, theirs))
-
-    training = labels.where(F.isnotnull("label") & ~F.col("held_out"))
-    records = (
-        candidates.join(training, "account_id")
-        .groupBy("pattern")
-        .agg(F.count("*").alias("seen"), F.count_if(F.col("guid") == F.col("label")).alias("right"))
-    )
-    expected = F.zeroifnull("right") + _PRIOR_WEIGHT * F.col("similarity")
-    score = expected / (F.zeroifnull("seen") + _PRIOR_WEIGHT)
-    # Four fields with five levels each give at most 625 patterns.
-    scored = candidates.join(F.broadcast(records), "pattern", "left").select(
-        "account_id", F.col("guid").alias("suggested_guid"), score.alias("score")
-    )
-    plausible = scored.where(F.col("score") >= least_score)
-    best = last_per_key(plausible, "account_id", ["score", "suggested_guid"])
+    training = labels.where(F.isnotnull("label") & ~F.col("held_out")).drop("held_out")
+    tiles = checkpoint(_candidates(ours.join(training, "account_id", "left"), theirs))
+    favourites = _favourites(tiles, *_records(tiles), least_score)
+    best = last_per_key(favourites, "account_id", ["score", "suggested_guid"])
     return labels.join(best, "account_id", "left")
 
 
@@ -86,62 +103,129 @@ def _profiles(firms: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _clues(profiles: DataFrame, key: str) -> DataFrame:
-    """``(key, clue)`` for each mix of parts that may identify a firm despite a typo elsewhere."""
-    brand, name, street, place = (F.col(f"profile.{field}") for field in _FIELDS)
-    brand_ends = [F.left(brand, F.lit(3)), F.right(brand, F.lit(3))]
-    combinations = [
-        [name, street, place],
-        [name],
-        [brand],
-        [street],
-        [place],
-        [street, place],
-        *([part, where] for part in (brand, *brand_ends) for where in (street, place)),
-    ]
-    clues = [
-        F.when(F.array_min(F.array(*parts)) != "", F.xxhash64(F.lit(number), *parts))
-        for number, parts in enumerate(combinations)
-    ]
-    each = profiles.select(key, F.explode(F.array(*clues)).alias("clue"))
-    return each.where(F.isnotnull("clue"))
-
-
-def _sharing_clues(accounts: DataFrame, firms: DataFrame) -> DataFrame:
-    """``(account_id, guid)`` for every account and firm that share a clue, however common it is.
+def _clues() -> Column:
+    """A hash of each field of a ``profile`` that is not empty."""
+    texts = {field: F.col("profile")[field] for field in _FIELDS}
+    clues = [F.when(text != "", F.xxhash64(F.lit(field), text)) for field, text in texts.items()]
+    return F.array_compact(F.array(*clues))
 
-    A good match on a rare clue does not rule out a better one among the holders of a common clue.
-    The pairs of a large town or brand are therefore all formed, in tiles that many tasks share.
-    """
-    pairs = tiled_join(_clues(accounts, "account_id"), _clues(firms, "guid"), "clue")
-    return pairs.select("account_id", "guid").distinct()
+
+def _by_clue(rows: DataFrame) -> DataFrame:
+    """Each row once per ``clue`` among its ``clues``, with the smaller ones as ``earlier``."""
+    ordered = rows.withColumn("clues", F.sort_array("clues"))
+    each = ordered.select("*", F.posexplode("clues").alias("n_earlier", "clue"))
+    return each.withColumn("earlier", F.slice("clues", 1, "n_earlier")).drop("clues", "n_earlier")
 
 
 def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """``(account_id, guid, pattern, similarity)`` for each customer that a clue points to.
+    """Tiles in which each account meets every firm that shares a clue, however common it is.
 
-    An account that a customer equals in every field needs no further clues.
+    A good match on a rare clue does not rule out a better one among the holders of a common clue.
+    Only an account that a customer equals in every field needs no other clue than that customer.
     """
-    alike = theirs.groupBy("profile").agg(F.min("guid").alias("guid"))
-    firms = checkpoint(spread(alike, "guid"))
+    firms = checkpoint(theirs.groupBy("profile").agg(F.min("guid").alias("guid")))
     is_complete = F.least(*(f"profile.{field}" for field in _FIELDS)) != ""
-    matched = checkpoint(lookup(ours, firms.where(is_complete), "profile"))
-    unmatched = matched.where(F.isnull("guid")).drop("guid")
-    pairs = lookup(_sharing_clues(unmatched, firms), unmatched, "account_id", "inner")
-    others = theirs.select("guid", F.col("profile").alias("other"))
-    pairs = lookup(pairs.unionByName(matched), others, "guid", "inner")
-
-    agreements = {field: _agreement(f"profile.{field}", f"other.{field}") for field in _FIELDS}
-    shares = [F.col(field) for field in _FIELDS]
-    return pairs.select("account_id", "guid", evaluated_once(agreements)).select(
-        "account_id",
-        "guid",
-        F.array(*(F.floor(share * (_AGREEMENT_LEVELS - 1)) for share in shares)).alias("pattern"),
-        (sum(shares) / len(shares)).alias("similarity"),
+    matched = lookup(ours, firms.where(is_complete), "profile")
+    itself = F.array(F.xxhash64("guid"))
+    sought = F.when(F.isnull("guid"), _clues()).otherwise(itself)
+    offered = F.array_union(F.flatten(F.collect_list(_clues())), itself)
+    offers = spread(firms, "guid").groupBy("guid").agg(offered.alias("clues"))
+    sides = side_by_side(
+        ours.sparkSession,
+        lambda: checkpoint(matched.withColumn("clues", sought).drop("guid")),
+        lambda: checkpoint(theirs.join(offers, "guid")),
     )
-
-
-def _agreement(left: str, right: str) -> Column:
+    return packed_tiles(*map(_by_clue, sides), "clue")
+
+
+def _records(tiles: DataFrame) -> np.ndarray:
+    """Per pattern, how often it was seen for labelled accounts, and how often it was right."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, right = np.zeros((2, _N_PATTERNS), np.int64)
+        for accounts, firms, i, j, pattern, _ in _compared(batches, only_labelled=True):
+            is_right = _are_equal(accounts.field("label"), firms.field("guid"), i, j)
+            seen += np.bincount(pattern, minlength=_N_PATTERNS)
+            right += np.bincount(pattern[is_right], minlength=_N_PATTERNS)
+        yield pa.record_batch({"pattern": np.arange(_N_PATTERNS), "seen": seen, "right": right})
+
+    counts = tiles.mapInArrow(count, "pattern long, seen long, right long")
+    records = np.zeros((2, _N_PATTERNS), np.int64)
+    for pattern, *record in counts.groupBy("pattern").sum("seen", "right").take(_N_PATTERNS):
+        records[:, pattern] = record
+    return records
+
+
+def _favourites(
+    tiles: DataFrame, seen: np.ndarray, right: np.ndarray, least_score: float
+) -> DataFrame:
+    """Each account's best plausible firm in each of its tiles, ties going to the greater guid."""
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for accounts, firms, i, j, pattern, similarity in _compared(batches):
+            score = (right[pattern] + _PRIOR_WEIGHT * similarity) / (seen[pattern] + _PRIOR_WEIGHT)
+            plausible, guids = score >= least_score, firms.field("guid")
+            i, j, score = i[plausible], j[plausible], score[plausible]
+            order = np.lexsort((pc.rank(guids).to_numpy()[j], score, i))
+            best = order[np.diff(i[order], append=-1) != 0]
+            columns = [accounts.field("account_id").take(i[best]), guids.take(j[best]), score[best]]
+            yield pa.record_batch(columns, ["account_id", "suggested_guid", "score"])
+
+    return tiles.mapInArrow(choose, "account_id string, suggested_guid string, score double")
+
+
+def _compared(batches: Iterable[pa.RecordBatch], only_labelled: bool = False) -> Iterator[_Pairs]:
+    """The candidates of some tiles. A pair that shares several clues counts under the smallest."""
+    for accounts, firms, i, j in _all_pairs(batches):
+        wanted = ~_overlap(accounts.field("earlier"), firms.field("earlier"), i, j)
+        if only_labelled:
+            wanted &= accounts.field("label").is_valid().to_numpy(zero_copy_only=False)[i]
+        i, j = i[wanted], j[wanted]
+        ours, theirs = accounts.field("profile"), firms.field("profile")
+        shares = [_agreement(ours.field(field), theirs.field(field), i, j) for field in _FIELDS]
+        levels = [(share * (_AGREEMENT_LEVELS - 1)).astype(np.int64) for share in shares]
+        pattern = sum(level * _AGREEMENT_LEVELS**place for place, level in enumerate(levels))
+        yield _Pairs(accounts, firms, i, j, pattern, sum(shares) / len(shares))
+
+
+def _all_pairs(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructArray, pa.StructArray, np.ndarray, np.ndarray]]:
+    """Piece by piece, some accounts and firms and the places of those that share a tile."""
+    for batch in batches:
+        accounts, firms = (side.flatten() for side in batch.columns)
+        heights, widths = (side.value_lengths().to_numpy() for side in batch.columns)
+        pair_ends, firm_ends = widths.repeat(heights).cumsum(), widths.cumsum().repeat(heights)
+        for start in range(0, pair_ends.max(initial=0), _PAIRS_AT_ONCE):
+            numbers = np.arange(start, min(start + _PAIRS_AT_ONCE, pair_ends[-1]))
+            i = np.searchsorted(pair_ends, numbers, side="right")
+            j = firm_ends[i] - (pair_ends[i] - numbers)
+            yield accounts[i[0] : i[-1] + 1], firms[j.min() : j.max() + 1], i - i[0], j - j.min()
+
+
+def _overlap(left: pa.ListArray, right: pa.ListArray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the short lists of each pair have a number in common."""
+
+    def by_place(lists: pa.ListArray, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        starts = lengths.cumsum() - lengths
+        places = range(lengths.max())
+        return [(values.take(starts + n, mode="clip")[rows], (lengths > n)[rows]) for n in places]
+
+    shared = np.zeros(len(i), bool)
+    for (one, has_one), (other, has_other) in product(by_place(left, i), by_place(right, j)):
+        shared |= (one == other) & has_one & has_other
+    return shared
+
+
+def _are_equal(left: pa.Array, right: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    codes = pa.concat_arrays([left, right]).dictionary_encode("encode").indices.to_numpy()
+    return codes[i] == codes[len(left) :][j]
+
+
+def _agreement(left: pa.Array, right: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """From 0 to 1: the share of the longer text that needs no edit. Empty texts do not agree."""
-    edits = F.when(F.col(left) == F.col(right), 0).otherwise(F.levenshtein(left, right))
-    return F.zeroifnull(1 - F.try_divide(edits, F.greatest(F.length(left), F.length(right))))
+    edits, differ = np.zeros(len(i)), ~_are_equal(left, right, i, j)
+    edits[differ] = edit_distances(left, right, i[differ], j[differ])
+    longer = np.maximum(pc.utf8_length(left).to_numpy()[i], pc.utf8_length(right).to_numpy()[j])
+    return 1 - np.divide(edits, longer, out=np.ones(len(i)), where=longer > 0)

@@ -15,6 +15,9 @@ from ledgersync.session import checkpoint, spread
 BROADCAST_BYTES = 32 * 2**20
 # About how many rows of either side meet in one tile of a many-to-many join.
 TILE = 256
+# The same where a task gets the tile whole. Larger tiles need fewer copies of each row.
+PACKED_TILE = 1024
+_AXES = ("_x", "_y")
 
 
 def as_list(keys: str | Sequence[str]) -> list[str]:
@@ -61,19 +64,40 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     Adaptive execution goes by input size and would leave the product of both to one task. So the
     pairs of a large key are cut into a grid of tiles, which are dealt out over all tasks.
     """
+    grids, keys = _grids(left, right, on, TILE), [on, *_AXES]
+    dealt_out = spread(_in_tiles(left, grids, on, "_x", "_y"), *keys)
+    return dealt_out.join(_in_tiles(right, grids, on, "_y", "_x").hint("merge"), keys).drop(*_AXES)
+
+
+def packed_tiles(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """The tiles of a ``tiled_join`` as arrays ``left`` and ``right`` of the rows that meet there.
+
+    This is for pairs that are too many to become rows. Both tables are read more than once.
+    """
+    grids, keys = measured(_grids(left, right, on, PACKED_TILE)), [on, *_AXES]
+
+    def members(side: DataFrame, name: str, *axes: str) -> DataFrame:
+        row = F.struct(*side.drop(on).columns).alias(name)
+        return _in_tiles(side, grids, on, *axes).select(*keys, row)
+
+    both = stack([members(left, "left", "_x", "_y"), members(right, "right", "_y", "_x")])
+    tiles = spread(both, *keys, n_rows=stack([left, right]).count()).groupBy(keys)
+    packed = tiles.agg(*(F.collect_list(name).alias(name) for name in ("left", "right")))
+    return packed.where((F.size("left") > 0) & (F.size("right") > 0)).select("left", "right")
+
+
+def _grids(left: DataFrame, right: DataFrame, on: str, tile: int) -> DataFrame:
+    """The keys that need several tiles, with the number of those along each axis."""
     both = stack([left.select(on, F.lit(1).alias("_x")), right.select(on, F.lit(1).alias("_y"))])
-    axes = ("_x", "_y")
-    grids = both.groupBy(on).agg(*(F.ceil(F.count(axis) / TILE).alias(axis) for axis in axes))
-    grids = grids.where(F.col("_x") * F.col("_y") > 1)
-
-    def tiles(side: DataFrame, own: str, across: str) -> DataFrame:
-        gridded = lookup(side, grids, on).fillna(1, axes)
-        placed = gridded.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
-        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-
-    keys = [on, *axes]
-    dealt_out = spread(tiles(left, "_x", "_y"), *keys)
-    return dealt_out.join(tiles(right, "_y", "_x").hint("merge"), keys).drop(*axes)
+    grids = both.groupBy(on).agg(*(F.ceil(F.count(axis) / tile).alias(axis) for axis in _AXES))
+    return grids.where(F.col("_x") * F.col("_y") > 1)
+
+
+def _in_tiles(side: DataFrame, grids: DataFrame, on: str, own: str, across: str) -> DataFrame:
+    """Each row at one place on its ``own`` axis, and copied to all places ``across``."""
+    gridded = lookup(side, grids, on).fillna(1, _AXES)
+    placed = gridded.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+    return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
 
 
 def with_membership(

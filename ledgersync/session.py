@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# About how many narrow rows one task should have to sort or group.
+ROWS_PER_TASK = 1_000_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -79,14 +82,15 @@ def as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of work that multiplies them.
 
     Spark sizes tasks by their input, which is far too coarse when each row is about to become a
-    hundred. An explicit partition count is not coalesced again.
+    hundred. An explicit partition count is not coalesced again. Given the ``n_rows`` that the work
+    will make, there are as many more partitions as keep a task's share of them from growing.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(partitions, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
