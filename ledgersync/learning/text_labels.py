@@ -10,48 +10,80 @@ from pyspark.sql import functions as F
 from ledgersync.functions.text import lower_case, words
 from ledgersync.functions.times import midnight
 from ledgersync.learning.splits import TRAINING_ENDS, is_held_out
-from ledgersync.operators.joins import lookup, measured
-from ledgersync.session import as_table, checkpoint
+from ledgersync.operators.joins import lookup, measured, stack
+from ledgersync.session import as_table, checkpoint, side_by_side, spread
 
 # Each word is taken to occur in some more texts, labelled like any: one, and a share of its own.
 # So a single text proves little, and a label is not ruled out by a common word that it lacks.
 _IMAGINED_TEXTS, _IMAGINED_SHARE = 1.0, 0.2
 # How many bookings of a description must agree before they overrule what its words suggest.
 _LEAST_PRECEDENTS = 2
+# A word is common if it makes up one in so many of all words. So at most that many words are.
+_COMMON_WORDS = 10_000
 
 
-def _each_word() -> Column:
+def _words() -> Column:
     """The distinct words of a text, and the empty word, whose counts are those of the labels."""
-    distinct = F.array_distinct(words(lower_case("text"), r"\p{L}"))
-    return F.explode(F.array_append(distinct, "")).alias("word")
+    return F.array_append(F.array_distinct(words(lower_case("text"), r"\p{L}")), "")
 
 
 def _word_evidence(examples: DataFrame) -> DataFrame:
-    """``(word, label, prior, evidence)`` for each word and label that occur together.
+    """``(word, label, prior, evidence, is_common)`` for each word and label that occur together.
 
     The evidence is what the word adds to the label's log-odds against those it never had.
     """
-    counts = as_table(examples.select("label", _each_word()).groupBy("word", "label").count())
+    occurrences = examples.select("label", F.explode(_words()).alias("word"))
+    counts = as_table(occurrences.groupBy("word", "label").count())
     of_words, of_labels = (counts.where(test) for test in ("word != ''", "word = ''"))
     prior = F.col("count") / of_labels.select(F.sum("count")).scalar()
     priors = of_labels.select("label", prior.alias("prior"))
     imagined = (_IMAGINED_TEXTS + _IMAGINED_SHARE * F.sum("count")).alias("imagined")
-    smoothed = lookup(of_words, of_words.groupBy("word").agg(imagined), "word")
+    totals = of_words.groupBy("word").agg(imagined, F.sum("count").alias("total"))
+    smoothed = lookup(lookup(of_words, totals, "word"), measured(priors), "label")
+    n_words = of_words.select(F.sum("count")).scalar()
+    is_common = (F.col("total") * _COMMON_WORDS >= n_words).alias("is_common")
     evidence = F.log1p(F.col("count") / (F.col("imagined") * F.col("prior"))).alias("evidence")
     # Of the labels without evidence only the commonest can win, so every text is offered that one.
     fallback = priors.orderBy(F.desc("prior"), "label").limit(1)
-    return lookup(smoothed, priors, "label").select("word", "label", "prior", evidence).union(
-        fallback.select(F.lit(""), "label", "prior", F.lit(0.0))
+    return smoothed.select("word", "label", "prior", evidence, is_common).union(
+        fallback.select(F.lit(""), "label", "prior", F.lit(0.0), F.lit(True))
     )
 
 
+def _clues(examples: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """``(key, label, prior, evidence)`` from all words of the texts, dealt out by ``key``.
+
+    The rare words make a model too large to broadcast, and in a shuffle by word each common one
+    would bring most texts to one task. So the common words are looked up and summed where a text
+    is, and only the rare ones travel.
+    """
+    model, bags = side_by_side(
+        texts.sparkSession,
+        lambda: as_table(_word_evidence(examples)),
+        lambda: as_table(texts.select(key, _words().alias("words"))),
+    )
+    common, rare = model.where("is_common"), model.where("NOT is_common")
+    evidence, fan_outs = side_by_side(
+        texts.sparkSession,
+        lambda: measured(common),
+        lambda: measured(common.groupBy("word").agg(F.count("*").alias("n_labels"))),
+    )
+    word = F.explode("words").alias("word")
+    occurrences = bags.select(key, word).join(fan_outs, "word", "left")
+    n_clues = occurrences.agg(F.sum(F.coalesce("n_labels", F.lit(1)))).first()[0] or 0
+    of_common = spread(bags, key, n_rows=n_clues).select(key, word).join(evidence, "word")
+    summed = of_common.groupBy(key, "label", "prior").agg(F.sum("evidence").alias("evidence"))
+    of_rare = occurrences.where(F.isnull("n_labels")).join(rare, "word")
+    return spread(stack([summed, of_rare.select(summed.columns)]), key, n_rows=n_clues)
+
+
 def classify_texts(examples: DataFrame, texts: DataFrame, key: str) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to ``texts``, learned from ``(text, label)`` examples.
 
     The model is naive Bayes, kept as a table of all words and labels and joined to the texts by
     word. ``key`` is unique in ``texts``. Without examples both columns are null.
     """
-    clues = texts.select(key, _each_word()).join(measured(_word_evidence(examples)), "word")
+    clues = _clues(examples, texts, key)
     score = (F.log("prior") + F.sum("evidence")).alias("score")
     scored = clues.groupBy(key, "label", "prior").agg(score)
     top = F.max("score").over(Window.partitionBy(key))

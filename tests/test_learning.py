@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersync import session
 from ledgersync.learning import text_labels
 from ledgersync.learning.link_suggestions import suggest_links
 from ledgersync.learning.picks import predict_picks
 from ledgersync.learning.slips import score_lines
+from ledgersync.operators import joins
 from ledgersync.plans import suggestions
 from tests.support import account, assert_rows, at, bag, catalog, posted_to, table
 
@@ -128,6 +130,21 @@ def test_no_label_or_telling_word_is_too_rare_to_be_learned(at_any_size, n_label
     assert share(predicted, "NOT seen AND label = predicted_account") == 1
 
 
+def test_a_large_vocabulary_and_more_texts_do_not_enlarge_a_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4000)
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    labelled = {"text": F.concat(F.lit("firm x"), own_word), "label": F.col("id") % 2}
+    texts = spark.range(20_000).withColumns(labelled)
+    predicted = text_labels.classify_texts(texts, texts, "id")
+    predicted.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [word" in plan
+    # Each text has four clues: two from the common word, one from its own, and the fallback.
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert share(predicted, "label = predicted") == 1
+
+
 def test_without_examples_nothing_is_predicted():
     predicted = text_labels.predict_account_types(typed_accounts().where("id LIKE 'x%'"))
     assert_rows(predicted, "predicted_type confidence", [(None, None)])
