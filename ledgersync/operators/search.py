@@ -50,9 +50,14 @@ Catalog = DataFrame | IndexedCatalog
 
 
 def index_catalog(articles: DataFrame) -> IndexedCatalog:
-    """Cut a catalogue into grams once, for many searches. A single search is quicker without."""
+    """Cut a catalogue into grams once, for many searches. A single search is quicker without.
+
+    Each task indexes a bounded share of the lines into a sorted file of its own. Gathering the
+    postings by gram instead would bring every line to the task of a common letter.
+    """
     articles = as_table(articles)
-    postings = _occurrences(articles, GRAM_WIDTHS).repartition("gram").distinct()
+    n_characters = articles.agg(F.zeroifnull(F.sum(F.length("line")))).first()[0]
+    postings = _occurrences(articles, GRAM_WIDTHS, n_characters * len(GRAM_WIDTHS)).distinct()
     return IndexedCatalog(articles, as_table(postings.sortWithinPartitions("gram")))
 
 
@@ -120,11 +125,11 @@ def _articles_of(catalog: Catalog) -> DataFrame:
     return catalog.articles if isinstance(catalog, IndexedCatalog) else catalog
 
 
-def _occurrences(articles: DataFrame, widths: list[int]) -> DataFrame:
-    """``(gram, line_no)`` for the grams of these widths in each line."""
+def _occurrences(articles: DataFrame, widths: list[int], n_grams: int = 0) -> DataFrame:
+    """``(gram, line_no)`` for the grams of these widths, in enough tasks to hold ``n_grams``."""
     word, width = F.col("word"), F.col("width")
     return (
-        spread(articles.select("line_no", "line"), "line_no")
+        spread(articles.select("line_no", "line"), "line_no", n_rows=n_grams)
         .select("line_no", F.explode(_words(fold_case("line"))).alias("word"))
         .withColumn("width", F.explode(F.lit(widths)))
         .where((width <= F.length(word)) & ((width > 0) | (word == "")))

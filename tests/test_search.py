@@ -109,6 +109,14 @@ def test_an_index_finds_the_same_without_cutting_lines_again(n_terms, monkeypatc
     assert bag(search.find_matches(requests, indexed)) == expected
 
 
+def test_a_larger_catalogue_is_indexed_by_more_tasks_not_by_larger_ones(monkeypatch):
+    monkeypatch.setattr("ledgersync.session.ROWS_PER_TASK", 20_000)
+    postings = search.index_catalog(catalog(*(f"A{n};Green tea" for n in range(4000)))).postings
+    per_task = postings.groupBy("_metadata.file_name").count()
+    assert max(row["count"] for row in per_task.collect()) <= 20_000
+    assert postings.count() == postings.distinct().count()
+
+
 def test_close_words_are_all_found_at_every_length(at_any_size):
     rng = random.Random(3)
 
