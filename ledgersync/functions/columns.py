@@ -39,6 +39,11 @@ def evaluated_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*named(columns))))
 
 
+def digest(names: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns that also tells in which of them the nulls are."""
+    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))
+
+
 def total_bytes() -> Column:
     """An aggregate: about how much room all rows with all their columns take in memory."""
     row_overhead = 32

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.billing import POSTING_FIELDS
 from ledgersync.jobs.targets import ContactTarget, SyncTarget, TableSet
 from ledgersync.operators.changes import clashing_rows, fingerprint, take_in
-from ledgersync.operators.joins import sparse_lookup, stack
+from ledgersync.operators.joins import sift, sparse_lookup, stack
 from ledgersync.session import checkpoint, side_by_side
 from ledgersync.sources.store import Draft
 from ledgersync.sources.tables import Tables
@@ -127,6 +127,7 @@ def _without_links_to(contacts: DataFrame, created: Mapping[str, DataFrame]) ->
     for link, table in _CONTACT_LINKS.items():
         ours = created[table].select(F.col("id").alias(link), F.lit(True).alias("_is_ours"))
         theirs = F.when(F.isnull("_is_ours"), F.col(link))
-        marked = sparse_lookup(contacts, ours, link, "id")
-        contacts = marked.withColumn(link, theirs).select(columns)
+        suspects, others = sift(contacts, F.xxhash64(link), ours.select(F.xxhash64(link)))
+        marked = sparse_lookup(suspects, ours, link, "id")
+        contacts = others.unionByName(checkpoint(marked.withColumn(link, theirs).select(columns)))
     return contacts

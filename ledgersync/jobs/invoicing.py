@@ -12,10 +12,15 @@ from ledgersync.operators.articles import ARTICLE_FIELDS
 from ledgersync.operators.billing import invoice_letters
 from ledgersync.operators.changes import unseen_rows
 from ledgersync.operators.flat_sync import sync_customers
-from ledgersync.operators.joins import lookup, stack
+from ledgersync.operators.joins import lookup, sift, stack
 from ledgersync.operators.keys import allocate_keys
 from ledgersync.operators.ordered import number_rows
-from ledgersync.operators.postings import post_with_ids, stray_postings, winning_postings
+from ledgersync.operators.postings import (
+    INVOICE_NUMBER,
+    post_with_ids,
+    stray_postings,
+    winning_postings,
+)
 from ledgersync.operators.search import Catalog
 from ledgersync.presets import USUAL_LINES, LineRules
 from ledgersync.session import checkpoint, side_by_side
@@ -136,12 +141,18 @@ def write_postings(draft: Draft, invoices: DataFrame, postings: DataFrame) -> No
     """Post invoices from new orders and from all that the store has received before.
 
     The newest order of each number is kept in ``winning_postings``, so that an older one in a later
-    run loses. Orders that address no invoice wait in ``stray_postings`` until one appears.
+    run loses. Orders that address no invoice wait in ``stray_postings`` until one appears. Invoices
+    that no order addresses are copied without a shuffle.
     """
-    winners = winning_postings(stack([postings, *draft.existing("winning_postings")]))
-    strays = stray_postings(invoices, stack([postings, *draft.existing("stray_postings")]))
+    competing = stack([postings, *draft.existing("winning_postings")])
+    waiting = stack([postings, *draft.existing("stray_postings")])
+    number = F.xxhash64(*INVOICE_NUMBER)
+    addressed, others = sift(invoices, number, stack([competing, waiting]).select(number))
+    winners = winning_postings(competing)
     draft.replace(
-        invoices=post_with_ids(invoices, winners), winning_postings=winners, stray_postings=strays
+        invoices=stack([post_with_ids(addressed, winners), others.drop("posting_id")]),
+        winning_postings=winners,
+        stray_postings=stray_postings(addressed, waiting),
     )
 
 

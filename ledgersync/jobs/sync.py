@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersync.functions.columns import digest
 from ledgersync.jobs.intake import starting_tables
 from ledgersync.jobs.targets import ALL_TARGETS, SyncTarget, TableSet
 from ledgersync.operators.audit import audit_report
@@ -121,9 +122,11 @@ def run_scheduled_sync(
 
 def _tally(name: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """One row that tells how many rows of a table there were, changed, came and are."""
+    compared = [column for column in after.columns if column in before.columns]
+    digests = (rows.select(key, digest(compared).alias("digest")) for rows in (before, after))
     rows = [
         before.select(F.lit("before").alias("kind")),
-        changed_rows(before, after, key).select(F.col("change_type").alias("kind")),
+        changed_rows(*digests, key).select(F.col("change_type").alias("kind")),
         after.select(F.lit("after").alias("kind")),
     ]
     kind = F.col("kind")

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersync.functions.columns import how_many
-from ledgersync.operators.joins import as_list, stack
+from ledgersync.functions.columns import digest, how_many
+from ledgersync.operators.joins import as_list, sift, stack
 
 
 class Revision(NamedTuple):
@@ -41,12 +41,15 @@ def take_in(
 ) -> DataFrame:
     """The rows of both tables. A row of both is the source's, but for its ``owned`` columns.
 
-    Among those, ``links`` follow the source wherever it has one.
+    Among those, ``links`` follow the source wherever it has one. Digests are compared first, so
+    that the rows to which the store adds nothing are not shuffled.
     """
     both = stack([source.withColumn("_is_new", F.lit(True)), stored])
     columns = both.drop("_is_new").columns
+    kept = [name for name in columns if name in owned or name in links]
+    contested, settled = sift(both, F.xxhash64(key), _contested_keys(both, key, kept))
     old, new = (
-        both.where(test).select(key, F.struct(*columns).alias(name))
+        contested.where(test).select(key, F.struct(*columns).alias(name))
         for name, test in (("_old", F.isnull("_is_new")), ("_new", F.isnotnull("_is_new")))
     )
 
@@ -55,12 +58,26 @@ def take_in(
             return F.coalesce(F.col("_new")[name], F.col("_old")[name])
         return (F.coalesce("_old", "_new") if name in owned else F.coalesce("_new", "_old"))[name]
 
-    return old.join(new, key, "full").select(*(value(name).alias(name) for name in columns))
+    merged = old.join(new, key, "full").select(*(value(name).alias(name) for name in columns))
+    return merged.union(settled.where("_is_new").select(columns))
+
+
+def _contested_keys(both: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
+    """The hashes of all stored keys but those that each side holds once, with equal ``kept``."""
+    content = F.when(F.isnotnull(key), digest([*kept, key]))
+    n_rows, n_new = F.count("*"), F.count("_is_new")
+    agree = (n_rows == 2) & (n_new == 1) & F.bit_xor(content).eqNullSafe(0)
+    is_contested = ((n_rows > n_new) & ~agree).alias("is_contested")
+    keys = both.groupBy(F.xxhash64(key).alias("hash")).agg(is_contested)
+    return keys.where("is_contested").select("hash")
 
 
 def clashing_rows(stored: DataFrame, source: DataFrame, created: DataFrame, key: str) -> DataFrame:
     """The source's rows that have the key of a ``created`` stored row, but other values."""
-    ours, theirs = (rows.join(created, key, "left_semi") for rows in (stored, source))
+    hashed = F.xxhash64(key)
+    suspects, _ = sift(source, hashed, created.select(hashed))
+    theirs = suspects.join(created, key, "left_semi")
+    ours, _ = sift(stored, hashed, suspects.select(hashed))
     return changed_rows(ours, theirs, key).select(source.columns)
 
 

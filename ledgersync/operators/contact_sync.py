@@ -125,7 +125,7 @@ def _write_addresses(
     housed = writes.where(F.isnotnull("fk_address"))
     as_address = [F.col("fk_address").alias("id"), *ADDRESS_FIELDS]
     rewritten = first_per_key(housed.select(*as_address, "precedence"), "id", ["precedence"])
-    updated = update_from(addresses, rewritten.drop("precedence"), "id")
+    updated = update_from(addresses, rewritten.drop("precedence"), "id", hot_keys=False)
     return stack([updated, created.select(as_address)]), stack([housed, created])
 
 

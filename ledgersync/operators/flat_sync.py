@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersync.functions.addresses import ledger_columns, ledger_values, letter_lines
 from ledgersync.functions.columns import how_many, named
 from ledgersync.functions.text import is_blank
-from ledgersync.operators.joins import lookup, update_from
+from ledgersync.operators.joins import has_hot_key, lookup, update_from
 from ledgersync.operators.links import KEY, winning_accounts, with_number_key
 from ledgersync.presets import CUSTOMERS, VENDORS, Ledger
 
@@ -28,7 +28,8 @@ def sync_ledger(
     """
     winners = winning_accounts(accounts, ledger.link, ledger_values(ledger), on_duplicate)
     updates = winners.select(KEY, *ledger_columns(ledger))
-    return update_from(with_number_key(parties, ledger.link), updates, KEY).drop(KEY)
+    numbered = with_number_key(parties, ledger.link)
+    return update_from(numbered, updates, KEY, hot_keys=has_hot_key(numbered, KEY)).drop(KEY)
 
 
 def sync_customers(

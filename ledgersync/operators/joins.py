@@ -18,6 +18,10 @@ TILE = 256
 # The same where a task gets the tile whole. Larger tiles need fewer copies of each row.
 PACKED_TILE = 1024
 _AXES = ("_x", "_y")
+# The 64-bit words of a sieve: 4 MB of bits, which tell several million keys from the rest.
+_SIEVE_WORDS = 2**19
+# A key counts as hot from about this many rows. Keys are counted in so many buckets.
+_HOT_ROWS, _KEY_BUCKETS = 10_000, 4096
 
 
 def as_list(keys: str | Sequence[str]) -> list[str]:
@@ -44,6 +48,13 @@ def lookup(
     return rows.join(table.withColumns(restated), keys, how)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key, or null, may be frequent enough to need a ``lookup``."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(key), _KEY_BUCKETS)).count()
+    excess = F.max("count") - F.sum("count") / _KEY_BUCKETS
+    return bool(buckets.agg(excess > _HOT_ROWS).first()[0])
+
+
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str
 ) -> DataFrame:
@@ -132,16 +143,38 @@ def split_by(
     return matching.select(rows.columns), others.select(rows.columns)
 
 
+def sift(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``hashed`` key may be among the ``wanted`` hashes, and all others.
+
+    The others certainly are not, so they can bypass the shuffle of a join. The sieve is a Bloom
+    filter of a fixed size: too many hashes only let more rows through to that join.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(value, n).bitwiseAND(63).cast("int") for n in (40, 46, 52))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.pmod(value, _SIEVE_WORDS).alias("_word"), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(wanted[0])
+    sieve = checkpoint(wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = place(hashed)
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+
 def update_from(
     target: DataFrame,
     updates: DataFrame,
     on: str | Sequence[str],
     newer_by: Sequence[str] = (),
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Overwrite the target's columns with those of ``updates``, nulls too, where keys match.
 
     ``updates`` has at most one row per key. With ``newer_by``, a row is only overwritten by an
-    update that is greater in those columns. Other rows and columns pass through.
+    update that is greater in those columns. Other rows and columns pass through. For a target
+    without ``hot_keys``, updates that were just grouped by the key are not shuffled again.
     """
     keys = as_list(on)
     columns = [name for name in updates.columns if name not in keys]
@@ -149,7 +182,8 @@ def update_from(
     applies = update.isNotNull()
     if newer_by:
         applies &= F.struct(*(update[name].alias(name) for name in newer_by)) > F.struct(*newer_by)
-    joined = lookup(target, updates.select(*keys, F.struct(*columns).alias("_update")), keys)
+    packed = updates.select(*keys, F.struct(*columns).alias("_update"))
+    joined = lookup(target, packed, keys) if hot_keys else target.join(packed, keys, "left")
     values = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(values).select(target.columns)
 

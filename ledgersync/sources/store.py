@@ -137,7 +137,8 @@ class Draft(Version):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/tables/{folder}")
+        # Every version stays, and Snappy cannot shorten the hexadecimal guids that fill them.
+        rows.write.parquet(f"{self.root}/tables/{folder}", compression="zstd")
         return folder
 
 
