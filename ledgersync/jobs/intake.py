@@ -8,7 +8,8 @@ a job has already given to a row of its own. That row then stays, and the ledger
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgersync.functions.billing import POSTING_FIELDS
 from ledgersync.jobs.targets import ContactTarget, SyncTarget, TableSet
 from ledgersync.operators.changes import clashing_rows, fingerprint, take_in
 from ledgersync.operators.joins import sift, sparse_lookup, stack
-from ledgersync.session import checkpoint, side_by_side
+from ledgersync.session import as_table, checkpoint, side_by_side
 from ledgersync.sources.store import Draft
 from ledgersync.sources.tables import Tables
 
@@ -100,15 +101,23 @@ def _starting_contact_book(
 
 
 def _merged_contact_book(tables: TableSet, draft: Draft, target: SyncTarget) -> TableSet:
-    incoming, created = {}, {}
+    """Created ids lie above all earlier ones, so the search for clashes skips the older rows."""
+    incoming, created, lowest = {}, {}, {}
     for name, rows in tables.items():
-        ours = _created_keys(draft, name)
-        draft.replace(**{f"{name}_clashes": clashing_rows(draft[name], rows, ours, "id")})
+        ours = as_table(_created_keys(draft, name))
+        lowest[name] = ours.agg(F.min("id")).first()[0]
+        is_recent = F.col("id") >= lowest[name]
+        clashes = clashing_rows(draft[name].where(is_recent), rows.where(is_recent), ours, "id")
+        draft.replace(**{f"{name}_clashes": clashes})
         incoming[name] = rows.join(draft[f"{name}_clashes"], "id", "left_anti").select(rows.columns)
         # A created row that comes back unchanged was applied to the ledger, which now owns it.
-        draft.replace(**{f"created_{name}": ours.join(incoming[name], "id", "left_anti")})
+        still_ours = ours.join(incoming[name].where(is_recent), "id", "left_anti")
+        draft.replace(**{f"created_{name}": still_ours})
         created[name] = draft[f"created_{name}"]
-    incoming["contacts"] = _without_links_to(incoming["contacts"], created)
+    contacts = incoming["contacts"]
+    has_recent_link = reduce(or_, (F.col(link) >= lowest[t] for link, t in _CONTACT_LINKS.items()))
+    checked = _without_links_to(checkpoint(contacts.where(has_recent_link)), created)
+    incoming["contacts"] = contacts.where(~has_recent_link.eqNullSafe(True)).unionByName(checked)
     return {
         name: checkpoint(take_in(draft[name], incoming[name], "id", owned, _CONTACT_LINKS))
         for name, owned in target.tables.items()

@@ -145,14 +145,17 @@ def write_postings(draft: Draft, invoices: DataFrame, postings: DataFrame) -> No
     that no order addresses are copied without a shuffle.
     """
     competing = stack([postings, *draft.existing("winning_postings")])
-    waiting = stack([postings, *draft.existing("stray_postings")])
+    draft.replace(winning_postings=winning_postings(competing))
+    winners, strays = draft["winning_postings"], draft.existing("stray_postings")
     number = F.xxhash64(*INVOICE_NUMBER)
-    addressed, others = sift(invoices, number, stack([competing, waiting]).select(number))
-    winners = winning_postings(competing)
-    draft.replace(
-        invoices=stack([post_with_ids(addressed, winners), others.drop("posting_id")]),
-        winning_postings=winners,
-        stray_postings=stray_postings(addressed, waiting),
+    addressed, others = sift(invoices, number, stack([winners, *strays]).select(number))
+    # The addressed invoices are written first, so that the search for strays reads no others.
+    draft.replace(invoices=post_with_ids(addressed, winners))
+    waiting = stray_postings(draft["invoices"], stack([postings, *strays]))
+    side_by_side(
+        draft.spark,
+        lambda: draft.append(invoices=others.withColumn("posting_id", F.lit(None).cast("long"))),
+        lambda: draft.replace(stray_postings=waiting),
     )
 
 

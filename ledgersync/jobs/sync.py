@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.columns import digest
@@ -121,19 +121,22 @@ def run_scheduled_sync(
 
 
 def _tally(name: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """One row that tells how many rows of a table there were, changed, came and are."""
+    """One row that tells how many rows of a table there were, changed, came and are.
+
+    All four come from one join. If a key repeats, a row meets several there and is counted with
+    the first of them.
+    """
     compared = [column for column in after.columns if column in before.columns]
-    digests = (rows.select(key, digest(compared).alias("digest")) for rows in (before, after))
-    rows = [
-        before.select(F.lit("before").alias("kind")),
-        changed_rows(*digests, key).select(F.col("change_type").alias("kind")),
-        after.select(F.lit("after").alias("kind")),
-    ]
-    kind = F.col("kind")
-    return stack(rows).agg(
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    digests = (
+        rows.select(key, digest(compared).alias("digest")).withColumn(side, copy_no)
+        for side, rows in (("old_no", before), ("new_no", after))
+    )
+    kind, old_no, new_no = F.col("change_type"), F.zeroifnull("old_no"), F.zeroifnull("new_no")
+    return changed_rows(*digests, key, keep_all=True).agg(
         F.lit(name).alias("target"),
-        F.count_if(kind == "before").alias("n_before"),
+        F.count_if((old_no > 0) & (new_no <= 1)).alias("n_before"),
         F.count_if(kind == "update").alias("n_updated"),
         F.count_if(kind == "insert").alias("n_inserted"),
-        F.count_if(kind == "after").alias("n_after"),
+        F.count_if((new_no > 0) & (old_no <= 1)).alias("n_after"),
     )

@@ -81,23 +81,37 @@ def clashing_rows(stored: DataFrame, source: DataFrame, created: DataFrame, key:
     return changed_rows(ours, theirs, key).select(source.columns)
 
 
-def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+def changed_rows(
+    before: DataFrame, after: DataFrame, key: str, keep_all: bool = False
+) -> DataFrame:
     """The new and the different rows of ``after``, with ``change_type`` and ``n_changed``.
 
-    The columns that both tables have are compared exactly, and null equals only null.
+    The columns that both tables have are compared exactly, and null equals only null. ``keep_all``
+    adds the rows that stayed (``none``) or went (``delete``), and the columns of ``before`` alone.
     """
     compared = [name for name in after.columns if name in before.columns and name != key]
+    carried = [name for name in before.columns if keep_all and name not in after.columns]
     old = F.col("_old")
     n_changed = how_many(~old[name].eqNullSafe(F.col(name)) for name in compared)
-    return (
-        after.join(before.select(key, F.struct(*compared).alias("_old")), key, "left")
-        .where(old.isNull() | (n_changed > 0))
-        .select(
-            key,
-            F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
-            n_changed.alias("n_changed"),
-            *(name for name in after.columns if name != key),
-        )
+    change_type = (
+        F.when(old.isNull(), "insert")
+        .when(F.isnull("_is_there"), "delete")
+        .when(n_changed > 0, "update")
+        .otherwise("none")
+    )
+    pairs = after.withColumn("_is_there", F.lit(True)).join(
+        before.select(key, *carried, F.struct(*compared).alias("_old")),
+        key,
+        "full" if keep_all else "left",
+    )
+    if not keep_all:
+        pairs = pairs.where(old.isNull() | (n_changed > 0))
+    return pairs.select(
+        key,
+        change_type.alias("change_type"),
+        n_changed.alias("n_changed"),
+        *(name for name in after.columns if name != key),
+        *carried,
     )
 
 

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersync.jobs import invoicing, sync
+from ledgersync.jobs import intake, invoicing, sync
+from ledgersync.jobs.targets import CONTACT_TARGET
 from ledgersync.operators import joins
 from ledgersync.operators.changes import take_in
 from ledgersync.operators.flat_sync import sync_customers
-from tests.support import account, assert_rows, at, frame, posted_to, table
+from tests.support import account, assert_rows, at, frame, posted_to, table, write_tables
 
 
 @pytest.fixture
@@ -27,6 +28,12 @@ def shuffle_joins(spark, monkeypatch):
     return sides
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that rises whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.rdd.map(lambda row: reads.add(1) or row).toDF(rows.schema), reads
+
+
 def test_only_rows_that_the_store_changed_are_joined(spark, shuffle_joins):
     source = spark.range(1000).withColumn("city", F.lit("Ulm"))
     stored = source.withColumn("city", F.when(F.col("id") < 5, "Kiel").otherwise("Ulm"))
@@ -76,6 +83,68 @@ def test_changes_are_counted_from_keys_and_digests(shuffle_joins):
     assert not any("street" in side.schema.simpleString() for side in shuffle_joins)
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "expected"),
+    [
+        ([], [], (0, 0, 0, 0)),
+        ([(1, "a"), (2, "a"), (3, None)], [(2, "b"), (3, None), (4, None)], (3, 1, 1, 3)),
+        ([(None, "a")] * 2, [(None, "a")] * 3, (2, 0, 3, 3)),
+        ([(1, "a"), (1, "b"), (2, "a"), (2, "a")], [(1, "a")] * 3 + [(3, "a")] * 2, (4, 3, 2, 5)),
+    ],
+)
+def test_changes_are_counted_in_one_pass_even_with_null_and_repeated_keys(old, new, expected):
+    before, old_reads = counting_reads(frame("id long, city string", old))
+    after, new_reads = counting_reads(frame("id long, city string", new))
+    counts = sync._tally("addresses", before, after, "id")
+    assert_rows(counts, "n_before n_updated n_inserted n_after", [expected])
+    assert (old_reads.value, new_reads.value) == (len(old), len(new))
+
+
+def test_posting_reads_invoices_and_orders_only_twice(store):
+    numbers = {"a": "1", "b": "1", "c": "2", "d": None}
+    sales = [{"guid": guid, "id": number, "owner_type": 2} for guid, number in numbers.items()]
+    orders = [
+        {"posting_id": n, "ts": at(minutes=n), "id": number, "owner_type": 2}
+        for n, number in [(1, "1"), (2, "1"), (2, "1"), (3, None), (4, "9"), (4, "9")]
+    ]
+    invoices, invoice_reads = counting_reads(table("invoices", *sales))
+    postings, order_reads = counting_reads(table("invoice_postings", *orders))
+    with store.publish() as draft:
+        invoicing.write_postings(draft, invoices, postings)
+    expected = [("a", 2), ("b", 2), ("c", None), ("d", None)]
+    assert_rows(draft["invoices"], "guid posting_id", expected)
+    assert_rows(draft["winning_postings"], "id posting_id", [("1", 2), ("9", 4)])
+    assert_rows(draft["stray_postings"], "posting_id", [(3,), (4,)])
+    assert (invoice_reads.value, order_reads.value) == (2 * len(sales), 2 * len(orders))
+
+
+@pytest.mark.parametrize("n_created", [0, 1])
+def test_older_contacts_are_not_searched_for_clashes(store, tmp_path, monkeypatch, n_created):
+    older = [{"id": 1, "dtype": "Debitor", "customernumber": "1"}, {"id": 2, "fk_address": 5}]
+    accounts = [account("a", "1", shipping_address_city="Hof")] * n_created
+    first = write_tables(tmp_path / "1", crm_accounts=accounts, contacts=older, addresses=[])
+    sync.run_sync(first, store, CONTACT_TARGET)
+    newer = [{"id": 3, "dtype": "Creditor"}, {"id": None, "fk_alternatecontact": 3}]
+    newer += [{"id": 4, "fk_address": 6}] * 2
+    later = write_tables(tmp_path / "2", contacts=older + newer, addresses=[])
+    searched = set()
+
+    def recorded(rows, *keys):
+        searched.update(row.id for row in rows.collect())
+        return joins.sift(rows, *keys)
+
+    monkeypatch.setattr(intake, "sift", recorded)
+    with store.publish() as draft:
+        contacts = intake.starting_tables(later, draft, CONTACT_TARGET)["contacts"]
+    if n_created:
+        expected = [(1, 6, 3), (3, 7, None), (None, None, None), *[(4, None, None)] * 2]
+    else:
+        expected = [(1, None, None), (3, None, None), (None, None, 3), *[(4, 6, None)] * 2]
+    assert_rows(contacts, "id fk_address fk_alternatecontact", [(2, 5, None), *expected])
+    assert_rows(draft["contacts_clashes"], "id", [(3,)] * n_created)
+    assert not searched & {1, 2}
+
+
 def test_stored_guids_take_little_more_than_their_sixteen_bytes(spark, store):
     with store.publish() as draft:
         draft.replace(parties=spark.range(50_000).select(F.md5(F.hex("id")).alias("guid")))
