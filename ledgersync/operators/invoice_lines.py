@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersync.functions.billing import article_label, is_digits
 from ledgersync.functions.columns import count_or_zero
 from ledgersync.functions.terms import as_query, as_typed
 from ledgersync.functions.text import is_blank
-from ledgersync.operators.joins import lookup, measured, sparse_lookup, stack
+from ledgersync.operators.joins import likely_among, lookup, measured, sparse_lookup, stack
 from ledgersync.operators.ordered import as_of_join, number_rows
 from ledgersync.operators.search import Catalog, find_matches
 from ledgersync.presets import USUAL_LINES, LineRules
@@ -21,6 +21,9 @@ PREVIEW = "would fill in: %s, %s, %s, %s"
 REJECTED = ("bad_quantity", "no_match", "not_selected")
 COMPLETED_FIELDS = ("action", "income_account", "price")
 _PRECEDENT = ("description", "entry_ts", "entry_id", *COMPLETED_FIELDS)
+# A list is long if it holds over this part of one task's share of all hits. So the number of long
+# lists is bounded by the number of tasks, however large the tables are.
+_LONG_LIST = 0.1
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -76,19 +79,42 @@ def classify_matches(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def list_candidates(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """The hits, by ``position``, of each term as typed whose requests wait for a valid pick."""
-    hits = number_matches(matches.select("query", "line_no", "line"))
-    search = F.struct(as_typed("term").alias("term"), "query", "n_matches", "offset")
-    waiting = (
+    """The hits, by ``position``, of each term as typed whose requests wait for a valid pick.
+
+    Hits are counted first, so that only those that get listed are shuffled, and only once.
+    """
+    hits = checkpoint(matches.select("query", "line_no", "line"))
+    search = F.struct(as_typed("term").alias("term"), "query", "n_matches")
+    ambiguous = checkpoint(
         with_match_count(requests, hits)
-        .where((F.col("n_matches") > 1) & chosen_position().isNull())
+        .where(F.col("n_matches") > 1)
         .groupBy(search.alias("search"))
-        .agg(F.count("*").alias("n_waiting"))
+        .agg(F.count_if(chosen_position().isNull()).alias("n_waiting"))
         .select("search.*", "n_waiting")
     )
-    position = (F.col("hit_no") - F.col("offset")).alias("position")
-    lists = lookup(hits, waiting, "query", "inner")
-    return lists.select("term", position, "line_no", "line", "n_matches", "n_waiting")
+    per_task = hits.count() / int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    waits, is_long = F.col("n_waiting") > 0, F.col("n_matches") > _LONG_LIST * per_task
+    listed = likely_among(hits, ambiguous.where(waits), "query")
+    long = measured(ambiguous.where(is_long))
+    lists = [
+        _short_lists(lookup(listed, long, "query", "left_anti"), ambiguous.where(waits & ~is_long)),
+        _long_lists(listed, long.where(waits)),
+    ]
+    return stack(lists).select("term", "position", "line_no", "line", "n_matches", "n_waiting")
+
+
+def _short_lists(hits: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term with its hits by ``position``. The window and the join share one shuffle."""
+    position = F.row_number().over(Window.partitionBy("query").orderBy("line_no")).cast("long")
+    return hits.withColumn("position", position).join(terms, "query")
+
+
+def _long_lists(hits: DataFrame, terms: DataFrame) -> DataFrame:
+    """The same for the few terms that have more hits than one task should number."""
+    numbered = number_matches(lookup(hits, terms, "query", "left_semi"))
+    offsets = numbered.groupBy("query").agg((F.min("hit_no") - 1).alias("offset"))
+    lists = lookup(numbered, measured(offsets.join(terms, "query")), "query", "inner")
+    return lists.withColumn("position", F.col("hit_no") - F.col("offset"))
 
 
 def select_articles(requests: DataFrame, matches: DataFrame, regex: bool = False) -> DataFrame:

@@ -69,13 +69,20 @@ def sparse_lookup(
     return lookup(salted, unsalted, [*keys, "_salt"]).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which a key may be frequent on both sides.
 
     Adaptive execution goes by input size and would leave the product of both to one task. So the
-    pairs of a large key are cut into a grid of tiles, which are dealt out over all tasks.
+    pairs of a large key are cut into a grid of tiles, which are dealt out over all tasks. Given
+    ``sizes``, each key with its number of left and of right rows, the sides are not counted again.
     """
-    grids, keys = _grids(left, right, on, TILE), [on, *_AXES]
+    if sizes is None:
+        grids = _grids(_sizes(left, right, on), on, TILE)
+    else:
+        grids = measured(_grids(sizes.toDF(on, *_AXES), on, TILE))
+    keys = [on, *_AXES]
     dealt_out = spread(_in_tiles(left, grids, on, "_x", "_y"), *keys)
     return dealt_out.join(_in_tiles(right, grids, on, "_y", "_x").hint("merge"), keys).drop(*_AXES)
 
@@ -85,7 +92,7 @@ def packed_tiles(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
     This is for pairs that are too many to become rows. Both tables are read more than once.
     """
-    grids, keys = measured(_grids(left, right, on, PACKED_TILE)), [on, *_AXES]
+    grids, keys = measured(_grids(_sizes(left, right, on), on, PACKED_TILE)), [on, *_AXES]
 
     def members(side: DataFrame, name: str, *axes: str) -> DataFrame:
         row = F.struct(*side.drop(on).columns).alias(name)
@@ -97,10 +104,14 @@ def packed_tiles(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return packed.where((F.size("left") > 0) & (F.size("right") > 0)).select("left", "right")
 
 
-def _grids(left: DataFrame, right: DataFrame, on: str, tile: int) -> DataFrame:
-    """The keys that need several tiles, with the number of those along each axis."""
+def _sizes(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     both = stack([left.select(on, F.lit(1).alias("_x")), right.select(on, F.lit(1).alias("_y"))])
-    grids = both.groupBy(on).agg(*(F.ceil(F.count(axis) / tile).alias(axis) for axis in _AXES))
+    return both.groupBy(on).agg(*(F.count(axis).alias(axis) for axis in _AXES))
+
+
+def _grids(sizes: DataFrame, on: str, tile: int) -> DataFrame:
+    """The keys that need several tiles, with the number of those along each axis."""
+    grids = sizes.withColumns({axis: F.ceil(F.col(axis) / tile) for axis in _AXES})
     return grids.where(F.col("_x") * F.col("_y") > 1)
 
 
@@ -163,6 +174,11 @@ def sift(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame,
     return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """``sift`` out, ahead of a shuffle, most of the rows that a join with ``keys`` would drop."""
+    return sift(rows, F.xxhash64(on), keys.select(F.xxhash64(on)))[0]
+
+
 def update_from(
     target: DataFrame,
     updates: DataFrame,

@@ -22,6 +22,7 @@ from ledgersync.functions.text import fold_case, words
 from ledgersync.operators.joins import (
     BROADCAST_BYTES,
     broadcast_if_small,
+    likely_among,
     lookup,
     measured,
     stack,
@@ -139,7 +140,7 @@ def _occurrences(articles: DataFrame, widths: list[int], n_grams: int = 0) -> Da
 
 
 def _postings(catalog: Catalog, wanted: DataFrame, n_bytes: Mapping[int, int]) -> DataFrame:
-    """``(gram, line_no)`` for each wanted gram and line that holds it.
+    """``(gram, line_no)`` for each of the distinct ``wanted`` grams and line that holds it.
 
     Without an index, lines are only cut into the widths in ``n_bytes``, which sizes the wanted
     grams of each. Narrow grams are the bulk, but few different ones are wanted, so they are
@@ -147,7 +148,7 @@ def _postings(catalog: Catalog, wanted: DataFrame, n_bytes: Mapping[int, int]) -
     """
 
     def only_wanted(found: DataFrame, widths: list[int]) -> DataFrame:
-        keys = wanted.where(F.col("width").isin(widths)).select("gram").distinct()
+        keys = wanted.where(F.col("width").isin(widths)).select("gram")
         keys = broadcast_if_small(keys, sum(map(n_bytes.get, widths)))
         return lookup(found, keys, "gram", "left_semi")
 
@@ -155,7 +156,7 @@ def _postings(catalog: Catalog, wanted: DataFrame, n_bytes: Mapping[int, int]) -
     if isinstance(catalog, IndexedCatalog):
         if sum(n_bytes.values()) > _GRAMS_BY_NAME * _GRAM_BYTES:
             return only_wanted(catalog.postings, widths)
-        grams = wanted.select("gram").distinct().take(_GRAMS_BY_NAME)
+        grams = wanted.select("gram").take(_GRAMS_BY_NAME)
         return catalog.postings.where(F.col("gram").isin([row.gram for row in grams]))
     n_narrow = sum(total <= BROADCAST_BYTES for total in accumulate(map(n_bytes.get, widths)))
     parts = filter(None, (widths[:n_narrow], widths[n_narrow:]))
@@ -168,25 +169,31 @@ def _near_hits(queries: DataFrame, catalog: Catalog) -> DataFrame:
     The result has the other columns of both, and the article's case-folded line as ``text``.
     """
     wanted = checkpoint(_wanted_grams(queries))
-    sizes = wanted.groupBy("width").agg(F.count_distinct("gram"), total_bytes())
+    grams = checkpoint(wanted.groupBy("width", "gram").agg(total_bytes().alias("n_bytes")))
+    sizes = grams.groupBy("width").agg(F.count("*"), F.sum("n_bytes"))
     per_width = sizes.take(len(GRAM_WIDTHS))
     gram_bytes = {width: n_grams * _GRAM_BYTES for width, n_grams, _ in per_width} or {0: 0}
     search_bytes = sum(n_bytes for _, _, n_bytes in per_width)
-    postings = checkpoint(_postings(catalog, wanted, gram_bytes))
+    postings = checkpoint(_postings(catalog, grams, gram_bytes))
 
     frequencies = broadcast_if_small(postings.groupBy("gram").count(), sum(gram_bytes.values()))
-    rarest = F.min(F.struct(F.zeroifnull("count"), "gram")).alias("rarest")
+    rarest = F.min(F.struct(F.zeroifnull("count").alias("n_lines"), "gram")).alias("rarest")
     anchored = (
         lookup(wanted, frequencies, "gram")
         .groupBy("query_id")
         .agg(rarest, F.max("search").alias("search"))
-        .select("rarest.gram", "search.*")
+        .select("rarest.*", "search.*")
+        .where(F.col("n_lines") > 0)
     )
     if search_bytes <= BROADCAST_BYTES:
-        candidates = postings.join(broadcast_if_small(anchored, search_bytes), "gram")
+        searches = broadcast_if_small(anchored.drop("n_lines"), search_bytes)
+        candidates = postings.join(searches, "gram")
     else:
         # The empty gram, which stands in for a needle where there is none, is hot on both sides.
-        candidates = tiled_join(postings, checkpoint(anchored), "gram")
+        anchored = checkpoint(anchored)
+        per_gram = anchored.groupBy("gram", "n_lines").count()
+        needed = likely_among(postings, anchored, "gram")
+        candidates = tiled_join(needed, anchored.drop("n_lines"), "gram", per_gram)
     if isinstance(catalog, IndexedCatalog):
         # A small batch of searches must not shuffle the whole catalogue.
         candidates = measured(candidates)

@@ -7,7 +7,7 @@ from ledgersync.operators import graphs, joins
 from ledgersync.operators.audit import audit_duplicate_links
 from ledgersync.operators.billing import invoice_letters
 from ledgersync.operators.flat_sync import sync_customers
-from ledgersync.operators.invoice_lines import number_matches
+from ledgersync.operators.invoice_lines import list_candidates, number_matches
 from ledgersync.operators.ordered import position, scan
 from ledgersync.plans import invoices, links
 from ledgersync.presets import CUSTOMER_LINK
@@ -63,6 +63,11 @@ def test_a_huge_group_is_numbered_in_parallel(hot_rows):
     assert largest_task_share(number_matches(hot_rows.toDF("line_no", "query"))) < 0.1
 
 
+def test_a_huge_list_of_candidates_is_made_in_parallel(hot_rows):
+    matches = hot_rows.toDF("line_no", "query").withColumn("line", F.lit(""))
+    assert largest_task_share(list_candidates(table("line_requests", {"term": "0"}), matches)) < 0.2
+
+
 def test_walks_that_end_early_do_not_meet_in_one_task(spark, as_if_large, configure, monkeypatch):
     configure("spark.sql.adaptive.enabled", "false")
     shares = []
