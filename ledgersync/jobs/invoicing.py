invoice_line_fill_job: shuffle each whole request only once

Symptom: Filling lines from 5 MB of requests and articles wrote 84 MB of shuffle and read 92 MB.
Evidence: Whole requests were shuffled three times: to drop copies (11.4 MB), to get their number of hits (13.4 MB) and to get their article (12.7 MB). Every hit was also shuffled twice with its texts (17.5 MB).
Fix: Decide on keys, then join the whole rows. Copies are found from the ids, and only they are shuffled to be dropped. The article for each search and pick is chosen from hit ids and joined to the requests in one step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 559 s, shuffle 1.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 166 -> 166 MB; at 6 GB of input CPU 1343 -> 1245 s, shuffle 7.99 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 530 -> 490 s, shuffle 1.12 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 166 -> 166 MB.

@@ -53,7 +53,7 @@ def write_filled_lines(
 ) -> None:
     """Add each new request to ``invoice_lines``, ``previews`` or ``rejected_requests``."""
     decided = [draft.get(name) for name in ("invoice_lines", "previews", "rejected_requests")]
-    fresh = checkpoint(unseen_rows(requests, "request_id", *decided))
+    fresh = checkpoint(unseen_rows(requests, "request_id", *decided, wide=True))
     if "invoice_lines" in draft and fresh.isEmpty():
         return
     resolved = checkpoint(invoice_lines.resolve_requests(fresh, articles, rules.regex))

@@ -115,14 +115,23 @@ def changed_rows(
     )
 
 
-def unseen_rows(rows: DataFrame, key: str | list[str], *earlier: DataFrame | None) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, key: str | list[str], *earlier: DataFrame | None, wide: bool = False
+) -> DataFrame:
     """One row for each ``key`` that none of the ``earlier`` tables holds.
 
     The (first) key column of a feed mostly rises. Limiting the history to its range in ``rows``
     lets the Parquet reader skip nearly all of it, and yet a row may recur after any length of time.
+    Of ``wide`` rows the keys are counted first, so that dropping copies shuffles only the copies.
     """
     keys = as_list(key)
-    distinct = rows.dropDuplicates(keys)
+    if wide:
+        hashed = F.xxhash64(*keys)
+        repeated = rows.groupBy(keys).count().where(F.col("count") > 1)
+        copies, singles = sift(rows, hashed, repeated.select(hashed))
+        distinct = stack([singles, copies.dropDuplicates(keys)])
+    else:
+        distinct = rows.dropDuplicates(keys)
     history = [table.select(keys) for table in earlier if table is not None]
     if not history:
         return distinct

@@ -20,6 +20,7 @@ PREVIEW = "would fill in: %s, %s, %s, %s"
 
 REJECTED = ("bad_quantity", "no_match", "not_selected")
 COMPLETED_FIELDS = ("action", "income_account", "price")
+_ARTICLE = ("line_no", "article_id", "description", "price")
 _PRECEDENT = ("description", "entry_ts", "entry_id", *COMPLETED_FIELDS)
 # A list is long if it holds over this part of one task's share of all hits. So the number of long
 # lists is bounded by the number of tasks, however large the tables are.
@@ -122,16 +123,45 @@ def select_articles(requests: DataFrame, matches: DataFrame, regex: bool = False
 
     ``status`` is ``selected``, or else ``no_match`` or ``not_selected`` and those three are null.
     """
-    hits = number_matches(matches.select("query", "line_no", "article_id", "description", "price"))
-    choice = {"position": chosen_position(), "hit_no": F.col("offset") + chosen_position()}
-    choices = with_match_count(requests, hits, regex).withColumns(choice)
+    # Without a pick above 1, a request selects the first hit or none.
+    wish = {"query": as_query("term", regex), "_place": F.greatest("pick", F.lit(1))}
+    wishing = requests.withColumns(wish)
+    choices = (
+        lookup(wishing, _offers(wishing, matches, regex), list(wish))
+        .withColumn("n_matches", count_or_zero("n_matches"))
+        .withColumn("position", chosen_position())
+    )
+    article = {name: F.when(F.isnotnull("position"), F.col(name)) for name in _ARTICLE}
     status = (
         F.when(F.col("n_matches") == 0, "no_match")
         .when(F.isnull("position"), "not_selected")
         .otherwise("selected")
     )
-    selected = sparse_lookup(choices, hits.drop("query"), "hit_no", "request_id")
-    return selected.withColumn("status", status).drop("query", "offset", "hit_no")
+    return choices.withColumns({**article, "status": status}).drop(*wish)
+
+
+def _offers(requests: DataFrame, matches: DataFrame, regex: bool) -> DataFrame:
+    """Per ``query`` with hits and ``_place`` asked for, ``n_matches`` and the article there.
+
+    Hits are counted and numbered as ids, and only those on offer are joined to their texts.
+    """
+    match_id = F.monotonically_increasing_id().alias("match_id")
+    matches = checkpoint(matches.select("query", match_id, *_ARTICLE))
+    firsts = matches.groupBy("query").agg(
+        F.lit(1).alias("_place"),
+        F.count("*").alias("n_matches"),
+        F.min_by("match_id", "line_no").alias("match_id"),
+    )
+    picks = requests.where(F.col("_place") > 1).select("query", "_place", "term", "pick")
+    picks = checkpoint(picks.dropDuplicates(["query", "_place"]))
+    ids = matches.select("query", "line_no", "match_id")
+    hits = number_matches(likely_among(ids, picks, "query"))
+    hit_no = (F.col("offset") + chosen_position()).alias("hit_no")
+    picked = with_match_count(picks, hits, regex).select("query", "_place", "n_matches", hit_no)
+    later = sparse_lookup(picked, hits.select("hit_no", "match_id"), "hit_no", "query")
+    offers = checkpoint(stack([firsts, later.drop("hit_no")]))
+    articles = likely_among(matches.drop("query"), offers, "match_id")
+    return sparse_lookup(offers, articles, "match_id", "query").drop("match_id")
 
 
 def resolve_requests(requests: DataFrame, articles: Catalog, regex: bool = False) -> DataFrame:

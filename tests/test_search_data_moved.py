@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgersync.jobs.invoicing import fill_outcomes, run_line_fill
 from ledgersync.operators import invoice_lines, joins, search
 from ledgersync.session import checkpoint
 from tests.support import assert_rows, bag, catalog, frame, table
@@ -76,3 +77,55 @@ def test_searches_too_many_to_broadcast_meet_only_the_lines_of_their_rarest_gram
     expected = [("", n) for n in range(1, 41)] + [(term, 8) for term in terms[1:4]]
     assert_rows(search.find_matches(requests, articles), "query line_no", expected)
     assert [side.count() for side in tiled[:2]] == [40 + 2, 5]
+
+
+def test_filling_shuffles_each_request_only_once(store, texts_shuffled):
+    rows = [
+        {"request_id": n, "invoice_guid": noise(n), "term": "tea", "pick": n % 3} for n in range(99)
+    ]
+    requests = table("line_requests", *rows, rows[1], *[{"term": "salt"}] * 2)
+    written = run_line_fill(catalog("A1;Green tea", "A2;Black tea"), requests, store)
+    assert texts_shuffled() < 150
+    outcomes = [("not_selected", None), ("filled", "A1 - Green tea"), ("filled", "A2 - Black tea")]
+    expected = [(None, "no_match", None), *((n, *outcomes[n % 3]) for n in range(99))]
+    assert_rows(fill_outcomes(written), "request_id status description", expected)
+
+
+def articles_hit(hits):
+    """Matches from ``(query, line_no, description)``."""
+    columns = "query string, line_no long, description string, article_id string, price string"
+    return frame(columns, hits)
+
+
+def test_only_articles_on_offer_are_shuffled(texts_shuffled):
+    matches = articles_hit([("tea", n, noise(n)) for n in range(1, 101)])
+    selected = invoice_lines.select_articles(asking(("tea", 1), ("tea", 70)), matches)
+    assert_rows(selected, "position description", [(1, noise(1)), (70, noise(70))])
+    assert texts_shuffled() < 20
+
+
+@pytest.mark.parametrize("n_words", [1, 2**19])
+def test_odd_picks_and_repeated_lines_select_however_full_the_sieve_is(n_words, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", n_words)
+    hits = [("", 9, "c"), ("", 5, None), ("", 5, None), ("", 2, "a"), ("oil", 9, "other")]
+    cases = {
+        (None, None): (4, None, None, None, "not_selected"),
+        (" ", -1): (4, None, None, None, "not_selected"),
+        ("", 1): (4, 1, 2, "a", "selected"),
+        ("", 3): (4, 3, 5, None, "selected"),
+        ("", 4): (4, 4, 9, "c", "selected"),
+        (None, 4): (4, 4, 9, "c", "selected"),
+        (None, 2**31 - 1): (4, None, None, None, "not_selected"),
+        ("oil", 0): (1, 1, 9, "other", "selected"),
+        ("OIL", 7): (1, 1, 9, "other", "selected"),
+        ("salt", None): (0, None, None, None, "no_match"),
+        ("salt", 2): (0, None, None, None, "no_match"),
+    }
+    twice = joins.stack([asking(*cases)] * 2)
+    selected = invoice_lines.select_articles(twice, articles_hit(hits))
+    expected = [(n, *outcome) for n, outcome in enumerate(cases.values())] * 2
+    assert_rows(selected, "request_id n_matches position line_no description status", expected)
+
+
+def test_without_requests_or_hits_nothing_is_selected():
+    assert invoice_lines.select_articles(asking(), articles_hit([])).isEmpty()
